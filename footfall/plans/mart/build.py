@@ -1,0 +1,182 @@
+"""The stages of the mart for one extract window, wired together."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.divisions import DIVISIONS, OTHERS
+from footfall.functions.events import DEVICE, IS_CART_ADD, IS_FIRST_OPEN, IS_PURCHASE, TIME, named
+from footfall.functions.periods import SECOND, month_key, week_key
+from footfall.functions.shoppers import BIZ_TYPES, login_status
+from footfall.operators.grouping import aggregate
+from footfall.operators.lookup import lookup
+from footfall.plans.mart.campaigns import session_channels
+from footfall.plans.mart.events import (
+    COUNTRY,
+    ENRICHED_COLUMNS,
+    INSTANT,
+    MART_SESSION,
+    annotate,
+    distinct_events,
+)
+from footfall.plans.mart.orders import BUYER, purchase_days, purchase_moments
+from footfall.plans.mart.sessions import SESSION_DAY, logged_in_devices, session_days
+from footfall.sources.scratch import Scratch
+from footfall.window import ExtractWindow
+
+# Published time spent is in units of ten seconds.
+TIME_SPENT_UNIT = 10 * SECOND
+
+# How many mart rows one row of `Mart.folded_rows` stands for.
+FOLDED_COPIES = "bigint(coalesce(array_size(purchase_days), 1))"
+
+# These screens show the whole cart and name no item, so they take the cart's divisions.
+_SHOWS_CART = named("viewing_cart", "viewing_checkout")
+
+_SAME_PURCHASE = (*INSTANT, "event_date", "biz_type", "platform", "product_division")
+
+_ROW_COLUMNS = (
+    "event_date",
+    "CAST(date(event_date) AS timestamp_ntz) AS event_date_form",
+    TIME,
+    f"'{COUNTRY}' AS country_cd",
+    "biz_type",
+    "platform",
+    "channel_group3",
+    "product_division",
+    "event_name",
+    "webview_event_name",
+    DEVICE,
+    MART_SESSION,
+    "app_open_user_engagement",
+    "transaction_id",
+    "login_status",
+    "revenue",
+    "purchase_count",
+    "explode_outer(purchase_days) AS event_date_t3",
+    "atc_time_t2",
+    "timespenttotal",
+)
+
+
+class Mart:
+    """The event-level mart of a window. Every stage is a method and can be inspected alone.
+
+    A mart row is an event, repeated for each division of its items, each division in its session's
+    cart that day and each day on which its device bought. The report's revenue and time spent are
+    defined on those repeats, but it reads them from `folded_rows`, where the purchase days, up to
+    several hundred per device, are still one array.
+
+    `annotated` is a log that went through `annotate`. `purchases` may hold stored
+    `purchase_moments`, which spares reading two years of the log for the history.
+    """
+
+    def __init__(
+        self,
+        annotated: DataFrame,
+        window: ExtractWindow,
+        scratch: Scratch | None = None,
+        purchases: DataFrame | None = None,
+    ):
+        self.window = window
+        self.scratch = scratch or Scratch(annotated.sparkSession)
+        self._annotated = annotated.where(window.condition)
+        purchases = purchase_moments(annotated) if purchases is None else purchases
+        self._purchases = purchases.where(window.lookback.condition)
+
+    @classmethod
+    def from_log(
+        cls,
+        events: DataFrame,
+        window: ExtractWindow,
+        scratch: Scratch | None = None,
+        purchases: DataFrame | None = None,
+    ) -> "Mart":
+        return cls(annotate(events), window, scratch, purchases)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The window's distinct events. Computed and stored on first use."""
+        return self.scratch.keep(distinct_events(self._annotated), "events")
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        """What each session's events inherit, per day. Computed and stored on first use."""
+        channels = session_channels(self._annotated)
+        return self.scratch.keep(session_days(self.events, channels), "sessions")
+
+    def consolidated_events(self) -> DataFrame:
+        """Distinct events per division, with their device's login and session's business type."""
+        return (
+            lookup(self._consolidated, logged_in_devices(self.events), [DEVICE])
+            .selectExpr("*", f"{login_status('device_logged_in')} AS login_status")
+            .selectExpr(*ENRICHED_COLUMNS)
+        )
+
+    def cart_add_index(self) -> DataFrame:
+        """Each session's first cart addition per day, business type, division and channel."""
+        keys = ["event_date", MART_SESSION, "biz_type", "product_division", "channel_group3"]
+        return aggregate(self._consolidated.where(IS_CART_ADD), keys, atc_time=f"min({TIME})")
+
+    def purchase_history(self) -> DataFrame:
+        """The days of the look-back on which each device bought."""
+        return purchase_days(self._purchases)
+
+    def folded_rows(self) -> DataFrame:
+        """The mart with each row's repeats per purchase day folded into `purchase_days`."""
+        division = f"IF({_SHOWS_CART}, coalesce(cart.division, '{OTHERS}'), product_division)"
+        rows = (
+            _with_purchase_count(self._consolidated)
+            .selectExpr("*", "explode_outer(carts) AS cart")
+            .withColumns(
+                {
+                    "biz_type": F.expr("session_biz_type"),
+                    "login_status": F.expr("session_login_status"),
+                    "product_division": F.expr(division),
+                    "atc_time_t2": F.expr("cart.added_micros"),
+                    "timespenttotal": F.expr(
+                        f"(double({TIME}) - min_event_timestamp_micros) / {TIME_SPENT_UNIT}"
+                    ),
+                }
+            )
+        )
+        # At most one entry per day of the look-back, however much a device buys.
+        days = "sort_array(collect_set(event_date))"
+        return lookup(rows, aggregate(self._purchases, BUYER, purchase_days=days), BUYER)
+
+    def rows(self) -> DataFrame:
+        """The mart with all its repeats."""
+        return self.folded_rows().selectExpr(*_ROW_COLUMNS)
+
+    def daily(self) -> DataFrame:
+        """`rows` with month and week keys and the session's number of first-open rows that day."""
+        folded = self.folded_rows()
+        first_opens = aggregate(
+            folded.where(IS_FIRST_OPEN), SESSION_DAY, first_open_visit=f"int(sum({FOLDED_COPIES}))"
+        )
+        return lookup(folded, first_opens, SESSION_DAY, nulls_match=True).selectExpr(
+            *_ROW_COLUMNS,
+            f"{month_key('event_date')} AS event_date_mau",
+            f"{week_key('event_date')} AS event_date_wau",
+            "first_open_visit",
+        )
+
+    @cached_property
+    def _consolidated(self) -> DataFrame:
+        """One row per event, division and business type; an SMB or EPP session imposes its own."""
+        own_types = BIZ_TYPES.members("biz_types")
+        biz_types = f"IF(session_biz_type = 'B2C', {own_types}, array(session_biz_type))"
+        return (
+            lookup(self.events, self.sessions, SESSION_DAY, nulls_match=True)
+            .selectExpr("*", f"explode({biz_types}) AS biz_type")
+            .selectExpr("*", f"explode({DIVISIONS.members('divisions')}) AS product_division")
+        )
+
+
+def _with_purchase_count(rows: DataFrame) -> DataFrame:
+    """Tell each purchase row how many its device made at that instant. Other rows skip the join."""
+    purchases = rows.where(IS_PURCHASE)
+    counts = aggregate(purchases, _SAME_PURCHASE, purchase_count="count(*)")
+    counted = lookup(purchases, counts, _SAME_PURCHASE, nulls_match=True)
+    return counted.unionByName(rows.where(f"NOT {IS_PURCHASE}"), allowMissingColumns=True)

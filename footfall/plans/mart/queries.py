@@ -1,0 +1,134 @@
+"""The mart and each of its stages, run on a data folder for the days from `start` to `end`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.functions.events import DEVICE, SESSION, TIME
+from footfall.plans.mart import campaigns, events, items, orders
+from footfall.plans.mart.build import Mart
+from footfall.sources.inputs import read_daily_files, read_events
+from footfall.sources.scratch import Scratch, new_folder
+from footfall.sources.table import Table
+from footfall.window import DEFAULT_END, DEFAULT_START, Day, ExtractWindow
+
+# Daily exports, and the undated file that holds days already merged.
+DAILY_FILES = "{app_events_%Y%m%d,app_events}.parquet"
+
+
+def _window_events(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
+    return read_events(spark, data_dir).where(ExtractWindow.of(start, end).condition)
+
+
+def _mart(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Mart:
+    return Mart.from_log(read_events(spark, data_dir), ExtractWindow.of(start, end))
+
+
+def item_events(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """One row per product event and item."""
+    return items.item_events(_window_events(spark, data_dir, start, end))
+
+
+def item_divisions(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """The product division of every item code seen."""
+    return items.item_divisions(_window_events(spark, data_dir, start, end))
+
+
+def appliance_items(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Item codes that look like appliances, with the division they end up in."""
+    return items.appliance_items(_window_events(spark, data_dir, start, end))
+
+
+def campaign_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketing channel of every campaign id in the log."""
+    return campaigns.campaign_channels(read_events(spark, data_dir))
+
+
+def session_channels(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """The first campaign of each session and its channel."""
+    return campaigns.session_channels(_window_events(spark, data_dir, start, end))
+
+
+def order_revenue(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """The account and amount of each transaction."""
+    return orders.order_revenue(_window_events(spark, data_dir, start, end))
+
+
+def classified_events(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Events with the login and business type that each shows by itself."""
+    return events.classified_events(_window_events(spark, data_dir, start, end))
+
+
+def started_session_events(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    pattern: str = DAILY_FILES,
+) -> DataFrame:
+    """Events of sessions with a logged start, from the daily files whose names fit `pattern`."""
+    rows = read_daily_files(spark, f"{data_dir}/{pattern}", ExtractWindow.of(start, end))
+    return events.started_session_events(rows).selectExpr(
+        "event_date", TIME, DEVICE, SESSION, "platform", "event_name"
+    )
+
+
+def enriched_events(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Events per item with channel, division and order revenue, before copies are merged."""
+    return events.enriched_events(_window_events(spark, data_dir, start, end))
+
+
+def consolidated_events(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Distinct events with their device's login and their session's business type."""
+    return _mart(spark, data_dir, start, end).consolidated_events()
+
+
+def cart_add_index(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """When each session first put something of each division in its cart, per day."""
+    return _mart(spark, data_dir, start, end).cart_add_index()
+
+
+def purchase_history(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Each device's purchase days in the window's two-year look-back."""
+    return _mart(spark, data_dir, start, end).purchase_history()
+
+
+def mart_rows(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """Consolidated events, repeated per cart division and per purchase day of their device."""
+    return _mart(spark, data_dir, start, end).rows()
+
+
+def daily_mart(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the mart by day in `output`, replacing the window's days, and return them."""
+    window = ExtractWindow.of(start, end)
+    table = Table(spark, output or new_folder(spark, "daily-mart"), "event_date")
+    with Scratch(spark) as scratch:
+        mart = Mart.from_log(read_events(spark, data_dir), window, scratch)
+        table.replace(mart.daily(), window.days)
+    return table.read(window.days)

@@ -1,0 +1,90 @@
+"""The mart boiled down to what the measures need: a few rows of flags and sums per session."""
+
+from pyspark.sql import DataFrame
+
+from footfall.functions.events import (
+    DEVICE,
+    FUNNEL_MARKS,
+    IS_ACTIVITY,
+    IS_CART_VIEW,
+    IS_ENGAGED,
+    IS_INSTALL,
+    IS_PURCHASE,
+    IS_REMOVAL,
+    IS_SESSION_START,
+    TIME,
+)
+from footfall.functions.periods import history_start
+from footfall.operators.grouping import aggregate
+from footfall.operators.lookup import lookup
+from footfall.plans.mart.build import FOLDED_COPIES, Mart
+from footfall.plans.mart.events import MART_SESSION
+
+SEGMENT = ("event_date", "biz_type", "platform")
+CELL = (*SEGMENT, "product_division", "channel_group3")
+
+_LOGGED_IN = "login_status = 'LOGIN'"
+
+# Buyers are judged once per purchase day in their history, and a day outside the two years before
+# the event speaks for "new". So a device can count as both new and existing.
+_IS_RECENT = f"day >= {history_start('event_date')} AND day < event_date"
+_HAS_RECENT_DAY = f"exists(purchase_days, day -> {_IS_RECENT})"
+_HAS_OTHER_DAY = f"(forall(purchase_days, day -> {_IS_RECENT}) IS NOT TRUE)"
+
+# A session or device counts towards a measure if one of its mart rows passes the measure's test.
+SESSION_MARKS = FUNNEL_MARKS | {"cart_page_visit": f"{IS_CART_VIEW} AND {TIME} >= atc_time_t2"}
+VISITOR_MARKS = {
+    "app_install": IS_INSTALL,
+    "app_uninstall": IS_REMOVAL,
+    "adobe_app_total_unique_visitor": IS_ENGAGED,
+    "adobe_app_login_unique_visitor": f"{IS_ENGAGED} AND {_LOGGED_IN}",
+    "adobe_app_new_active_user": f"{IS_ACTIVITY} AND first_opened",
+    "adobe_app_ordered_unique_visitor": IS_PURCHASE,
+    "adobe_app_login_ordered_visitor": f"{IS_PURCHASE} AND {_LOGGED_IN}",
+}
+BUYER_MARKS = {
+    "adobe_app_new_ordered_visitor": f"{IS_PURCHASE} AND purchase_count = 1 AND {_HAS_OTHER_DAY}",
+    "adobe_app_exist_ordered_visitor": (
+        f"{IS_PURCHASE} AND (purchase_count > 1 OR {_HAS_RECENT_DAY})"
+    ),
+}
+_MARKS = SESSION_MARKS | VISITOR_MARKS | BUYER_MARKS | {"active": IS_ACTIVITY}
+
+
+def summarize(folded: DataFrame) -> DataFrame:
+    """One row per report cell, session, device and order of `Mart.folded_rows`."""
+    keys = [*CELL, MART_SESSION, DEVICE]
+    marked = folded.selectExpr(
+        *keys,
+        f"IF({IS_PURCHASE}, transaction_id, NULL) AS order_id",
+        f"{FOLDED_COPIES} AS copies",
+        "revenue",
+        "timespenttotal",
+        "started",
+        *(f"{test} AS {name}" for name, test in _MARKS.items()),
+    )
+    return aggregate(
+        marked,
+        [*keys, "order_id"],
+        mart_rows="sum(copies)",
+        revenue="sum(revenue * copies)",
+        timespenttotal="max(timespenttotal)",
+        **{name: f"bool_or({name})" for name in ("started", *_MARKS)},
+    )
+
+
+def visits_of(mart: Mart) -> DataFrame:
+    """The mart's summary, stored for the several measures that read it."""
+    return mart.scratch.keep(summarize(mart.folded_rows()), "visits")
+
+
+def visits_of_stored_mart(daily_mart: DataFrame) -> DataFrame:
+    """The same summary from the stored rows of `Mart.daily`."""
+    opening = daily_mart.where(f"{IS_SESSION_START} AND timespenttotal = 0")
+    started = opening.selectExpr(MART_SESSION, "true AS started").distinct()
+    folded = lookup(daily_mart, started, [MART_SESSION]).selectExpr(
+        "*",
+        "IF(event_date_t3 IS NULL, NULL, array(event_date_t3)) AS purchase_days",
+        "first_open_visit > 0 AS first_opened",
+    )
+    return summarize(folded)
