@@ -1,5 +1 @@
-"""Business rules as Spark SQL expressions.
-
-Everything here is expression text over built-in functions, so a rule runs in the JVM and fits
-`where`, `selectExpr` and `spark.sql` alike.
-"""
+"""Business rules as column expressions. All are made of built-in functions and run in the JVM."""

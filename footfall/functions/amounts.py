@@ -1,19 +1,23 @@
 """Order amounts, which the app logs as free text."""
 
-from footfall.functions.text import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import ColumnOrName
 
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def amount_of(value: str) -> str:
+def amount_of(value: ColumnOrName) -> Column:
     """Text such as `1,234.5` or `15e2` as a whole number, halves going away from zero.
 
     Null if the text is no number or the result has over 15 digits. The value is taken as a
     decimal, so no cent is misread; the double only settles absurd exponents beforehand.
     """
-    text = f"trim(replace({value}, ',', ''))"
-    size = f"abs(try_cast({text} AS double))"
-    return f"""CASE
-        WHEN NOT {matches(text, _NUMBER)} THEN NULL
-        WHEN {size} < 0.1 THEN 0L
-        WHEN {size} < 1e16 THEN bigint(try_cast({text} AS decimal(15, 0))) END"""
+    text = F.trim(F.replace(value, F.lit(",")))
+    size = F.abs(text.try_cast("double"))
+    return (
+        F.when(~text.rlike(_NUMBER), None)
+        .when(size < 0.1, 0)
+        .when(size < 1e16, text.try_cast("decimal(15, 0)").cast("bigint"))
+    )

@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from footfall.functions.text import contains, literal, starts_with
+from pyspark.sql import Column
+
+from footfall.functions.columns import ColumnOrName, any_of, as_column, first_match
 
 DIRECT = "Direct"
 OTHER_CAMPAIGN = "Other External Campaign"
+ALL_CHANNELS = "Total"
 
 
 @dataclass(frozen=True)
@@ -17,9 +20,11 @@ class ChannelRule:
     tokens: tuple[str, ...] = ()
     not_prefixes: tuple[str, ...] = ()
 
-    def test(self, cid: str) -> str:
-        claimed = f"{starts_with(cid, *self.prefixes)} OR {contains(cid, *self.tokens)}"
-        return f"({claimed}) AND NOT {starts_with(cid, *self.not_prefixes)}"
+    def claims(self, cid: Column) -> Column:
+        fits = any_of([*map(cid.startswith, self.prefixes), *map(cid.contains, self.tokens)])
+        if self.not_prefixes:
+            fits &= ~any_of(map(cid.startswith, self.not_prefixes))
+        return fits
 
 
 # The marketing team's campaign naming scheme. The first rule that fits wins; case matters.
@@ -46,11 +51,18 @@ CHANNEL_RULES = (
     ChannelRule("Social (Paid)", tokens=("smc", "smp", "ecomfb")),
 )
 
-# Every channel that a campaign id can have.
+# Unpaid links, which the report leaves among the other external campaigns.
+OWNED_MEDIA_RULES = (
+    ChannelRule("Social (Free and Owned)", prefixes=("smf-",)),
+    ChannelRule("Vanity", prefixes=("van-",)),
+)
+
+# Every channel that a campaign id can have in the report.
 CAMPAIGN_CHANNELS = tuple(sorted({rule.channel for rule in CHANNEL_RULES} | {OTHER_CAMPAIGN}))
 
 
-def channel_of(cid: str) -> str:
-    """The channel of the campaign id in column `cid`; Direct where there is none."""
-    rules = " ".join(f"WHEN {r.test(cid)} THEN {literal(r.channel)}" for r in CHANNEL_RULES)
-    return f"CASE WHEN {cid} IS NULL THEN '{DIRECT}' {rules} ELSE '{OTHER_CAMPAIGN}' END"
+def channel_of(cid: ColumnOrName, rules: tuple[ChannelRule, ...] = CHANNEL_RULES) -> Column:
+    """The channel of a campaign id; Direct where there is none."""
+    cid = as_column(cid)
+    claims = [(rule.claims(cid), rule.channel) for rule in rules]
+    return first_match([(cid.isNull(), DIRECT), *claims], OTHER_CAMPAIGN)

@@ -1,10 +1,14 @@
 """Product division of an item code: IM (mobile), VD (displays), HA (appliances) or Others."""
 
+from pyspark.sql import Column
+
+from footfall.functions.columns import ColumnOrName, as_column, first_match
 from footfall.functions.label_sets import LabelSet
-from footfall.functions.text import any_token, contains, matches
+from footfall.functions.text import any_token
 
 OTHERS = "Others"
 DIVISIONS = LabelSet("IM", "VD", "HA", OTHERS)
+ALL_DIVISIONS = "ALL"
 
 # How the catalogue's item codes begin, by division. Case matters and codes are not trimmed.
 # A *_SERIES entry maps a prefix to the longer prefixes that are exceptions to it.
@@ -19,7 +23,7 @@ DISPLAY_MODELS = (
     "mon- dis- prj- aud- snd- bar- sig- frm- lft- srs- lst- qled- neo- pnl- led- oled- qd-"
 ).split() + ["micro led"]
 DISPLAY_SERIES = {"un": ["unspecified"], "gu": ["guijiaoyouhuiquan"], "lh": ["lh0"]}
-BUSINESS_DISPLAY = r"^be[^\n]*-h\z"
+BUSINESS_DISPLAY = r"be[^\n]*-h\z"
 APPLIANCE_CATEGORIES = (
     "dishwasher oven refrigerator vacuum washing_machine home_appliance air_conditioner "
     "microwave washer dryer"
@@ -42,31 +46,35 @@ NOT_MOBILE = "iot"
 NOT_DISPLAY = "covergsm"
 
 
-def _begins(item: str, prefixes: list[str], series: dict[str, list[str]] | None = None) -> str:
-    guarded = [f"(?!{any_token(but)}){any_token([start])}" for start, but in (series or {}).items()]
-    return matches(item, "^(?:" + "|".join([any_token(prefixes), *guarded]) + ")")
+def _series(series: dict[str, list[str]]) -> list[str]:
+    return [f"(?!{any_token(but)}){any_token([prefix])}" for prefix, but in series.items()]
 
 
-def is_mobile(item: str) -> str:
-    category = f"{_begins(item, MOBILE_CATEGORIES)} AND NOT {contains(item, NOT_MOBILE)}"
-    return f"({_begins(item, MOBILE_MODELS)} OR ({category}))"
+def _without(word: str, *beginnings: str) -> str:
+    return f"(?={'|'.join(beginnings)})(?!.*{word})"
 
 
-def is_display(item: str) -> str:
-    model = f"{_begins(item, DISPLAY_MODELS, DISPLAY_SERIES)} OR {matches(item, BUSINESS_DISPLAY)}"
-    category = _begins(item, DISPLAY_CATEGORIES)
-    return f"({category} OR (({model}) AND NOT {contains(item, NOT_DISPLAY)}))"
+# One pattern per division keeps the work at three regular expressions per code at most.
+_BEGINNINGS = {
+    "IM": [_without(NOT_MOBILE, any_token(MOBILE_CATEGORIES)), any_token(MOBILE_MODELS)],
+    "VD": [
+        any_token(DISPLAY_CATEGORIES),
+        _without(
+            NOT_DISPLAY, any_token(DISPLAY_MODELS), BUSINESS_DISPLAY, *_series(DISPLAY_SERIES)
+        ),
+    ],
+    "HA": [
+        any_token(APPLIANCE_CATEGORIES + APPLIANCE_MODELS + APPLIANCE_PARTS),
+        *_series(APPLIANCE_SERIES),
+    ],
+}
 
 
-def is_appliance(item: str) -> str:
-    prefixes = APPLIANCE_CATEGORIES + APPLIANCE_MODELS + APPLIANCE_PARTS
-    return _begins(item, prefixes, APPLIANCE_SERIES)
+def fits_division(item: ColumnOrName, division: str) -> Column:
+    """True where the division's own rule claims the code, whatever earlier divisions do."""
+    return as_column(item).rlike(f"(?s)^(?:{'|'.join(_BEGINNINGS[division])})")
 
 
-def division_of(item: str) -> str:
-    """The first division that claims the code in column `item`; Others for a null code."""
-    return f"""CASE
-        WHEN {is_mobile(item)} THEN 'IM'
-        WHEN {is_display(item)} THEN 'VD'
-        WHEN {is_appliance(item)} THEN 'HA'
-        ELSE '{OTHERS}' END"""
+def division_of(item: ColumnOrName) -> Column:
+    """The first division that claims the code; Others for a null code."""
+    return first_match([(fits_division(item, name), name) for name in _BEGINNINGS], OTHERS)

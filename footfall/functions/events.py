@@ -1,12 +1,9 @@
-"""What the app's event names mean.
+"""The event log's key columns and what the app's event names mean."""
 
-Apart from `IS_TRAFFIC`, the tests expect names that went through `lower_names`.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.text import contains, one_of
+from footfall.functions.text import list_items
 
 TIME = "max_event_timestamp_micros"
 DEVICE = "app_instance_id"
@@ -14,21 +11,17 @@ SESSION = "max_session_id"
 PLATFORMS = ("iOS", "Android")
 ITEM_LISTS = ("line_items", "item_id", "line_item_id", "sku", "product_family")
 
-
-def named(*names: str) -> str:
-    return one_of("event_name", *names)
-
-
 # Event names as the app logs them, by the action they stand for.
-IS_SESSION_START = named("session_start", "app_open")
-IS_INSTALL = named("first_open", "app_open_first_time", "install_referrer_new", "install_referrer")
-IS_FIRST_OPEN = contains("event_name", "first_open", "app_open_first_time")
-IS_REMOVAL = named("app_remove")
-IS_ACTIVITY = named("user_engagement")
-IS_ITEM_VIEW = named("view_item", "pdp_detail_view")
-IS_CART_ADD = named("add_to_cart", "add_to_cart_click")
-IS_CART_VIEW = named("viewing_cart")
-IS_CHECKOUT = named(
+SESSION_STARTS = ("session_start", "app_open")
+FIRST_OPENS = ("first_open", "app_open_first_time")
+INSTALLS = (*FIRST_OPENS, "install_referrer_new", "install_referrer")
+REMOVALS = ("app_remove",)
+ACTIVITY = ("user_engagement",)
+LOGINS = ("login",)
+ITEM_VIEWS = ("view_item", "pdp_detail_view")
+CART_ADDS = ("add_to_cart", "add_to_cart_click")
+CART_VIEWS = ("viewing_cart",)
+CHECKOUTS = (
     "viewing_checkout",
     "checkout_progress",
     "cart_shipping_info",
@@ -37,47 +30,69 @@ IS_CHECKOUT = named(
     "add_shipping_info",
     "checkout_started_order_details",
 )
-IS_PURCHASE = named("purchase", "ecommerce_purchase")
-IS_PUSH_RECEIPT = named("notification_receive", "fcm_notification_receive")
-IS_PUSH_DISMISSAL = named("notification_dismiss")
+PURCHASES = ("purchase", "ecommerce_purchase")
+PUSH_RECEIPTS = ("notification_receive", "fcm_notification_receive")
+NOTIFICATIONS = (*PUSH_RECEIPTS, "notification_dismiss")
 HOME_PAGE_VIEW = "pageview_home"
 
-IS_PRODUCT_PAGE = f"({IS_ITEM_VIEW} OR webview_event_name = '{HOME_PAGE_VIEW}')"
-IS_ENGAGED = "(app_open_user_engagement = '1')"
-IS_BOUNCE = "(app_open_user_engagement = '0')"
 
-# Notifications arrive without anyone using the app. This test is on the name as logged, and it
-# also fails for rows without a name.
-IS_TRAFFIC = f"(NOT ({IS_PUSH_RECEIPT} OR {IS_PUSH_DISMISSAL}))"
+def named(names: tuple[str, ...]) -> Column:
+    """True for events with one of the names in any case; app versions disagree on it."""
+    return F.lower("event_name").isin(*names)
+
+
+def named_exactly(names: tuple[str, ...]) -> Column:
+    return F.col("event_name").isin(*names)
+
+
+def is_traffic() -> Column:
+    """True for events that have a name and are no notification, which arrives without a user."""
+    return ~named_exactly(NOTIFICATIONS)
 
-# The list of items that a view, a cart addition or a purchase is about.
-SHOPPED_LIST = f"""CASE
-    WHEN {IS_PURCHASE} THEN line_items
-    WHEN event_name = 'add_to_cart_click' THEN line_item_id
-    ELSE item_id END"""
 
-# Funnel measures that one event decides alone: a session counts if it has such an event.
-FUNNEL_MARKS = {
-    "shopper_visit": IS_ENGAGED,
-    "bounce": IS_BOUNCE,
-    "pdp_visit": IS_PRODUCT_PAGE,
-    "add_to_cart_visit": IS_CART_ADD,
-    "checkout_page_visit": IS_CHECKOUT,
-    "order_visit": IS_PURCHASE,
-}
+def is_engaged() -> Column:
+    return F.col("app_open_user_engagement") == "1"
 
 
-def lower_names(events: DataFrame) -> DataFrame:
-    """Lower-case both event name columns; app versions disagree on their case."""
-    names = ("event_name", "webview_event_name")
-    return events.withColumns({name: F.expr(f"lower({name})") for name in names})
+def is_home_page() -> Column:
+    return F.lower("webview_event_name") == HOME_PAGE_VIEW
 
 
-def earliest(column: str) -> str:
+def is_product_page() -> Column:
+    return named(ITEM_VIEWS) | is_home_page()
+
+
+def funnel_marks() -> dict[str, Column]:
+    """Funnel measures that one event decides alone: a session counts if it has such an event."""
+    return {
+        "shopper_visit": is_engaged(),
+        "bounce": F.col("app_open_user_engagement") == "0",
+        "pdp_visit": is_product_page(),
+        "add_to_cart_visit": named(CART_ADDS),
+        "checkout_page_visit": named(CHECKOUTS),
+        "order_visit": named(PURCHASES),
+    }
+
+
+def shopped_items() -> Column:
+    """The items that a view, a cart addition or a purchase is about."""
+    return list_items(
+        F.when(named(PURCHASES), F.col("line_items"))
+        .when(named(("add_to_cart_click",)), F.col("line_item_id"))
+        .otherwise(F.col("item_id"))
+    )
+
+
+def earliest(column: str) -> Column:
     """Aggregate: the first non-null value by the clock, rows without a clock time last.
 
     Ties go to the smallest value, so a retried task picks the same one.
     """
-    clock = "max_event_time_est"
-    ranked = f"struct({clock} IS NULL AS untimed, {clock}, {column} AS value)"
-    return f"min(IF({column} IS NULL, NULL, {ranked})).value"
+    clock = F.col("max_event_time_est")
+    ranked = F.struct(clock.isNull().alias("untimed"), clock, column)
+    return F.min(F.when(F.isnotnull(column), ranked))[column]
+
+
+def at_first_instant(column: str) -> Column:
+    """Aggregate: the smallest non-null value among the group's earliest rows, under its own name."""
+    return F.min(F.struct(TIME, F.isnull(column), column))[column].alias(column)

@@ -1,29 +1,47 @@
 """Sets over a few fixed labels, held in one integer."""
 
-from footfall.functions.text import literals
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import ColumnOrName, as_column, sum_of
 
 
 class LabelSet:
     """One bit per label, so `bit_or` unites sets in a hash aggregate without collecting arrays."""
 
     def __init__(self, *labels: str):
-        self.labels = labels
+        self._labels = labels
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._labels)
 
-    def bit(self, label: str) -> int:
-        return 1 << self.labels.index(label)
+    def bits(self, *labels: str) -> int:
+        """The set of the given labels, as a constant."""
+        return sum(1 << self._labels.index(label) for label in labels)
 
-    def only(self, label_column: str) -> str:
-        """The set that holds just the column's label."""
-        position = f"array_position(array({literals(self.labels)}), {label_column})"
-        return f"shiftleft(1, int({position}) - 1)"
+    def only(self, label: ColumnOrName) -> Column:
+        """The set that holds just the column's label; null for a null label."""
+        sets = F.lit([self.bits(name) for name in self])
+        return F.try_element_at(F.map_from_arrays(F.lit(list(self)), sets), as_column(label))
 
-    def has(self, set_column: str, label: str) -> str:
-        return f"(({set_column} & {self.bit(label)}) != 0)"
+    def where(self, test: Callable[[str], Column]) -> Column:
+        """The set of the labels whose test holds."""
+        return sum_of(F.when(test(label), self.bits(label)).otherwise(0) for label in self)
 
-    def members(self, set_column: str) -> str:
+    def has(self, labels: ColumnOrName, label: str) -> Column:
+        return overlap(labels, F.lit(self.bits(label)))
+
+    def members(self, labels: ColumnOrName) -> Column:
         """The set's labels as an array."""
-        subsets = (
-            f"array({literals(label for label in self.labels if bits & self.bit(label))})"
-            for bits in range(1 << len(self.labels))
-        )
-        return f"array({', '.join(subsets)})[{set_column}]"
+        every_set = [
+            [label for label in self if bits & self.bits(label)]
+            for bits in range(self.bits(*self) + 1)
+        ]
+        return F.get(F.lit(every_set), as_column(labels))
+
+
+def overlap(labels: ColumnOrName, others: ColumnOrName) -> Column:
+    """True where two sets share a label."""
+    return as_column(labels).bitwiseAND(as_column(others)) != 0

@@ -1,5 +1,9 @@
 """Calendar keys and spans of time. None of them depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import ColumnOrName, as_column
 from footfall.window import HISTORY_YEARS
 
 # Event times are microseconds since 1970-01-01 UTC.
@@ -7,35 +11,45 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 
-def month_key(day: str) -> str:
+def month_key(day: ColumnOrName) -> Column:
     """yyyy-MM of a day written as yyyy-MM-dd."""
-    return f"substring({day}, 1, 7)"
+    return F.substring(day, 1, 7)
 
 
-def week_key(day: str) -> str:
+def week_key(day: ColumnOrName) -> Column:
     """The report's week label: calendar year and ISO week number, so 2024-12-30 is 2024-W1."""
-    return f"concat(substring({day}, 1, 4), '-W', weekofyear(date({day})))"
+    week = F.weekofyear(F.to_date(day)).cast("string")
+    return F.concat(F.substring(day, 1, 4), F.lit("-W"), week)
 
 
-def week_start(day: str) -> str:
+def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
-    return f"date_sub({day}, weekday({day}))"
+    return F.trunc(day, "week")
 
 
-def periods_of(day: str) -> str:
+def periods_of(day: ColumnOrName) -> Column:
     """Generator: the day, ISO week and month that a date lies in, as `grain` and `period_start`."""
-    periods = f"'day', {day}, 'week', {week_start(day)}, 'month', trunc({day}, 'month')"
-    return f"stack(3, {periods}) AS (grain, period_start)"
+    starts = {"day": as_column(day), "week": week_start(day), "month": F.trunc(day, "month")}
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    )
+    return F.inline(F.array(*periods))
+
+
+def history_start(day: ColumnOrName) -> Column:
+    """The first date on which a purchase makes this date's buyer an existing one."""
+    return F.add_months(day, -12 * HISTORY_YEARS)
 
 
-def history_start(day: str) -> str:
-    """The first day, as text, on which a purchase makes this day's buyer an existing one."""
-    return f"string(add_months(date({day}), {-12 * HISTORY_YEARS}))"
+def slot_start(micros: ColumnOrName, length: int) -> Column:
+    """The greatest multiple of `length` microseconds that is not after a time."""
+    micros = as_column(micros)
+    return micros - F.pmod(micros, F.lit(length))
 
 
-def time_slot(micros: str, length: int) -> str:
-    """The number of the slot of `length` microseconds, counted from 1970, that holds a time."""
-    return f"((({micros}) - pmod({micros}, {length})) DIV {length})"
+def utc_day(micros: ColumnOrName) -> Column:
+    """The date of a time in UTC, which need not be the reporting day of its event."""
+    return F.date_from_unix_date((slot_start(micros, DAY) / DAY).cast("int"))

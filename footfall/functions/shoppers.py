@@ -3,55 +3,70 @@
 The business types are SMB (small business), EPP (employee purchase programme) and B2C.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import ColumnOrName, as_column
+from footfall.functions.events import LOGINS, named
 from footfall.functions.label_sets import LabelSet
-from footfall.functions.text import contains, contains_in_order, matches
+from footfall.functions.text import contains_in_order
+
+SMB, EPP, B2C, UNKNOWN = "SMB", "EPP", "B2C", "unknown"
+BIZ_TYPES = LabelSet(SMB, EPP, B2C, UNKNOWN)
+
 
-BIZ_TYPES = LabelSet("SMB", "EPP", "B2C", "unknown")
+def shows_login() -> Column:
+    """True if the event's name, account kind or parameters betray a login; never null.
 
-_PARAMS = "max_event_params"
+    Each pattern only runs on the parameter texts that pass a cheap substring test.
+    """
+    params = F.col("max_event_params")
+    account_type = contains_in_order(params, "(?:account|acct)", "type", "brand", "account")
+    return (
+        named(LOGINS)
+        | (F.col("acct_type") == "brand_account")
+        | (params.contains("brand") & account_type)
+        | (params.contains("true}") & params.like("%loggedin_status, {null, null, true}%"))
+        | params.contains("forcelogin=true")
+    ).eqNullSafe(True)
 
-# Traces of a login or an employee store in the flattened event parameters. Each pattern is only
-# run on texts that pass a cheap substring test.
-_ACCOUNT_TYPE = contains_in_order(_PARAMS, "(?:account|acct)", "type", "brand", "account")
-_LOGGED_IN = f"{_PARAMS} LIKE '%loggedin_status, {{null, null, true}}%'"
-_STORE_NAME = matches(_PARAMS, r"store_name[^\n]")
 
-SHOWS_LOGIN = f"""((
-    lower(event_name) = 'login'
-    OR acct_type = 'brand_account'
-    OR {contains(_PARAMS, "forcelogin=true")}
-    OR ({contains(_PARAMS, "true}")} AND {_LOGGED_IN})
-    OR ({contains(_PARAMS, "brand")} AND {_ACCOUNT_TYPE})
-) IS TRUE)"""
+def login_status(logged_in: ColumnOrName) -> Column:
+    return F.when(as_column(logged_in), "LOGIN").otherwise("LOGOUT")
 
-SHOWS_SMB = "(currentmode = 'b2b')"
 
-SHOWS_EPP = f"""(
-    store_id IS NOT NULL
-    OR {contains("cid", "epp")}
-    OR {contains("utm_campaign", "epp")}
-    OR ({contains(_PARAMS, "store_name")} AND {_STORE_NAME})
-)"""
+def event_biz_type() -> Column:
+    """The business type that an event shows by its shop mode, store, campaign and parameters."""
+    mode, params = F.col("currentmode"), F.col("max_event_params")
+    employee_store = (
+        F.isnotnull("store_id")
+        | F.col("cid").contains("epp")
+        | F.col("utm_campaign").contains("epp")
+        | (params.contains("store_name") & params.rlike(r"store_name[^\n]"))
+    )
+    return (
+        F.when(mode == "b2b", SMB)
+        .when(employee_store, EPP)
+        .when(mode == "b2c", B2C)
+        .otherwise(UNKNOWN)
+    )
 
-EVENT_BIZ_TYPE = f"""CASE
-    WHEN {SHOWS_SMB} THEN 'SMB'
-    WHEN {SHOWS_EPP} THEN 'EPP'
-    WHEN currentmode = 'b2c' THEN 'B2C'
-    ELSE 'unknown' END"""
 
-# Purchase history goes by the shop's mode and store alone.
-PURCHASE_BIZ_TYPE = (
-    f"CASE WHEN {SHOWS_SMB} THEN 'SMB' WHEN store_id IS NOT NULL THEN 'EPP' ELSE 'B2C' END"
-)
+def purchase_biz_type() -> Column:
+    """The business type under which a purchase enters the history: by mode and store alone."""
+    business = F.col("currentmode") == "b2b"
+    return F.when(business, SMB).when(F.isnotnull("store_id"), EPP).otherwise(B2C)
 
 
-def leading_biz_type(biz_types: str) -> str:
+def leading_biz_type(biz_types: ColumnOrName) -> Column:
     """The business type of a session whose events showed this set of `BIZ_TYPES`."""
-    return f"""CASE
-        WHEN {BIZ_TYPES.has(biz_types, "SMB")} THEN 'SMB'
-        WHEN {BIZ_TYPES.has(biz_types, "EPP")} THEN 'EPP'
-        ELSE 'B2C' END"""
+    return (
+        F.when(BIZ_TYPES.has(biz_types, SMB), SMB)
+        .when(BIZ_TYPES.has(biz_types, EPP), EPP)
+        .otherwise(B2C)
+    )
 
 
-def login_status(logged_in: str) -> str:
-    return f"IF({logged_in}, 'LOGIN', 'LOGOUT')"
+def session_biz_type() -> Column:
+    """Aggregate over a session's raw events: its `leading_biz_type`."""
+    return leading_biz_type(F.bit_or(BIZ_TYPES.only(event_biz_type())))

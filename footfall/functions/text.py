@@ -1,58 +1,44 @@
-"""Building blocks for tests on text and on comma-separated lists."""
+"""Tests on text, and the comma-separated lists in which the app logs items."""
 
 import re
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(text: str) -> str:
-    """Quote text as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def literals(texts: Iterable[str]) -> str:
-    return ", ".join(map(literal, texts))
-
-
-def one_of(column: str, *values: str) -> str:
-    return f"({column} IN ({literals(values)}))"
-
-
-def matches(column: str, pattern: str) -> str:
-    """True where the Java regular expression is found anywhere in the column."""
-    return f"({column} RLIKE {literal(pattern)})"
+from footfall.functions.columns import ColumnOrName, as_column, or_zero
 
 
 def any_token(tokens: Iterable[str]) -> str:
-    """A pattern for any one of the tokens, each taken literally."""
+    """A regular expression for any one of the tokens, each taken literally."""
     return "(?:" + "|".join(map(re.escape, tokens)) + ")"
 
 
-def starts_with(column: str, *prefixes: str) -> str:
-    return _any(f"startswith({column}, {literal(prefix)})" for prefix in prefixes)
-
-
-def contains(column: str, *tokens: str) -> str:
-    return _any(f"contains({column}, {literal(token)})" for token in tokens)
-
-
-def contains_in_order(column: str, *patterns: str) -> str:
+def contains_in_order(text: Column, *patterns: str) -> Column:
     """True where the patterns occur one after the other, with any text between them.
 
     Each pattern keeps its first occurrence. The equivalent LIKE would retry every combination of
-    occurrences, and a few long parameter texts could then hold up a whole stage.
+    occurrences, and a few long texts could then hold up a whole stage.
     """
-    return matches(column, "(?s)^" + "".join(f"(?>.*?{pattern})" for pattern in patterns))
+    return text.rlike("(?s)^" + "".join(f"(?>.*?{pattern})" for pattern in patterns))
+
+
+def is_filled(text: ColumnOrName) -> Column:
+    """True unless the text is null or empty."""
+    return or_zero(F.octet_length(text)) > 0
 
 
-def list_elements(column: str) -> str:
-    """Every element of a comma-separated list, empty ones included; none for a null list."""
-    return f"coalesce(split({column}, ','), array())"
+def list_elements(items: ColumnOrName) -> Column:
+    """Every element of a list, empty ones included; none for a null list."""
+    return F.coalesce(F.split(items, ","), F.array())
 
 
-def list_items(column: str) -> str:
-    """The non-empty elements of a comma-separated list, untrimmed."""
-    return f"array_remove(split({column}, ','), '')"
+def list_items(items: ColumnOrName) -> Column:
+    """The non-empty elements of a list, untrimmed."""
+    return F.array_remove(F.split(items, ","), "")
 
 
-def _any(tests: Iterable[str]) -> str:
-    return "(" + (" OR ".join(tests) or "false") + ")"
+def list_length(items: ColumnOrName) -> Column:
+    """The number of `list_elements`, found without splitting the list."""
+    text = as_column(items)
+    return or_zero(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1)

@@ -1,0 +1,110 @@
+"""Connected components and PageRank as loops of joins and aggregates.
+
+Every pass ends in a stored stage, so plans stay short and a lost executor costs one pass at most.
+"""
+
+import logging
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.grouping import stacked
+from footfall.operators.lookup import lookup
+from footfall.sources.scratch import Scratch
+
+logger = logging.getLogger(__name__)
+
+# Steps of the random walk that run as one Spark job, between two checks for convergence.
+STEPS_PER_PASS = 8
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """A `component` label for each `node` of the undirected edges between `a` and `b`.
+
+    In each pass every node takes the name of its neighbour, or itself, with the smallest hash,
+    and nodes with the same name merge. A fresh hash per pass shrinks any graph by a constant
+    factor on average, so even a long chain needs few passes, each on less data than the last
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    both_ways = F.inline(
+        F.array(
+            F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
+            F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
+        )
+    )
+    renamings = []
+    for number in count():
+        draws = (
+            F.struct(F.xxhash64(F.lit(number), name).alias("draw"), F.col(name).alias("name"))
+            for name in ("node", "neighbour")
+        )
+        winner = F.min(F.least(*draws))["name"].alias("component")
+        names = scratch.keep(edges.select(both_ways).groupBy("node").agg(winner), "names")
+        renamings.append(names)
+        merged = _renamed(_renamed(edges, "a", names), "b", names).where(F.col("a") != F.col("b"))
+        merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = scratch.keep(merged.distinct(), "edges")
+        if edges.isEmpty():
+            break
+    logger.info("components found in %d passes", len(renamings))
+
+    components = renamings.pop()
+    for names in reversed(renamings):
+        components = _renamed(names, "component", components)
+    return components
+
+
+def page_rank(
+    links: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
+    """Each `node` with its `out_weight` and `score`, its long-run share of a random walk.
+
+    `links` has one row per `source` and `target` with a `weight`. Every node must occur as a
+    source, if need be with a null target. The walk follows a link with probability `damping`, and
+    jumps to any node otherwise or from a dead end. The scores' errors add up to `tolerance` at most.
+    """
+    leads_on = F.isnotnull("target")
+    out_weight = F.sum(F.when(leads_on, F.col("weight")).otherwise(0)).alias("out_weight")
+    nodes = links.groupBy("source").agg(out_weight)
+    share = (F.col("weight") / F.col("out_weight")).alias("share")
+    moves = lookup(links.where(leads_on), nodes, ["source"]).select("source", "target", share)
+    # A move without a share from each node to itself carries the node's own data through a step.
+    moves = scratch.keep(stacked(moves, nodes.withColumn("target", F.col("source"))), "moves")
+
+    score, stays = F.col("score"), F.isnull("share")
+    scores = moves.where(stays).select(
+        "source", "out_weight", F.lit(1.0).alias("score"), F.lit(0.0).alias("previous")
+    )
+    while True:
+        size, total, walking, change = scores.agg(
+            F.count("*"),
+            F.sum(score),
+            F.sum(F.when(F.col("out_weight") > 0, score).otherwise(0)),
+            F.sum(F.abs(score - F.col("previous"))),
+        ).first()
+        if size == 0 or 2 * change * damping / (1 - damping) <= tolerance * total:
+            node = F.col("source").alias("node")
+            return scores.select(node, "out_weight", (score / total).alias("score"))
+        logger.info("scores still moved by %.3g", change / total)
+
+        # Jumps land evenly, so the amount that jumps only scales the result. It can stay fixed
+        # through a pass, which then needs no total between its steps.
+        jump = (total - damping * walking) / size
+        arrivals = F.when(stays, jump).otherwise(score * F.col("share") * damping)
+        step = [
+            F.max("out_weight").alias("out_weight"),
+            F.sum(arrivals).alias("score"),
+            F.max(F.when(stays, score)).alias("previous"),
+        ]
+        for _ in range(STEPS_PER_PASS):
+            moved = moves.join(scores.select("source", "score").hint("shuffle_hash"), "source")
+            scores = moved.groupBy(F.col("target").alias("source")).agg(*step)
+        scores = scratch.keep(scores, "scores")
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their `component` in `names`, where they have one."""
+    new_names = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
+    renamed = lookup(rows, new_names, [column]).withColumn(column, F.coalesce("_name", column))
+    return renamed.drop("_name")

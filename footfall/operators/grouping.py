@@ -1,78 +1,52 @@
-"""Aggregates, subtotals, exact distinct counts and top-k lists."""
+"""Subtotals, side-by-side results, top-k lists and calendars."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per key with the named aggregates. Keys and measures are SQL expressions."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*_named(measures))
-
-
 def subtotals(
-    rows: DataFrame, keys: Sequence[str], pooled: Mapping[str, str], /, **measures: str
+    rows: DataFrame, keys: Sequence[str], pooled: Mapping[str, str], *measures: Column
 ) -> DataFrame:
     """Aggregate by `keys` together with every subset of the `pooled` columns.
 
     `pooled` maps each of those columns, which must hold no nulls, to the label that it shows on
     the rows that pool its values.
     """
-    if not pooled:
-        return aggregate(rows, keys, **measures)
-    columns = {name: F.expr(name) for name in (*keys, *pooled)}
     sets = [
-        [columns[name] for name in (*keys, *kept)]
-        for size in range(len(pooled) + 1)
-        for kept in combinations(pooled, size)
+        [*keys, *kept] for size in range(len(pooled) + 1) for kept in combinations(pooled, size)
     ]
-    return rows.groupingSets(sets, *columns.values()).agg(*_named(measures)).fillna(dict(pooled))
-
+    return rows.groupingSets(sets, *keys, *pooled).agg(*measures).fillna(dict(pooled))
 
-def count_distinct_where(
-    rows: DataFrame,
-    keys: Sequence[str],
-    counted: str,
-    tests: Mapping[str, str],
-    *,
-    pooled: Mapping[str, str] | None = None,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """For each named test, the number of distinct non-null `counted` values with a row passing it.
 
-    A list of COUNT(DISTINCT ...) makes Spark copy every row once per count. Here each id first
-    gets one flag per test, and the flags are then counted: no copies, and a group of any size is
-    spread over tasks by its ids. Columns in `sums` are added up on the way, and `pooled` adds
-    subtotals as in `subtotals`.
-    """
-    pooled = pooled or {}
-    added = {name: f"sum({name})" for name in sums}
-    flags = {name: f"bool_or({test})" for name, test in tests.items()}
-    counts = {name: f"count_if({name} AND {counted} IS NOT NULL)" for name in tests}
-    per_id = subtotals(rows, [*keys, counted], pooled, **flags, **added)
-    return aggregate(per_id, [*keys, *pooled], **counts, **added)
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
 def side_by_side(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Full outer join, nulls matching, of frames that have one row per key, in a single shuffle."""
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    measures = {name: f"max({name})" for name in stacked.columns if name not in keys}
-    return aggregate(stacked, keys, **measures)
+    rows = stacked(*parts)
+    values = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, places: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int
+) -> DataFrame:
     """The first rows of each group under `order`, numbered from 1 in `place`.
 
     Spark trims every input partition to `places` rows per group before the shuffle, so no task
     sees a whole group.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {places}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def _named(measures: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{expression} AS {name}") for name, expression in measures.items()]
+def calendar_of(events: DataFrame, name: str) -> DataFrame:
+    """Every date from the first to the last `event_date`, in a column of the given name."""
+    first, last = F.to_date(F.min("event_date")), F.to_date(F.max("event_date"))
+    return events.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias(name))

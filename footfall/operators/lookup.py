@@ -16,15 +16,16 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key.
 
-    Spark broadcasts the table if its measured size allows. Otherwise both sides are shuffled, and
-    adaptive execution splits a hot key's partition over many tasks. It only does so when the join
-    sits directly on two shuffles that nothing else depends on, which is not the case when the
-    table was just aggregated by the same key or the result is next grouped by it. Matching on the
-    keys' hash as well gives the join a partitioning of its own, so the split always applies.
+    Spark broadcasts the table if its size allows. Otherwise both sides are shuffled, and adaptive
+    execution splits a hot key's partition over many tasks. It only does so when the join sits
+    directly on two shuffles that nothing else depends on, which is not the case when the table
+    was just aggregated by the same key or the result is next grouped by it. Matching on the keys'
+    hash as well gives the join a partitioning of its own, so that the split applies.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    equal = "<=>" if nulls_match else "="
-    tests = [f"{key} {equal} {other}" for key, other in theirs.items()]
-    tests.append(f"hash({', '.join(theirs)}) = hash({', '.join(theirs.values())})")
-    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*theirs.values())
+    tests = [
+        F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other)
+        for key, other in theirs.items()
+    ]
+    tests.append(F.hash(*theirs) == F.hash(*theirs.values()))
+    return rows.join(table.withColumnsRenamed(theirs), tests, how).drop(*theirs.values())

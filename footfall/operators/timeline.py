@@ -2,25 +2,27 @@
 
 A plain window partitioned by device or session sends all rows of a robot to one task. Here a
 timeline is cut into short stretches that are sorted independently. Only one summary row per
-stretch meets the others of its key, to work out what each stretch inherits from the earlier ones.
+stretch meets the others of its key, so that step is bounded by the calendar, not by the traffic.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from footfall.functions.periods import MINUTE, time_slot
-from footfall.operators.grouping import aggregate
+from footfall.functions.columns import ColumnOrName, any_of
+from footfall.functions.periods import MINUTE, slot_start
+from footfall.operators.grouping import stacked
 
-STRETCH = 5 * MINUTE
+STRETCH = 15 * MINUTE
 
 
 class Running(NamedTuple):
-    """An aggregate that gives the same answer when applied to its own partial results."""
+    """An aggregate that can be applied to its own partial results: `F.sum`, `F.min` or `F.max`."""
 
-    function: Literal["sum", "min", "max"]
-    value: str
+    function: Callable[[ColumnOrName], Column]
+    value: Column
 
 
 def running(
@@ -31,48 +33,64 @@ def running(
     *,
     include_current: bool = True,
     descending: bool = False,
-    stretch: str | None = None,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates over each key's rows, taken in the order of the `order` columns.
 
-    The first of those is a time in microseconds. For any other order, give `stretch`: an
-    expression that never decreases along it and that has few rows per value.
+    The first of those is a time in microseconds. For any other order, give `stretch`: a value
+    that never decreases along it and that few rows share.
     """
-    direction = " DESC" if descending else ""
-    valued = rows.selectExpr(
-        "*",
-        f"{stretch or time_slot(order[0], STRETCH)} AS _stretch",
-        "true AS _real",
-        *(f"{result.value} AS _{name}" for name, result in results.items()),
+    direction = F.desc if descending else F.asc
+    values = {name: result.value for name, result in results.items()}
+    totals = {name: result.function(name) for name, result in results.items()}
+    stretch = slot_start(order[0], STRETCH) if stretch is None else stretch
+    own = rows.withColumns({"_stretch": stretch, "_own": F.lit(True), **values})
+
+    earlier_stretches = (
+        Window.partitionBy(*keys)
+        .orderBy(direction("_stretch"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    combined = {f"_{name}": f"{result.function}(_{name})" for name, result in results.items()}
-
-    earlier_stretches = _frame(keys, [f"_stretch{direction}"], include_current=False)
-    inherited = (
-        aggregate(valued, [*keys, "_stretch"], **combined)
-        .selectExpr(
-            *keys,
-            "_stretch",
-            "false AS _real",
-            *(f"{total} {earlier_stretches} AS {name}" for name, total in combined.items()),
-        )
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in combined))
+    carried_in = (
+        own.groupBy(*keys, "_stretch")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: total.over(earlier_stretches) for name, total in totals.items()})
+        .where(any_of(map(F.isnotnull, results)))
     )
 
-    inherited_first = ["_real", *(column + direction for column in order)]
-    so_far = _frame([*keys, "_stretch"], inherited_first, include_current)
+    so_far = (
+        Window.partitionBy(*keys, "_stretch")
+        .orderBy(F.asc_nulls_first("_own"), *map(direction, order))
+        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    )
     return (
-        valued.unionByName(inherited, allowMissingColumns=True)
-        .selectExpr("*", *(f"{combined['_' + name]} {so_far} AS {name}" for name in results))
-        .where("_real")
-        .drop("_stretch", "_real", *combined)
+        stacked(own, carried_in)
+        .withColumns({name: total.over(so_far) for name, total in totals.items()})
+        .where("_own")
+        .drop("_stretch", "_own")
     )
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `next`: a struct of the `order` columns of the key's following row, null on its last."""
-    following = {"next": Running("min", f"struct({', '.join(order)})")}
-    return running(rows, keys, order, following, include_current=False, descending=True)
+    """The `keys` and `order` columns with `next`: a struct of the following row's `order` columns.
+
+    It is null on a key's last row. The first `order` column is a time in microseconds.
+    """
+    position = F.struct(*order)
+    stretches = rows.select(*keys, *order, slot_start(order[0], STRETCH).alias("_stretch"))
+    # Both branches below read this one shuffle.
+    stretches = stretches.repartition(*keys, "_stretch")
+
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
+    inner = stretches.select(*keys, *order, F.lead(position).over(in_stretch).alias("next"))
+
+    by_stretch = Window.partitionBy(*keys).orderBy("_stretch")
+    closing = (
+        stretches.groupBy(*keys, "_stretch")
+        .agg(F.min(position).alias("first"), F.max(position).alias("last"))
+        .select(*keys, "last.*", F.lead("first").over(by_stretch).alias("next"))
+    )
+    return inner.where(F.isnotnull("next")).unionByName(closing)
 
 
 def as_of_join(
@@ -96,24 +114,43 @@ def as_of_join(
     payload = [mark_time, *(name for name in marks.columns if name not in (*keys, mark_time))]
     # Among rows of one instant, marks are passed before probes only if they may match them.
     marks_sort_last = forward == allow_exact
-    timeline = probes.selectExpr(
-        "*", f"{probe_time} AS _time", f"{not marks_sort_last} AS _late"
-    ).unionByName(
-        marks.dropna(subset=list(keys)).selectExpr(
+    timeline = stacked(
+        probes.withColumns({"_time": F.col(probe_time), "_turn": F.lit(0)}),
+        marks.dropna(subset=list(keys)).select(
             *keys,
-            f"{mark_time} AS _time",
-            f"{marks_sort_last} AS _late",
-            f"struct({', '.join(payload)}) AS _mark",
+            F.col(mark_time).alias("_time"),
+            F.lit(1 if marks_sort_last else -1).alias("_turn"),
+            F.struct(*payload).alias("_mark"),
         ),
-        allowMissingColumns=True,
     )
-    nearest = {"nearest": Running("min" if forward else "max", "_mark")}
-    in_reach = f"abs(nearest.{mark_time} - _time) <= {within}"
+    nearest = {"_nearest": Running(F.min if forward else F.max, F.col("_mark"))}
+    found = F.col("_nearest")
+    in_reach = F.abs(found[mark_time] - F.col("_time")) <= within
+    return (
+        running(timeline, keys, ["_time", "_turn"], nearest, descending=forward)
+        .where(F.col("_turn") == 0)
+        .select(*probes.columns, *(F.when(in_reach, found[name]).alias(name) for name in payload))
+    )
+
+
+def peak_rate(rows: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:
+    """Per key, its `total` number of rows and the `peak` number within any `span` microseconds.
+
+    A row near the end of a stretch is repeated in the next one, so that every span ending on a
+    row lies within that row's stretch.
+    """
+    length = max(STRETCH, span)
+    home, reached = slot_start(time, length), slot_start(F.col(time) + span, length)
+    stretches = F.when(home == reached, F.array(home)).otherwise(F.array(home, reached))
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy(time)
+
+    def rows_until(offset: int) -> Column:
+        return F.count("*").over(in_stretch.rangeBetween(Window.unboundedPreceding, offset))
+
+    # Two growing frames cost one pass each, whereas Spark recounts a sliding frame for every row.
     return (
-        running(timeline, keys, ["_time", "_late"], nearest, descending=forward)
-        .where(f"_late = {not marks_sort_last}")
-        .selectExpr(
-            *probes.columns,
-            *(f"IF({in_reach}, nearest.{name}, NULL) AS {name}" for name in payload),
-        )
+        rows.select(*keys, time, F.explode(stretches).alias("_stretch"))
+        .withColumn("_recent", rows_until(0) - rows_until(-span))
+        .groupBy(*keys)
+        .agg(F.count_if(F.col("_stretch") == home).alias("total"), F.max("_recent").alias("peak"))
     )

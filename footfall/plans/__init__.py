@@ -1,5 +1,5 @@
 """The batch jobs, by subject.
 
-Modules hold functions from DataFrames to a DataFrame. Each subject's `queries` module runs them
-on a data folder, and its `.sql` files state the same results in plain SQL for the tests.
+Modules hold functions from DataFrames to a DataFrame. Each subject's `jobs` module runs them on a
+data folder, and its `.sql` files state the same results in plain SQL for the tests.
 """

@@ -1,20 +1,27 @@
 """First-touch attribution of sessions to marketing channels."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.channels import channel_of
 from footfall.functions.events import SESSION, earliest
-from footfall.operators.grouping import aggregate
 
 
 def campaign_channels(events: DataFrame) -> DataFrame:
     """Every campaign id with its channel and its number of rows."""
-    campaigns = aggregate(events.where("cid IS NOT NULL"), ["cid"], event_rows="count(*)")
-    return campaigns.selectExpr("cid", f"{channel_of('cid')} AS channel_group3", "event_rows")
+    return (
+        events.dropna(subset="cid")
+        .groupBy("cid")
+        .agg(F.count("*").alias("event_rows"))
+        .select("cid", channel_of("cid").alias("channel_group3"), "event_rows")
+    )
 
 
 def session_channels(events: DataFrame) -> DataFrame:
     """The earliest campaign id of each session that has one, and its channel."""
-    touches = events.where(f"{SESSION} IS NOT NULL AND cid IS NOT NULL")
-    first = aggregate(touches, [SESSION], cid=earliest("cid"))
-    return first.selectExpr("*", f"{channel_of('cid')} AS channel_group3")
+    return (
+        events.where(F.isnotnull(SESSION) & F.isnotnull("cid"))
+        .groupBy(SESSION)
+        .agg(earliest("cid").alias("cid"))
+        .withColumn("channel_group3", channel_of("cid"))
+    )

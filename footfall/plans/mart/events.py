@@ -1,35 +1,30 @@
 """Row-by-row reading of the raw log, and the merging of an event's copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from footfall.functions.channels import DIRECT
 from footfall.functions.divisions import DIVISIONS, OTHERS, division_of
 from footfall.functions.events import (
     DEVICE,
-    IS_SESSION_START,
-    IS_TRAFFIC,
     SESSION,
+    SESSION_STARTS,
     TIME,
-    lower_names,
+    is_traffic,
+    named_exactly,
 )
-from footfall.functions.shoppers import BIZ_TYPES, EVENT_BIZ_TYPE, SHOWS_LOGIN
-from footfall.operators.grouping import aggregate
+from footfall.functions.periods import slot_start
+from footfall.functions.shoppers import BIZ_TYPES, event_biz_type, shows_login
 from footfall.operators.lookup import lookup
-from footfall.plans.mart.campaigns import session_channels
-from footfall.plans.mart.items import EVENT_ITEMS, HAS_ITEMS, item_events
-from footfall.plans.mart.orders import order_revenue, with_revenue
-
-COUNTRY = "COUNTRY_A"
-MART_SESSION = "unique_session_id"
+from footfall.operators.timeline import STRETCH
+from footfall.plans.mart.items import event_items, has_items
+from footfall.plans.mart.orders import with_revenue
 
 # Rows that agree in these columns share their items, whatever else they differ in.
 INSTANT = (TIME, DEVICE, "event_name")
 
-# Rows that agree in these columns are copies of one event.
-EVENT = (
-    *INSTANT,
+_DETAILS = (
     "event_date",
-    MART_SESSION,
+    SESSION,
     "platform",
     "webview_event_name",
     "app_open_user_engagement",
@@ -37,120 +32,72 @@ EVENT = (
     "max_session_start_time",
     "max_session_end_time",
     "transaction_id",
-    "revenue",
-)
-
-ENRICHED_COLUMNS = (
-    f"'{COUNTRY}' AS country_cd",
-    TIME,
-    "min_event_timestamp_micros",
-    "platform",
-    "event_name",
-    "webview_event_name",
-    "event_date",
-    DEVICE,
-    MART_SESSION,
-    "app_open_user_engagement",
-    "channel_group3",
-    "product_division",
-    "revenue",
-    "transaction_id",
-    "max_session_start_time",
-    "max_session_end_time",
-    "login_status",
-    "biz_type",
 )
 
-# The long texts and tags that nothing needs once `annotate` has read them.
-_DIGESTED = (
-    "max_event_params",
-    "acct_type",
-    "utm_medium",
-    "utm_source",
-    "utm_campaign",
-    "item_id",
-    "line_item_id",
-    "sku",
-    "product_family",
-    "url",
-)
-
-
-def annotate(events: DataFrame) -> DataFrame:
-    """Replace each row's long texts by what the mart needs to know about them.
-
-    Adds `logged_in`, `biz_type`, `has_items` and `divisions`, the set of its items' `DIVISIONS`.
-    """
-    division = DIVISIONS.only(division_of("item"))
-    divisions = f"aggregate({EVENT_ITEMS}, 0, (found, item) -> found | {division})"
-    return events.selectExpr(
-        "*",
-        f"{SHOWS_LOGIN} AS logged_in",
-        f"{EVENT_BIZ_TYPE} AS biz_type",
-        f"{HAS_ITEMS} AS has_items",
-        f"IF({HAS_ITEMS}, {divisions}, NULL) AS divisions",
-    ).drop(*_DIGESTED)
+# Rows that agree in these columns are copies of one event.
+EVENT = (*INSTANT, *_DETAILS, "revenue")
 
 
 def classified_events(events: DataFrame) -> DataFrame:
     """Every row but notifications, with its own login evidence and business type."""
-    return events.where(IS_TRAFFIC).selectExpr(
+    return events.where(is_traffic()).select(
         "event_date",
         TIME,
         DEVICE,
         SESSION,
         "event_name",
-        f"IF({SHOWS_LOGIN}, 'LOGIN', NULL) AS login_status",
-        f"{EVENT_BIZ_TYPE} AS biz_type",
+        F.when(shows_login(), "LOGIN").alias("login_status"),
+        event_biz_type().alias("biz_type"),
     )
 
 
 def started_session_events(events: DataFrame) -> DataFrame:
     """The rows, notifications aside, of sessions that logged their start under its exact name."""
-    started = events.where(IS_SESSION_START).select(SESSION).distinct()
-    return lookup(events.where(IS_TRAFFIC), started, [SESSION], "left_semi")
+    started = events.where(named_exactly(SESSION_STARTS)).select(SESSION).distinct()
+    return lookup(events.where(is_traffic()), started, [SESSION], "left_semi")
 
 
-def enriched_events(events: DataFrame) -> DataFrame:
-    """Every row but notifications, once per item, with channel, division and order revenue.
+def digested(events: DataFrame) -> DataFrame:
+    """The named rows without their long texts, but with what those say, and names lower-cased.
 
-    This view is for tracing single rows. The mart starts from `distinct_events` instead, which
-    never multiplies a row by its items.
+    Adds `traffic`, `logged_in`, `biz_type` and, for product events of a known device, `items`.
     """
-    items = item_events(events).selectExpr(
-        TIME, DEVICE, "lower(event_name) AS event_name", f"{division_of('item')} AS division"
-    )
-    channels = session_channels(events).selectExpr(
-        f"{SESSION} AS {MART_SESSION}", "channel_group3 AS channel"
-    )
-    rows = _priced_traffic(annotate(events))
+    traffic = is_traffic()
+    readings = {
+        "traffic": traffic,
+        "logged_in": traffic & shows_login(),
+        "biz_type": F.when(traffic, event_biz_type()),
+        "items": F.when(F.isnotnull(DEVICE) & has_items(), event_items()),
+    }
+    lower_names = {name: F.lower(name) for name in ("event_name", "webview_event_name")}
     return (
-        lookup(lookup(rows, channels, [MART_SESSION]), items, INSTANT)
-        .selectExpr(
-            "*",
-            f"coalesce(channel, '{DIRECT}') AS channel_group3",
-            f"coalesce(division, '{OTHERS}') AS product_division",
-            "IF(logged_in, 'LOGIN', NULL) AS login_status",
-        )
-        .selectExpr(*ENRICHED_COLUMNS)
+        events.where(F.isnotnull("event_name"))
+        .withColumns(readings | lower_names)
+        .select(*INSTANT, *_DETAILS, "user_id", *readings)
     )
 
 
-def distinct_events(annotated: DataFrame) -> DataFrame:
-    """One row per `EVENT`, with what its copies showed: `logged_in`, `biz_types`, `divisions`."""
-    others = DIVISIONS.bit(OTHERS)
-    shared = aggregate(
-        lower_names(annotated.where("has_items")), INSTANT, shared_divisions="bit_or(divisions)"
-    ).where(f"shared_divisions != {others}")
-    return aggregate(
-        lookup(_priced_traffic(annotated), shared, INSTANT),
-        EVENT,
-        logged_in="bool_or(logged_in)",
-        biz_types=f"bit_or({BIZ_TYPES.only('biz_type')})",
-        divisions=f"coalesce(max(shared_divisions), {others})",
-    )
-
+def distinct_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per `EVENT` that is no notification, priced by `orders` (see `order_revenue`).
 
-def _priced_traffic(annotated: DataFrame) -> DataFrame:
-    traffic = lower_names(annotated.where(IS_TRAFFIC)).withColumnRenamed(SESSION, MART_SESSION)
-    return with_revenue(traffic, order_revenue(annotated))
+    `logged_in` and the set `biz_types` say what its copies showed, and the set `divisions` covers
+    the items of its whole `INSTANT`. Copies are merged before anything is shuffled. The result is
+    partitioned by device and `stretch` of time, so it can be summarized without another shuffle.
+    """
+    rows = with_revenue(digested(events), orders)
+    per_item = rows.select("*", F.posexplode_outer("items").alias("position", "item"))
+    division = F.when(F.isnotnull("position"), DIVISIONS.only(division_of("item")))
+    merged = per_item.groupBy(*EVENT).agg(
+        F.bool_or("traffic").alias("traffic"),
+        F.bool_or("logged_in").alias("logged_in"),
+        F.bit_or(BIZ_TYPES.only("biz_type")).alias("biz_types"),
+        F.bit_or(division).alias("divisions"),
+    )
+    shared = F.bit_or("divisions").over(Window.partitionBy(*INSTANT, "stretch"))
+    return (
+        merged.withColumn("stretch", slot_start(TIME, STRETCH))
+        .repartition(DEVICE, "stretch")
+        .withColumn("divisions", F.coalesce(shared, F.lit(DIVISIONS.bits(OTHERS))))
+        .where("traffic")
+        .drop("traffic")
+    )

@@ -1,10 +1,14 @@
 """The items that product events are about."""
 
-from pyspark.sql import DataFrame
+from itertools import chain
 
-from footfall.functions.divisions import division_of, is_appliance
-from footfall.functions.events import DEVICE, HOME_PAGE_VIEW, ITEM_LISTS, TIME
-from footfall.functions.text import list_elements, one_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import first_match
+from footfall.functions.divisions import division_of, fits_division
+from footfall.functions.events import DEVICE, ITEM_LISTS, TIME, is_home_page, named
+from footfall.functions.text import list_elements, list_length
 
 # The list column that each event fills. Native screens always count as product events, embedded
 # web pages only when they report the home page.
@@ -22,46 +26,42 @@ NATIVE_LISTS = {
 WEB_LISTS = {"sku": ("webview_event",), "product_family": ("web_analytics_event",)}
 
 
-def _named_in(lists: dict[str, tuple[str, ...]]) -> str:
-    return one_of("lower(event_name)", *(name for names in lists.values() for name in names))
-
-
-def _event_items() -> str:
-    lists = NATIVE_LISTS | WEB_LISTS
-    choices = (f"WHEN {_named_in({column: lists[column]})} THEN {column}" for column in lists)
-    own = list_elements(f"CASE {' '.join(choices)} END")
-    longest = f"greatest({', '.join(f'size({list_elements(name)})' for name in ITEM_LISTS)})"
-    return f"""CASE
-        WHEN {_named_in(lists)} IS NOT TRUE THEN array(url)
-        WHEN size({own}) < {longest} THEN concat({own}, array(string(NULL)))
-        ELSE {own} END"""
+def has_items() -> Column:
+    """True for product events that fill any of the lists."""
+    native = named(tuple(chain(*NATIVE_LISTS.values())))
+    return F.coalesce(*ITEM_LISTS).isNotNull() & (native | is_home_page())
 
 
-HAS_ITEMS = f"""(
-    ({_named_in(NATIVE_LISTS)} OR lower(webview_event_name) = '{HOME_PAGE_VIEW}')
-    AND coalesce({", ".join(ITEM_LISTS)}) IS NOT NULL
-)"""
+def event_items() -> Column:
+    """A product event's items: its own list, or its page's address if it has no list of its own.
 
-# A product event's items: its own list, or its page's address if it has no list of its own. Where
-# another list on the row is longer, the event had items that went unnamed; one null stands in.
-EVENT_ITEMS = _event_items()
+    Where another list on the row is longer, the event had items that went unnamed; one null
+    stands in for them.
+    """
+    lists = NATIVE_LISTS | WEB_LISTS
+    own = first_match((named(names), F.col(column)) for column, names in lists.items())
+    has_unnamed = list_length(own) < F.greatest(*map(list_length, ITEM_LISTS))
+    unnamed = F.array_repeat(F.lit(None).cast("string"), has_unnamed.cast("int"))
+    listed = F.concat(list_elements(own), unnamed)
+    return F.when(named(tuple(chain(*lists.values()))), listed).otherwise(F.array("url"))
 
 
 def item_events(events: DataFrame) -> DataFrame:
     """One row per distinct time, event name as logged, device and item."""
-    return (
-        events.where(HAS_ITEMS)
-        .selectExpr(TIME, "event_name", DEVICE, f"explode({EVENT_ITEMS}) AS item")
-        .distinct()
-    )
+    return _item_rows(events).distinct()
 
 
 def item_divisions(events: DataFrame) -> DataFrame:
     """Every distinct item of the product events with its division."""
-    items = events.where(HAS_ITEMS).selectExpr(f"explode({EVENT_ITEMS}) AS item").distinct()
-    return items.selectExpr("item", f"{division_of('item')} AS product_division")
+    items = _item_rows(events).select("item").distinct()
+    return items.withColumn("product_division", division_of("item"))
 
 
 def appliance_items(events: DataFrame) -> DataFrame:
     """The items that fit the appliance rule; a division other than HA means it was overruled."""
-    return item_divisions(events).where(is_appliance("item"))
+    return item_divisions(events).where(fits_division("item", "HA"))
+
+
+def _item_rows(events: DataFrame) -> DataFrame:
+    item = F.explode(event_items()).alias("item")
+    return events.where(has_items()).select(TIME, "event_name", DEVICE, item)

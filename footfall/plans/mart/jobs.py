@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.events import DEVICE, SESSION, TIME
-from footfall.plans.mart import campaigns, events, items, orders
-from footfall.plans.mart.build import Mart
+from footfall.plans.mart import campaigns, events, items, orders, stages
+from footfall.plans.mart.rows import Mart
 from footfall.sources.inputs import read_daily_files, read_events
 from footfall.sources.scratch import Scratch, new_folder
 from footfall.sources.table import Table
@@ -15,11 +15,7 @@ DAILY_FILES = "{app_events_%Y%m%d,app_events}.parquet"
 
 
 def _window_events(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
-    return read_events(spark, data_dir).where(ExtractWindow.of(start, end).condition)
-
-
-def _mart(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Mart:
-    return Mart.from_log(read_events(spark, data_dir), ExtractWindow.of(start, end))
+    return ExtractWindow.of(start, end).rows_of(read_events(spark, data_dir))
 
 
 def item_events(
@@ -78,7 +74,7 @@ def started_session_events(
 ) -> DataFrame:
     """Events of sessions with a logged start, from the daily files whose names fit `pattern`."""
     rows = read_daily_files(spark, f"{data_dir}/{pattern}", ExtractWindow.of(start, end))
-    return events.started_session_events(rows).selectExpr(
+    return events.started_session_events(rows).select(
         "event_date", TIME, DEVICE, SESSION, "platform", "event_name"
     )
 
@@ -87,35 +83,36 @@ def enriched_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Events per item with channel, division and order revenue, before copies are merged."""
-    return events.enriched_events(_window_events(spark, data_dir, start, end))
+    return stages.enriched_events(_window_events(spark, data_dir, start, end))
 
 
 def consolidated_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Distinct events with their device's login and their session's business type."""
-    return _mart(spark, data_dir, start, end).consolidated_events()
+    return stages.consolidated_events(_window_events(spark, data_dir, start, end))
 
 
 def cart_add_index(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """When each session first put something of each division in its cart, per day."""
-    return _mart(spark, data_dir, start, end).cart_add_index()
+    return stages.cart_add_index(_window_events(spark, data_dir, start, end))
 
 
 def purchase_history(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Each device's purchase days in the window's two-year look-back."""
-    return _mart(spark, data_dir, start, end).purchase_history()
+    lookback = ExtractWindow.of(start, end).lookback.rows_of(read_events(spark, data_dir))
+    return orders.purchase_history(orders.purchase_moments(lookback))
 
 
 def mart_rows(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Consolidated events, repeated per cart division and per purchase day of their device."""
-    return _mart(spark, data_dir, start, end).rows()
+    return Mart(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark)).rows()
 
 
 def daily_mart(
@@ -129,6 +126,5 @@ def daily_mart(
     window = ExtractWindow.of(start, end)
     table = Table(spark, output or new_folder(spark, "daily-mart"), "event_date")
     with Scratch(spark) as scratch:
-        mart = Mart.from_log(read_events(spark, data_dir), window, scratch)
-        table.replace(mart.daily(), window.days)
+        table.replace(Mart(read_events(spark, data_dir), window, scratch).daily(), window.days)
     return table.read(window.days)

@@ -1,26 +1,29 @@
 """Order amounts and purchase history. Both go by the event name exactly as it was logged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.amounts import amount_of
-from footfall.functions.events import DEVICE, IS_PURCHASE
-from footfall.functions.shoppers import PURCHASE_BIZ_TYPE
-from footfall.operators.grouping import aggregate
+from footfall.functions.events import DEVICE, PURCHASES, named_exactly
+from footfall.functions.shoppers import purchase_biz_type
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 
-PRICES_ORDER = "(event_name = 'ecommerce_purchase')"
-MAKES_HISTORY = f"({IS_PURCHASE} AND line_items IS NOT NULL)"
-
 # A device's history counts separately for each platform and business type.
 BUYER = ("platform", "biz_type", DEVICE)
 
 
+def prices_order() -> Column:
+    """True for the events whose `value` is an order's amount."""
+    return named_exactly(("ecommerce_purchase",))
+
+
 def order_revenue(events: DataFrame) -> DataFrame:
     """Each transaction's account and amount: the greatest of each that was logged for it."""
-    purchases = events.where(PRICES_ORDER)
-    amount = amount_of("value")
-    return aggregate(
-        purchases, ["transaction_id"], user_id="max(user_id)", revenue=f"max({amount})"
+    return (
+        events.where(prices_order())
+        .groupBy("transaction_id")
+        .agg(F.max("user_id").alias("user_id"), F.max(amount_of("value")).alias("revenue"))
     )
 
 
@@ -29,11 +32,11 @@ def with_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
 
     Few events name an order, so only those go through the join.
     """
-    names_order = "transaction_id IS NOT NULL AND user_id IS NOT NULL"
-    known = orders.selectExpr("*", "transaction_id AS known_order")
+    names_order = F.isnotnull("transaction_id") & F.isnotnull("user_id")
+    known = orders.withColumn("known_order", F.col("transaction_id"))
+    priced = lookup(events.where(names_order), known, ["transaction_id", "user_id"])
     return (
-        lookup(events.where(names_order), known, ["transaction_id", "user_id"])
-        .unionByName(events.where(f"NOT ({names_order})"), allowMissingColumns=True)
+        stacked(priced, events.where(~names_order))
         .drop("transaction_id")
         .withColumnRenamed("known_order", "transaction_id")
     )
@@ -41,13 +44,27 @@ def with_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 def purchase_moments(events: DataFrame) -> DataFrame:
     """The day, buyer and clock time of every purchase row that counts as history."""
-    return events.where(MAKES_HISTORY).selectExpr(
-        "event_date", "platform", f"{PURCHASE_BIZ_TYPE} AS biz_type", DEVICE, "max_event_time_pst"
+    biz_type = purchase_biz_type().alias("biz_type")
+    return events.where(named_exactly(PURCHASES) & F.isnotnull("line_items")).select(
+        "event_date", "platform", biz_type, DEVICE, "max_event_time_pst"
     )
 
 
-def purchase_days(moments: DataFrame) -> DataFrame:
+def purchase_history(moments: DataFrame) -> DataFrame:
     """One row per day and buyer of `purchase_moments`, with the number of distinct clock times."""
-    return aggregate(
-        moments, ["event_date", *BUYER], event_count="count(DISTINCT max_event_time_pst)"
-    )
+    event_count = F.count_distinct("max_event_time_pst").alias("event_count")
+    return moments.groupBy("event_date", *BUYER).agg(event_count)
+
+
+def with_purchase_days(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """Add `purchase_days`: the days of `purchase_moments` on which each row's buyer bought.
+
+    The array has at most one entry per day of the look-back, however much a device buys.
+    """
+    days = moments.groupBy(*BUYER).agg(F.collect_set("event_date").alias("purchase_days"))
+    return lookup(rows, days, BUYER)
+
+
+def history_repeats() -> Column:
+    """How often the mart repeats a row for its `purchase_days`."""
+    return F.coalesce(F.array_size("purchase_days"), F.lit(1))

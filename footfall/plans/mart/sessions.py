@@ -1,93 +1,76 @@
-"""Everything that an event inherits from the rest of its session, gathered for a single join."""
+"""What an event inherits from the rest of its session and from its device."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from footfall.functions.channels import DIRECT
-from footfall.functions.divisions import DIVISIONS
-from footfall.functions.events import (
-    DEVICE,
-    IS_CART_ADD,
-    IS_FIRST_OPEN,
-    IS_SESSION_START,
-    SESSION,
-    TIME,
-)
-from footfall.functions.shoppers import BIZ_TYPES, leading_biz_type, login_status
-from footfall.operators.grouping import aggregate
+from footfall.functions.columns import aliased
+from footfall.functions.divisions import DIVISIONS, OTHERS
+from footfall.functions.events import DEVICE, SESSION
+from footfall.functions.shoppers import B2C, BIZ_TYPES, leading_biz_type
 from footfall.operators.lookup import lookup
-from footfall.plans.mart.events import MART_SESSION
 
-SESSION_DAY = (MART_SESSION, "event_date")
+SESSION_DAY = (SESSION, "event_date")
 
 
-def logged_in_devices(events: DataFrame) -> DataFrame:
-    """The devices that showed a login in any of the distinct events."""
-    return aggregate(events.where("logged_in"), [DEVICE], device_logged_in="bool_or(logged_in)")
+def with_device_login(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add `device_logged_in`: true if any row of the device in `evidence` is `logged_in`."""
+    devices = evidence.where("logged_in").select(DEVICE).distinct()
+    return lookup(rows, devices.withColumn("device_logged_in", F.lit(True)), [DEVICE])
 
 
-def session_days(events: DataFrame, channels: DataFrame) -> DataFrame:
-    """One row per session and day of the distinct events; a day's sessionless events share one.
+def session_days(visits: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per session and day of the visits; a day's sessionless visits share one.
 
-    From the whole session: `channel_group3`, `session_biz_type`, `session_login_status` (LOGIN if
-    any of its devices ever logged in) and `started` (its opening event was logged). From that day
-    alone: `first_opened` and `carts`, the time of the first cart addition per division.
+    From the whole session come `channel_group3`, `session_biz_type`, `session_logged_in` (any of
+    its devices ever logged in) and `session_started` (its opening event was logged). From that
+    day alone come `day_first_opened` and `cart_<division>`, the time of the first cart addition.
     """
-    facts = {
-        "biz_types": ("bit_or", "biz_types"),
-        "started": ("bool_or", f"{IS_SESSION_START} AND {TIME} <=> min_event_timestamp_micros"),
-        "first_opened": ("bool_or", IS_FIRST_OPEN),
-        **_first_cart_additions(),
-    }
-    per_device = aggregate(
-        events,
-        [*SESSION_DAY, DEVICE],
-        **{name: f"{merge}({value})" for name, (merge, value) in facts.items()},
-    )
-    per_day = aggregate(
-        lookup(per_device, logged_in_devices(events), [DEVICE]),
-        SESSION_DAY,
-        logged_in="bool_or(device_logged_in)",
-        **{name: f"{merge}({name})" for name, (merge, _) in facts.items()},
-    )
+    as_consumer = BIZ_TYPES.has("biz_types", B2C)
+    facts = {name: F.bool_or(name) for name in ("device_logged_in", "started", "first_opened")}
+    facts["biz_types"] = F.bit_or("biz_types")
+    for added in (f"added_{division}" for division in DIVISIONS):
+        facts |= {added: F.min(added), f"b2c_{added}": F.min(F.when(as_consumer, F.col(added)))}
+    per_day = with_device_login(visits, visits).groupBy(*SESSION_DAY).agg(*aliased(facts))
+
     # By now a session has one row per day, so even a robot's fits into one window.
-    spread = per_day.selectExpr(
-        "*",
-        f"{leading_biz_type(_over_session('bit_or(biz_types)'))} AS session_biz_type",
-        f"{login_status(_over_session('bool_or(logged_in)'))} AS session_login_status",
-        f"{_over_session('bool_or(started)')} IS TRUE AS session_started",
+    def over_session(total: Column) -> Column:
+        return F.when(F.isnotnull(SESSION), total.over(Window.partitionBy(SESSION)))
+
+    spread = per_day.withColumns(
+        {
+            "session_biz_type": leading_biz_type(over_session(F.bit_or("biz_types"))),
+            "session_logged_in": over_session(F.bool_or("device_logged_in")),
+            "session_started": over_session(F.bool_or("started")),
+        }
     )
-    first_touch = channels.selectExpr(f"{SESSION} AS {MART_SESSION}", "channel_group3")
-    return spread.join(first_touch, MART_SESSION, "left").selectExpr(
+    return spread.join(channels, SESSION, "left").select(
         *SESSION_DAY,
-        f"coalesce(channel_group3, '{DIRECT}') AS channel_group3",
+        F.coalesce("channel_group3", F.lit(DIRECT)).alias("channel_group3"),
         "session_biz_type",
-        "session_login_status",
-        "session_started AS started",
-        "first_opened",
-        f"IF({MART_SESSION} IS NULL, NULL, {_carts()}) AS carts",
+        "session_logged_in",
+        "session_started",
+        F.col("first_opened").alias("day_first_opened"),
+        *(_cart_time(division).alias(f"cart_{division}") for division in DIVISIONS),
     )
 
 
-def _over_session(total: str) -> str:
-    return f"IF({MART_SESSION} IS NULL, NULL, {total} OVER (PARTITION BY {MART_SESSION}))"
+def consolidated_biz_types() -> Column:
+    """The business types that an event is listed under; an SMB or EPP session imposes its own."""
+    imposed = F.col("session_biz_type") != B2C
+    return F.when(imposed, F.array("session_biz_type")).otherwise(BIZ_TYPES.members("biz_types"))
 
 
-def _first_cart_additions() -> dict[str, tuple[str, str]]:
-    """Per division, the first addition of any kind and the first made in consumer mode."""
-    as_consumer = BIZ_TYPES.has("biz_types", "B2C")
-    firsts = {}
-    for division in DIVISIONS.labels:
-        added = f"{IS_CART_ADD} AND {DIVISIONS.has('divisions', division)}"
-        firsts[f"added_{division}"] = ("min", f"IF({added}, {TIME}, NULL)")
-        firsts[f"b2c_added_{division}"] = ("min", f"IF({added} AND {as_consumer}, {TIME}, NULL)")
-    return firsts
+def cart_divisions() -> Column:
+    """The set of divisions in the day's cart; an empty cart counts as Others."""
+    filled = DIVISIONS.where(lambda division: F.isnotnull(f"cart_{division}"))
+    return F.when(filled == 0, DIVISIONS.bits(OTHERS)).otherwise(filled)
 
 
-def _carts() -> str:
+def _cart_time(division: str) -> Column:
     """A cart must have its session's business type, so B2C ignores additions of unknown mode."""
-    carts = (
-        f"struct('{division}' AS division, "
-        f"IF(session_biz_type = 'B2C', b2c_added_{division}, added_{division}) AS added_micros)"
-        for division in DIVISIONS.labels
+    return (
+        F.when(F.isnull(SESSION), None)
+        .when(F.col("session_biz_type") == B2C, F.col(f"b2c_added_{division}"))
+        .otherwise(F.col(f"added_{division}"))
     )
-    return f"filter(array({', '.join(carts)}), cart -> cart.added_micros IS NOT NULL)"

@@ -5,22 +5,19 @@ Jobs that publish write to the table at `output`, or to a new one in the shared
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans.ingest.history import history_table
 from footfall.plans.ingest.late import merged_log
-from footfall.plans.mart.build import Mart
+from footfall.plans.mart.jobs import daily_mart
 from footfall.plans.report import layout, measures, publish, volumes
-from footfall.plans.report.visits import BUYER_MARKS, VISITOR_MARKS, summarize, visits_of
+from footfall.plans.report.summary import Summary, summarize_log, summarize_mart
 from footfall.sources.inputs import read_events, read_input
-from footfall.sources.scratch import new_folder
+from footfall.sources.scratch import Scratch, new_folder
+from footfall.sources.table import Table
 from footfall.window import DEFAULT_DAY, DEFAULT_END, DEFAULT_START, Day, ExtractWindow
 
 
-def _mart(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Mart:
-    return Mart.from_log(read_events(spark, data_dir), ExtractWindow.of(start, end))
-
-
-def _visits(spark: SparkSession, data_dir: str, start: Day, end: Day) -> DataFrame:
-    """The mart's summary for a measure that reads it once, and only some of its columns."""
-    return summarize(_mart(spark, data_dir, start, end).folded_rows())
+def _summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summary:
+    return summarize_log(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark))
 
 
 def traffic_report(
@@ -29,19 +26,29 @@ def traffic_report(
     start: Day = DEFAULT_START,
     end: Day = DEFAULT_END,
     output: str | None = None,
+    history: str | None = None,
 ) -> DataFrame:
-    """Publish the daily traffic report for a window and return its rows in presentation order."""
+    """Publish the daily traffic report for a window and return its rows in presentation order.
+
+    `history` may name the output of `purchase_history_upsert`. The log is then only read for the
+    window itself, and not for the two years before it.
+    """
     window = ExtractWindow.of(start, end)
     table = publish.report_table(spark, output or new_folder(spark, "traffic-report"))
-    publish.publish(read_events(spark, data_dir), window, table)
+    purchases = history_table(spark, history).read() if history else None
+    publish.publish(read_events(spark, data_dir), window, table, purchases)
     return layout.in_presentation_order(table.read(window.days))
 
 
 def report_daily_run(
-    spark: SparkSession, data_dir: str, day: Day = DEFAULT_DAY, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: Day = DEFAULT_DAY,
+    output: str | None = None,
+    history: str | None = None,
 ) -> DataFrame:
     """Publish one day of the report, leaving the other stored days alone."""
-    return traffic_report(spark, data_dir, day, day, output)
+    return traffic_report(spark, data_dir, day, day, output, history)
 
 
 def report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,68 +71,83 @@ def report_restatement(
     If nothing has been published yet, the report without the deliveries is published first.
     """
     window = ExtractWindow.of(start, end)
-    events = read_events(spark, data_dir)
+    log = read_events(spark, data_dir)
     table = publish.report_table(spark, output or new_folder(spark, "traffic-report"))
     if not table.exists():
-        publish.publish(events, window, table)
-    corrected = merged_log(events, read_input(spark, data_dir, "late_app_events"))
+        publish.publish(log, window, table)
+    corrected = merged_log(log, read_input(spark, data_dir, "late_app_events"))
     return publish.restate(corrected, window, table)
 
 
+def report_from_mart(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
+) -> DataFrame:
+    """The traffic report from the stored `daily_mart` at `mart`; without one, that is built first."""
+    if mart is None:
+        rows = daily_mart(spark, data_dir, start, end)
+    else:
+        rows = Table(spark, mart).read(ExtractWindow.of(start, end).days)
+    return layout.in_presentation_order(layout.full_report(summarize_mart(rows, Scratch(spark))))
+
+
 def report_total(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """The report's rows over all channels, with installs, actives, buyers and time spent."""
-    return layout.total_rows(visits_of(_mart(spark, data_dir, start, end)))
+    return layout.total_rows(_summary(spark, data_dir, start, end))
 
 
 def report_channel(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """The report's rows per marketing channel."""
-    return layout.channel_rows(visits_of(_mart(spark, data_dir, start, end)))
+    return layout.channel_rows(_summary(spark, data_dir, start, end))
 
 
 def funnel_counts(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Sessions per funnel step, orders and revenue, with division and channel subtotals."""
-    return measures.funnel_counts(visits_of(_mart(spark, data_dir, start, end)))
+    return measures.funnel_counts(_summary(spark, data_dir, start, end))
 
 
 def visitor_counts(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Devices per day that installed, removed, visited, logged in or bought."""
-    return measures.device_counts(_visits(spark, data_dir, start, end), VISITOR_MARKS)
+    return measures.visitor_counts(_summary(spark, data_dir, start, end))
 
 
 def new_vs_existing_buyers(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Buying devices per day with and without a purchase in the two years before."""
-    return measures.device_counts(_visits(spark, data_dir, start, end), BUYER_MARKS)
+    return measures.buyer_counts(_summary(spark, data_dir, start, end))
 
 
 def active_users(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """The report's daily, weekly and monthly active devices."""
-    return measures.active_users(_visits(spark, data_dir, start, end))
+    return measures.active_users(_summary(spark, data_dir, start, end))
 
 
 def time_spent(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Mean session length per day and division, in units of ten seconds."""
-    return measures.time_spent(_visits(spark, data_dir, start, end))
+    return measures.time_spent(_summary(spark, data_dir, start, end))
 
 
 def revenue_overcount_audit(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """By how much the report's revenue exceeds that of its orders counted once."""
-    return measures.revenue_overcount(_mart(spark, data_dir, start, end).folded_rows())
+    return measures.revenue_overcount(_summary(spark, data_dir, start, end))
 
 
 def extract_window_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

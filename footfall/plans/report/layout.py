@@ -1,95 +1,115 @@
 """The 31 columns that dashboards read."""
 
-from pyspark.sql import DataFrame
+from enum import Enum, auto
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.channels import ALL_CHANNELS
+from footfall.functions.divisions import ALL_DIVISIONS
 from footfall.operators.grouping import side_by_side
-from footfall.plans.mart.events import COUNTRY
+from footfall.plans.mart.rows import COUNTRY
 from footfall.plans.report import measures
-from footfall.plans.report.measures import ALL, TOTAL
-from footfall.plans.report.visits import BUYER_MARKS, CELL, VISITOR_MARKS
+from footfall.plans.report.summary import Summary
 
 REPORT_DAY = "event_date_local"
 REPORT_KEY = (REPORT_DAY, "biz_type", "platform", "product_division", "channel_group3")
 
-_LABELS = {
-    REPORT_DAY: "event_date",
-    "country_cd": f"'{COUNTRY}'",
-    "biz_type": "biz_type",
-    "platform": "platform",
-    "product_division": "product_division",
-    "channel_group1": "''",
-    "channel_group2": "''",
-    "channel_group3": "channel_group3",
-}
+
+class _ShownOn(Enum):
+    EVERY_ROW = auto()
+    CHANNEL_TOTALS = auto()
+    GRAND_TOTALS = auto()
+
+
+_LABELS = (
+    REPORT_DAY,
+    "country_cd",
+    "biz_type",
+    "platform",
+    "product_division",
+    "channel_group1",
+    "channel_group2",
+    "channel_group3",
+)
 
 # The measures in column order, with the rows that show them. All other rows show 0.
-_EVERY_ROW = "true"
-_TOTAL_ROWS = f"channel_group3 = '{TOTAL}'"
-_GRAND_TOTAL_ROWS = f"{_TOTAL_ROWS} AND product_division = '{ALL}'"
-_SHOWN_ON = {
-    "app_install": _GRAND_TOTAL_ROWS,
-    "shopper_visit": _EVERY_ROW,
-    "dot_com_visit": _EVERY_ROW,
-    "entry": _EVERY_ROW,
-    "bounce": _EVERY_ROW,
-    "pdp_visit": _EVERY_ROW,
-    "add_to_cart_visit": _EVERY_ROW,
-    "cart_page_visit": _EVERY_ROW,
-    "checkout_page_visit": _EVERY_ROW,
-    "order_visit": _EVERY_ROW,
-    "orders": _EVERY_ROW,
-    "revenue": _EVERY_ROW,
-    "adobe_app_total_unique_visitor": _TOTAL_ROWS,
-    "adobe_app_active_user": _GRAND_TOTAL_ROWS,
-    "adobe_app_monthly_active_user": _GRAND_TOTAL_ROWS,
-    "adobe_app_weekly_active_user": _GRAND_TOTAL_ROWS,
-    "adobe_app_new_active_user": _GRAND_TOTAL_ROWS,
-    "adobe_app_login_unique_visitor": _TOTAL_ROWS,
-    "adobe_app_ordered_unique_visitor": _TOTAL_ROWS,
-    "adobe_app_login_ordered_visitor": _TOTAL_ROWS,
-    "adobe_app_new_ordered_visitor": _GRAND_TOTAL_ROWS,
-    "adobe_app_exist_ordered_visitor": _GRAND_TOTAL_ROWS,
-    "time_spent": _TOTAL_ROWS,
+_MEASURES = {
+    "app_install": _ShownOn.GRAND_TOTALS,
+    "shopper_visit": _ShownOn.EVERY_ROW,
+    "dot_com_visit": _ShownOn.EVERY_ROW,
+    "entry": _ShownOn.EVERY_ROW,
+    "bounce": _ShownOn.EVERY_ROW,
+    "pdp_visit": _ShownOn.EVERY_ROW,
+    "add_to_cart_visit": _ShownOn.EVERY_ROW,
+    "cart_page_visit": _ShownOn.EVERY_ROW,
+    "checkout_page_visit": _ShownOn.EVERY_ROW,
+    "order_visit": _ShownOn.EVERY_ROW,
+    "orders": _ShownOn.EVERY_ROW,
+    "revenue": _ShownOn.EVERY_ROW,
+    "adobe_app_total_unique_visitor": _ShownOn.CHANNEL_TOTALS,
+    "adobe_app_active_user": _ShownOn.GRAND_TOTALS,
+    "adobe_app_monthly_active_user": _ShownOn.GRAND_TOTALS,
+    "adobe_app_weekly_active_user": _ShownOn.GRAND_TOTALS,
+    "adobe_app_new_active_user": _ShownOn.GRAND_TOTALS,
+    "adobe_app_login_unique_visitor": _ShownOn.CHANNEL_TOTALS,
+    "adobe_app_ordered_unique_visitor": _ShownOn.CHANNEL_TOTALS,
+    "adobe_app_login_ordered_visitor": _ShownOn.CHANNEL_TOTALS,
+    "adobe_app_new_ordered_visitor": _ShownOn.GRAND_TOTALS,
+    "adobe_app_exist_ordered_visitor": _ShownOn.GRAND_TOTALS,
+    "time_spent": _ShownOn.CHANNEL_TOTALS,
 }
 
 # The web dashboard's names for what, in the app, is one and the same measure.
 _SYNONYMS = {"dot_com_visit": "shopper_visit", "entry": "shopper_visit"}
 
-REPORT_COLUMNS = dict.fromkeys(_LABELS, "string") | dict.fromkeys(_SHOWN_ON, "bigint")
+REPORT_COLUMNS = dict.fromkeys(_LABELS, "string") | dict.fromkeys(_MEASURES, "bigint")
 
 
-def full_report(visits: DataFrame) -> DataFrame:
+def full_report(summary: Summary) -> DataFrame:
     """All report rows: one per channel and one Total for each day, segment and division or ALL."""
-    total = f"'{TOTAL}' AS channel_group3"
     cells = side_by_side(
-        CELL,
-        measures.funnel_counts(visits),
-        measures.device_counts(visits, [*VISITOR_MARKS, *BUYER_MARKS]).selectExpr("*", total),
-        measures.time_spent(visits).selectExpr("*", total),
-        measures.active_users(visits).selectExpr("*", total, f"'{ALL}' AS product_division"),
-    )
-    return _lay_out(cells)
+        measures.CELL,
+        measures.session_measures(summary),
+        measures.order_measures(summary),
+        measures.device_measures(summary).withColumn("channel_group3", F.lit(ALL_CHANNELS)),
+    ).fillna(0, ["orders", "revenue"])
+    return _lay_out(measures.with_period_actives(cells, summary))
 
 
-def total_rows(visits: DataFrame) -> DataFrame:
+def total_rows(summary: Summary) -> DataFrame:
     """The report's rows over all channels, which carry the device measures."""
-    return full_report(visits).where(_TOTAL_ROWS)
+    return full_report(summary).where(_is_channel_total())
 
 
-def channel_rows(visits: DataFrame) -> DataFrame:
+def channel_rows(summary: Summary) -> DataFrame:
     """The report's rows per marketing channel, which only need the funnel."""
-    return _lay_out(measures.funnel_counts(visits).where(f"NOT {_TOTAL_ROWS}"))
+    return _lay_out(measures.funnel_counts(summary).where(~_is_channel_total()))
 
 
 def in_presentation_order(report: DataFrame) -> DataFrame:
     return report.orderBy(*map(F.asc_nulls_last, REPORT_KEY))
 
 
+def _is_channel_total() -> Column:
+    return F.col("channel_group3") == ALL_CHANNELS
+
+
 def _lay_out(cells: DataFrame) -> DataFrame:
-    computed = set(cells.columns)
-    columns = dict(_LABELS)
-    for name, shown in _SHOWN_ON.items():
+    shown = {
+        _ShownOn.EVERY_ROW: F.lit(True),
+        _ShownOn.CHANNEL_TOTALS: _is_channel_total(),
+        _ShownOn.GRAND_TOTALS: _is_channel_total() & (F.col("product_division") == ALL_DIVISIONS),
+    }
+    columns = {
+        REPORT_DAY: F.col("event_date"),
+        "country_cd": F.lit(COUNTRY),
+        "channel_group1": F.lit(""),
+        "channel_group2": F.lit(""),
+    }
+    zero, computed = F.lit(0).cast("bigint"), set(cells.columns)
+    for name, rows in _MEASURES.items():
         source = _SYNONYMS.get(name, name)
-        columns[name] = f"IF({shown}, {source}, 0L)" if source in computed else "0L"
-    return cells.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+        value = F.col(source) if source in computed else zero
+        columns[name] = F.when(shown[rows], value).otherwise(zero)
+    return cells.withColumns(columns).select(*REPORT_COLUMNS)

@@ -1,22 +1,26 @@
-"""The report's measures, each computed from the mart's summary (see `visits.summarize`)."""
+"""The report's measures, computed from a mart's `Summary`.
 
-from collections.abc import Iterable
+A list of COUNT(DISTINCT ...) under grouping sets makes Spark copy every row once per count and
+set before it shuffles them. Here each session or device first gets one row with a set of
+divisions per measure, and those rows are then counted. The counts are exact, nothing is copied
+before the shuffle, and a busy day is spread over tasks by its ids.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.divisions import DIVISIONS
-from footfall.functions.events import DEVICE
+from footfall.functions.channels import ALL_CHANNELS
+from footfall.functions.columns import aliased, or_zero, sum_of
+from footfall.functions.divisions import ALL_DIVISIONS, DIVISIONS
+from footfall.functions.events import DEVICE, SESSION
+from footfall.functions.label_sets import overlap
 from footfall.functions.periods import month_key, week_key
-from footfall.operators.grouping import aggregate, count_distinct_where, side_by_side, subtotals
-from footfall.plans.mart.build import FOLDED_COPIES, TIME_SPENT_UNIT
-from footfall.plans.mart.events import MART_SESSION
-from footfall.plans.report.visits import CELL, SEGMENT
+from footfall.operators.grouping import side_by_side, stacked, subtotals
+from footfall.plans.mart.rows import TIME_SPENT_UNIT
+from footfall.plans.report.summary import SEGMENT, Summary
 
-ALL = "ALL"
-TOTAL = "Total"
-ALL_DIVISIONS = {"product_division": ALL}
-ALL_CHANNELS = {"channel_group3": TOTAL}
+DIVISION_CELL = (*SEGMENT, "product_division")
+CELL = (*DIVISION_CELL, "channel_group3")
 
 FUNNEL = (
     "shopper_visit",
@@ -27,120 +31,180 @@ FUNNEL = (
     "checkout_page_visit",
     "order_visit",
 )
+VISITORS = (
+    "app_install",
+    "app_uninstall",
+    "adobe_app_total_unique_visitor",
+    "adobe_app_login_unique_visitor",
+    "adobe_app_new_active_user",
+    "adobe_app_ordered_unique_visitor",
+    "adobe_app_login_ordered_visitor",
+)
+BUYERS = ("adobe_app_new_ordered_visitor", "adobe_app_exist_ordered_visitor")
+ACTIVES = (
+    "adobe_app_active_user",
+    "adobe_app_weekly_active_user",
+    "adobe_app_monthly_active_user",
+)
 
+_CHANNEL_TOTAL = {"channel_group3": ALL_CHANNELS}
 
-def funnel_counts(visits: DataFrame) -> DataFrame:
-    """Sessions per funnel step, orders and revenue for every cell and subtotal.
 
-    Revenue is summed over mart rows, so it counts an order once for each of the order's rows; see
-    `revenue_overcount`.
+def session_measures(summary: Summary) -> DataFrame:
+    """Per cell and subtotal: sessions at each funnel step, and their mean `time_spent`.
+
+    That mean is over the mart rows of properly started sessions with a platform; `timed_sessions`
+    counts those sessions. It is taken over whole microseconds, so a tie rounds the same way
+    whichever order the rows are added in.
     """
-    per_channel = count_distinct_where(
-        visits,
-        [*SEGMENT, "channel_group3"],
-        MART_SESSION,
-        {step: step for step in FUNNEL},
-        pooled=ALL_DIVISIONS,
-        sums=["revenue"],
+    timed = F.col("session_started") & F.isnotnull("platform")
+    sessions = summary.visits.groupBy(*SEGMENT, "channel_group3", SESSION).agg(
+        *(F.bit_or(name).alias(name) for name in ("divisions", *FUNNEL)),
+        *(F.sum(f"rows_{name}").alias(f"rows_{name}") for name in DIVISIONS),
+        F.bool_or(timed).alias("timed"),
+        F.max(F.when(timed, F.col("elapsed_micros"))).alias("micros"),
     )
-    # A session has one channel, so its counts add up over channels. An order may span sessions.
-    sessions = subtotals(
-        per_channel,
-        [*SEGMENT, "product_division"],
-        ALL_CHANNELS,
-        **{name: f"sum({name})" for name in (*FUNNEL, "revenue")},
+    weight = F.when(F.isnotnull("micros"), _mart_rows())
+    sums = {step: _count_marked(step, SESSION) for step in FUNNEL} | {
+        "timed_sessions": F.count_if("timed"),
+        "micros": F.sum(weight * F.col("micros")),
+        "weight": F.sum(weight.cast("double")),
+    }
+    per_channel = _per_division(sessions).groupBy(*CELL).agg(*aliased(sums))
+    # A session has one channel, so these figures simply add up over channels.
+    totals = (F.sum(name).alias(name) for name in sums)
+    mean = F.col("micros") / (F.col("weight") * TIME_SPENT_UNIT)
+    return subtotals(per_channel, DIVISION_CELL, _CHANNEL_TOTAL, *totals).select(
+        *CELL, *FUNNEL, "timed_sessions", F.rint(mean).cast("bigint").alias("time_spent")
     )
-    orders = subtotals(
-        visits.where("order_id IS NOT NULL"),
-        SEGMENT,
-        ALL_DIVISIONS | ALL_CHANNELS,
-        orders="count(DISTINCT order_id)",
+
+
+def order_measures(summary: Summary) -> DataFrame:
+    """Distinct `orders` and `revenue` of the cells and subtotals in which an order shows.
+
+    Revenue is summed over mart rows, so it counts an order once for each of the order's rows; see
+    `revenue_overcount`.
+    """
+    placed = F.when(overlap("order_visit", "covered"), F.col("transaction_id"))
+    rows = _per_division(summary.visits.where(F.isnotnull("transaction_id"))).select(
+        *CELL, placed.alias("placed"), (F.col("revenue") * _mart_rows()).alias("revenue")
     )
-    return side_by_side(CELL, sessions, orders).selectExpr(
-        *CELL, *FUNNEL, "coalesce(orders, 0) AS orders", "coalesce(revenue, 0) AS revenue"
+    return subtotals(
+        rows,
+        DIVISION_CELL,
+        _CHANNEL_TOTAL,
+        F.count_distinct("placed").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
-def device_counts(visits: DataFrame, marks: Iterable[str]) -> DataFrame:
-    """Distinct devices with each of the named marks, per segment and division or ALL."""
-    tests = {mark: mark for mark in marks}
-    return count_distinct_where(visits, SEGMENT, DEVICE, tests, pooled=ALL_DIVISIONS)
+def device_measures(summary: Summary, *, with_buyers: bool = True) -> DataFrame:
+    """Per segment and division or ALL: the `VISITORS`, the day's actives and the `BUYERS`."""
+    logged_in = F.col("session_logged_in")
+    engaged, ordered, active = F.col("shopper_visit"), F.col("order_visit"), F.col("active")
+    rows, sets = summary.visits, {
+        "app_install": F.col("app_install"),
+        "app_uninstall": F.col("app_uninstall"),
+        "adobe_app_total_unique_visitor": engaged,
+        "adobe_app_login_unique_visitor": F.when(logged_in, engaged),
+        "adobe_app_active_user": active,
+        "adobe_app_new_active_user": F.when(F.col("day_first_opened"), active),
+        "adobe_app_ordered_unique_visitor": ordered,
+        "adobe_app_login_ordered_visitor": F.when(logged_in, ordered),
+    }
+    if with_buyers:
+        rows = stacked(rows, summary.buyers)
+        sets |= dict(zip(BUYERS, (F.col("new_buyer"), F.col("existing_buyer"))))
+    devices = rows.groupBy(*SEGMENT, DEVICE).agg(
+        F.bit_or("divisions").alias("divisions"),
+        *(F.bit_or(divisions).alias(name) for name, divisions in sets.items()),
+    )
+    counts = (_count_marked(name, DEVICE).alias(name) for name in sets)
+    return _per_division(devices).groupBy(*DIVISION_CELL).agg(*counts)
 
 
-def active_users(visits: DataFrame) -> DataFrame:
-    """Active devices of each segment's day, week and month, as far as the window covers them.
+def with_period_actives(rows: DataFrame, summary: Summary) -> DataFrame:
+    """Add each segment's week and month with their active devices, as far as the window goes.
 
-    Weekly and monthly counts are only published for known platforms.
+    These counts are only published for known platforms.
     """
-    day, week, month = "event_date", "event_date_wau", "event_date_mau"
-    devices = visits.selectExpr(
-        *SEGMENT,
-        f"{week_key(day)} AS {week}",
-        f"{month_key(day)} AS {month}",
-        f"IF(active, {DEVICE}, NULL) AS active_device",
-    )
-    audience = ["biz_type", "platform"]
-    periods = [[*audience, day, week, month], [*audience, week], [*audience, month]]
-    counts = devices.groupingSets(periods, *periods[0]).agg(
-        F.expr("count(DISTINCT active_device) AS devices")
+    periods = {"event_date_wau": week_key("event_date"), "event_date_mau": month_key("event_date")}
+    active = summary.visits.where(F.col("active") != 0).withColumns(periods)
+    rows = rows.withColumns(periods)
+    for period, measure in zip(periods, ACTIVES[1:]):
+        audience = ["biz_type", "platform", period]
+        counts = active.groupBy(*audience).agg(F.count_distinct(DEVICE).alias(measure))
+        rows = rows.join(counts, audience, "left")
+        rows = rows.withColumn(measure, F.when(F.isnotnull("platform"), or_zero(measure)))
+    return rows
+
+
+def funnel_counts(summary: Summary) -> DataFrame:
+    """Sessions per funnel step, orders and revenue for every cell and subtotal."""
+    cells = side_by_side(CELL, session_measures(summary), order_measures(summary))
+    return cells.select(*CELL, *FUNNEL, "orders", "revenue").fillna(0)
+
+
+def time_spent(summary: Summary) -> DataFrame:
+    """Mean length of started sessions per segment and division or ALL that has any."""
+    return (
+        session_measures(summary)
+        .where((F.col("channel_group3") == ALL_CHANNELS) & (F.col("timed_sessions") > 0))
+        .select(*DIVISION_CELL, "time_spent")
     )
 
-    def of_period(period: str) -> str:
-        """A period's own count is the largest among its rows."""
-        largest = f"max(devices) OVER (PARTITION BY biz_type, platform, {period})"
-        return f"IF(platform IS NULL, NULL, {largest})"
 
+def visitor_counts(summary: Summary) -> DataFrame:
+    """Devices that installed, removed, visited, logged in or bought."""
+    return device_measures(summary, with_buyers=False).select(*DIVISION_CELL, *VISITORS)
+
+
+def buyer_counts(summary: Summary) -> DataFrame:
+    """Buying devices with and without a purchase in the two years before."""
+    return device_measures(summary).select(*DIVISION_CELL, *BUYERS)
+
+
+def active_users(summary: Summary) -> DataFrame:
+    """Active devices of each segment's day, week and month."""
+    days = device_measures(summary, with_buyers=False)
+    days = with_period_actives(days.where(F.col("product_division") == ALL_DIVISIONS), summary)
+    return days.select(*SEGMENT, "event_date_wau", "event_date_mau", *ACTIVES)
+
+
+def revenue_overcount(summary: Summary) -> DataFrame:
+    """Reported revenue against that of the same orders counted once, per day and business type."""
+    keys = ["event_date", "biz_type"]
+    mart_rows = sum_of(F.col(f"rows_{name}") for name in DIVISIONS)
     return (
-        counts.repartition(*audience)
-        .selectExpr(
-            *SEGMENT,
-            week,
-            month,
-            "devices AS adobe_app_active_user",
-            f"{of_period(week)} AS adobe_app_weekly_active_user",
-            f"{of_period(month)} AS adobe_app_monthly_active_user",
+        summary.visits.where(F.isnotnull("revenue"))
+        .groupBy(*keys, "transaction_id", "revenue")
+        .agg(F.sum(mart_rows).alias("repeats"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("repeats").alias("revenue_rows"),
+            F.sum(F.col("revenue") * F.col("repeats")).alias("reported_revenue"),
+            F.count("*").alias("transactions"),
+            F.sum("revenue").alias("single_revenue"),
         )
-        .where(f"{day} IS NOT NULL")
+        .withColumn("inflation", F.try_divide("reported_revenue", "single_revenue"))
     )
 
 
-def time_spent(visits: DataFrame) -> DataFrame:
-    """Mean length of started sessions per segment and division or ALL, weighted by mart rows.
+def _per_division(rows: DataFrame) -> DataFrame:
+    """Repeat rows for each of their `divisions` and for ALL; `covered` is the set each stands for."""
+    covered = {name: DIVISIONS.bits(name) for name in DIVISIONS}
+    covered[ALL_DIVISIONS] = DIVISIONS.bits(*DIVISIONS)
+    labels = F.map_from_arrays(F.lit(list(covered)), F.lit(list(covered.values())))
+    repeated = rows.select("*", F.explode(labels).alias("product_division", "covered"))
+    return repeated.where(overlap("divisions", "covered"))
 
-    The mean is taken over whole microseconds, so the result does not depend on the order in which
-    rows are added up.
-    """
-    rows_in = {name: f"IF(product_division = '{name}', mart_rows, 0)" for name in DIVISIONS.labels}
-    rows_in[ALL] = "mart_rows"
-    sessions = aggregate(
-        visits.where("started AND platform IS NOT NULL"),
-        [*SEGMENT, MART_SESSION],
-        micros=f"CAST(rint(max(timespenttotal) * {TIME_SPENT_UNIT}) AS decimal(20, 0))",
-        weights="map(" + ", ".join(f"'{name}', sum({n})" for name, n in rows_in.items()) + ")",
-    )
-    weighted = sessions.selectExpr("*", "explode(weights) AS (product_division, weight)")
-    mean = f"double(sum(micros * weight)) / (double(sum(weight)) * {TIME_SPENT_UNIT})"
-    return aggregate(
-        weighted.where("weight > 0").withColumn("weight", F.expr("nvl2(micros, weight, NULL)")),
-        [*SEGMENT, "product_division"],
-        time_spent=f"bigint(rint({mean}))",
-    )
 
+def _count_marked(divisions: str, counted: str) -> Column:
+    return F.count(F.when(overlap(divisions, "covered"), F.col(counted)))
 
-def revenue_overcount(folded: DataFrame) -> DataFrame:
-    """Reported revenue of `Mart.folded_rows` against the same orders counted once, per day."""
-    keys = ["event_date", "biz_type"]
-    orders = aggregate(
-        folded.where("revenue IS NOT NULL"),
-        [*keys, "transaction_id"],
-        revenue="max(revenue)",
-        copies=f"sum({FOLDED_COPIES})",
+
+def _mart_rows() -> Column:
+    return sum_of(
+        F.when(DIVISIONS.has("covered", name), F.col(f"rows_{name}")).otherwise(0)
+        for name in DIVISIONS
     )
-    return aggregate(
-        orders,
-        keys,
-        revenue_rows="sum(copies)",
-        reported_revenue="sum(revenue * copies)",
-        transactions="count(*)",
-        single_revenue="sum(revenue)",
-    ).selectExpr("*", "try_divide(reported_revenue, single_revenue) AS inflation")

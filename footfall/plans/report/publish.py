@@ -1,20 +1,21 @@
 """Jobs that write the report to its table: single runs, backfills and restatements."""
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.grouping import side_by_side
-from footfall.plans.mart.build import Mart
 from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_DAY, REPORT_KEY, full_report
-from footfall.plans.report.visits import visits_of
+from footfall.plans.report.summary import summarize_log
 from footfall.sources.schemas import ddl
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
 from footfall.window import ExtractWindow
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # A backfill's runs are read into memory; a longer list than this is a mistake in the table.
 MAX_RUNS = 100_000
@@ -34,16 +35,12 @@ def backfill_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, REPORT_DAY, ddl(REPORT_COLUMNS | {"run_id": "bigint"}))
 
 
-def report_of(mart: Mart) -> DataFrame:
-    return full_report(visits_of(mart))
-
-
 def publish(
-    events: DataFrame, window: ExtractWindow, table: Table, purchases: DataFrame | None = None
+    log: DataFrame, window: ExtractWindow, table: Table, purchases: DataFrame | None = None
 ) -> None:
     """Replace the window's days in the stored report, all at once. Other days stay as they are."""
     with Scratch(table.spark) as scratch:
-        table.replace(report_of(Mart.from_log(events, window, scratch, purchases)), window.days)
+        table.replace(full_report(summarize_log(log, window, scratch, purchases)), window.days)
 
 
 def planned_runs(extract_params: DataFrame) -> list[Run]:
@@ -54,44 +51,43 @@ def planned_runs(extract_params: DataFrame) -> list[Run]:
     return [Run(r.run_id, ExtractWindow(r.extract_startdate, r.extract_enddate)) for r in rows]
 
 
-def backfill(events: DataFrame, runs: list[Run], table: Table) -> list[int]:
+def backfill(log: DataFrame, runs: Iterable[Run], table: Table) -> list[int]:
     """Publish the runs that the table has not seen, in order of their ids, and return those ids.
 
-    A run's id is stored in the same commit as its rows, so after a stop no run is lost or redone.
+    A run's id is stored in the same change as its rows, so after a stop no run is lost or redone.
     """
     pending = sorted(run for run in runs if not table.has_reached(run.run_id))
     for run_id, window in pending:
-        log.info("report run %d: %s to %s", run_id, window.start, window.end)
+        logger.info("report run %d: %s to %s", run_id, window.start, window.end)
         with Scratch(table.spark) as scratch:
-            if events.where(window.condition).isEmpty():
+            if window.rows_of(log).isEmpty():
                 rows = table.read([])
             else:
-                report = report_of(Mart.from_log(events, window, scratch))
-                rows = report.selectExpr("*", f"bigint({run_id}) AS run_id")
+                report = full_report(summarize_log(log, window, scratch))
+                rows = report.withColumn("run_id", F.lit(run_id).cast("bigint"))
             table.replace(rows, window.days, progress=run_id)
     return [run.run_id for run in pending]
 
 
 def compare(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Every row of either report with its `row_state`: added, removed, changed or same."""
-    row = f"struct({', '.join(REPORT_COLUMNS)})"
-    state = """CASE
-        WHEN published IS NULL THEN 'added'
-        WHEN restated IS NULL THEN 'removed'
-        WHEN published = restated THEN 'same'
-        ELSE 'changed' END"""
-    return (
-        side_by_side(
-            REPORT_KEY,
-            published.selectExpr(*REPORT_KEY, f"{row} AS published"),
-            restated.selectExpr(*REPORT_KEY, f"{row} AS restated"),
-        )
-        .selectExpr("coalesce(restated, published) AS shown", f"{state} AS row_state")
-        .selectExpr("shown.*", "row_state")
+    row, before, after = F.struct(*REPORT_COLUMNS), F.col("before"), F.col("after")
+    state = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(before == after, "same")
+        .otherwise("changed")
+    )
+    both = side_by_side(
+        REPORT_KEY,
+        published.select(*REPORT_KEY, row.alias("before")),
+        restated.select(*REPORT_KEY, row.alias("after")),
     )
+    shown = both.select(F.coalesce(after, before).alias("shown"), state.alias("row_state"))
+    return shown.select("shown.*", "row_state")
 
 
-def restate(events: DataFrame, window: ExtractWindow, table: Table) -> DataFrame:
+def restate(log: DataFrame, window: ExtractWindow, table: Table) -> DataFrame:
     """Bring a published window in line with a corrected log, and return what that changed.
 
     The whole window is recomputed, since one late row can reach other days through logins,
@@ -99,8 +95,10 @@ def restate(events: DataFrame, window: ExtractWindow, table: Table) -> DataFrame
     """
     published = table.read(window.days)
     with Scratch(table.spark) as scratch:
-        restated = scratch.keep(report_of(Mart.from_log(events, window, scratch)), "report")
-        days = table.partitions_of(compare(published, restated).where("row_state != 'same'"))
+        restated = scratch.keep(full_report(summarize_log(log, window, scratch)), "report")
+        differences = compare(published, restated).where(F.col("row_state") != "same")
+        days = table.partitions_of(differences)
+        logger.info("restating %d days of the report", len(days))
         if days:
-            table.replace(restated.where(restated[REPORT_DAY].isin(days)), days)
+            table.replace(restated.where(F.col(REPORT_DAY).isin(days)), days)
     return compare(published, table.read(window.days))

@@ -1,44 +1,38 @@
 """How much data each planned report run would read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from footfall.functions.events import IS_PURCHASE, SESSION
+from footfall.functions.events import PURCHASES, SESSION, named_exactly
 from footfall.functions.periods import history_start
-from footfall.operators.grouping import aggregate, side_by_side
+from footfall.operators.grouping import side_by_side
 from footfall.operators.lookup import lookup
 
 
 def window_volumes(events: DataFrame, extract_params: DataFrame) -> DataFrame:
     """Per run: the rows and sessions of its window and the purchase rows of its look-back."""
-    runs = extract_params.selectExpr(
-        "*",
-        f"date({history_start('extract_startdate')}) AS lookback_start",
-        "date_sub(extract_enddate, 1) AS lookback_end",
+    lookback = {
+        "lookback_start": history_start("extract_startdate"),
+        "lookback_end": F.date_sub("extract_enddate", 1),
+    }
+    runs = extract_params.withColumns(lookback)
+    windows = (
+        _within(events, runs, "extract_startdate", "extract_enddate")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("window_rows"), F.count_distinct(SESSION).alias("window_sessions"))
     )
-    session_days = aggregate(events, ["event_date", SESSION], event_rows="count(*)")
-    purchase_days = aggregate(events.where(IS_PURCHASE), ["event_date"], event_rows="count(*)")
-    windows = aggregate(
-        _within(session_days, runs, "extract_startdate", "extract_enddate"),
-        ["run_id"],
-        window_rows="sum(event_rows)",
-        window_sessions=f"count(DISTINCT {SESSION})",
+    lookbacks = (
+        _within(events.where(named_exactly(PURCHASES)), runs, *lookback)
+        .groupBy("run_id")
+        .agg(F.count("*").alias("lookback_purchases"))
     )
-    lookbacks = aggregate(
-        _within(purchase_days, runs, "lookback_start", "lookback_end"),
-        ["run_id"],
-        lookback_purchases="sum(event_rows)",
-    )
-    bounds = runs.selectExpr("run_id", "lookback_start", "lookback_end")
-    return side_by_side(["run_id"], bounds, windows, lookbacks).fillna(0)
+    return side_by_side(["run_id"], runs.select("run_id", *lookback), windows, lookbacks).fillna(0)
 
 
-def _within(days: DataFrame, runs: DataFrame, start: str, end: str) -> DataFrame:
-    """Pair rows with the runs whose range holds their day, by an equi-join on the month."""
-    months = f"sequence(trunc({start}, 'month'), {end}, INTERVAL 1 MONTH)"
-    ranges = runs.where(f"{start} <= {end}").selectExpr(
-        "run_id", start, end, f"explode({months}) AS month"
-    )
-    dated = days.selectExpr("*", "trunc(date(event_date), 'month') AS month")
-    return lookup(dated, ranges, ["month"], "inner").where(
-        f"date(event_date) BETWEEN {start} AND {end}"
-    )
+def _within(events: DataFrame, runs: DataFrame, start: str, end: str) -> DataFrame:
+    """Pair events with the runs whose range holds their day, by an equi-join on the month."""
+    first, last, day = F.col(start), F.col(end), F.to_date("event_date")
+    months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+    ranges = runs.where(first <= last).select("run_id", start, end, F.explode(months).alias("month"))
+    paired = lookup(events.withColumn("month", F.trunc(day, "month")), ranges, ["month"], "inner")
+    return paired.where(day.between(first, last))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No result depends on these settings; the jobs also run in a session that was started elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,10 +13,11 @@ DEFAULT_SETTINGS = {
     # Joins and partitioned writes leave the splitting of a hot key to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One report compiles more classes than the default cache holds, and backfills repeat them.
+    # One report compiles more classes than the default cache holds. Backfills and micro-batches
+    # run the same plans again, and only find them cached if they share one class loader.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,7 +33,6 @@ def build_session(
             "spark.driver.memory": "12g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
         }
     chosen |= settings or {}
     return SparkSession.builder.appName("footfall").config(map=chosen).getOrCreate()
@@ -39,15 +40,12 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply runtime settings for the length of a block, except those that the user has set."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in added:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in added:
+            spark.conf.unset(key)

@@ -43,7 +43,9 @@ class Files:
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file a name that no other file has yet."""
-        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+        target = self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(path), target):
             raise FileExistsError(new_path)
 
     def remove_folder(self, folder: str) -> None:

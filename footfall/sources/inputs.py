@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.files import Files
-from footfall.sources.schemas import EVENT_COLUMNS, INPUT_TABLES, check_columns, ddl
+from footfall.sources.schemas import EVENT_COLUMNS, INPUT_TABLES, check_columns, ddl, no_rows
 from footfall.sources.table import Table
 from footfall.window import ExtractWindow
 
@@ -17,7 +17,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path, columns = input_path(data_dir, table), INPUT_TABLES[table]
     stored = Table(spark, path)
     if stored.exists():
-        return stored.read().selectExpr(*columns)
+        return stored.read().select(*columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
@@ -47,7 +47,9 @@ def read_daily_files(spark: SparkSession, pattern: str, window: ExtractWindow) -
     files = Files(spark, folder or ".")
     names = {day.strftime(name) for day in window.days}
     paths = sorted({path for name in names for path in files.glob(f"{folder or '.'}/{name}")})
-    return spark.read.schema(ddl(EVENT_COLUMNS)).parquet(*paths).where(window.condition)
+    if not paths:
+        return no_rows(spark, ddl(EVENT_COLUMNS))
+    return window.rows_of(spark.read.schema(ddl(EVENT_COLUMNS)).parquet(*paths))
 
 
 def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 EVENT_COLUMNS = {
@@ -71,6 +72,15 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def ddl_of(rows: DataFrame) -> str:
+    return ddl(dict(rows.dtypes))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so joins and unions with it fall away."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def check_columns(found: StructType, declared: Mapping[str, str], source: str) -> None:
     """Raise `SchemaMismatch` naming every declared column that is missing or mistyped."""
     kinds = {field.name: field.dataType.simpleString() for field in found}

@@ -1,14 +1,18 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them."""
 
 import atexit
+import logging
 import shutil
 import tempfile
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -19,7 +23,6 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="footfall-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -29,25 +32,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage; suits loops, whose next pass reads every column."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch:
     """A fresh folder for the stages of one job.
 
-    Used in a `with` block, the folder is removed at the end. Otherwise it stays, since frames that
-    were handed out may still read from it.
+    The folder is removed at the end of a `with` block. Outside one it stays until the program
+    ends, since frames that were handed out may still read from it.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._files = Files(spark, self._folder)
+        atexit.register(self._remove)
 
     def keep(self, rows: DataFrame, stage: str) -> DataFrame:
-        """Store a stage that has several readers.
+        """Compute rows once and cut their lineage, for a stage with several readers or in a loop.
 
         As Parquet, each reader scans only its own columns, and the planner knows the stage's real
         size when it picks a join strategy.
@@ -60,4 +59,11 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        Files(self._spark, self._folder).remove_folder(self._folder)
+        atexit.unregister(self._remove)
+        self._remove()
+
+    def _remove(self) -> None:
+        try:
+            self._files.remove_folder(self._folder)
+        except (Py4JError, ConnectionError):
+            logger.warning("could not remove the scratch folder %s", self._folder)

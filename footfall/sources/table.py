@@ -1,11 +1,11 @@
-"""A partitioned Parquet table whose changes become visible all at once.
+"""Partitioned Parquet output whose changes become visible all at once.
 
 Overwriting partitions in place deletes old files before the new ones have all arrived, so a job
 that stops can leave a day half written, and an upsert can lose the rows it was merging into. Here
 Spark writes every change to a new folder, and one small file then names the folders in force:
 
     <table>/write=<id>/<column>=<value>/part-*.parquet
-    <table>/_commits/<number>.json
+    <table>/_versions/<number>.json
 
 Nothing is ever deleted; `obsolete_folders` lists what a retention policy may remove. A table has
 one writer at a time and any number of readers.
@@ -19,11 +19,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.lookup import lookup
+from footfall.session import configured
 from footfall.sources.files import Files
+from footfall.sources.schemas import ddl_of, no_rows
+
+# A partition that appends have scattered over this many folders is rewritten with the next one.
+MAX_FOLDERS = 32
 
 
 @dataclass
-class _Commit:
+class _Version:
     number: int = 0
     schema: str | None = None
     progress: int | None = None
@@ -31,11 +36,11 @@ class _Commit:
 
 
 class Table:
-    """A table at `path`, split by a column of days, numbers or plain words that is never null.
+    """A table at `path`, optionally split by a column of days or numbers that is never null.
 
     `schema` is only needed to read a table that nothing has been written to. Writers may record a
-    growing `progress` number (a batch or run id) with each change; since both are stored together,
-    `has_reached` tells exactly which work is left after a stop.
+    growing `progress` number (a batch or run id) with each change. A change whose number the
+    table has already reached is skipped, so work that is repeated after a stop counts once.
     """
 
     def __init__(
@@ -54,66 +59,57 @@ class Table:
     def exists(self) -> bool:
         return self._latest().number > 0
 
-    def has_reached(self, progress: int) -> bool:
+    def has_reached(self, progress: int | None) -> bool:
         reached = self._latest().progress
-        return reached is not None and reached >= progress
+        return progress is not None and reached is not None and reached >= progress
 
     def partitions(self) -> list[str]:
         return sorted(self._latest().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the given rows belong in."""
+        """The partitions that the given rows belong in: a list bounded by the calendar."""
         return [str(row[0]) for row in rows.select(self.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows as of now, from all partitions or the named ones."""
-        commit = self._latest()
-        schema = commit.schema or self._schema
+        version = self._latest()
+        schema = version.schema or self._schema
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        wanted = commit.folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{f}" for value in wanted for f in commit.folders.get(value, [])]
-        empty = self.spark.read.schema(schema).parquet()
+        empty = no_rows(self.spark, schema)
+        wanted = version.folders if partitions is None else set(map(str, partitions))
+        paths = [f"{self.path}/{f}" for value in wanted for f in version.folders.get(value, [])]
         if not paths:
             return empty
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*empty.columns)
-
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        self.replace(rows, [], progress)
-
-    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
-        self.replace(rows, self.partitions(), progress)
+        # Left to itself, Spark starts one task per folder just to list its few files.
+        listers = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
+        with configured(self.spark, listing):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*empty.columns)
 
     def replace(self, rows: DataFrame, partitions: Iterable, progress: int | None = None) -> None:
         """Empty the named partitions and add the rows, as one change."""
+        if self.has_reached(progress):
+            return
         before = self._latest()
         emptied = set(map(str, partitions))
         folders = {value: kept for value, kept in before.folders.items() if value not in emptied}
         write = f"write=w{uuid4().hex}"
         for value, folder in self._write(rows, write).items():
             folders.setdefault(value, []).append(folder)
-        schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         progress = before.progress if progress is None else progress
-        self._commit(_Commit(before.number + 1, schema, progress, folders), write)
+        self._publish(_Version(before.number + 1, ddl_of(rows), progress, folders), write)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        progress: int | None = None,
-        partitions: Iterable | None = None,
-    ) -> None:
-        """Let the rows take the place of stored rows with the same key, nulls matching.
+    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
+        self.replace(rows, self.partitions(), progress)
 
-        Only the rows' own partitions are searched and rewritten. If a key can move between
-        partitions, name all that may hold it.
-        """
-        if not self.exists():
-            return self.append(rows, progress)
-        touched = self.partitions_of(rows) if partitions is None else list(partitions)
-        kept = lookup(self.read(touched), rows, keys, "left_anti", nulls_match=True)
-        self.replace(kept.unionByName(rows), touched, progress)
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+        folders = self._latest().folders
+        scattered = [value for value in folders if len(folders[value]) >= MAX_FOLDERS]
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self.replace(rows, scattered, progress)
 
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], progress: int | None = None
@@ -124,11 +120,25 @@ class Table:
             rows = lookup(rows, stored, keys, "left_anti", nulls_match=True)
         self.append(rows, progress)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than `max_folders`."""
-        scattered = [key for key, kept in self._latest().folders.items() if len(kept) > max_folders]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        progress: int | None = None,
+        replacing: DataFrame | None = None,
+    ) -> None:
+        """Let the rows take the place of stored rows with the same key, nulls matching.
+
+        Only the partitions of those keys are rewritten. Where rows can change their key or
+        partition, give the stored rows that they supersede as `replacing`.
+        """
+        touched = []
+        if self.exists():
+            outdated = rows if replacing is None else replacing
+            touched = self.partitions_of(outdated)
+            kept = lookup(self.read(touched), outdated, keys, "left_anti", nulls_match=True)
+            rows = rows.unionByName(kept)
+        self.replace(rows, touched, progress)
 
     def obsolete_folders(self) -> list[str]:
         """Writes that were wholly replaced or never finished. Ask while no writer is at work."""
@@ -142,20 +152,22 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(target)
             return {"": write}
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(
-            target, partitionBy=self.partition_by
-        )
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks. A file
+        # takes time however small it is, so many quiet days are not merged into one task either.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with configured(rows.sparkSession, spread):
+            balanced = rows.hint("rebalance", self.partition_by)
+            balanced.write.partitionBy(self.partition_by).parquet(target)
         names = (name for name in self._files.names(target) if "=" in name)
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
-    def _commit(self, commit: _Commit, write: str) -> None:
-        draft = f"{self.path}/{write}/_commit.json"
-        self._files.write_text(draft, json.dumps(asdict(commit)))
-        self._files.rename(draft, f"{self.path}/_commits/{commit.number:010}.json")
+    def _publish(self, version: _Version, write: str) -> None:
+        draft = f"{self.path}/{write}/_version.json"
+        self._files.write_text(draft, json.dumps(asdict(version)))
+        self._files.rename(draft, f"{self.path}/_versions/{version.number:010}.json")
 
-    def _latest(self) -> _Commit:
-        names = self._files.names(f"{self.path}/_commits")
+    def _latest(self) -> _Version:
+        names = self._files.names(f"{self.path}/_versions")
         if not names:
-            return _Commit()
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{max(names)}")))
+            return _Version()
+        return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{max(names)}")))

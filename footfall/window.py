@@ -3,21 +3,17 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-HISTORY_YEARS = 2
-
-Day = date | str
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+HISTORY_YEARS = 2
 
-def as_date(day: Day) -> date:
-    return date.fromisoformat(day) if isinstance(day, str) else day
-
+# What the jobs cover when no dates are given.
+DEFAULT_START = date(2024, 10, 1)
+DEFAULT_END = date(2024, 10, 31)
+DEFAULT_DAY = date(2024, 10, 2)
 
-def years_before(day: date, years: int) -> date:
-    """The same calendar day some years earlier; a missing 29 February becomes the 28th."""
-    try:
-        return day.replace(year=day.year - years)
-    except ValueError:
-        return day.replace(year=day.year - years, day=28)
+Day = date | str
 
 
 @dataclass(frozen=True)
@@ -40,17 +36,25 @@ class ExtractWindow:
         """The days whose purchases can make a buyer in this window an existing one."""
         return ExtractWindow(years_before(self.start, HISTORY_YEARS), self.end - timedelta(days=1))
 
-    @property
-    def condition(self) -> str:
-        """A filter on `event_date`.
+    def holds_event(self) -> Column:
+        """True for rows whose `event_date` lies in the window.
 
         The column is compared as text: yyyy-MM-dd sorts like the day it names, and without a cast
         the filter prunes partitions and Parquet row groups.
         """
-        return f"(event_date >= '{self.start}' AND event_date <= '{self.end}')"
+        return F.col("event_date").between(str(self.start), str(self.end))
 
+    def rows_of(self, events: DataFrame) -> DataFrame:
+        return events.where(self.holds_event())
 
-# What the jobs cover when no dates are given.
-DEFAULT_START = date(2024, 10, 1)
-DEFAULT_END = date(2024, 10, 31)
-DEFAULT_DAY = date(2024, 10, 2)
+
+def as_date(day: Day) -> date:
+    return date.fromisoformat(day) if isinstance(day, str) else day
+
+
+def years_before(day: date, years: int) -> date:
+    """The same calendar day some years earlier; a missing 29 February becomes the 28th."""
+    try:
+        return day.replace(year=day.year - years)
+    except ValueError:
+        return day.replace(year=day.year - years, day=28)
