@@ -1,11 +1,9 @@
 """Building sketches so that no task has to merge one from every input partition."""
 
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, aliased
+from footfall.functions.columns import ColumnOrName
 
 # 2^14 registers or entries give a standard error below 1%.
 PRECISION_BITS = 14
@@ -14,16 +12,13 @@ PRECISION_BITS = 14
 FAN_IN = 512
 
 
-def sketch_by(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sketches: Mapping[str, Column],
-    merge: Callable[[str], Column],
-) -> DataFrame:
-    """Aggregate the named `sketches` per key as a tree, whose upper level applies `merge`."""
+def by_branch(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for the lower level of a merge tree: by their keys and a run of input partitions.
+
+    The caller then merges each key's branches, so it does not matter which one a row is in.
+    """
     branch = F.floor(F.spark_partition_id() / FAN_IN)
-    partial = rows.withColumn("_branch", branch).groupBy(*keys, "_branch").agg(*aliased(sketches))
-    return partial.groupBy(*keys).agg(*(merge(name).alias(name) for name in sketches))
+    return rows.withColumn("_branch", branch).groupBy(*keys, "_branch")
 
 
 def sketch_key(identifier: ColumnOrName) -> Column:
@@ -31,6 +26,12 @@ def sketch_key(identifier: ColumnOrName) -> Column:
     return F.when(F.isnotnull(identifier), F.xxhash64(identifier))
 
 
-def distinct_sketch(identifier: ColumnOrName) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null ids."""
-    return F.hll_sketch_agg(sketch_key(identifier), PRECISION_BITS)
+def distinct_sketches(rows: DataFrame, keys: list[str], counted: dict[str, Column]) -> DataFrame:
+    """Per key, a HyperLogLog sketch of the non-null values of each `counted` column."""
+    hashed = rows.withColumns({name: sketch_key(ids) for name, ids in counted.items()})
+    return (
+        by_branch(hashed, *keys)
+        .agg(*(F.hll_sketch_agg(name, PRECISION_BITS).alias(name) for name in counted))
+        .groupBy(*keys)
+        .agg(*(F.hll_union_agg(name).alias(name) for name in counted))
+    )

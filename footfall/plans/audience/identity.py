@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import DEVICE
-from footfall.operators.graph import connected_components
+from footfall.operators.components import connected_components
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import Scratch
 

@@ -15,8 +15,8 @@ from footfall.functions.events import (
 )
 from footfall.functions.periods import month_key
 from footfall.functions.text import list_items
-from footfall.operators.graph import page_rank
 from footfall.operators.grouping import top_per_group
+from footfall.operators.pagerank import page_rank
 from footfall.operators.timeline import with_next
 from footfall.sources.scratch import Scratch
 

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import ITEM_VIEWS, named
 from footfall.functions.periods import SECOND, month_key
 from footfall.functions.text import list_items
-from footfall.operators.sketches import sketch_by
+from footfall.operators.sketches import by_branch
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -40,19 +40,23 @@ def frequent_items(events: DataFrame, min_share: float) -> DataFrame:
     if min_share <= 2 * COUNT_ERROR:
         raise ValueError(f"shares up to {2 * COUNT_ERROR} are lost in the sketch's error")
     counters = F.lit(ITEM_COUNTERS)
-
-    def merge(name: str) -> Column:
-        return F.sum(name) if name == "total" else F.call_function("approx_top_k_combine", name, counters)
-
-    impressions = events.where(named(IMPRESSIONS)).select(F.explode(list_items("item_id")).alias("item"))
-    sketches = {
-        "counts": F.call_function("approx_top_k_accumulate", "item", counters),
-        "total": F.count("*"),
-    }
-    most_that_qualify = F.lit(math.ceil(1 / (min_share - 2 * COUNT_ERROR)))
-    leaders = F.call_function("approx_top_k_estimate", "counts", most_that_qualify)
-    return (
-        sketch_by(impressions, [], sketches, merge)
-        .select(F.inline(leaders).alias("item", "impressions"), F.col("total").alias("total_impressions"))
-        .where(F.col("impressions") >= F.col("total_impressions") * (min_share - COUNT_ERROR))
+    # Merging zero sketches is an error in Spark. With a grouping key, no rows make no group.
+    impressions = events.where(named(IMPRESSIONS)).select(
+        F.lit("all").alias("scope"), F.explode(list_items("item_id")).alias("item")
     )
+    merged = (
+        by_branch(impressions, "scope")
+        .agg(
+            F.call_function("approx_top_k_accumulate", "item", counters).alias("counts"),
+            F.count("*").alias("total"),
+        )
+        .groupBy("scope")
+        .agg(
+            F.call_function("approx_top_k_combine", "counts", counters).alias("counts"),
+            F.sum("total").alias("total_impressions"),
+        )
+    )
+    most_that_qualify = F.lit(math.ceil(1 / (min_share - 2 * COUNT_ERROR)))
+    leaders = F.inline(F.call_function("approx_top_k_estimate", "counts", most_that_qualify))
+    is_frequent = F.col("impressions") >= F.col("total_impressions") * (min_share - COUNT_ERROR)
+    return merged.select(leaders.alias("item", "impressions"), "total_impressions").where(is_frequent)

@@ -16,7 +16,7 @@ from footfall.functions.events import (
     named,
 )
 from footfall.functions.periods import month_key, periods_of
-from footfall.operators.sketches import PRECISION_BITS, distinct_sketch, sketch_by, sketch_key
+from footfall.operators.sketches import PRECISION_BITS, by_branch, distinct_sketches, sketch_key
 from footfall.plans.audience.actives import activity
 
 _ROLLUP_STEPS = ("shopper_visit", "pdp_visit", "add_to_cart_visit", "order_visit")
@@ -24,8 +24,7 @@ _ROLLUP_STEPS = ("shopper_visit", "pdp_visit", "add_to_cart_visit", "order_visit
 
 def daily_device_sketches(events: DataFrame) -> DataFrame:
     """One sketch of the active `devices` per `day` and platform, 16 kB at most."""
-    sketches = {"devices": distinct_sketch(DEVICE)}
-    return sketch_by(activity(events), ["day", "platform"], sketches, F.hll_union_agg)
+    return distinct_sketches(activity(events), ["day", "platform"], {"devices": F.col(DEVICE)})
 
 
 def active_devices(daily_sketches: DataFrame) -> DataFrame:
@@ -45,11 +44,9 @@ def funnel_rollup(events: DataFrame) -> DataFrame:
         **{step: F.when(marks[step], F.col(SESSION)) for step in _ROLLUP_STEPS},
         "orders": F.when(named(PURCHASES), F.col("transaction_id")),
     }
-    ids = events.where(is_traffic()).withColumns({n: sketch_key(c) for n, c in counted.items()})
-    sketches = {name: F.hll_sketch_agg(name, PRECISION_BITS) for name in counted}
     periods = F.array("event_date", month_key("event_date"), F.lit("ALL"))
     return (
-        sketch_by(ids, ["event_date", "platform"], sketches, F.hll_union_agg)
+        distinct_sketches(events.where(is_traffic()), ["event_date", "platform"], counted)
         .withColumn("period_key", F.explode(periods))
         .groupBy("period_key", "platform")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
@@ -62,8 +59,12 @@ def channel_overlap(events: DataFrame) -> DataFrame:
     Theta sketches can be intersected. There is one per channel of the rules, so all fit in a row.
     """
     touches = events.dropna(subset=[DEVICE, "cid"]).withColumn("channel", channel_of("cid"))
-    sketches = {"audience": F.theta_sketch_agg(sketch_key(DEVICE), PRECISION_BITS)}
-    audiences = sketch_by(touches, ["channel"], sketches, lambda s: F.theta_union_agg(s, PRECISION_BITS))
+    audiences = (
+        by_branch(touches, "channel")
+        .agg(F.theta_sketch_agg(sketch_key(DEVICE), PRECISION_BITS).alias("audience"))
+        .groupBy("channel")
+        .agg(F.theta_union_agg("audience", PRECISION_BITS).alias("audience"))
+    )
     by_channel = F.map_from_entries(F.collect_list(F.struct("channel", "audience")))
     pairs = F.lit([list(pair) for pair in combinations(CAMPAIGN_CHANNELS, 2)])
 

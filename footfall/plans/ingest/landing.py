@@ -1,7 +1,5 @@
 """Loading landed JSON lines into the event table."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from footfall.sources.schemas import EVENT_COLUMNS, ddl
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
 LOADED = "loaded"
 LINE = ("file_name", "line_id")
 
@@ -57,13 +53,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 class Landing:
     """A data folder that exports are loaded into, so other jobs can be pointed at it.
 
-    `events` holds the usable lines by day and `quarantine` the others by reason. Both remember
-    which line each row came from, so a load that is repeated or resumed only adds what is missing.
+    `events` holds the usable lines by day and `quarantine` the others with the reason. Both
+    remember which line each row came from, so a repeated or resumed load only adds what is missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.events = Table(spark, input_path(folder, "app_events"), "event_date")
-        self.quarantine = Table(spark, input_path(folder, "quarantine"), "status")
+        self.quarantine = Table(spark, input_path(folder, "quarantine"))
 
     def load(self, lines: DataFrame) -> None:
         loaded = F.col("status") == LOADED
@@ -72,7 +68,6 @@ class Landing:
             self.events.insert_missing(parsed.where(loaded).select(*LINE, *EVENT_COLUMNS), LINE)
             rejected = parsed.where(~loaded).select(*LINE, "line_text", "status")
             self.quarantine.insert_missing(rejected, LINE)
-        logger.info("quarantined lines by reason are in %s", self.quarantine.path)
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far with its status and, if it was usable, its event."""

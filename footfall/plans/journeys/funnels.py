@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import any_of
+from footfall.functions.columns import aliased, any_of
 from footfall.functions.events import (
     CART_ADDS,
     CART_VIEWS,
@@ -16,6 +16,7 @@ from footfall.functions.events import (
     is_product_page,
     named,
 )
+from footfall.functions.label_sets import LabelSet
 from footfall.functions.periods import month_key
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
@@ -41,7 +42,7 @@ def ordered_funnel(events: DataFrame, scratch: Scratch) -> DataFrame:
     opening, *later = funnel_steps()
     tests = {f"step_{number}": test for number, test in enumerate(later, start=2)}
     moves = events.where(any_of(later)).withColumns(tests).select(SESSION, TIME, *tests)
-    moves = scratch.keep(moves, "moves")
+    moves = scratch.keep(moves.distinct(), "moves")
 
     sessions = events.groupBy(SESSION).agg(
         F.min(F.to_date("event_date")).cast("string").alias("session_date"),
@@ -73,17 +74,25 @@ def funnel_cube(sessions: DataFrame) -> DataFrame:
     """Sessions, devices and conversion for every subset of the `CUBE_DIMENSIONS`.
 
     `pooled` has a bit for each dimension that is left out, which tells a subtotal from a null
-    platform. Sessions are merged per device before the cube repeats them sixteen times.
+    platform. `DataFrame.cube` would shuffle sixteen copies of every row to count devices. Here
+    sessions are merged per device and cell, and the copies are made where the device's rows lie.
     """
     per_device = (
         sessions.withColumn("month_key", month_key("session_date"))
         .groupBy(*CUBE_DIMENSIONS, DEVICE)
         .agg(F.count("*").alias("sessions"), *(F.count_if(m).alias(m) for m in _CUBE_MARKS))
+        .repartition(DEVICE)
     )
-    cube = per_device.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("pooled"),
-        F.count_distinct(DEVICE).alias("devices"),
-        *(F.sum(name).alias(name) for name in ("sessions", *_CUBE_MARKS)),
+    left_out = LabelSet(*reversed(CUBE_DIMENSIONS))
+    subsets = F.sequence(F.lit(0), F.lit(left_out.bits(*CUBE_DIMENSIONS)))
+    cell = {name: F.when(~left_out.has("pooled", name), F.col(name)) for name in CUBE_DIMENSIONS}
+    return (
+        per_device.withColumn("pooled", F.explode(subsets))
+        .groupBy("pooled", *aliased(cell))
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.count_distinct(DEVICE).alias("devices"),
+            *(F.sum(mark).alias(mark) for mark in _CUBE_MARKS),
+        )
+        .withColumn("conversion", F.col("ordered") / F.col("sessions"))
     )
-    conversion = (F.col("ordered") / F.col("sessions")).alias("conversion")
-    return cube.select("pooled", *CUBE_DIMENSIONS, "sessions", "devices", *_CUBE_MARKS, conversion)

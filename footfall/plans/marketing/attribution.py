@@ -20,7 +20,7 @@ def campaign_touches(events: DataFrame, orders: DataFrame) -> DataFrame:
     touches = events.dropna(subset=[DEVICE, "cid"]).select(
         DEVICE, F.col(TIME).alias("touch_micros"), "cid"
     )
-    return lookup(touches, orders.select(DEVICE).distinct(), [DEVICE], "left_semi").distinct()
+    return lookup(touches.distinct(), orders.select(DEVICE).distinct(), [DEVICE], "left_semi")
 
 
 def last_touch(orders: DataFrame, touches: DataFrame) -> DataFrame:

@@ -40,15 +40,8 @@ EVENT = (*INSTANT, *_DETAILS, "revenue")
 
 def classified_events(events: DataFrame) -> DataFrame:
     """Every row but notifications, with its own login evidence and business type."""
-    return events.where(is_traffic()).select(
-        "event_date",
-        TIME,
-        DEVICE,
-        SESSION,
-        "event_name",
-        F.when(shows_login(), "LOGIN").alias("login_status"),
-        event_biz_type().alias("biz_type"),
-    )
+    shown = {"login_status": F.when(shows_login(), "LOGIN"), "biz_type": event_biz_type()}
+    return events.where(is_traffic()).withColumns(shown)
 
 
 def started_session_events(events: DataFrame) -> DataFrame:

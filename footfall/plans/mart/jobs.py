@@ -62,7 +62,9 @@ def classified_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Events with the login and business type that each shows by itself."""
-    return events.classified_events(_window_events(spark, data_dir, start, end))
+    return events.classified_events(_window_events(spark, data_dir, start, end)).select(
+        "event_date", TIME, DEVICE, SESSION, "event_name", "login_status", "biz_type"
+    )
 
 
 def started_session_events(
@@ -126,5 +128,6 @@ def daily_mart(
     window = ExtractWindow.of(start, end)
     table = Table(spark, output or new_folder(spark, "daily-mart"), "event_date")
     with Scratch(spark) as scratch:
-        table.replace(Mart(read_events(spark, data_dir), window, scratch).daily(), window.days)
+        mart = Mart(read_events(spark, data_dir), window, scratch)
+        table.replace(mart.daily(), window.days, balanced=True)
     return table.read(window.days)

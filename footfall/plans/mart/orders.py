@@ -57,12 +57,12 @@ def purchase_history(moments: DataFrame) -> DataFrame:
 
 
 def with_purchase_days(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    """Add `purchase_days`: the days of `purchase_moments` on which each row's buyer bought.
+    """Add `purchase_days`: the dates of `purchase_moments` on which each row's buyer bought.
 
     The array has at most one entry per day of the look-back, however much a device buys.
     """
-    days = moments.groupBy(*BUYER).agg(F.collect_set("event_date").alias("purchase_days"))
-    return lookup(rows, days, BUYER)
+    days = F.collect_set(F.to_date("event_date")).alias("purchase_days")
+    return lookup(rows, moments.groupBy(*BUYER).agg(days), BUYER)
 
 
 def history_repeats() -> Column:

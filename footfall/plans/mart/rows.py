@@ -2,7 +2,7 @@
 
 A mart row is an event, repeated for each division of its items, each division in its session's
 cart that day and each day on which its device bought. The report's revenue and time spent are
-defined on those repeats. They are only spelled out here, after the last join; the report itself
+defined on those repeats. They are only spelled out here, after the last shuffle; the report itself
 works with their number (see `footfall.plans.report.summary`).
 """
 
@@ -35,6 +35,7 @@ from footfall.plans.mart.sessions import (
 )
 from footfall.plans.mart.visits import CART_SCREENS, condense, elapsed_micros, is_first_open
 from footfall.sources.scratch import Scratch
+from footfall.sources.table import by_day
 from footfall.window import ExtractWindow
 
 COUNTRY = "COUNTRY_A"
@@ -102,29 +103,38 @@ class Mart:
 
     def rows(self) -> DataFrame:
         """The mart with all its repeats."""
-        return as_published(self._unfolded(self.sessions), ROW_COLUMNS)
+        return as_published(_unfolded(self._folded(self.sessions)), ROW_COLUMNS)
 
     def daily(self) -> DataFrame:
-        """`rows` with month and week keys and the session's number of first-open rows that day."""
+        """`rows` with month and week keys and the session's number of first-open rows that day.
+
+        The result is balanced by day, ready to be written without shuffling its repeats.
+        """
         opens = _with_carts(_in_sessions(self.events.where(is_first_open()), self.sessions))
         first_opens = (
             with_purchase_days(opens, self._purchases)
             .groupBy(*SESSION_DAY)
             .agg(F.sum(history_repeats()).cast("int").alias("first_open_visit"))
         )
-        rows = self._unfolded(lookup(self.sessions, first_opens, SESSION_DAY, nulls_match=True))
+        rows = self._folded(lookup(self.sessions, first_opens, SESSION_DAY, nulls_match=True))
         keys = {"event_date_mau": month_key("event_date"), "event_date_wau": week_key("event_date")}
-        return as_published(rows.withColumns(keys), DAILY_COLUMNS)
+        rows = by_day(rows, "event_date").withColumns(keys)
+        return as_published(_unfolded(rows), DAILY_COLUMNS)
 
-    def _unfolded(self, sessions: DataFrame) -> DataFrame:
+    def _folded(self, sessions: DataFrame) -> DataFrame:
+        """The mart with each row's repeats per purchase day still folded into `purchase_days`."""
         rows = _with_carts(_with_purchase_count(_in_sessions(self.events, sessions)))
-        return with_purchase_days(rows, self._purchases).select(
-            "*",
-            F.explode_outer("purchase_days").alias("event_date_t3"),
-            F.to_date("event_date").cast("timestamp_ntz").alias("event_date_form"),
-            login_status("session_logged_in").alias("login_status"),
-            (elapsed_micros() / TIME_SPENT_UNIT).alias("timespenttotal"),
-        )
+        return with_purchase_days(rows, self._purchases)
+
+
+def _unfolded(folded: DataFrame) -> DataFrame:
+    derived = {
+        "event_date_form": F.to_date("event_date").cast("timestamp_ntz"),
+        "login_status": login_status("session_logged_in"),
+        "timespenttotal": elapsed_micros() / TIME_SPENT_UNIT,
+    }
+    rows = folded.withColumns(derived).withColumn("purchase_day", F.explode_outer("purchase_days"))
+    return rows.withColumn("event_date_t3", F.col("purchase_day").cast("string"))
 
 
 def _in_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:

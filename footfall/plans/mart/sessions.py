@@ -7,7 +7,7 @@ from footfall.functions.channels import DIRECT
 from footfall.functions.columns import aliased
 from footfall.functions.divisions import DIVISIONS, OTHERS
 from footfall.functions.events import DEVICE, SESSION
-from footfall.functions.shoppers import B2C, BIZ_TYPES, leading_biz_type
+from footfall.functions.shoppers import B2C, BIZ_TYPES, EPP, SMB, leading_biz_type
 from footfall.operators.lookup import lookup
 
 SESSION_DAY = (SESSION, "event_date")
@@ -19,6 +19,13 @@ def with_device_login(rows: DataFrame, evidence: DataFrame) -> DataFrame:
     return lookup(rows, devices.withColumn("device_logged_in", F.lit(True)), [DEVICE])
 
 
+def imposed_biz_types(rows: DataFrame) -> DataFrame:
+    """The `session_biz_type` of the few sessions with a row whose `biz_type` is SMB or EPP."""
+    leading = leading_biz_type(F.bit_or(BIZ_TYPES.only("biz_type")))
+    special = rows.where(F.col("biz_type").isin(SMB, EPP))
+    return special.groupBy(SESSION).agg(leading.alias("session_biz_type"))
+
+
 def session_days(visits: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per session and day of the visits; a day's sessionless visits share one.
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions.channels import DIRECT
 from footfall.functions.divisions import OTHERS, division_of
 from footfall.functions.events import CART_ADDS, DEVICE, SESSION, TIME, named
-from footfall.functions.shoppers import BIZ_TYPES, EPP, SMB, leading_biz_type, login_status
+from footfall.functions.shoppers import login_status
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import INSTANT, digested, distinct_events
 from footfall.plans.mart.items import item_events
 from footfall.plans.mart.orders import order_revenue, with_revenue
 from footfall.plans.mart.rows import MART_SESSION, as_published, consolidate
-from footfall.plans.mart.sessions import with_device_login
+from footfall.plans.mart.sessions import imposed_biz_types, with_device_login
 
 STAGE_COLUMNS = (
     "country_cd",
@@ -55,12 +55,7 @@ def enriched_events(events: DataFrame) -> DataFrame:
 def consolidated_events(events: DataFrame) -> DataFrame:
     """Distinct events per division, with their device's login and session's business type."""
     evidence = digested(events)
-    imposed = (
-        evidence.where(F.col("biz_type").isin(SMB, EPP))
-        .groupBy(SESSION)
-        .agg(leading_biz_type(F.bit_or(BIZ_TYPES.only("biz_type"))).alias("session_biz_type"))
-    )
-    sessions = session_channels(events).join(imposed, SESSION, "full")
+    sessions = session_channels(events).join(imposed_biz_types(evidence), SESSION, "full")
     rows = lookup(distinct_events(events, order_revenue(events)), sessions, [SESSION])
     rows = consolidate(with_device_login(rows, evidence)).fillna({"channel_group3": DIRECT})
     rows = rows.withColumn("login_status", login_status("device_logged_in"))

@@ -60,25 +60,39 @@ def recommend(events: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     """The best-scoring items that each viewing device has not viewed.
 
     Items without affinity score by popularity alone. Of those, only the first `places` that a
-    device has not viewed can make its list, so the candidates below give the exact top.
+    device has not viewed can make its list, so the candidates give the exact top. Even a robot's
+    candidates are bounded by the catalogue, and they are only unpacked after the shuffle.
     """
     events = events.where(F.isnotnull(DEVICE))
     views = scratch.keep(item_views(events).select(DEVICE, "item").distinct(), "views")
     ranking = scratch.keep(popularity_ranking(views), "ranking")
     affinities = item_affinities(scratch.keep(browse_links(events), "links"))
-    partners = ranking.select(F.col("item").alias("partner"), "popularity")
-    affinities = scratch.keep(lookup(affinities, partners, ["partner"]), "affinities")
 
-    related = lookup(views, affinities, ["item"], "inner").withColumn("item", F.col("partner"))
     depth = views.groupBy(DEVICE).agg((F.count("*") + places).alias("depth"))
     ranks = depth.select(DEVICE, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    popular = lookup(ranks, ranking, ["rank"], "inner")
+    popular = lookup(ranks, ranking, ["rank"], "inner").select(DEVICE, "item", "popularity")
+    viewed = lookup(views, scratch.keep(_partner_lists(affinities, ranking), "partners"), ["item"])
+
+    # A viewed item enters without a popularity, which is what marks it below.
+    itself = F.struct("item", F.lit(0.0).alias("affinity"), "popularity")
     scores = (
-        stacked(related, popular, views.withColumn("viewed", F.lit(True)))
-        .fillna(0, ["affinity"])
+        stacked(popular, viewed)
+        .repartition(DEVICE)
+        .select(DEVICE, F.inline(F.array_append(F.coalesce("partners", F.array()), itself)))
         .groupBy(DEVICE, "item")
-        .agg((F.sum("affinity") + F.max("popularity")).alias("score"), F.max("viewed").alias("viewed"))
-        .where(F.isnull("viewed"))
+        .agg(
+            (F.sum("affinity") + F.max("popularity")).alias("score"),
+            F.bool_or(F.isnull("popularity")).alias("viewed"),
+        )
+        .where(~F.col("viewed"))
     )
     best = top_per_group(scores, [DEVICE], [F.desc("score"), F.asc("item")], places)
     return best.select(DEVICE, "place", "item", "score")
+
+
+def _partner_lists(affinities: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each item's `partners`. Its affinities sum to less than one, so the list is short."""
+    popularity = ranking.select(F.col("item").alias("partner"), "popularity")
+    partner = F.struct(F.col("partner").alias("item"), "affinity", "popularity")
+    scored = lookup(affinities, popularity, ["partner"])
+    return scored.groupBy("item").agg(F.collect_list(partner).alias("partners"))

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.plans.ingest.history import history_table
 from footfall.plans.ingest.late import merged_log
 from footfall.plans.mart.jobs import daily_mart
-from footfall.plans.report import layout, measures, publish, volumes
-from footfall.plans.report.summary import Summary, summarize_log, summarize_mart
+from footfall.plans.report import actives, layout, measures, publish, volumes
+from footfall.plans.report.summary import (
+    Summary,
+    summarize_log,
+    summarize_mart,
+    summarize_visits,
+    window_visits,
+)
 from footfall.sources.inputs import read_events, read_input
 from footfall.sources.scratch import Scratch, new_folder
 from footfall.sources.table import Table
@@ -20,6 +26,12 @@ def _summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summar
     return summarize_log(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark))
 
 
+def _single_use_summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summary:
+    """A summary that is not stored, so that Spark only works out the columns its reader needs."""
+    log, window = read_events(spark, data_dir), ExtractWindow.of(start, end)
+    return summarize_visits(window_visits(log, window, Scratch(spark)))
+
+
 def traffic_report(
     spark: SparkSession,
     data_dir: str,
@@ -119,7 +131,7 @@ def visitor_counts(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Devices per day that installed, removed, visited, logged in or bought."""
-    return measures.visitor_counts(_summary(spark, data_dir, start, end))
+    return measures.visitor_counts(_single_use_summary(spark, data_dir, start, end))
 
 
 def new_vs_existing_buyers(
@@ -133,21 +145,21 @@ def active_users(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """The report's daily, weekly and monthly active devices."""
-    return measures.active_users(_summary(spark, data_dir, start, end))
+    return actives.active_users(ExtractWindow.of(start, end).rows_of(read_events(spark, data_dir)))
 
 
 def time_spent(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Mean session length per day and division, in units of ten seconds."""
-    return measures.time_spent(_summary(spark, data_dir, start, end))
+    return measures.time_spent(_single_use_summary(spark, data_dir, start, end))
 
 
 def revenue_overcount_audit(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """By how much the report's revenue exceeds that of its orders counted once."""
-    return measures.revenue_overcount(_summary(spark, data_dir, start, end))
+    return measures.revenue_overcount(_single_use_summary(spark, data_dir, start, end))
 
 
 def extract_window_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

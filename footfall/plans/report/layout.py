@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.channels import ALL_CHANNELS
 from footfall.functions.divisions import ALL_DIVISIONS
+from footfall.functions.events import DEVICE
 from footfall.operators.grouping import side_by_side
 from footfall.plans.mart.rows import COUNTRY
 from footfall.plans.report import measures
+from footfall.plans.report.actives import active_counts
 from footfall.plans.report.summary import Summary
 
 REPORT_DAY = "event_date_local"
@@ -68,13 +70,17 @@ REPORT_COLUMNS = dict.fromkeys(_LABELS, "string") | dict.fromkeys(_MEASURES, "bi
 
 def full_report(summary: Summary) -> DataFrame:
     """All report rows: one per channel and one Total for each day, segment and division or ALL."""
+    channel_total = {"channel_group3": F.lit(ALL_CHANNELS)}
+    grand_total = channel_total | {"product_division": F.lit(ALL_DIVISIONS)}
+    active = summary.visits.withColumn(DEVICE, F.when(F.col("active") != 0, F.col(DEVICE)))
     cells = side_by_side(
         measures.CELL,
         measures.session_measures(summary),
         measures.order_measures(summary),
-        measures.device_measures(summary).withColumn("channel_group3", F.lit(ALL_CHANNELS)),
-    ).fillna(0, ["orders", "revenue"])
-    return _lay_out(measures.with_period_actives(cells, summary))
+        measures.device_measures(summary).withColumns(channel_total),
+        active_counts(active).withColumns(grand_total),
+    )
+    return _lay_out(cells.fillna(0, ["orders", "revenue"]))
 
 
 def total_rows(summary: Summary) -> DataFrame:

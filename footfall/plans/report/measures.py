@@ -14,7 +14,6 @@ from footfall.functions.columns import aliased, or_zero, sum_of
 from footfall.functions.divisions import ALL_DIVISIONS, DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.functions.label_sets import overlap
-from footfall.functions.periods import month_key, week_key
 from footfall.operators.grouping import side_by_side, stacked, subtotals
 from footfall.plans.mart.rows import TIME_SPENT_UNIT
 from footfall.plans.report.summary import SEGMENT, Summary
@@ -41,11 +40,6 @@ VISITORS = (
     "adobe_app_login_ordered_visitor",
 )
 BUYERS = ("adobe_app_new_ordered_visitor", "adobe_app_exist_ordered_visitor")
-ACTIVES = (
-    "adobe_app_active_user",
-    "adobe_app_weekly_active_user",
-    "adobe_app_monthly_active_user",
-)
 
 _CHANNEL_TOTAL = {"channel_group3": ALL_CHANNELS}
 
@@ -99,7 +93,7 @@ def order_measures(summary: Summary) -> DataFrame:
 
 
 def device_measures(summary: Summary, *, with_buyers: bool = True) -> DataFrame:
-    """Per segment and division or ALL: the `VISITORS`, the day's actives and the `BUYERS`."""
+    """Per segment and division or ALL: the `VISITORS` and the `BUYERS`."""
     logged_in = F.col("session_logged_in")
     engaged, ordered, active = F.col("shopper_visit"), F.col("order_visit"), F.col("active")
     rows, sets = summary.visits, {
@@ -107,7 +101,6 @@ def device_measures(summary: Summary, *, with_buyers: bool = True) -> DataFrame:
         "app_uninstall": F.col("app_uninstall"),
         "adobe_app_total_unique_visitor": engaged,
         "adobe_app_login_unique_visitor": F.when(logged_in, engaged),
-        "adobe_app_active_user": active,
         "adobe_app_new_active_user": F.when(F.col("day_first_opened"), active),
         "adobe_app_ordered_unique_visitor": ordered,
         "adobe_app_login_ordered_visitor": F.when(logged_in, ordered),
@@ -123,22 +116,6 @@ def device_measures(summary: Summary, *, with_buyers: bool = True) -> DataFrame:
     return _per_division(devices).groupBy(*DIVISION_CELL).agg(*counts)
 
 
-def with_period_actives(rows: DataFrame, summary: Summary) -> DataFrame:
-    """Add each segment's week and month with their active devices, as far as the window goes.
-
-    These counts are only published for known platforms.
-    """
-    periods = {"event_date_wau": week_key("event_date"), "event_date_mau": month_key("event_date")}
-    active = summary.visits.where(F.col("active") != 0).withColumns(periods)
-    rows = rows.withColumns(periods)
-    for period, measure in zip(periods, ACTIVES[1:]):
-        audience = ["biz_type", "platform", period]
-        counts = active.groupBy(*audience).agg(F.count_distinct(DEVICE).alias(measure))
-        rows = rows.join(counts, audience, "left")
-        rows = rows.withColumn(measure, F.when(F.isnotnull("platform"), or_zero(measure)))
-    return rows
-
-
 def funnel_counts(summary: Summary) -> DataFrame:
     """Sessions per funnel step, orders and revenue for every cell and subtotal."""
     cells = side_by_side(CELL, session_measures(summary), order_measures(summary))
@@ -164,13 +141,6 @@ def buyer_counts(summary: Summary) -> DataFrame:
     return device_measures(summary).select(*DIVISION_CELL, *BUYERS)
 
 
-def active_users(summary: Summary) -> DataFrame:
-    """Active devices of each segment's day, week and month."""
-    days = device_measures(summary, with_buyers=False)
-    days = with_period_actives(days.where(F.col("product_division") == ALL_DIVISIONS), summary)
-    return days.select(*SEGMENT, "event_date_wau", "event_date_mau", *ACTIVES)
-
-
 def revenue_overcount(summary: Summary) -> DataFrame:
     """Reported revenue against that of the same orders counted once, per day and business type."""
     keys = ["event_date", "biz_type"]

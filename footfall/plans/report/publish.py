@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,21 +53,27 @@ def planned_runs(extract_params: DataFrame) -> list[Run]:
     return [Run(r.run_id, ExtractWindow(r.extract_startdate, r.extract_enddate)) for r in rows]
 
 
-def backfill(log: DataFrame, runs: Iterable[Run], table: Table) -> list[int]:
+def backfill(log: DataFrame, runs: Iterable[Run], table: Table, at_once: int = 4) -> list[int]:
     """Publish the runs that the table has not seen, in order of their ids, and return those ids.
 
     A run's id is stored in the same change as its rows, so after a stop no run is lost or redone.
+    A short window cannot fill a cluster, so up to `at_once` runs are computed side by side.
     """
     pending = sorted(run for run in runs if not table.has_reached(run.run_id))
-    for run_id, window in pending:
-        logger.info("report run %d: %s to %s", run_id, window.start, window.end)
-        with Scratch(table.spark) as scratch:
-            if window.rows_of(log).isEmpty():
-                rows = table.read([])
-            else:
-                report = full_report(summarize_log(log, window, scratch))
-                rows = report.withColumn("run_id", F.lit(run_id).cast("bigint"))
-            table.replace(rows, window.days, progress=run_id)
+    with Scratch(table.spark) as reports, ThreadPoolExecutor(at_once) as pool:
+
+        @inheritable_thread_target(table.spark)
+        def rows_of(run: Run) -> DataFrame:
+            if run.window.rows_of(log).isEmpty():
+                return table.read([])
+            with Scratch(table.spark) as scratch:
+                report = full_report(summarize_log(log, run.window, scratch))
+                run_id = F.lit(run.run_id).cast("bigint")
+                return reports.keep(report.withColumn("run_id", run_id), "report")
+
+        for run, rows in zip(pending, pool.map(rows_of, pending)):
+            table.replace(rows, run.window.days, progress=run.run_id)
+            logger.info("published run %d: %s to %s", run.run_id, run.window.start, run.window.end)
     return [run.run_id for run in pending]
 
 
@@ -97,7 +105,7 @@ def restate(log: DataFrame, window: ExtractWindow, table: Table) -> DataFrame:
     with Scratch(table.spark) as scratch:
         restated = scratch.keep(full_report(summarize_log(log, window, scratch)), "report")
         differences = compare(published, restated).where(F.col("row_state") != "same")
-        days = table.partitions_of(differences)
+        days = table.days_of(differences)
         logger.info("restating %d days of the report", len(days))
         if days:
             table.replace(restated.where(F.col(REPORT_DAY).isin(days)), days)

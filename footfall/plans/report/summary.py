@@ -60,7 +60,19 @@ class Summary(NamedTuple):
 def summarize_log(
     log: DataFrame, window: ExtractWindow, scratch: Scratch, purchases: DataFrame | None = None
 ) -> Summary:
-    """Summarize a window of the raw log without ever spelling out its mart.
+    """Summarize a window of the raw log, and store the summary for the many measures that read it."""
+    return summarize_visits(scratch.keep(window_visits(log, window, scratch, purchases), "summary"))
+
+
+def summarize_visits(visits: DataFrame) -> Summary:
+    """The summary that `settled_visits` amount to."""
+    return Summary(visits.drop("purchase"), _buyers(_counted_purchases(visits)))
+
+
+def window_visits(
+    log: DataFrame, window: ExtractWindow, scratch: Scratch, purchases: DataFrame | None = None
+) -> DataFrame:
+    """The `settled_visits` of a window of the raw log. Its mart is never spelled out.
 
     `purchases` may hold stored `purchase_moments`, which spares reading two years of the log.
     """
@@ -68,12 +80,10 @@ def summarize_log(
     visits = condense(distinct_events(events, order_revenue(events)))
     visits = scratch.keep(visits.drop("stretch"), "visits")
     history = window.lookback.rows_of(purchase_moments(log) if purchases is None else purchases)
-    return summarize_visits(visits, session_channels(events), history, scratch)
+    return settled_visits(visits, session_channels(events), history)
 
 
-def summarize_visits(
-    condensed: DataFrame, channels: DataFrame, history: DataFrame, scratch: Scratch
-) -> Summary:
+def settled_visits(condensed: DataFrame, channels: DataFrame, history: DataFrame) -> DataFrame:
     """Finish condensed visits with what they inherit from their sessions and devices."""
     rows = lookup(condensed, session_days(condensed, channels), SESSION_DAY, nulls_match=True)
     rows = rows.withColumns({"biz_type": F.col("session_biz_type"), "carts": cart_divisions()})
@@ -99,8 +109,7 @@ def summarize_visits(
         "day_first_opened",
         F.when(bought, purchase).alias("purchase"),
     )
-    visits = scratch.keep(_with_divisions(visits), "summary")
-    return Summary(visits.drop("purchase"), _buyers(_counted_purchases(visits)))
+    return _with_divisions(visits)
 
 
 def summarize_mart(daily_mart: DataFrame, scratch: Scratch) -> Summary:
@@ -120,7 +129,7 @@ def summarize_mart(daily_mart: DataFrame, scratch: Scratch) -> Summary:
     started = openings.select(SESSION, F.lit(True).alias("session_started")).distinct()
     visits = lookup(rows.groupBy(*_VISIT).agg(*aliased(facts)), started, [SESSION])
 
-    purchase_day = F.when(F.isnotnull("event_date_t3"), F.array("event_date_t3"))
+    purchase_day = F.when(F.isnotnull("event_date_t3"), F.array(F.to_date("event_date_t3")))
     purchases = rows.where(named(PURCHASES)).withColumn("purchase_days", purchase_day)
     return Summary(scratch.keep(_with_divisions(visits), "summary"), _buyers(purchases))
 
@@ -165,9 +174,9 @@ def _buyers(purchases: DataFrame) -> DataFrame:
     Each purchase day is judged alone, and one outside the two years before the event speaks for
     "new". So a device can count as both new and existing.
     """
-    today, days = F.col("event_date"), F.col("purchase_days")
-    since = history_start(F.to_date(today)).cast("string")
-    recent_days = or_zero(F.array_size(F.filter(days, lambda day: (day >= since) & (day < today))))
+    today = F.to_date("event_date")
+    recent = F.filter("purchase_days", lambda day: (day >= history_start(today)) & (day < today))
+    recent_days = or_zero(F.array_size(recent))
     single = F.col("purchase_count") == 1
     division = DIVISIONS.only("product_division")
     return purchases.select(

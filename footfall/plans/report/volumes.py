@@ -16,23 +16,26 @@ def window_volumes(events: DataFrame, extract_params: DataFrame) -> DataFrame:
         "lookback_end": F.date_sub("extract_enddate", 1),
     }
     runs = extract_params.withColumns(lookback)
+    session_days = events.groupBy("event_date", SESSION).count()
+    purchase_days = events.where(named_exactly(PURCHASES)).groupBy("event_date").count()
+    rows = F.sum("count")
     windows = (
-        _within(events, runs, "extract_startdate", "extract_enddate")
+        _within(session_days, runs, "extract_startdate", "extract_enddate")
         .groupBy("run_id")
-        .agg(F.count("*").alias("window_rows"), F.count_distinct(SESSION).alias("window_sessions"))
+        .agg(rows.alias("window_rows"), F.count_distinct(SESSION).alias("window_sessions"))
     )
     lookbacks = (
-        _within(events.where(named_exactly(PURCHASES)), runs, *lookback)
+        _within(purchase_days, runs, *lookback)
         .groupBy("run_id")
-        .agg(F.count("*").alias("lookback_purchases"))
+        .agg(rows.alias("lookback_purchases"))
     )
     return side_by_side(["run_id"], runs.select("run_id", *lookback), windows, lookbacks).fillna(0)
 
 
-def _within(events: DataFrame, runs: DataFrame, start: str, end: str) -> DataFrame:
-    """Pair events with the runs whose range holds their day, by an equi-join on the month."""
+def _within(days: DataFrame, runs: DataFrame, start: str, end: str) -> DataFrame:
+    """Pair rows with the runs whose range holds their day, by an equi-join on the month."""
     first, last, day = F.col(start), F.col(end), F.to_date("event_date")
     months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
-    ranges = runs.where(first <= last).select("run_id", start, end, F.explode(months).alias("month"))
-    paired = lookup(events.withColumn("month", F.trunc(day, "month")), ranges, ["month"], "inner")
+    ranges = runs.where(first <= last).withColumn("month", F.explode(months))
+    paired = lookup(days.withColumn("month", F.trunc(day, "month")), ranges, ["month"], "inner")
     return paired.where(day.between(first, last))

@@ -1,10 +1,10 @@
-"""Partitioned Parquet output whose changes become visible all at once.
+"""Parquet output by day whose changes become visible all at once.
 
 Overwriting partitions in place deletes old files before the new ones have all arrived, so a job
 that stops can leave a day half written, and an upsert can lose the rows it was merging into. Here
 Spark writes every change to a new folder, and one small file then names the folders in force:
 
-    <table>/write=<id>/<column>=<value>/part-*.parquet
+    <table>/write=<id>/<day column>=<yyyy-MM-dd>/part-*.parquet
     <table>/_versions/<number>.json
 
 Nothing is ever deleted; `obsolete_folders` lists what a retention policy may remove. A table has
@@ -17,15 +17,32 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.lookup import lookup
 from footfall.session import configured
 from footfall.sources.files import Files
 from footfall.sources.schemas import ddl_of, no_rows
+from footfall.window import Day
 
-# A partition that appends have scattered over this many folders is rewritten with the next one.
+# A day that appends have scattered over this many folders is rewritten along with the next one.
 MAX_FOLDERS = 32
 
+_WRITE_SETTINGS = {
+    # A file takes time however small it is, so many quiet days must not end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task with few days writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
+}
+
+
+def by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Shuffle rows so that a quiet day gets one file and a busy day is split over many tasks.
+
+    There are enough partitions for most days to start with their own; Spark then evens them out.
+    """
+    return rows.hint("rebalance", 2048, day_column)
+
 
 @dataclass
 class _Version:
@@ -36,7 +53,7 @@ class _Version:
 
 
 class Table:
-    """A table at `path`, optionally split by a column of days or numbers that is never null.
+    """A table at `path`, split by `day_column` (dates or yyyy-MM-dd, never null) if there is one.
 
     `schema` is only needed to read a table that nothing has been written to. Writers may record a
     growing `progress` number (a batch or run id) with each change. A change whose number the
@@ -47,12 +64,12 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str | None = None,
+        day_column: str | None = None,
         schema: str | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.partition_by = partition_by
+        self.day_column = day_column
         self._schema = schema
         self._files = Files(spark, self.path)
 
@@ -63,22 +80,22 @@ class Table:
         reached = self._latest().progress
         return progress is not None and reached is not None and reached >= progress
 
-    def partitions(self) -> list[str]:
+    def days(self) -> list[str]:
         return sorted(self._latest().folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the given rows belong in: a list bounded by the calendar."""
-        return [str(row[0]) for row in rows.select(self.partition_by).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that the given rows belong under: a list bounded by the calendar."""
+        return [str(row[0]) for row in rows.select(self.day_column).distinct().collect()]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table's rows as of now, from all partitions or the named ones."""
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The table's rows as of now, from all days or the given ones."""
         version = self._latest()
         schema = version.schema or self._schema
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         empty = no_rows(self.spark, schema)
-        wanted = version.folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{f}" for value in wanted for f in version.folders.get(value, [])]
+        wanted = version.folders if days is None else sorted(set(map(str, days)))
+        paths = [f"{self.path}/{f}" for day in wanted for f in version.folders.get(day, [])]
         if not paths:
             return empty
         # Left to itself, Spark starts one task per folder just to list its few files.
@@ -88,25 +105,35 @@ class Table:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*empty.columns)
 
-    def replace(self, rows: DataFrame, partitions: Iterable, progress: int | None = None) -> None:
-        """Empty the named partitions and add the rows, as one change."""
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Iterable[Day],
+        progress: int | None = None,
+        *,
+        balanced: bool = False,
+    ) -> None:
+        """Empty the given days and add the rows, as one change.
+
+        `balanced` says that the rows have already been through `by_day`.
+        """
         if self.has_reached(progress):
             return
         before = self._latest()
-        emptied = set(map(str, partitions))
-        folders = {value: kept for value, kept in before.folders.items() if value not in emptied}
+        emptied = set(map(str, days))
+        folders = {day: kept for day, kept in before.folders.items() if day not in emptied}
         write = f"write=w{uuid4().hex}"
-        for value, folder in self._write(rows, write).items():
-            folders.setdefault(value, []).append(folder)
+        for day, folder in self._write(rows, write, balanced).items():
+            folders.setdefault(day, []).append(folder)
         progress = before.progress if progress is None else progress
         self._publish(_Version(before.number + 1, ddl_of(rows), progress, folders), write)
 
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
-        self.replace(rows, self.partitions(), progress)
+        self.replace(rows, self.days(), progress)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         folders = self._latest().folders
-        scattered = [value for value in folders if len(folders[value]) >= MAX_FOLDERS]
+        scattered = [day for day in folders if len(folders[day]) >= MAX_FOLDERS]
         if scattered:
             rows = rows.unionByName(self.read(scattered))
         self.replace(rows, scattered, progress)
@@ -114,9 +141,9 @@ class Table:
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], progress: int | None = None
     ) -> None:
-        """Append the rows whose key is not yet stored in their partition, nulls matching."""
+        """Append the rows whose key is not yet stored under their day, nulls matching."""
         if self.exists():
-            stored = self.read(self.partitions_of(rows))
+            stored = self.read(self.days_of(rows) if self.day_column else None)
             rows = lookup(rows, stored, keys, "left_anti", nulls_match=True)
         self.append(rows, progress)
 
@@ -127,15 +154,15 @@ class Table:
         progress: int | None = None,
         replacing: DataFrame | None = None,
     ) -> None:
-        """Let the rows take the place of stored rows with the same key, nulls matching.
+        """Let the rows take the place of stored rows with the same day and key, nulls matching.
 
-        Only the partitions of those keys are rewritten. Where rows can change their key or
-        partition, give the stored rows that they supersede as `replacing`.
+        Only those days are rewritten. Where rows can change their key or day, give the stored
+        rows that they supersede as `replacing`.
         """
         touched = []
         if self.exists():
             outdated = rows if replacing is None else replacing
-            touched = self.partitions_of(outdated)
+            touched = self.days_of(outdated)
             kept = lookup(self.read(touched), outdated, keys, "left_anti", nulls_match=True)
             rows = rows.unionByName(kept)
         self.replace(rows, touched, progress)
@@ -146,18 +173,18 @@ class Table:
         writes = (name for name in self._files.names(self.path) if name.startswith("write="))
         return sorted(f"{self.path}/{name}" for name in writes if name not in live)
 
-    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
-        """Write rows to a new folder and return the subfolder of each partition."""
+    def _write(self, rows: DataFrame, write: str, balanced: bool) -> dict[str, str]:
+        """Write rows to a new folder and return the subfolder of each day."""
         target = f"{self.path}/{write}"
-        if self.partition_by is None:
+        if self.day_column is None:
             rows.write.parquet(target)
             return {"": write}
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks. A file
-        # takes time however small it is, so many quiet days are not merged into one task either.
-        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with configured(rows.sparkSession, spread):
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target)
+        # Dates give the same folder names as text, and are much quicker to sort.
+        rows = rows.withColumn(self.day_column, F.to_date(self.day_column))
+        if not balanced:
+            rows = by_day(rows, self.day_column)
+        with configured(rows.sparkSession, _WRITE_SETTINGS):
+            rows.write.partitionBy(self.day_column).parquet(target)
         names = (name for name in self._files.names(target) if "=" in name)
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 

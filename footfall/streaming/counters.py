@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import aliased
 from footfall.functions.events import (
     ACTIVITY,
     DEVICE,
@@ -22,24 +23,36 @@ from footfall.functions.periods import HOUR, MINUTE, slot_start
 from footfall.sources.schemas import ddl
 from footfall.streaming.feed import Batch, Feed
 
-WINDOW_LENGTH = HOUR
 WINDOW_STEP = 15 * MINUTE
 
 
 def daily_funnel(feed: Feed) -> DataFrame:
     """Keep and return the sessions at each funnel step, per day and platform."""
-    events = feed.events.where(is_traffic())
-    return _count_distinct(feed, events, ["event_date", "platform"], SESSION, funnel_marks())
+    keys = ["event_date", "platform"]
+    marks = {step: mark & F.isnotnull(SESSION) for step, mark in funnel_marks().items()}
+    sessions = first_sightings(feed.events.where(is_traffic()), [*keys, SESSION], marks)
+    return _keep_counts(feed, sessions, keys, list(marks))
 
 
 def hourly_active_devices(feed: Feed) -> DataFrame:
-    """Keep and return the active devices per platform and sliding window of event time."""
-    latest = slot_start(TIME, WINDOW_STEP)
-    starts = F.array(*(latest - offset for offset in range(0, WINDOW_LENGTH, WINDOW_STEP)))
+    """Keep and return the active devices per platform and sliding hour of event time.
+
+    The windows that start within one clock hour share a device's row of state.
+    """
+    time, hour = F.col(TIME), F.col("hour")
+    hours = F.array(slot_start(time, HOUR), slot_start(time - HOUR + WINDOW_STEP, HOUR))
     active = feed.events.where(F.isnotnull(DEVICE) & named(ACTIVITY))
-    windowed = active.withColumn("window_start_micros", F.explode(starts))
-    keys = ["window_start_micros", "platform"]
-    return _count_distinct(feed, windowed, keys, DEVICE, {"active_devices": F.lit(True)})
+    active = active.withColumn("hour", F.explode(F.array_distinct(hours)))
+
+    starts = {f"window_{n}": hour + n * WINDOW_STEP for n in range(HOUR // WINDOW_STEP)}
+    marks = {name: time.between(start, start + HOUR - 1) for name, start in starts.items()}
+    by_start = F.map_from_arrays(F.array(*starts.values()), F.array(*marks))
+    devices = (
+        first_sightings(active, ["hour", "platform", DEVICE], marks)
+        .select("platform", F.explode(by_start).alias("window_start_micros", "active_devices"))
+        .where("active_devices")
+    )
+    return _keep_counts(feed, devices, ["window_start_micros", "platform"], ["active_devices"])
 
 
 def first_sightings(
@@ -51,28 +64,23 @@ def first_sightings(
     first. Batches are told apart by their timestamp, which Spark keeps when it repeats one.
     """
     this_batch = F.current_timestamp()
-    shown = {name: F.when(mark, this_batch) for name, mark in marks.items()}
-    bounds = [bound(name).alias(f"{bound.__name__}_{name}") for name in marks for bound in (F.min, F.max)]
-    only_now = (
-        ((F.col(f"min_{name}") == this_batch) & (F.col(f"max_{name}") == this_batch)).alias(name)
-        for name in marks
-    )
-    return events.withColumns(shown).groupBy(*keys).agg(*bounds).select(*keys, *only_now)
+    shown_in = {name: F.when(mark, this_batch) for name, mark in marks.items()}
+    only_now = {name: (F.min(name) == this_batch) & (F.max(name) == this_batch) for name in marks}
+    return events.withColumns(shown_in).groupBy(*keys).agg(*aliased(only_now))
 
 
-def _count_distinct(
-    feed: Feed, events: DataFrame, keys: Sequence[str], counted: str, marks: Mapping[str, Column]
+def _keep_counts(
+    feed: Feed, sightings: DataFrame, keys: Sequence[str], marks: Sequence[str]
 ) -> DataFrame:
-    """Keep, per key and mark, the number of distinct non-null `counted` values with that mark."""
-    schema = dict(events.select(*keys).dtypes) | dict.fromkeys(marks, "bigint")
+    """Keep and return, per key and mark, the number of `first_sightings` so far."""
+    schema = dict(sightings.select(*keys).dtypes) | dict.fromkeys(marks, "bigint")
     table = feed.table("counts", schema=ddl(schema))
 
-    def add_new(batch: Batch) -> None:
-        new = (F.count_if(F.col(name) & F.isnotnull(counted)).alias(name) for name in marks)
-        # The state only advances if the batch is read, so this comes before the table can skip it.
-        additions = batch.scratch.keep(batch.rows.groupBy(*keys).agg(*new), "additions")
-        totals = additions.unionByName(table.read()).groupBy(*keys)
+    def add(batch: Batch) -> None:
+        new = batch.rows.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in marks))
+        # The state only advances if the batch is read, even where the table has it already.
+        totals = batch.scratch.keep(new, "new").unionByName(table.read()).groupBy(*keys)
         table.overwrite(totals.agg(*(F.sum(name).alias(name) for name in marks)), batch.number)
 
-    feed.run(first_sightings(events, [*keys, counted], marks), add_new)
+    feed.run(sightings, add)
     return table.read()

@@ -122,7 +122,7 @@ def _stored_versions(table: Table, changed: DataFrame, key: str) -> DataFrame:
     if not table.exists():
         return table.read()
     days = F.explode(F.sequence(F.to_date("first_date"), F.to_date("last_date")))
-    candidates = table.read(table.partitions_of(changed.select(days.alias("first_date"))))
+    candidates = table.read(table.days_of(changed.select(days.alias("first_date"))))
     return lookup(candidates, changed, [key], "left_semi")
 
 

@@ -61,8 +61,8 @@ class Feed:
         self._folder = folder
         self._pace = pace
 
-    def table(self, name: str, partition_by: str | None = None, schema: str | None = None) -> Table:
-        return Table(self._spark, f"{self._folder}/{name}", partition_by, schema)
+    def table(self, name: str, day_column: str | None = None, schema: str | None = None) -> Table:
+        return Table(self._spark, f"{self._folder}/{name}", day_column, schema)
 
     def run(self, changes: DataFrame, sink: Callable[[Batch], None]) -> None:
         """Hand each micro-batch's new or updated rows of `changes` to `sink`, until the stream ends."""

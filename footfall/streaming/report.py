@@ -13,7 +13,7 @@ from footfall.plans.mart.events import distinct_events
 from footfall.plans.mart.orders import order_revenue, prices_order, purchase_moments
 from footfall.plans.mart.visits import condense
 from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_DAY, full_report
-from footfall.plans.report.summary import summarize_visits
+from footfall.plans.report.summary import settled_visits, summarize_visits
 from footfall.sources.schemas import ddl
 from footfall.streaming.feed import Batch, Feed
 from footfall.window import ExtractWindow
@@ -52,8 +52,8 @@ class LiveReport:
         self._visits.replace(visits.withColumn("day", self._day_of("stretch")), days, batch.number)
 
         history = self._window.lookback.rows_of(purchase_moments(log))
-        channels = session_channels(events)
-        summary = summarize_visits(self._visits.read(), channels, history, batch.scratch)
+        visits = settled_visits(self._visits.read(), session_channels(events), history)
+        summary = summarize_visits(batch.scratch.keep(visits, "summary"))
         self.report.overwrite(full_report(summary), batch.number)
 
     def _affected_days(self, events: DataFrame, batch: int) -> list[str]:
@@ -61,7 +61,7 @@ class LiveReport:
         arrived = events.where(F.col("batch") == batch)
         repriced = arrived.where(prices_order()).select("transaction_id").distinct()
         naming = lookup(events, repriced, ["transaction_id"], "left_semi")
-        return self._events.partitions_of(arrived.unionByName(naming))
+        return self._events.days_of(arrived.unionByName(naming))
 
     def _day_of(self, time: str) -> Column:
         """Rows are filed by their time, which copies and rows that share items have in common.

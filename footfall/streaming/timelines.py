@@ -47,12 +47,14 @@ def inactivity_visits(feed: Feed) -> DataFrame:
     visit_table = feed.table("visits", "day", ddl_of(inactivity.inactivity_visits(arrivals)))
 
     def revise(batch: Batch) -> None:
-        moments, reopened = batch.kept(), None
-        moment_table.append(moments.withColumn("day", utc_day(TIME)), batch.number)
+        moment_table.append(batch.rows.withColumn("day", utc_day(TIME)), batch.number)
         if visit_table.exists():
-            spans = batch.scratch.keep(_spans(moments, DEVICE, inactivity.LONGEST_PAUSE), "spans")
+            spans = _spans(batch.rows, DEVICE, inactivity.LONGEST_PAUSE)
+            spans = batch.scratch.keep(spans, "spans")
             reopened = batch.scratch.keep(_visits_touching(visit_table, spans), "reopened")
             moments = _moments_within(moment_table, _widened(spans, reopened), DEVICE)
+        else:
+            moments, reopened = batch.rows, None
         visits = inactivity.inactivity_visits(moments).withColumn("day", utc_day("end_micros"))
         visit_table.upsert(visits, [DEVICE, "start_micros"], batch.number, reopened)
 
@@ -76,14 +78,14 @@ def _widened(spans: DataFrame, visits: DataFrame) -> DataFrame:
 def _moments_within(table: Table, spans: DataFrame, key: str) -> DataFrame:
     """The stored moments inside their key's span. Only the days of the spans are read."""
     days = F.explode(F.sequence(utc_day("since"), utc_day("until"))).alias("day")
-    moments = table.read(table.partitions_of(spans.select(days)))
+    moments = table.read(table.days_of(spans.select(days)))
     return lookup(moments, spans, [key], "inner").where(_overlaps(TIME, TIME))
 
 
 def _visits_touching(table: Table, spans: DataFrame) -> DataFrame:
     """The stored visits that overlap their device's span. They are stored by the day they end."""
     first_day = spans.agg(F.min(utc_day("since"))).first()[0]
-    visits = table.read(day for day in table.partitions() if first_day and day >= str(first_day))
+    visits = table.read(day for day in table.days() if first_day and day >= str(first_day))
     return lookup(visits, spans, [DEVICE], "inner").where(_overlaps("start_micros", "end_micros"))
 
 
