@@ -41,7 +41,7 @@ def all_jobs() -> dict[str, Job]:
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="footfall", description="Analytics on an app's event log.")
+    parser = argparse.ArgumentParser(prog="footfall", description="Analytics on an app event log.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
@@ -57,7 +57,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = all_jobs()[arguments.job], vars(arguments)
-    given = given | {"pace": Pace(given.get("every"), given.get("files_per_batch"))}
+    if "every" in given:
+        given = given | {"pace": Pace(arguments.every, arguments.files_per_batch)}
     result = job(spark, arguments.data_dir, **{o.name: given[o.name] for o in _options_of(job)})
     if arguments.export:
         result.write.format(arguments.format).option("header", True).save(arguments.export)
@@ -81,7 +82,7 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     if option.annotation is Pace:
         command.add_argument("--every", help="keep looking for files, such as every '5 minutes'")
-        command.add_argument("--files-per-batch", type=int, help="bound on a micro-batch's size")
+        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     else:
         kind = option.annotation if option.annotation in (int, float) else str
         hint = None if option.default is None else "default: %(default)s"

@@ -94,5 +94,5 @@ def earliest(column: str) -> Column:
 
 
 def at_first_instant(column: str) -> Column:
-    """Aggregate: the smallest non-null value among the group's earliest rows, under its own name."""
+    """Aggregate: the smallest non-null value among the earliest rows, under its own name."""
     return F.min(F.struct(TIME, F.isnull(column), column))[column].alias(column)

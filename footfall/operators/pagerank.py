@@ -46,7 +46,8 @@ def page_rank(
         error = 2 * damping / (1 - damping) * moved / total
         logger.info("scores are within %.1e of their limit", error)
         if error <= tolerance:
-            return nodes.join(real, "source").select(node, "out_weight", (score / total).alias("score"))
+            break
+    return nodes.join(real, "source").select(node, "out_weight", (score / total).alias("score"))
 
 
 def _moves(links: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:

@@ -13,7 +13,7 @@ def buying_days(events: DataFrame) -> DataFrame:
 
 
 def repeat_buyer_cohorts(events: DataFrame) -> DataFrame:
-    """Per month of first purchase: buyers, those who bought on a second day, and the days between."""
+    """Per month of first purchase: buyers, those who bought on a second day, and how soon."""
     day, by_device = F.to_date("event_date"), Window.partitionBy(DEVICE).orderBy("event_date")
     first_days = (
         buying_days(events)

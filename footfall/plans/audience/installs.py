@@ -56,8 +56,9 @@ def install_retention(events: DataFrame) -> DataFrame:
             F.count_distinct(F.when(F.col("used"), F.col(DEVICE))).alias("retained"),
         )
     )
+    whole_cohort = F.sum("cohort_size").over(Window.partitionBy("cohort_week"))
     return (
-        weeks.withColumn("cohort_size", F.sum("cohort_size").over(Window.partitionBy("cohort_week")))
+        weeks.withColumn("cohort_size", whole_cohort)
         .where(F.col("retained") > 0)
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))
     )

@@ -29,7 +29,7 @@ def item_views(events: DataFrame) -> DataFrame:
 
 
 def top_items(events: DataFrame, places: int) -> DataFrame:
-    """Each month's and division's most viewed items, with the sessions that added and ordered them."""
+    """The most viewed items per month and division, with the sessions that added or ordered."""
     keys = ["month_key", "product_division"]
     items = (
         events.where(F.isnotnull(SESSION) & named(ITEM_VIEWS + CART_ADDS + PURCHASES))

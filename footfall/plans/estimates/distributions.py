@@ -23,7 +23,7 @@ COUNT_ERROR = 0.0005
 
 
 def session_length_quantiles(sessions: DataFrame) -> DataFrame:
-    """The number of sessions and the `QUANTILES` of their length in seconds, by month and platform."""
+    """Per month and platform: the sessions and the `QUANTILES` of their length in seconds."""
     seconds = (F.col("end_micros") - F.col("start_micros")) / SECOND
     lengths = F.percentile_approx(seconds, list(QUANTILES.values()), RANK_ACCURACY)
     return sessions.groupBy(month_key("session_date").alias("month_key"), "platform").agg(
@@ -58,5 +58,5 @@ def frequent_items(events: DataFrame, min_share: float) -> DataFrame:
     )
     most_that_qualify = F.lit(math.ceil(1 / (min_share - 2 * COUNT_ERROR)))
     leaders = F.inline(F.call_function("approx_top_k_estimate", "counts", most_that_qualify))
-    is_frequent = F.col("impressions") >= F.col("total_impressions") * (min_share - COUNT_ERROR)
-    return merged.select(leaders.alias("item", "impressions"), "total_impressions").where(is_frequent)
+    items = merged.select(leaders.alias("item", "impressions"), "total_impressions")
+    return items.where(F.col("impressions") / F.col("total_impressions") >= min_share - COUNT_ERROR)

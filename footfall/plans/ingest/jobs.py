@@ -3,6 +3,8 @@
 Jobs that store something do so at `output`, or in a new place in the shared folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.ingest import history, late, validation
@@ -11,6 +13,7 @@ from footfall.plans.mart.orders import purchase_history
 from footfall.sources.inputs import check_event_files, read_events, read_input
 from footfall.sources.schemas import EVENT_COLUMNS
 from footfall.sources.scratch import new_folder
+from footfall.window import Day, ExtractWindow
 
 
 def raw_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,11 +37,21 @@ def late_rows_merge(spark: SparkSession, data_dir: str, output: str | None = Non
     return table.read().select(*EVENT_COLUMNS, "delivery_id")
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late deliveries come, which tells how long a report needs restating."""
+    deliveries = read_input(spark, data_dir, "late_app_events")
+    return late.delivery_delays(read_events(spark, data_dir), deliveries)
+
+
 def purchase_history_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, since: Day = date.min
 ) -> DataFrame:
-    """Add the log's and the late purchases to the stored history and return its purchase days."""
+    """Add the log's and the late purchases to the stored history and return its purchase days.
+
+    Once the history is stored, give `since` so that only the log's newest days are read.
+    """
     table = history.history_table(spark, output or new_folder(spark, "purchase-history"))
-    history.add_purchases(table, read_events(spark, data_dir))
+    logged = ExtractWindow.of(since, date.max).rows_of(read_events(spark, data_dir))
+    history.add_purchases(table, logged)
     history.add_purchases(table, read_input(spark, data_dir, "late_app_events"))
     return purchase_history(table.read())

@@ -19,7 +19,11 @@ _FORMATS = {
     "bigint": r"[0-9]{1,18}",
     "timestamp_ntz": _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -84,12 +88,18 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     So the line is parsed inside an array, in which its own checksum must come right after it.
     """
     checksum = F.hash("line_text").cast("string")
-    sealed = F.concat(F.lit("["), "line_text", F.lit(',{"checksum":'), checksum, F.lit("}]"))
-    schema = ddl(dict.fromkeys([*EVENT_COLUMNS, "checksum"], "string"))
-    values = F.col("values")
-    whole = (F.array_size(values) == 2) & (F.get(values, 1)["checksum"] == checksum)
-    parsed = lines.withColumn("values", F.from_json(sealed, f"array<struct<{schema}>>", _STRICT_JSON))
-    return parsed.withColumn("fields", F.when(whole, F.get(values, 0)))
+    sealed = F.concat(
+        F.lit('{"sealed":['), "line_text", F.lit(',{"checksum":'), checksum, F.lit("}]}")
+    )
+    texts = ddl(dict.fromkeys([*EVENT_COLUMNS, "checksum"], "string"))
+    parsed = F.from_json(sealed, f"sealed array<struct<{texts}>>, corrupt string", _STRICT_JSON)
+    values = F.col("parsed.sealed")
+    whole = (
+        F.isnull("parsed.corrupt")
+        & (F.array_size(values) == 2)
+        & (F.get(values, 1)["checksum"] == checksum)
+    )
+    return lines.withColumn("parsed", parsed).withColumn("fields", F.when(whole, F.get(values, 0)))
 
 
 def _typed(text: Column, kind: str) -> Column:

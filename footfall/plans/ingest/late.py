@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.events import DEVICE, TIME
+from footfall.functions.events import DEVICE, PURCHASES, TIME, named
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 from footfall.sources.schemas import DELIVERY_COLUMNS
@@ -57,6 +57,21 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
         table.upsert(fresh, EVENT_KEY, replacing=matches.where(superseded))
 
 
+def delivery_delays(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per number of days late: all deliveries, those that the log lacks, and the purchases."""
+    logged = log.select(*EVENT_KEY).distinct().withColumn("logged", F.lit(True))
+    days_late = F.datediff(F.col("delivered_at").cast("date"), F.to_date("event_date"))
+    return (
+        lookup(deliveries, logged, EVENT_KEY, nulls_match=True)
+        .groupBy(days_late.alias("days_late"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(F.isnull("logged")).alias("unlogged"),
+            F.count_if(named(PURCHASES)).alias("purchases"),
+        )
+    )
+
+
 def _recency() -> Column:
     """Orders versions. Nulls sort first in a struct, so any delivery beats a row that had none."""
     return F.struct("delivered_at", "delivery_id")

@@ -13,7 +13,7 @@ _MATCH_KINDS = {"prefix": F.startswith, "contains": F.contains, "suffix": F.ends
 
 
 def with_draft_channel(campaigns: DataFrame, drafts: DataFrame) -> DataFrame:
-    """Add `draft_channel` to distinct campaigns: that of the matching rule with the lowest priority.
+    """Add `draft_channel` to distinct campaigns, from the matching rule of lowest priority.
 
     Rules without a token or a channel are ignored. A rule is only tried on the ids that hold its
     token's first character, which makes this an equi-join for a rule table of any size.
@@ -35,9 +35,9 @@ def with_draft_channel(campaigns: DataFrame, drafts: DataFrame) -> DataFrame:
 
 def draft_impact(session_channels: DataFrame, drafts: DataFrame) -> DataFrame:
     """How many sessions and campaigns would move from each channel to each drafted one."""
-    campaigns = session_channels.groupBy("cid", "channel_group3").agg(F.count("*").alias("sessions"))
+    campaigns = session_channels.groupBy("cid", "channel_group3").count()
     return (
         with_draft_channel(campaigns, drafts)
         .groupBy(F.col("channel_group3").alias("current_channel"), "draft_channel")
-        .agg(F.sum("sessions").alias("sessions"), F.count("*").alias("campaigns"))
+        .agg(F.sum("count").alias("sessions"), F.count("*").alias("campaigns"))
     )

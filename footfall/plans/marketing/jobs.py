@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.facts.orders import order_facts
 from footfall.plans.facts.sessions import session_facts
-from footfall.plans.marketing import attribution, channels, drafts, markov, notifications
+from footfall.plans.marketing import attribution, campaigns, channels, drafts, markov, notifications
 from footfall.plans.mart.campaigns import session_channels
 from footfall.sources.inputs import read_events, read_input
 from footfall.sources.scratch import Scratch
@@ -27,6 +27,11 @@ def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_revenue(read_events(spark, data_dir))
 
 
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's sessions, devices, funnel, orders and revenue by first touch."""
+    return campaigns.campaign_performance(read_events(spark, data_dir))
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its device's last campaign in the thirty days before."""
     return attribution.last_touch(*_orders_and_touches(spark, data_dir))

@@ -27,7 +27,7 @@ _RESULT = pa.schema(
 
 
 def journey_steps(sessions: DataFrame) -> DataFrame:
-    """How often journeys went from `source` to a session of `channel`, and how often that ordered."""
+    """The journeys' `steps` from each `source` to a session of `channel`, and their `orders`."""
     order = ["start_micros", SESSION]
     before = {
         "previous": Running(F.max, F.struct(*order, "channel_group3")),
@@ -44,7 +44,7 @@ def journey_steps(sessions: DataFrame) -> DataFrame:
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
-    """Per channel of the `journey_steps`: the conversion without it, and its share of the credit."""
+    """Per channel of the `journey_steps`: the conversion without it and its share of credit."""
     counts = steps.collect()
     states = [START, *sorted({row.channel for row in counts})]
     moves, orders = np.zeros((len(states), len(states))), np.zeros(len(states))

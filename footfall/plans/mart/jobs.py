@@ -102,6 +102,13 @@ def cart_add_index(
     return stages.cart_add_index(_window_events(spark, data_dir, start, end))
 
 
+def session_days(
+    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+) -> DataFrame:
+    """What each session's events inherit per day: channel, business type, login and cart."""
+    return stages.session_overview(_window_events(spark, data_dir, start, end), Scratch(spark))
+
+
 def purchase_history(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:

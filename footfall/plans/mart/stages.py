@@ -1,10 +1,11 @@
-"""Row-level views of the steps towards the mart, for tracing how single events are treated."""
+"""Views of the steps towards the mart, for tracing how single events and sessions are treated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DIRECT
-from footfall.functions.divisions import OTHERS, division_of
+from footfall.functions.columns import sum_of
+from footfall.functions.divisions import DIVISIONS, OTHERS, division_of
 from footfall.functions.events import CART_ADDS, DEVICE, SESSION, TIME, named
 from footfall.functions.shoppers import login_status
 from footfall.operators.lookup import lookup
@@ -13,7 +14,9 @@ from footfall.plans.mart.events import INSTANT, digested, distinct_events
 from footfall.plans.mart.items import item_events
 from footfall.plans.mart.orders import order_revenue, with_revenue
 from footfall.plans.mart.rows import MART_SESSION, as_published, consolidate
-from footfall.plans.mart.sessions import imposed_biz_types, with_device_login
+from footfall.plans.mart.sessions import imposed_biz_types, session_days, with_device_login
+from footfall.plans.mart.visits import condense
+from footfall.sources.scratch import Scratch
 
 STAGE_COLUMNS = (
     "country_cd",
@@ -70,3 +73,20 @@ def cart_add_index(events: DataFrame) -> DataFrame:
         .groupBy("event_date", MART_SESSION, "biz_type", "product_division", "channel_group3")
         .agg(F.min(TIME).alias("atc_time"))
     )
+
+
+def session_overview(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `session_days` in the mart's terms, with the size and first time of the day's cart."""
+    visits = scratch.keep(condense(distinct_events(events, order_revenue(events))), "visits")
+    carts = [f"cart_{division}" for division in DIVISIONS]
+    return session_days(visits, session_channels(events)).select(
+        F.col(SESSION).alias(MART_SESSION),
+        "event_date",
+        "channel_group3",
+        F.col("session_biz_type").alias("biz_type"),
+        login_status("session_logged_in").alias("login_status"),
+        F.col("session_started").eqNullSafe(True).alias("started"),
+        F.col("day_first_opened").alias("first_opened"),
+        sum_of(F.isnotnull(cart).cast("int") for cart in carts).alias("cart_divisions"),
+        F.least(*carts).alias("atc_time"),
+    )

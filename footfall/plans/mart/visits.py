@@ -44,7 +44,7 @@ def is_first_open() -> Column:
 
 
 def elapsed_micros() -> Column:
-    """The time since the event's session began, as a double so that a wild clock cannot overflow."""
+    """The time since the session began, as a double so that a wild clock cannot overflow it."""
     return F.col(TIME).cast("double") - F.col("min_event_timestamp_micros")
 
 

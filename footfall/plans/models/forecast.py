@@ -1,7 +1,7 @@
 """Next week's daily visits per platform.
 
-A day is forecast by the same weekday of recent weeks, each carried forward at the recent weekly
-growth. All of it goes by medians of logarithms, so one sale or outage does not throw it off.
+A day is forecast by the same weekday of recent weeks, each carried forward at part of the recent
+weekly growth. All of it goes by medians of logarithms, so a sale or outage does not throw it off.
 """
 
 from datetime import date, timedelta
@@ -15,6 +15,9 @@ from footfall.window import ExtractWindow
 HORIZON_DAYS = 7
 RECENT_WEEKS = 3
 
+# Growth measured over so few weeks is partly noise, so only this share of it is carried forward.
+GROWTH_DAMPING = 0.5
+
 # Nine in ten normal values lie within this many median absolute deviations of the median.
 _RANGE_WIDTH = 2.44
 
@@ -38,7 +41,7 @@ def visit_forecast(events: DataFrame, first_day: date) -> DataFrame:
     return (
         visits.withColumn("level", F.when(is_past, F.log1p("shopper_visit")))
         .withColumn("change", level - F.lag(level, 7).over(in_order))
-        .withColumn("growth", F.median("change").over(platform))
+        .withColumn("growth", F.median("change").over(platform) * GROWTH_DAMPING)
         .withColumn("spread", F.median(F.abs("change")).over(platform))
         .withColumn("expected", F.sort_array(F.array(*carried))[RECENT_WEEKS // 2])
         .where(~is_past)

@@ -27,7 +27,7 @@ _LOTS = 256
 
 
 def item_affinities(links: DataFrame) -> DataFrame:
-    """For each `item`, the share of its `browse_links`, either way, that it has with a `partner`."""
+    """The share of its `browse_links`, either way, that each `item` has with each `partner`."""
     ends = links.where(F.isnotnull("target")).select("source", "target", "weight")
     pairs = (
         stacked(ends.toDF("item", "partner", "weight"), ends.toDF("partner", "item", "weight"))

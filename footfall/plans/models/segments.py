@@ -19,7 +19,8 @@ MAX_STARTS = 20
 def device_counts(sessions: DataFrame) -> DataFrame:
     """Each device's sessions, and those among them with a view, a cart addition and an order."""
     marked = (F.count_if(mark).alias(name) for name, mark in _MARKS.items())
-    return sessions.dropna(subset=DEVICE).groupBy(DEVICE).agg(F.count("*").alias("sessions"), *marked)
+    by_device = sessions.where(F.isnotnull(DEVICE)).groupBy(DEVICE)
+    return by_device.agg(F.count("*").alias("sessions"), *marked)
 
 
 def segment(counts: DataFrame, segments: int, scratch: Scratch) -> DataFrame:

@@ -13,7 +13,7 @@ SUSPECT_SESSIONS_PER_DAY = 20
 
 
 def suspect_devices(events: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each device's distinct events, its busiest minute and day, and whether those are `suspect`."""
+    """Each device's distinct events, its busiest minute and day, and whether it is `suspect`."""
     events = events.where(F.isnotnull(DEVICE))
     bursts = peak_rate(events.select(DEVICE, TIME, "event_name").distinct(), [DEVICE], TIME, MINUTE)
     bursts = scratch.keep(bursts, "bursts")

@@ -23,11 +23,10 @@ _SHARES = {
 
 # One entry of the flattened parameters: {key, {integer, float, text}}.
 _PARAMETER = r"\{([A-Za-z0-9_]++), \{([^,{}]*+), ([^,{}]*+), ([^{}]*+)\}\}"
-_KEY, _INTEGER, _FLOAT, _TEXT = range(1, 5)
 
 
 def tagging_coverage(events: DataFrame) -> DataFrame:
-    """Per month, platform and event: its rows, its spellings and the share that carries each tag."""
+    """Per month, platform and event: its rows, its spellings and the share with each tag."""
     rows = F.sum("event_rows")
     return (
         events.groupBy(month_key("event_date").alias("month_key"), "platform", "event_name")
@@ -77,8 +76,8 @@ def parameter_profile(events: DataFrame) -> DataFrame:
         .groupBy("event_name", "entry")
         .agg(F.count("*").alias("entries"))
     )
-    key, *slots = (F.regexp_extract("entry", _PARAMETER, n) for n in (_KEY, _TEXT, _INTEGER, _FLOAT))
-    value = F.coalesce(*(F.nullif(slot, F.lit("null")) for slot in slots))
+    key, integer, decimal, text = (F.regexp_extract("entry", _PARAMETER, n) for n in range(1, 5))
+    value = F.coalesce(*(F.nullif(slot, F.lit("null")) for slot in (text, integer, decimal)))
     by_frequency = F.when(F.isnotnull("value"), F.struct(-F.col("entries"), "value"))
     return (
         entries.groupBy("event_name", key.alias("param_key"), value.alias("value"))

@@ -9,7 +9,7 @@ from footfall.functions.shoppers import B2C
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.events import classified_events
 from footfall.plans.mart.sessions import imposed_biz_types
-from footfall.plans.report.summary import SEGMENT
+from footfall.plans.report.cells import SEGMENT
 
 _PERIOD_MEASURES = {
     "event_date_wau": "adobe_app_weekly_active_user",

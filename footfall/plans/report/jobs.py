@@ -9,13 +9,8 @@ from footfall.plans.ingest.history import history_table
 from footfall.plans.ingest.late import merged_log
 from footfall.plans.mart.jobs import daily_mart
 from footfall.plans.report import actives, layout, measures, publish, volumes
-from footfall.plans.report.summary import (
-    Summary,
-    summarize_log,
-    summarize_mart,
-    summarize_visits,
-    window_visits,
-)
+from footfall.plans.report.stored_mart import summarize_mart
+from footfall.plans.report.summary import Summary, summarize_log, window_visits
 from footfall.sources.inputs import read_events, read_input
 from footfall.sources.scratch import Scratch, new_folder
 from footfall.sources.table import Table
@@ -29,7 +24,7 @@ def _summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summar
 def _single_use_summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summary:
     """A summary that is not stored, so that Spark only works out the columns its reader needs."""
     log, window = read_events(spark, data_dir), ExtractWindow.of(start, end)
-    return summarize_visits(window_visits(log, window, Scratch(spark)))
+    return Summary.of(window_visits(log, window, Scratch(spark)))
 
 
 def traffic_report(
@@ -98,7 +93,7 @@ def report_from_mart(
     end: Day = DEFAULT_END,
     mart: str | None = None,
 ) -> DataFrame:
-    """The traffic report from the stored `daily_mart` at `mart`; without one, that is built first."""
+    """The traffic report from the `daily_mart` stored at `mart`, or else from a newly built one."""
     if mart is None:
         rows = daily_mart(spark, data_dir, start, end)
     else:

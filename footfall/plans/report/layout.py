@@ -12,6 +12,7 @@ from footfall.operators.grouping import side_by_side
 from footfall.plans.mart.rows import COUNTRY
 from footfall.plans.report import measures
 from footfall.plans.report.actives import active_counts
+from footfall.plans.report.cells import CELL
 from footfall.plans.report.summary import Summary
 
 REPORT_DAY = "event_date_local"
@@ -74,7 +75,7 @@ def full_report(summary: Summary) -> DataFrame:
     grand_total = channel_total | {"product_division": F.lit(ALL_DIVISIONS)}
     active = summary.visits.withColumn(DEVICE, F.when(F.col("active") != 0, F.col(DEVICE)))
     cells = side_by_side(
-        measures.CELL,
+        CELL,
         measures.session_measures(summary),
         measures.order_measures(summary),
         measures.device_measures(summary).withColumns(channel_total),

@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import ALL_CHANNELS
-from footfall.functions.columns import aliased, or_zero, sum_of
+from footfall.functions.columns import aliased, sum_of
 from footfall.functions.divisions import ALL_DIVISIONS, DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.functions.label_sets import overlap
 from footfall.operators.grouping import side_by_side, stacked, subtotals
 from footfall.plans.mart.rows import TIME_SPENT_UNIT
-from footfall.plans.report.summary import SEGMENT, Summary
-
-DIVISION_CELL = (*SEGMENT, "product_division")
-CELL = (*DIVISION_CELL, "channel_group3")
+from footfall.plans.report.cells import CELL, DIVISION_CELL, SEGMENT
+from footfall.plans.report.summary import Summary
 
 FUNNEL = (
     "shopper_visit",
@@ -96,7 +94,8 @@ def device_measures(summary: Summary, *, with_buyers: bool = True) -> DataFrame:
     """Per segment and division or ALL: the `VISITORS` and the `BUYERS`."""
     logged_in = F.col("session_logged_in")
     engaged, ordered, active = F.col("shopper_visit"), F.col("order_visit"), F.col("active")
-    rows, sets = summary.visits, {
+    rows = summary.visits
+    sets = {
         "app_install": F.col("app_install"),
         "app_uninstall": F.col("app_uninstall"),
         "adobe_app_total_unique_visitor": engaged,
@@ -161,7 +160,7 @@ def revenue_overcount(summary: Summary) -> DataFrame:
 
 
 def _per_division(rows: DataFrame) -> DataFrame:
-    """Repeat rows for each of their `divisions` and for ALL; `covered` is the set each stands for."""
+    """Repeat rows for each of their `divisions` and for ALL, with the set that is `covered`."""
     covered = {name: DIVISIONS.bits(name) for name in DIVISIONS}
     covered[ALL_DIVISIONS] = DIVISIONS.bits(*DIVISIONS)
     labels = F.map_from_arrays(F.lit(list(covered)), F.lit(list(covered.values())))

@@ -2,21 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import aliased, first_match, or_zero
+from footfall.functions.columns import aliased, or_zero
 from footfall.functions.divisions import DIVISIONS
-from footfall.functions.events import (
-    CART_VIEWS,
-    DEVICE,
-    PURCHASES,
-    SESSION,
-    SESSION_STARTS,
-    TIME,
-    named,
-)
-from footfall.functions.periods import history_start
+from footfall.functions.events import DEVICE, SESSION
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import distinct_events
@@ -26,7 +17,6 @@ from footfall.plans.mart.orders import (
     purchase_moments,
     with_purchase_days,
 )
-from footfall.plans.mart.rows import MART_SESSION, TIME_SPENT_UNIT
 from footfall.plans.mart.sessions import (
     SESSION_DAY,
     cart_divisions,
@@ -34,18 +24,18 @@ from footfall.plans.mart.sessions import (
     session_days,
 )
 from footfall.plans.mart.visits import CART, PLACES, condense, event_marks
+from footfall.plans.report import buyers
+from footfall.plans.report.cells import SEGMENT
 from footfall.sources.scratch import Scratch
 from footfall.window import ExtractWindow
 
-SEGMENT = ("event_date", "biz_type", "platform")
-
-_VISIT = (*SEGMENT, "channel_group3", SESSION, DEVICE, "transaction_id", "revenue")
+VISIT_KEY = (*SEGMENT, "channel_group3", SESSION, DEVICE, "transaction_id", "revenue")
 
 
 class Summary(NamedTuple):
     """What the measures need to know about a mart.
 
-    `visits` has a few rows per session and day. Each kind of event is a column with the set of
+    `visits` has a few rows per `VISIT_KEY`. Each kind of event is a column with the set of
     `DIVISIONS` in which it occurred, `divisions` is the set with any mart rows, and
     `rows_<division>` counts those rows.
 
@@ -56,17 +46,17 @@ class Summary(NamedTuple):
     visits: DataFrame
     buyers: DataFrame
 
+    @classmethod
+    def of(cls, settled: DataFrame) -> "Summary":
+        """The summary that `settled_visits` amount to."""
+        return cls(settled.drop("purchase"), buyers.judge(buyers.counted_purchases(settled)))
+
 
 def summarize_log(
     log: DataFrame, window: ExtractWindow, scratch: Scratch, purchases: DataFrame | None = None
 ) -> Summary:
-    """Summarize a window of the raw log, and store the summary for the many measures that read it."""
-    return summarize_visits(scratch.keep(window_visits(log, window, scratch, purchases), "summary"))
-
-
-def summarize_visits(visits: DataFrame) -> Summary:
-    """The summary that `settled_visits` amount to."""
-    return Summary(visits.drop("purchase"), _buyers(_counted_purchases(visits)))
+    """The summary of a window of the raw log, stored for the many measures that read it."""
+    return Summary.of(scratch.keep(window_visits(log, window, scratch, purchases), "summary"))
 
 
 def window_visits(
@@ -86,52 +76,27 @@ def window_visits(
 def settled_visits(condensed: DataFrame, channels: DataFrame, history: DataFrame) -> DataFrame:
     """Finish condensed visits with what they inherit from their sessions and devices."""
     rows = lookup(condensed, session_days(condensed, channels), SESSION_DAY, nulls_match=True)
-    rows = rows.withColumns({"biz_type": F.col("session_biz_type"), "carts": cart_divisions()})
-    rows = with_purchase_days(rows, history).withColumn("listed_as", consolidated_biz_types())
+    rows = with_purchase_days(rows.withColumn("biz_type", F.col("session_biz_type")), history)
+    rows = rows.withColumns({"carts": cart_divisions(), "listed_as": consolidated_biz_types()})
 
-    last_cart_view, bought = F.col("last_cart_view"), F.isnotnull("purchase_micros")
+    last_cart_view = F.col("last_cart_view")
     sets = {mark: _divisions_of(mark) for mark in event_marks()}
     sets["cart_page_visit"] = DIVISIONS.where(lambda name: last_cart_view >= F.col(f"cart_{name}"))
-    purchase = F.struct(
-        "purchase_micros",
-        "purchase_name",
-        "purchase_days",
-        "listed_as",
-        *(f"events_{division}" for division in DIVISIONS),
-    )
     visits = rows.select(
-        *_VISIT,
+        *VISIT_KEY,
         *aliased(sets),
         *(_mart_rows_in(division).alias(f"rows_{division}") for division in DIVISIONS),
         "elapsed_micros",
         "session_logged_in",
         "session_started",
         "day_first_opened",
-        F.when(bought, purchase).alias("purchase"),
+        buyers.purchase_details().alias("purchase"),
     )
-    return _with_divisions(visits)
-
-
-def summarize_mart(daily_mart: DataFrame, scratch: Scratch) -> Summary:
-    """The same summary from the stored rows of `Mart.daily`."""
-    rows = daily_mart.withColumnRenamed(MART_SESSION, SESSION)
-    division = F.col("product_division")
-    cart_page = named(CART_VIEWS) & (F.col(TIME) >= F.col("atc_time_t2"))
-    marks = event_marks() | {"cart_page_visit": cart_page}
-    facts = {name: F.bit_or(F.when(mark, DIVISIONS.only(division))) for name, mark in marks.items()}
-    facts |= {f"rows_{name}": F.count_if(division == name) for name in DIVISIONS}
-    facts |= {
-        "elapsed_micros": F.rint(F.max("timespenttotal") * TIME_SPENT_UNIT),
-        "session_logged_in": F.bool_or(F.col("login_status") == "LOGIN"),
-        "day_first_opened": F.bool_or(F.isnotnull("first_open_visit")),
-    }
-    openings = rows.where(named(SESSION_STARTS) & (F.col("timespenttotal") == 0))
-    started = openings.select(SESSION, F.lit(True).alias("session_started")).distinct()
-    visits = lookup(rows.groupBy(*_VISIT).agg(*aliased(facts)), started, [SESSION])
-
-    purchase_day = F.when(F.isnotnull("event_date_t3"), F.array(F.to_date("event_date_t3")))
-    purchases = rows.where(named(PURCHASES)).withColumn("purchase_days", purchase_day)
-    return Summary(scratch.keep(_with_divisions(visits), "summary"), _buyers(purchases))
+    return visits.withColumn("divisions", divisions_with_rows())
+
+
+def divisions_with_rows() -> Column:
+    return DIVISIONS.where(lambda name: F.col(f"rows_{name}") > 0)
 
 
 def _divisions_of(places: str) -> Column:
@@ -145,43 +110,3 @@ def _mart_rows_in(division: str) -> Column:
     own = F.col(f"events_{division}") * F.bit_count("carts")
     through_cart = F.when(DIVISIONS.has("carts", division), F.col(f"events_{CART}")).otherwise(0)
     return (own + through_cart) * F.array_size("listed_as") * history_repeats()
-
-
-def _with_divisions(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("divisions", DIVISIONS.where(lambda name: F.col(f"rows_{name}") > 0))
-
-
-def _counted_purchases(visits: DataFrame) -> DataFrame:
-    """Purchases per division, each with the `purchase_count` of its device at that instant."""
-    division = F.col("product_division")
-    events = first_match((division == name, F.col(f"events_{name}")) for name in DIVISIONS)
-    same = Window.partitionBy(
-        DEVICE, "purchase_micros", "purchase_name", "event_date", "platform", "listed", division
-    )
-    return (
-        visits.where(F.isnotnull("purchase.purchase_micros"))
-        .select(*SEGMENT, DEVICE, "purchase.*")
-        .withColumn("listed", F.explode("listed_as"))
-        .withColumn("product_division", F.explode(F.lit(list(DIVISIONS))))
-        .where(events > 0)
-        .withColumn("purchase_count", F.sum(events).over(same))
-    )
-
-
-def _buyers(purchases: DataFrame) -> DataFrame:
-    """Judge purchases by their `purchase_count` and their device's `purchase_days`.
-
-    Each purchase day is judged alone, and one outside the two years before the event speaks for
-    "new". So a device can count as both new and existing.
-    """
-    today = F.to_date("event_date")
-    recent = F.filter("purchase_days", lambda day: (day >= history_start(today)) & (day < today))
-    recent_days = or_zero(F.array_size(recent))
-    single = F.col("purchase_count") == 1
-    division = DIVISIONS.only("product_division")
-    return purchases.select(
-        *SEGMENT,
-        DEVICE,
-        F.when(single & (recent_days < history_repeats()), division).alias("new_buyer"),
-        F.when(~single | (recent_days > 0), division).alias("existing_buyer"),
-    )

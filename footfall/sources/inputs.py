@@ -52,13 +52,12 @@ def read_daily_files(spark: SparkSession, pattern: str, window: ExtractWindow) -
     return window.rows_of(spark.read.schema(ddl(EVENT_COLUMNS)).parquet(*paths))
 
 
-def stream_events(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_events(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The event files in a folder as they arrive, or a single file, as a stream."""
     reader = spark.readStream.schema(ddl(EVENT_COLUMNS))
     # Spark skips files modified a week before the newest one unless told otherwise.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a glob, and braces make a glob of a file name.
         folder, _, name = path.rpartition("/")

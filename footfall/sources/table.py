@@ -39,9 +39,9 @@ _WRITE_SETTINGS = {
 def by_day(rows: DataFrame, day_column: str) -> DataFrame:
     """Shuffle rows so that a quiet day gets one file and a busy day is split over many tasks.
 
-    There are enough partitions for most days to start with their own; Spark then evens them out.
+    The count is only a start, at which busy days rarely share a partition; Spark then evens out.
     """
-    return rows.hint("rebalance", 2048, day_column)
+    return rows.hint("rebalance", 256, day_column)
 
 
 @dataclass

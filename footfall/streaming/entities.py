@@ -83,7 +83,7 @@ def daily_revenue(feed: Feed) -> DataFrame:
 
 
 def buyer_status(feed: Feed) -> DataFrame:
-    """Keep and return one label per device and purchase day: existing if it bought within two years.
+    """Keep and return a label per device and purchase day: new, or existing within two years.
 
     A device's state is the set of its purchase days, which the calendar bounds. A purchase can
     only change labels from its own day on, so earlier ones are not emitted again.

@@ -33,7 +33,7 @@ class Pace:
     """
 
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 class Batch(NamedTuple):
@@ -65,7 +65,7 @@ class Feed:
         return Table(self._spark, f"{self._folder}/{name}", day_column, schema)
 
     def run(self, changes: DataFrame, sink: Callable[[Batch], None]) -> None:
-        """Hand each micro-batch's new or updated rows of `changes` to `sink`, until the stream ends."""
+        """Hand each batch's new or updated rows of `changes` to `sink`, until the stream ends."""
 
         def process(rows: DataFrame, number: int) -> None:
             with Scratch(self._spark) as scratch:

@@ -13,7 +13,7 @@ from footfall.plans.mart.events import distinct_events
 from footfall.plans.mart.orders import order_revenue, prices_order, purchase_moments
 from footfall.plans.mart.visits import condense
 from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_DAY, full_report
-from footfall.plans.report.summary import settled_visits, summarize_visits
+from footfall.plans.report.summary import Summary, settled_visits
 from footfall.sources.schemas import ddl
 from footfall.streaming.feed import Batch, Feed
 from footfall.window import ExtractWindow
@@ -53,7 +53,7 @@ class LiveReport:
 
         history = self._window.lookback.rows_of(purchase_moments(log))
         visits = settled_visits(self._visits.read(), session_channels(events), history)
-        summary = summarize_visits(batch.scratch.keep(visits, "summary"))
+        summary = Summary.of(batch.scratch.keep(visits, "summary"))
         self.report.overwrite(full_report(summary), batch.number)
 
     def _affected_days(self, events: DataFrame, batch: int) -> list[str]:

@@ -17,7 +17,7 @@ from footfall.streaming.feed import Batch, Feed
 
 
 def cart_to_purchase(feed: Feed) -> DataFrame:
-    """Keep and return each cart addition with its session's next purchase within the checkout time."""
+    """Keep and return each cart addition with its session's next purchase, if it is in time."""
     arrivals = carts.cart_moments(feed.events)
     moment_table = feed.table("moments", "day")
     schema = f"{SESSION} string, added_micros bigint, purchase_micros bigint"

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any result that depends on the time zone shows up.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -117,13 +117,13 @@ def _event(random: Random) -> dict:
 def _variant(random: Random, row: dict) -> dict:
     """A copy of a row, at the same instant, in which a few columns may differ."""
     other = _event(random)
-    columns = random.sample(sorted(other.keys() - {"max_event_timestamp_micros"}), random.randrange(9))
-    return row | {column: other[column] for column in columns}
+    del other["max_event_timestamp_micros"]
+    return row | dict(random.sample(list(other.items()), random.randrange(9)))
 
 
 def _line(random: Random, number: int, row: dict) -> dict:
     text = json.dumps(row, default=str, ensure_ascii=number % 2 == 0)
-    spoilt = (text[:-1], None, text.replace("-10-", "-13-"), text.replace('micros": ', 'micros": -'))
+    spoilt = (text[:-1], None, text.replace("-10-", "-13-"), text.replace('s": 1', 's": -1'))
     text = random.choice(spoilt) if random.random() < 0.2 else text
     return {"line_id": number, "file_name": f"export_{number // 50}.jsonl", "line_text": text}
 

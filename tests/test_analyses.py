@@ -1,4 +1,4 @@
-"""Analyses that SQL cannot state, against brute force, and limits that are exact to the microsecond."""
+"""Analyses without SQL against brute force, and time limits to the microsecond."""
 
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -104,7 +104,8 @@ def test_device_sample_holds_whole_devices_and_only_grows(spark, sample_data, tm
     chosen = set(values(listed, "app_instance_id"))
     devices = query(
         sample_data,
-        """SELECT app_instance_id, count(*) AS event_rows, count(DISTINCT max_session_id) AS sessions,
+        """SELECT
+            app_instance_id, count(*) AS event_rows, count(DISTINCT max_session_id) AS sessions,
             min(event_date) AS first_date, max(event_date) AS last_date
         FROM app_events WHERE app_instance_id IS NOT NULL GROUP BY ALL""",
     )
@@ -115,7 +116,8 @@ def test_device_sample_holds_whole_devices_and_only_grows(spark, sample_data, tm
     sampled = [row for row in events if row["app_instance_id"] in chosen]
     assert_same_rows(read_events(spark, str(tmp_path)), sampled)
     assert set(values(facts.device_sample(spark, str(tmp_path)), "app_instance_id")) == chosen
-    assert set(values(facts.device_sample(spark, sample_data, fraction=0.2), "app_instance_id")) > chosen
+    larger = facts.device_sample(spark, sample_data, fraction=0.2)
+    assert set(values(larger, "app_instance_id")) > chosen
 
 
 def test_touches_reach_exactly_thirty_days(spark, data_of):

@@ -1,15 +1,26 @@
 """Loading, validating and merging. The broken lines are made up for the tests."""
 
 import json
-from datetime import datetime
+import re
+from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from footfall.plans.ingest import jobs, late
-from footfall.plans.ingest.landing import Landing
+from footfall.plans.ingest.landing import Landing, parse_lines
 from footfall.sources.inputs import read_events, read_input
-from footfall.sources.schemas import EVENT_COLUMNS, SchemaMismatch
-from tests.support import assert_same_rows, defined, delivery, event, purchase, records, values
+from footfall.sources.schemas import EVENT_COLUMNS, INPUT_TABLES, SchemaMismatch, ddl
+from tests.support import (
+    assert_same_rows,
+    defined,
+    delivery,
+    event,
+    frame,
+    purchase,
+    records,
+    values,
+)
 
 GOOD = '{"event_date": "2024-11-04", "max_event_timestamp_micros": 17}'
 
@@ -49,6 +60,40 @@ def test_each_line_gets_the_first_status_that_applies(spark, data_of):
     assert values(jobs.raw_log_load(spark, data), "line_id", "status") == list(enumerate(expected))
 
 
+def status_by_python(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        fields = json.loads(text, parse_int=str, parse_constant=refuse)
+    except ValueError:
+        return "malformed"
+    if not isinstance(fields, dict):
+        return "malformed"
+    try:
+        if str(date.fromisoformat(fields.get("event_date"))) != fields["event_date"]:
+            return "bad_date"
+    except (TypeError, ValueError):
+        return "bad_date"
+    time = fields.get("max_event_timestamp_micros")
+    return "loaded" if isinstance(time, str) and re.fullmatch("[0-9]{1,18}", time) else "bad_time"
+
+
+def test_randomly_damaged_lines_are_judged_like_pythons_parser_does(spark):
+    random, whole = Random(3), line(max_event_timestamp_micros=0, cid="a", sku=None, x=[{"y": 1}])
+    texts = []
+    for _ in range(20_000):
+        text = whole
+        for _ in range(random.randint(1, 3)):
+            at, noise = random.randrange(len(text) + 1), random.choice(["", *'{}[]",:\\ \t-.e01'])
+            text = text[:at] + noise + text[at + random.randrange(3) :]
+        texts.append(text)
+    rows = [tuple(row.values()) for row in landed(*texts)]
+    parsed = parse_lines(frame(spark, ddl(INPUT_TABLES["landed_lines"]), rows))
+    found = [(texts[number], status) for number, status in values(parsed, "line_id", "status")]
+    assert [pair for pair in found if pair[1] != status_by_python(pair[0])] == []
+
+
 def test_loaded_lines_fill_typed_columns_and_others_none(spark, data_of):
     text = line(
         event_name='a "b"\né',
@@ -86,7 +131,7 @@ def test_exported_events_load_back_unchanged(spark, messy_data, data_of, tmp_pat
     assert_same_rows(read_events(spark, str(tmp_path)), events)
 
 
-def test_load_that_stopped_halfway_resumes_without_repeats(spark, messy_data, tmp_path, monkeypatch):
+def test_stopped_load_resumes_without_repeats(spark, messy_data, tmp_path, monkeypatch):
     lines = read_input(spark, messy_data, "landed_lines")
     landing = Landing(spark, str(tmp_path))
     landing.load(lines.where("line_id < 60"))
@@ -135,8 +180,9 @@ def test_deliveries_merge_in_any_batches_and_more_than_once(spark, messy_data, t
 def test_correction_replaces_all_copies_even_under_another_day(spark, data_of):
     original = event("search", device=None)
     moved = original | {"event_date": "2024-10-05"}
-    data = data_of(original, original, late_app_events=[delivery(2, original), delivery(1, moved, 1)])
-    assert values(jobs.late_rows_merge(spark, data), "event_date", "delivery_id") == [("2024-10-05", 1)]
+    deliveries = [delivery(2, original, hour=0), delivery(1, moved, hour=1)]
+    merged = jobs.late_rows_merge(spark, data_of(original, original, late_app_events=deliveries))
+    assert values(merged, "event_date", "delivery_id") == [("2024-10-05", 1)]
 
 
 def test_purchase_delivered_again_adds_no_history(spark, data_of, tmp_path):

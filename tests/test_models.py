@@ -51,9 +51,9 @@ def test_propensity_scores_without_anything_to_learn_from(spark, data_of):
 def test_segments_are_a_tight_local_optimum(spark, large_data):
     rows = jobs.device_segments(spark, large_data).collect()
     counts = defaultdict(lambda: np.zeros(4, int))
-    for session in defined(large_data, "session_facts"):
-        if session["app_instance_id"] is not None:
-            counts[session["app_instance_id"]] += [1, *map(session.get, ("viewed", "added", "ordered"))]
+    for row in defined(large_data, "session_facts"):
+        if row["app_instance_id"] is not None:
+            counts[row["app_instance_id"]] += [1, row["viewed"], row["added"], row["ordered"]]
     assert {row[0]: row[1:5] for row in rows} == {key: tuple(n) for key, n in counts.items()}
 
     points, segments = np.log1p([row[1:5] for row in rows]), np.array([r.segment for r in rows])
@@ -81,7 +81,8 @@ def viewed_items(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     for row in defined(data_dir, "shopped_items"):
         if row["action"] == "view" and row["app_instance_id"] is not None:
-            (before if row["event_date"] < CUTOFF else after)[row["app_instance_id"]].add(row["item"])
+            period = before if row["event_date"] < CUTOFF else after
+            period[row["app_instance_id"]].add(row["item"])
     return before, after
 
 
@@ -128,8 +129,8 @@ def test_divisions_are_predicted_without_the_held_out_labels(spark, sample_data,
     assert all(0.25 <= row["confidence"] <= 1 for row in predictions)
 
     logged = query(sample_data, "SELECT unnest(string_split(item_id, ',')) AS item FROM app_events")
-    others = [r for r in defined(sample_data, "code_divisions") if r["product_division"] == "Others"]
-    unclaimed = set(values(logged, "item")) & set(values(others, "item")) - {""}
+    by_rule = dict(values(defined(sample_data, "code_divisions"), "item", "product_division"))
+    unclaimed = {item for item in values(logged, "item") if item and by_rule[item] == "Others"}
     assert values(predictions, "item") == sorted(unclaimed | held_out.keys())
 
     spoilt = [row | {"division": "IM"} if row["held_out"] else row for row in labels]

@@ -1,7 +1,5 @@
 """The report's measures, and publishing it."""
 
-from datetime import date
-
 import pytest
 
 from footfall.plans.ingest.jobs import purchase_history_upsert
@@ -126,7 +124,7 @@ def test_report_from_a_mart_that_was_built_twice(spark, messy_data, tmp_path):
 def backfilled(data_dir, runs):
     rows = []
     for run_id, window in runs:
-        rows = [row for row in rows if date.fromisoformat(row["event_date_local"]) not in window.days]
+        rows = [row for row in rows if row["event_date_local"] not in map(str, window.days)]
         report = defined(data_dir, "traffic_report", window.start, window.end)
         rows += [row | {"run_id": run_id} for row in report]
     return rows
@@ -175,5 +173,5 @@ def test_restatement_shows_every_change_once(spark, messy_data, tmp_path):
 def test_late_event_restates_other_days_of_its_month(spark, data_of):
     late = event("user_engagement", day="2024-10-20", device="d2", session="s2")
     data = data_of(event("user_engagement"), late_app_events=[delivery(1, late)])
-    changed = jobs.report_restatement(spark, data).where("row_state = 'changed'")
-    assert values(changed, "event_date_local", "adobe_app_monthly_active_user") == [("2024-10-02", 2)]
+    (changed,) = jobs.report_restatement(spark, data).where("row_state = 'changed'").collect()
+    assert (changed.event_date_local, changed.adobe_app_monthly_active_user) == ("2024-10-02", 2)

@@ -75,7 +75,7 @@ def test_amounts_round_half_away_from_zero_or_are_null(check):
         1: [".5", "5e-1"],
         0: ["0.49999999999999999999", "-0.4", "1e-999999999", "0e999999999"],
         999_999_999_999_999: ["999999999999999.4"],
-        None: ["999999999999999.5", "1e999999999", "", " ", "n/a", "$12", "1 2", "12d", "NaN", None],
+        None: ["999999999999999.5", "1e9999999", "", " ", "n/a", "$12", "1 2", "12d", "NaN", None],
     }
     check(amount_of("text"), by_label(examples))
 

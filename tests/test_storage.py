@@ -60,9 +60,9 @@ def test_change_is_skipped_once_its_progress_is_reached(table, rows):
 
 def test_failed_write_changes_nothing(table, rows):
     new = rows((MONDAY, "a", 5), (TUESDAY, "a", 6))
-    failing = new.withColumn("key", F.when(new.amount == 6, F.raise_error(F.lit("lost"))))
+    failing = F.when(new.amount == 6, F.raise_error("lost")).otherwise(new.key)
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(failing.withColumn("key", F.col("key").cast("string")), [MONDAY], balanced=True)
+        table.replace(new.withColumn("key", failing), [MONDAY], balanced=True)
     assert values(table.read(), "amount") == [1, 2]
 
 

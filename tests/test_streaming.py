@@ -1,4 +1,4 @@
-"""Streams must end at their batch definition, however files arrive and wherever they are stopped."""
+"""Streams must end at their definition, however files arrive and wherever they are stopped."""
 
 import os
 from pathlib import Path
@@ -77,8 +77,8 @@ def test_file_with_an_old_modification_time_is_still_read(spark, data_of, tmp_pa
 
 def test_late_event_joins_two_visits_across_midnight(arrive):
     midnight, job = 43_200, jobs.stream_inactivity_visits
-    apart = arrive(job, event("search", midnight - 1800), event("search", midnight + 1800, session="b"))
-    assert values(apart, "instants") == [1, 1]
+    apart = [event("search", midnight - 1800), event("search", midnight + 1800, session="b")]
+    assert values(arrive(job, *apart), "instants") == [1, 1]
     joined = arrive(job, event("search", midnight, session=None))
     assert values(joined, "instants", "logged_sessions") == [(3, 2)]
 
@@ -117,5 +117,5 @@ def test_late_price_and_history_reach_other_days_of_the_report(arrive, data_of):
     assert_same_rows(report, defined(data_of(order, *late), "traffic_report"))
 
     # The new price counts once for each purchase day: the old one and the order's own.
-    existing = report.where("event_date_local = '2024-10-02' AND adobe_app_exist_ordered_visitor > 0")
-    assert values(existing, "revenue") == [2 * 25]
+    first_day = report.where("event_date_local = '2024-10-02'")
+    assert values(first_day.where("adobe_app_exist_ordered_visitor > 0"), "revenue") == [2 * 25]
