@@ -88,9 +88,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     So the line is parsed inside an array, in which its own checksum must come right after it.
     """
     checksum = F.hash("line_text").cast("string")
-    sealed = F.concat(
-        F.lit('{"sealed":['), "line_text", F.lit(',{"checksum":'), checksum, F.lit("}]}")
-    )
+    # The parser would drop the sign of a time written as -0, but keeps that of a fraction.
+    line = F.regexp_replace("line_text", r'micros"\s*:\s*-0(?=[\s,}])', "$0.0")
+    sealed = F.concat(F.lit('{"sealed":['), line, F.lit(',{"checksum":'), checksum, F.lit("}]}"))
     texts = ddl(dict.fromkeys([*EVENT_COLUMNS, "checksum"], "string"))
     parsed = F.from_json(sealed, f"sealed array<struct<{texts}>>, corrupt string", _STRICT_JSON)
     values = F.col("parsed.sealed")
