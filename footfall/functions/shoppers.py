@@ -65,8 +65,3 @@ def leading_biz_type(biz_types: ColumnOrName) -> Column:
         .when(BIZ_TYPES.has(biz_types, EPP), EPP)
         .otherwise(B2C)
     )
-
-
-def session_biz_type() -> Column:
-    """Aggregate over a session's raw events: its `leading_biz_type`."""
-    return leading_biz_type(F.bit_or(BIZ_TYPES.only(event_biz_type())))

@@ -1,6 +1,6 @@
 """One row per session."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import channel_of
@@ -15,7 +15,7 @@ from footfall.functions.events import (
     is_engaged,
     named,
 )
-from footfall.functions.shoppers import session_biz_type
+from footfall.functions.shoppers import BIZ_TYPES, event_biz_type, leading_biz_type
 
 
 def session_facts(events: DataFrame) -> DataFrame:
@@ -23,24 +23,26 @@ def session_facts(events: DataFrame) -> DataFrame:
 
     Where a session's rows disagree on the day, device or platform, the smallest value counts.
     """
+    marks = {
+        "engaged": is_engaged(),
+        "viewed": named(ITEM_VIEWS),
+        "added": named(CART_ADDS),
+        "ordered": named(PURCHASES),
+    }
+    # Spark sorts rows to take the minimum of a text, so the long texts are read before that.
+    readings = {"biz_types": BIZ_TYPES.only(event_biz_type()), **marks}
     return (
         events.where(F.isnotnull(SESSION))
+        .withColumns(readings)
         .groupBy(SESSION)
         .agg(
             F.min("event_date").alias("session_date"),
             F.min(DEVICE).alias(DEVICE),
             F.min("platform").alias("platform"),
             channel_of(earliest("cid")).alias("channel_group3"),
-            session_biz_type().alias("biz_type"),
+            leading_biz_type(F.bit_or("biz_types")).alias("biz_type"),
             F.min(TIME).alias("start_micros"),
             F.max(TIME).alias("end_micros"),
-            _ever(is_engaged()).alias("engaged"),
-            _ever(named(ITEM_VIEWS)).alias("viewed"),
-            _ever(named(CART_ADDS)).alias("added"),
-            _ever(named(PURCHASES)).alias("ordered"),
+            *(F.bool_or(mark).eqNullSafe(True).alias(mark) for mark in marks),
         )
     )
-
-
-def _ever(test: Column) -> Column:
-    return F.bool_or(test).eqNullSafe(True)

@@ -48,7 +48,7 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     """The tightest of several fits that leave no segment empty."""
     fits = []
     for seed in range(MAX_STARTS):
-        means = KMeans(k=segments, weightCol="weight", initMode="random", tol=0, maxIter=300)
+        means = KMeans(k=segments, weightCol="weight", initMode="random", tol=1e-9, maxIter=300)
         model = means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             fits.append(model)

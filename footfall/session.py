@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Joins and partitioned writes leave the splitting of a hot key to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task with few days writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # One report compiles more classes than the default cache holds. Backfills and micro-batches
     # run the same plans again, and only find them cached if they share one class loader.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -21,6 +23,14 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    # Batch work wants throughput rather than short pauses.
+    "-XX:+UseParallelGC",
+    # Room for the generated classes, whose growth would otherwise set off full collections.
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -31,7 +41,7 @@ def build_session(
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": "12g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
             "spark.sql.shuffle.partitions": str(local_cores),
         }
     chosen |= settings or {}
@@ -40,7 +50,10 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, except those that the user has set."""
+    """Apply runtime settings for the length of a block, except those that the user has set.
+
+    Other threads share the session, so this only suits settings that may change under a query.
+    """
     added = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in added:

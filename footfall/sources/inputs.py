@@ -15,9 +15,8 @@ def input_path(data_dir: str, table: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the `INPUT_TABLES` with its declared schema, from plain Parquet or a `Table`."""
     path, columns = input_path(data_dir, table), INPUT_TABLES[table]
-    stored = Table(spark, path)
-    if stored.exists():
-        return stored.read().select(*columns)
+    if _is_table(spark, path):
+        return Table(spark, path).read().select(*columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
@@ -28,8 +27,10 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_event_files(spark: SparkSession, data_dir: str) -> None:
     """Fail if the stored log lacks a declared column, which would otherwise be read as nulls."""
     path = input_path(data_dir, "app_events")
-    stored = Table(spark, path)
-    found = stored.read() if stored.exists() else spark.read.parquet(path, mergeSchema=True)
+    if _is_table(spark, path):
+        found = Table(spark, path).read()
+    else:
+        found = spark.read.parquet(path, mergeSchema=True)
     declared = dict(EVENT_COLUMNS)
     if any(name.startswith("event_date=") for name in Files(spark, path).names(path)):
         # A day that comes from a folder name has no stored type to check.
@@ -62,4 +63,8 @@ def stream_events(spark: SparkSession, path: str, files_per_batch: int) -> DataF
         # The file source takes a folder or a glob, and braces make a glob of a file name.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(path).select(*EVENT_COLUMNS)
+
+
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return not Files(spark, path).is_file(path) and Table(spark, path).exists()

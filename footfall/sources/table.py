@@ -28,12 +28,8 @@ from footfall.window import Day
 # A day that appends have scattered over this many folders is rewritten along with the next one.
 MAX_FOLDERS = 32
 
-_WRITE_SETTINGS = {
-    # A file takes time however small it is, so many quiet days must not end up in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # A task with few days writes them side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "10",
-}
+# A file takes time however small it is, so many quiet days must not end up in one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def by_day(rows: DataFrame, day_column: str) -> DataFrame:
@@ -44,7 +40,7 @@ def by_day(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.hint("rebalance", 256, day_column)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: str | None = None
@@ -72,6 +68,7 @@ class Table:
         self.day_column = day_column
         self._schema = schema
         self._files = Files(spark, self.path)
+        self._version = _Version()
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -124,7 +121,7 @@ class Table:
         folders = {day: kept for day, kept in before.folders.items() if day not in emptied}
         write = f"write=w{uuid4().hex}"
         for day, folder in self._write(rows, write, balanced).items():
-            folders.setdefault(day, []).append(folder)
+            folders[day] = [*folders.get(day, []), folder]
         progress = before.progress if progress is None else progress
         self._publish(_Version(before.number + 1, ddl_of(rows), progress, folders), write)
 
@@ -168,10 +165,12 @@ class Table:
         self.replace(rows, touched, progress)
 
     def obsolete_folders(self) -> list[str]:
-        """Writes that were wholly replaced or never finished. Ask while no writer is at work."""
-        live = {folder.split("/")[0] for kept in self._latest().folders.values() for folder in kept}
-        writes = (name for name in self._files.names(self.path) if name.startswith("write="))
-        return sorted(f"{self.path}/{name}" for name in writes if name not in live)
+        """Folders whose rows were replaced or never published. Ask while no writer is at work."""
+        live = {folder for kept in self._latest().folders.values() for folder in kept}
+        in_use = {folder.split("/")[0] for folder in live}
+        writes = {name for name in self._files.names(self.path) if name.startswith("write=")}
+        days = {folder for write in in_use for folder in self._day_folders(write).values()}
+        return sorted(f"{self.path}/{folder}" for folder in (writes - in_use) | (days - live))
 
     def _write(self, rows: DataFrame, write: str, balanced: bool) -> dict[str, str]:
         """Write rows to a new folder and return the subfolder of each day."""
@@ -185,16 +184,29 @@ class Table:
             rows = by_day(rows, self.day_column)
         with configured(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.partitionBy(self.day_column).parquet(target)
-        names = (name for name in self._files.names(target) if "=" in name)
+        return self._day_folders(write)
+
+    def _day_folders(self, write: str) -> dict[str, str]:
+        names = (name for name in self._files.names(f"{self.path}/{write}") if "=" in name)
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
     def _publish(self, version: _Version, write: str) -> None:
         draft = f"{self.path}/{write}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(version)))
-        self._files.rename(draft, f"{self.path}/_versions/{version.number:010}.json")
+        self._files.rename(draft, self._version_file(version.number))
 
     def _latest(self) -> _Version:
-        names = self._files.names(f"{self.path}/_versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{max(names)}")))
+        """The version in force. Streams leave many, so they are only listed once."""
+        number = self._version.number
+        if number == 0:
+            names = self._files.names(f"{self.path}/_versions")
+            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._files.exists(self._version_file(number + 1)):
+            number += 1
+        if number != self._version.number:
+            stored = self._files.read_text(self._version_file(number))
+            self._version = _Version(**json.loads(stored))
+        return self._version
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010}.json"

@@ -12,7 +12,13 @@ from footfall.functions.channels import channel_of
 from footfall.functions.columns import or_zero
 from footfall.functions.events import DEVICE, SESSION, TIME, earliest
 from footfall.functions.periods import history_start
-from footfall.functions.shoppers import login_status, session_biz_type, shows_login
+from footfall.functions.shoppers import (
+    BIZ_TYPES,
+    event_biz_type,
+    leading_biz_type,
+    login_status,
+    shows_login,
+)
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 from footfall.plans.audience.buyers import buying_days
@@ -28,12 +34,13 @@ def session_state(feed: Feed) -> DataFrame:
     """Keep and return each session's first campaign, business type, login and last event time."""
     sessions = (
         feed.events.where(F.isnotnull(SESSION))
+        .withColumns({"biz_types": BIZ_TYPES.only(event_biz_type()), "logged_in": shows_login()})
         .groupBy(SESSION)
         .agg(
             earliest("cid").alias("cid"),
             channel_of(earliest("cid")).alias("channel_group3"),
-            session_biz_type().alias("biz_type"),
-            login_status(F.bool_or(shows_login())).alias("login_status"),
+            leading_biz_type(F.bit_or("biz_types")).alias("biz_type"),
+            login_status(F.bool_or("logged_in")).alias("login_status"),
             F.max(TIME).alias("last_micros"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),

@@ -1,13 +1,14 @@
 """Every job with an exact result against its SQL definition, and every job on an empty log."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.cli import all_jobs
 from footfall.definitions import defined_results
-from tests.support import assert_same_rows, defined, write_tables
+from tests.support import assert_same_rows, defined, records, write_tables
 
 JOBS = all_jobs()
-DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
 
 
 @pytest.fixture(scope="module")
@@ -15,16 +16,19 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("data", ["messy_data", "sample_data"])
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = defined(data_dir, name)
-    assert expected
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in defined_results()])
+def test_job_matches_its_definition(spark, messy_data, sample_data, empty_data, name):
+    # Inputs this small leave the cores idle, so the three runs share the session side by side.
+    with ThreadPoolExecutor() as pool:
+        messy, sample, empty = pool.map(
+            lambda data: records(JOBS[name](spark, data)), (messy_data, sample_data, empty_data)
+        )
+    assert messy and sample and not empty
+    assert_same_rows(messy, defined(messy_data, name))
+    assert_same_rows(sample, defined(sample_data, name))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in defined_results()])
 def test_job_copes_with_empty_tables(spark, empty_data, name):
     days_forecast = 14 if name == "visit_forecast" else 0
     assert len(JOBS[name](spark, empty_data).collect()) == days_forecast

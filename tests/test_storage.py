@@ -45,6 +45,7 @@ def test_upsert_matches_null_keys_and_leaves_other_days_files_alone(table, rows)
     table.upsert(rows((TUESDAY, None, 3), (TUESDAY, "b", 4)), ["key"])
     assert values(table.read(), "amount") == [1, 3, 4]
     assert table.read([MONDAY]).inputFiles() == untouched
+    assert [Path(folder).name for folder in table.obsolete_folders()] == [f"day={TUESDAY}"]
 
 
 def test_insert_missing_keeps_stored_rows(table, rows):
@@ -74,6 +75,14 @@ def test_reader_keeps_the_rows_it_started_with(table, rows):
     assert all(obsolete in path for path in before.inputFiles())
 
 
+def test_reader_sees_what_another_writer_published(spark, table, rows):
+    reader = Table(spark, table.path)
+    assert values(reader.read(), "amount") == [1, 2]
+    for amount in (3, 4):
+        table.append(rows((MONDAY, "a", amount)))
+    assert values(reader.read(), "amount") == [1, 2, 3, 4]
+
+
 def test_many_appends_do_not_pile_up_files(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     for amount in range(10, 15):

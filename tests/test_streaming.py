@@ -1,5 +1,6 @@
 """Streams must end at their definition, however files arrive and wherever they are stopped."""
 
+import json
 import os
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.cli import all_jobs
+from footfall.plans.ingest.jobs import raw_log_load
 from footfall.sources.table import Table
 from footfall.streaming import jobs
 from footfall.streaming.feed import Pace
@@ -75,6 +77,16 @@ def test_file_with_an_old_modification_time_is_still_read(spark, data_of, tmp_pa
     assert jobs.stream_clean_events(spark, data, str(tmp_path)).count() == 2
 
 
+def test_stream_follows_a_log_that_is_being_loaded(spark, data_of, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "stream")
+    for number, day in enumerate(["2024-11-04", "2024-11-05"]):
+        text = json.dumps(event("search", day=day), default=str)
+        lines = [{"line_id": number, "file_name": day, "line_text": text}]
+        raw_log_load(spark, data_of(landed_lines=lines), landing)
+        clean = jobs.stream_clean_events(spark, landing, output)
+    assert values(clean, "event_date") == ["2024-11-04", "2024-11-05"]
+
+
 def test_late_event_joins_two_visits_across_midnight(arrive):
     midnight, job = 43_200, jobs.stream_inactivity_visits
     apart = [event("search", midnight - 1800), event("search", midnight + 1800, session="b")]
