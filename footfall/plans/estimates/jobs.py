@@ -1,18 +1,30 @@
 """The estimates, run on the whole log of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans.estimates import distributions, reach
 from footfall.plans.facts.sessions import session_facts
 from footfall.sources.inputs import read_events
+from footfall.sources.schemas import ddl_of
 from footfall.sources.scratch import new_folder
 from footfall.sources.table import Table
+from footfall.window import Day, ExtractWindow
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a device sketch per day and platform at `output`, and estimate actives from those."""
-    table = Table(spark, output or new_folder(spark, "device-sketches"))
-    table.overwrite(reach.daily_device_sketches(read_events(spark, data_dir)))
+def approx_active_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: Day = date.min
+) -> DataFrame:
+    """Store a device sketch per day and platform at `output`, and estimate actives from those.
+
+    Days before `since` keep their stored sketches and are not read again.
+    """
+    days = ExtractWindow.of(since, date.max)
+    fresh = reach.daily_device_sketches(days.rows_of(read_events(spark, data_dir)))
+    table = Table(spark, output or new_folder(spark, "device-sketches"), schema=ddl_of(fresh))
+    table.overwrite(fresh.unionByName(table.read().where(F.col("day") < str(days.start))))
     return reach.active_devices(table.read())
 
 

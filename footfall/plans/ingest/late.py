@@ -46,9 +46,12 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
     """
     with Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(deliveries), "newest")
-        stored = table.read().select(*EVENT_KEY, "event_date", _recency().alias("stored"))
+        # A correction may be filed under another day but keeps its time. So all days are searched,
+        # and Parquet's statistics skip those with no event in the deliveries' span of time.
+        span = newest.agg(F.min(TIME), F.max(TIME)).first()
+        candidates = table.read().where(F.col(TIME).between(*span))
+        stored = candidates.select(*EVENT_KEY, "event_date", _recency().alias("stored"))
         offered = newest.select(*EVENT_KEY, _recency().alias("offered"))
-        # A correction may be filed under another day, so the keys of all days are searched.
         matches = lookup(stored, offered, EVENT_KEY, "inner", nulls_match=True).distinct()
         matches = scratch.keep(matches, "matches")
 
@@ -59,7 +62,9 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
 
 def delivery_delays(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per number of days late: all deliveries, those that the log lacks, and the purchases."""
-    logged = log.select(*EVENT_KEY).distinct().withColumn("logged", F.lit(True))
+    delivered = deliveries.select(*EVENT_KEY).distinct()
+    logged = lookup(log.select(*EVENT_KEY), delivered, EVENT_KEY, "left_semi", nulls_match=True)
+    logged = logged.distinct().withColumn("logged", F.lit(True))
     days_late = F.datediff(F.col("delivered_at").cast("date"), F.to_date("event_date"))
     return (
         lookup(deliveries, logged, EVENT_KEY, nulls_match=True)

@@ -30,7 +30,7 @@ def order_revenue(events: DataFrame) -> DataFrame:
 def with_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Add `revenue` to events that name an order and its account; others lose `transaction_id`.
 
-    Few events name an order, so only those go through the join.
+    Few events name an order. Reading those separately is cheaper than joining all events.
     """
     names_order = F.isnotnull("transaction_id") & F.isnotnull("user_id")
     known = orders.withColumn("known_order", F.col("transaction_id"))

@@ -152,12 +152,10 @@ def _with_purchase_count(rows: DataFrame) -> DataFrame:
 def _with_carts(rows: DataFrame) -> DataFrame:
     """Repeat consolidated rows per division in their cart, under their session's business type."""
     cart = F.col("cart")
-    return rows.withColumn("cart", F.explode(DIVISIONS.members(cart_divisions()))).withColumns(
-        {
-            "biz_type": F.col("session_biz_type"),
-            "product_division": F.when(named(CART_SCREENS), cart).otherwise(
-                F.col("product_division")
-            ),
-            "atc_time_t2": first_match((cart == name, F.col(f"cart_{name}")) for name in DIVISIONS),
-        }
-    )
+    paired = {
+        "biz_type": F.col("session_biz_type"),
+        "product_division": F.when(named(CART_SCREENS), cart).otherwise(F.col("product_division")),
+        "atc_time_t2": first_match((cart == name, F.col(f"cart_{name}")) for name in DIVISIONS),
+    }
+    per_cart = rows.withColumn("cart", F.explode(DIVISIONS.members(cart_divisions())))
+    return per_cart.withColumns(paired)

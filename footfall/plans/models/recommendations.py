@@ -23,7 +23,7 @@ MIN_AFFINITY = 0.02
 POPULARITY_WEIGHT = 0.5
 
 # Equally popular items are ranked in this many separate lots.
-_LOTS = 256
+_LOTS = 16
 
 
 def item_affinities(links: DataFrame) -> DataFrame:
@@ -43,7 +43,10 @@ def item_affinities(links: DataFrame) -> DataFrame:
 
 
 def popularity_ranking(views: DataFrame) -> DataFrame:
-    """Each item's `popularity` score and its `rank`, from 1, by distinct viewers."""
+    """Each item's `popularity` score and its `rank`, from 1, by distinct viewers.
+
+    Items are sorted within lots of equal popularity, and only the lots' sizes meet in one task.
+    """
     devices = views.select(DEVICE).distinct().agg(F.count("*")).scalar()
     items = (
         views.groupBy("item")

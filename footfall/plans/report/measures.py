@@ -46,8 +46,8 @@ def session_measures(summary: Summary) -> DataFrame:
     """Per cell and subtotal: sessions at each funnel step, and their mean `time_spent`.
 
     That mean is over the mart rows of properly started sessions with a platform; `timed_sessions`
-    counts those sessions. It is taken over whole microseconds, so a tie rounds the same way
-    whichever order the rows are added in.
+    counts those sessions. Whole microseconds are added up and divided once, so that a mean of
+    exactly a half is not nudged to the wrong side before it is rounded to even.
     """
     timed = F.col("session_started") & F.isnotnull("platform")
     sessions = summary.visits.groupBy(*SEGMENT, "channel_group3", SESSION).agg(

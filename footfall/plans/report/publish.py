@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.grouping import side_by_side
+from footfall.plans.mart.orders import purchase_moments
 from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_DAY, REPORT_KEY, full_report
 from footfall.plans.report.summary import summarize_log
 from footfall.sources.schemas import ddl
@@ -60,16 +61,22 @@ def backfill(log: DataFrame, runs: Iterable[Run], table: Table, at_once: int = 4
     A short window cannot fill a cluster, so up to `at_once` runs are computed side by side.
     """
     pending = sorted(run for run in runs if not table.has_reached(run.run_id))
-    with Scratch(table.spark) as reports, ThreadPoolExecutor(at_once) as pool:
+    if not pending:
+        return []
+    windows = [run.window for run in pending]
+    span = ExtractWindow(min(w.start for w in windows), max(w.end for w in windows))
+    with Scratch(table.spark) as shared, ThreadPoolExecutor(at_once) as pool:
+        # The runs' look-backs overlap, so the log is read once for all of them.
+        purchases = shared.keep(span.lookback.rows_of(purchase_moments(log)), "purchases")
 
         @inheritable_thread_target(table.spark)
         def rows_of(run: Run) -> DataFrame:
             if run.window.rows_of(log).isEmpty():
                 return table.read([])
             with Scratch(table.spark) as scratch:
-                report = full_report(summarize_log(log, run.window, scratch))
+                report = full_report(summarize_log(log, run.window, scratch, purchases))
                 run_id = F.lit(run.run_id).cast("bigint")
-                return reports.keep(report.withColumn("run_id", run_id), "report")
+                return shared.keep(report.withColumn("run_id", run_id), "report")
 
         for run, rows in zip(pending, pool.map(rows_of, pending)):
             table.replace(rows, run.window.days, progress=run.run_id)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.plans.estimates import distributions, jobs, reach
-from tests.support import defined, query, records
+from tests.support import defined, event, query, records, values
 
 
 @pytest.fixture(params=["messy_data", "large_data"])
@@ -29,6 +29,16 @@ def test_active_devices(spark, data):
     assert found == {period: about(count) for period, count in exact.items()}
 
 
+def test_months_are_merged_from_sketches_of_earlier_runs(spark, data_of, tmp_path):
+    def active(day, *devices):
+        return data_of(*(event("user_engagement", day=day, device=device) for device in devices))
+
+    jobs.approx_active_users(spark, active("2024-10-01", "a", ""), str(tmp_path))
+    later = active("2024-10-20", "a", "b")
+    found = jobs.approx_active_users(spark, later, str(tmp_path), since="2024-10-20")
+    assert values(found.where("grain = 'month'"), "active_devices") == [3]
+
+
 def test_funnel_rollup(spark, data):
     exact = [list(row.values()) for row in defined(data, "funnel_rollup")]
     found = {row[:2]: list(row[2:]) for row in jobs.approx_funnel_rollup(spark, data).collect()}

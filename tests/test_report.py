@@ -135,10 +135,10 @@ def test_backfill_resumes_after_a_stop(spark, messy_data, tmp_path, monkeypatch)
     log, table = read_events(spark, messy_data), publish.backfill_table(spark, tmp_path)
     summarize = publish.summarize_log
 
-    def failing_in_second_run(log, window, scratch):
+    def failing_in_second_run(log, window, *others):
         if window == runs[1].window:
             raise RuntimeError("stopped")
-        return summarize(log, window, scratch)
+        return summarize(log, window, *others)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(publish, "summarize_log", failing_in_second_run)
