@@ -96,6 +96,7 @@ def buyer_status(feed: Feed) -> DataFrame:
     only change labels from its own day on, so earlier ones are not emitted again.
     """
     this_batch, day = F.current_timestamp(), F.to_date("event_date")
+    # The greatest of these is the earliest day that the latest batch brought.
     arrival = F.struct(this_batch.alias("batch"), -F.unix_date(day), "event_date")
     devices = (
         buying_days(feed.events)
@@ -103,12 +104,11 @@ def buyer_status(feed: Feed) -> DataFrame:
         .groupBy(DEVICE)
         .agg(
             F.sort_array(F.collect_set("event_date")).alias("days"),
-            F.max("arrival").alias("earliest_arrival"),
+            F.max("arrival").alias("arrival"),
         )
     )
-    settled = (F.col("earliest_arrival.batch") == this_batch) & (
-        F.col("event_date") < F.col("earliest_arrival.event_date")
-    )
+    latest = F.col("arrival")
+    settled = (latest["batch"] == this_batch) & (F.col("event_date") < latest["event_date"])
     previous = F.get("days", F.col("position") - 1)
     status = F.when(F.to_date(previous) >= history_start(day), "existing").otherwise("new")
     labels = (
