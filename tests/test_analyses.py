@@ -148,6 +148,17 @@ def test_cart_is_abandoned_unless_bought_within_seven_days(spark, data_of):
     assert abandoned == [("before", False), ("fresh", True), ("late", False)]
 
 
+def test_repeat_buyers_count_up_to_and_including_the_limit(spark, data_of):
+    second_days = ("2023-01-01", "2023-01-31", "2023-02-01", "2024-01-01", "2024-01-02")
+    events = [
+        purchase(None, "1", day=day, device=second)
+        for second in second_days
+        for day in ("2023-01-01", second)
+    ]
+    cohorts = audience.repeat_buyer_cohorts(spark, data_of(*events))
+    assert values(cohorts, *cohorts.columns) == [("2023-01", 5, 4, 1, 3, (31 + 365) / 2)]
+
+
 def test_burst_must_fit_into_sixty_seconds(spark, data_of):
     data = data_of(
         *(event("search", at, device=device) for device in ("robot", "eager") for at in range(29)),

@@ -56,6 +56,17 @@ def test_rows_of_one_instant_share_their_items_unless_the_device_is_unknown(spar
     assert rows == [("a", "IM"), ("a", "VD"), ("b", "IM"), ("b", "VD"), ("c", "Others")]
 
 
+def test_notification_lends_its_items_but_not_its_login_or_business_type(spark, data_of):
+    page = {"webview_event_name": "pageview_home", "url": "tv-page", "sku": "1"}
+    data = data_of(
+        event("notification_receive", acct_type="brand_account", currentmode="b2b", **page),
+        event("Notification_Receive"),
+    )
+    columns = ("product_division", "login_status", "biz_type")
+    for job in (jobs.consolidated_events, jobs.mart_rows):
+        assert values(job(spark, data), *columns) == [("VD", "LOGOUT", "B2C")]
+
+
 def test_login_spreads_over_a_device_and_then_over_its_sessions(spark, data_of):
     data = data_of(
         event("login", day="2024-10-20", device="a", session="1"),

@@ -53,6 +53,18 @@ def test_a_shopping_trip_from_install_to_order(spark, data_of):
     assert report["ALL", "Paid Search"]["adobe_app_active_user"] == 0
 
 
+def test_revenue_counts_for_each_mode_and_own_division_of_a_cart_screen(spark, data_of):
+    page = {"webview_event_name": "pageview_home", "sku": "", "transaction_id": "t", "user_id": "7"}
+    data = data_of(
+        purchase("t", "10", day="2024-10-31", session="s2"),
+        event("add_to_cart", 1, item_id="ref-1"),
+        event("viewing_cart", 2, url="tv-page", **page),
+        event("viewing_cart", 2, url="mob-page", currentmode=None, **page),
+    )
+    totals = jobs.report_total(spark, data).where("event_date_local = '2024-10-02'")
+    assert values(totals, "product_division", "revenue") == [("ALL", 40), ("HA", 40)]
+
+
 def test_buyers_are_existing_for_exactly_two_years(spark, data_of):
     histories = {
         "just inside": ["2022-02-28"],
