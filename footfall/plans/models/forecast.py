@@ -34,15 +34,18 @@ def visit_forecast(events: DataFrame, first_day: date) -> DataFrame:
     is_past = F.col("visit_date") < first_day
     platform = Window.partitionBy("platform")
     in_order = platform.orderBy("visit_date")
-    level, growth, spread = F.col("level"), F.col("growth"), F.col("spread") * _RANGE_WIDTH
-    carried = [F.lag(level, 7 * n).over(in_order) + growth * n for n in range(1, RECENT_WEEKS + 1)]
-    expected = F.col("expected")
+    level, change, growth, expected = map(F.col, ("level", "change", "growth", "expected"))
+    carried = [
+        F.lag(level, 7 * weeks).over(in_order) + growth * weeks * GROWTH_DAMPING
+        for weeks in range(1, RECENT_WEEKS + 1)
+    ]
+    spread = F.col("deviation") * _RANGE_WIDTH
     bounds = {"forecast": expected, "low": expected - spread, "high": expected + spread}
     return (
         visits.withColumn("level", F.when(is_past, F.log1p("shopper_visit")))
         .withColumn("change", level - F.lag(level, 7).over(in_order))
-        .withColumn("growth", F.median("change").over(platform) * GROWTH_DAMPING)
-        .withColumn("spread", F.median(F.abs("change")).over(platform))
+        .withColumn("growth", F.median(change).over(platform))
+        .withColumn("deviation", F.median(F.abs(change - growth)).over(platform))
         .withColumn("expected", F.sort_array(F.array(*carried))[RECENT_WEEKS // 2])
         .where(~is_past)
         .select(

@@ -88,7 +88,7 @@ def train(features: DataFrame, cutoff: date, scratch: Scratch) -> PipelineModel:
     )
     stages = [
         FeatureHasher(numFeatures=4096, inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=30),
+        LogisticRegression(weightCol="weight", regParam=0.003, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(scratch.keep(with_prior(examples, 2), "examples"))
 
