@@ -58,9 +58,9 @@ def channel_overlap(events: DataFrame) -> DataFrame:
 
     Theta sketches can be intersected. There is one per channel of the rules, so all fit in a row.
     """
-    touches = events.dropna(subset=[DEVICE, "cid"]).withColumn("channel", channel_of("cid"))
+    touches = events.where(F.isnotnull(DEVICE) & F.isnotnull("cid"))
     audiences = (
-        by_branch(touches, "channel")
+        by_branch(touches.withColumn("channel", channel_of("cid")), "channel")
         .agg(F.theta_sketch_agg(sketch_key(DEVICE), PRECISION_BITS).alias("audience"))
         .groupBy("channel")
         .agg(F.theta_union_agg("audience", PRECISION_BITS).alias("audience"))

@@ -49,7 +49,7 @@ def device_activity(events: DataFrame) -> DataFrame:
         F.count_distinct(SESSION).alias("sessions"),
     )
     accounts = (
-        events.dropna(subset=[DEVICE, "user_id"])
+        events.where(F.isnotnull(DEVICE) & F.isnotnull("user_id"))
         .groupBy(DEVICE, "user_id")
         .agg(F.max(TIME).alias(TIME))
         .groupBy(DEVICE)

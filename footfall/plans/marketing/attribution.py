@@ -17,7 +17,7 @@ REACH = 30 * DAY
 
 def campaign_touches(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct device, `touch_micros` and `cid` of campaign events on devices that ordered."""
-    touches = events.dropna(subset=[DEVICE, "cid"]).select(
+    touches = events.where(F.isnotnull(DEVICE) & F.isnotnull("cid")).select(
         DEVICE, F.col(TIME).alias("touch_micros"), "cid"
     )
     return lookup(touches.distinct(), orders.select(DEVICE).distinct(), [DEVICE], "left_semi")

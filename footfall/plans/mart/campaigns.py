@@ -10,7 +10,7 @@ from footfall.functions.events import SESSION, earliest
 def campaign_channels(events: DataFrame) -> DataFrame:
     """Every campaign id with its channel and its number of rows."""
     return (
-        events.dropna(subset="cid")
+        events.where(F.isnotnull("cid"))
         .groupBy("cid")
         .agg(F.count("*").alias("event_rows"))
         .select("cid", channel_of("cid").alias("channel_group3"), "event_rows")

@@ -35,7 +35,7 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k
 def by_day(rows: DataFrame, day_column: str) -> DataFrame:
     """Shuffle rows so that a quiet day gets one file and a busy day is split over many tasks.
 
-    The count is only a start, at which busy days rarely share a partition; Spark then evens out.
+    Spark starts from enough partitions for busy days to rarely share one, and then evens them out.
     """
     return rows.hint("rebalance", 256, day_column)
 
@@ -200,7 +200,8 @@ class Table:
         number = self._version.number
         if number == 0:
             names = self._files.names(f"{self.path}/_versions")
-            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+            numbers = (name.removesuffix(".json") for name in names)
+            number = max(map(int, filter(str.isdigit, numbers)), default=0)
         while self._files.exists(self._version_file(number + 1)):
             number += 1
         if number != self._version.number:

@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -101,6 +102,13 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_temporary_settings_give_way_to_the_users(spark):
     own, default = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     chosen = spark.conf.get(own)

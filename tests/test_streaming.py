@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -77,6 +79,23 @@ def test_file_with_an_old_modification_time_is_still_read(spark, data_of, tmp_pa
     assert jobs.stream_clean_events(spark, data, str(tmp_path)).count() == 2
 
 
+def test_watching_stream_takes_new_files_until_it_is_stopped(spark, data_of):
+    data = data_of(event("pay_now"))
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(jobs.stream_daily_funnel, spark, data, pace=Pace(every="1 second"))
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            (ready,) = Path(data_of(event("pay_now", session="s2")), "app_events.parquet").iterdir()
+            ready.rename(Path(data, "app_events.parquet", "next.parquet"))
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert values(result.result(), "checkout_page_visit") == [2]
+
+
 def test_stream_follows_a_log_that_is_being_loaded(spark, data_of, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "stream")
     for number, day in enumerate(["2024-11-04", "2024-11-05"]):
