@@ -1,5 +1,7 @@
 """Loading landed JSON lines into the event table."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from footfall.sources.schemas import EVENT_COLUMNS, ddl
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 LOADED = "loaded"
 LINE = ("file_name", "line_id")
 
@@ -69,6 +73,7 @@ class Landing:
         loaded = F.col("status") == LOADED
         with Scratch(lines.sparkSession) as scratch:
             parsed = scratch.keep(parse_lines(lines), "parsed")
+            logger.info("lines by status: %s", dict(parsed.groupBy("status").count().collect()))
             self.events.insert_missing(parsed.where(loaded).select(*LINE, *EVENT_COLUMNS), LINE)
             rejected = parsed.where(~loaded).select(*LINE, "line_text", "status")
             self.quarantine.insert_missing(rejected, LINE)

@@ -12,6 +12,7 @@ one writer at a time and any number of readers.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -25,9 +26,14 @@ from footfall.sources.files import Files
 from footfall.sources.schemas import ddl_of, no_rows
 from footfall.window import Day
 
+logger = logging.getLogger(__name__)
+
 # A day that appends have scattered over this many folders is rewritten along with the next one.
 MAX_FOLDERS = 32
 
+# The one "day" of a table that is not split.
+_UNDATED = ""
+
 # A file takes time however small it is, so many quiet days must not end up in one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -82,6 +88,8 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that the given rows belong under: a list bounded by the calendar."""
+        if self.day_column is None:
+            return [_UNDATED]
         return [str(row[0]) for row in rows.select(self.day_column).distinct().collect()]
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
@@ -140,7 +148,7 @@ class Table:
     ) -> None:
         """Append the rows whose key is not yet stored under their day, nulls matching."""
         if self.exists():
-            stored = self.read(self.days_of(rows) if self.day_column else None)
+            stored = self.read(self.days_of(rows))
             rows = lookup(rows, stored, keys, "left_anti", nulls_match=True)
         self.append(rows, progress)
 
@@ -177,7 +185,7 @@ class Table:
         target = f"{self.path}/{write}"
         if self.day_column is None:
             rows.write.parquet(target)
-            return {"": write}
+            return {_UNDATED: write}
         # Dates give the same folder names as text, and are much quicker to sort.
         rows = rows.withColumn(self.day_column, F.to_date(self.day_column))
         if not balanced:
@@ -194,6 +202,7 @@ class Table:
         draft = f"{self.path}/{write}/_version.json"
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.rename(draft, self._version_file(version.number))
+        logger.info("published version %d of %s", version.number, self.path)
 
     def _latest(self) -> _Version:
         """The version in force. Streams leave many, so they are only listed once."""

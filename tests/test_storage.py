@@ -49,6 +49,13 @@ def test_upsert_matches_null_keys_and_leaves_other_days_files_alone(table, rows)
     assert [Path(folder).name for folder in table.obsolete_folders()] == [f"day={TUESDAY}"]
 
 
+def test_table_without_days_is_upserted_as_a_whole(spark, tmp_path, rows):
+    undated = Table(spark, tmp_path)
+    undated.upsert(rows((MONDAY, "a", 1), (MONDAY, "b", 2)), ["key"])
+    undated.upsert(rows((TUESDAY, "a", 3)), ["key"])
+    assert values(undated.read(), "amount") == [2, 3]
+
+
 def test_insert_missing_keeps_stored_rows(table, rows):
     table.insert_missing(rows((TUESDAY, None, 3), (TUESDAY, "b", 4)), ["key"])
     assert values(table.read(), "amount") == [1, 2, 4]
