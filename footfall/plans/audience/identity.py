@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import DEVICE
+from footfall.functions.text import is_filled
 from footfall.operators.components import connected_components
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import Scratch
 
@@ -15,20 +17,18 @@ def identity_groups(events: DataFrame, scratch: Scratch) -> DataFrame:
     An account is represented by its smallest device, its `holder`. Linking the other devices to
     that one takes an edge per device instead of one per pair, and unshared accounts take none.
     """
-    logins = (
-        events.where(F.isnotnull(DEVICE))
-        .select(DEVICE, F.nullif("user_id", F.lit("")).alias("account"))
-        .distinct()
-    )
-    logins = scratch.keep(logins, "logins")
-    holders = logins.dropna().groupBy("account").agg(F.min(DEVICE).alias("holder"))
-    logins = scratch.keep(lookup(logins, holders, ["account"]).drop("account"), "holders")
+    sightings = events.where(F.isnotnull(DEVICE)).select(DEVICE, "user_id").distinct()
+    sightings = scratch.keep(sightings, "sightings")
+    logins = sightings.where(is_filled("user_id"))
+    holders = logins.groupBy("user_id").agg(F.min(DEVICE).alias("holder"))
+    logins = scratch.keep(lookup(logins, holders, ["user_id"]).drop("user_id"), "logins")
 
     holds = F.col(DEVICE) == F.col("holder")
     edges = logins.where(~holds).select(F.col(DEVICE).alias("a"), F.col("holder").alias("b"))
     components = connected_components(edges, scratch).withColumnRenamed("node", DEVICE)
     devices = (
-        logins.groupBy(DEVICE)
+        stacked(logins, sightings.select(DEVICE))
+        .groupBy(DEVICE)
         .agg(F.count_if(holds).alias("accounts"))
         .join(components, DEVICE, "left")
         .withColumn("component", F.coalesce("component", DEVICE))

@@ -33,9 +33,7 @@ def window_volumes(events: DataFrame, extract_params: DataFrame) -> DataFrame:
 
 
 def _within(days: DataFrame, runs: DataFrame, start: str, end: str) -> DataFrame:
-    """Pair rows with the runs whose range holds their day, by an equi-join on the month."""
-    first, last, day = F.col(start), F.col(end), F.to_date("event_date")
-    months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
-    ranges = runs.where(first <= last).withColumn("month", F.explode(months))
-    paired = lookup(days.withColumn("month", F.trunc(day, "month")), ranges, ["month"], "inner")
-    return paired.where(day.between(first, last))
+    """Pair rows with the runs whose range holds their day, by an equi-join on the day."""
+    day = F.explode(F.sequence(start, end)).alias("day")
+    run_days = runs.where(F.col(start) <= F.col(end)).select("run_id", day)
+    return lookup(days.withColumn("day", F.to_date("event_date")), run_days, ["day"], "inner")
