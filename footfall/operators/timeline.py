@@ -15,6 +15,7 @@ from footfall.functions.columns import ColumnOrName, any_of
 from footfall.functions.periods import MINUTE, slot_start
 from footfall.operators.grouping import stacked
 
+# Must divide a day, so that rows of one stretch can be stored under one date.
 STRETCH = 15 * MINUTE
 
 

@@ -1,4 +1,4 @@
-"""The funnel taken step by step, and broken down every which way."""
+"""The funnel taken step by step, and broken down by four dimensions."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +35,8 @@ def funnel_steps() -> list[Column]:
 def ordered_funnel(events: DataFrame, scratch: Scratch) -> DataFrame:
     """Per day and step: sessions that took all `funnel_steps` up to it in order, and their rate.
 
-    Each step joins its own events to the sessions that are still in the funnel. No session is ever
-    sorted or gathered, and both sides shrink from step to step.
+    Each step joins its own events to the sessions that are still in the funnel. A session's events
+    need not be gathered or put in order, and both sides shrink from step to step.
     """
     events = events.where(F.isnotnull(SESSION))
     opening, *later = funnel_steps()

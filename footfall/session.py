@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Joins and partitioned writes leave the splitting of a hot key to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side turns out to fit this size in every partition needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task with few days writes them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "10",
     # One report compiles more classes than the default cache holds. Backfills and micro-batches

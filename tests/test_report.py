@@ -1,5 +1,7 @@
 """The report's measures, and publishing it."""
 
+from collections import defaultdict
+
 import pytest
 
 from footfall.plans.ingest.jobs import purchase_history_upsert
@@ -104,6 +106,23 @@ def test_window_across_a_year_end_comes_in_presentation_order(spark, sample_data
     assert rows == sorted(rows, key=lambda row: [(part is None, part) for part in key_of(row)])
 
 
+def test_copies_and_order_of_rows_change_nothing_and_subtotals_add_up(spark, messy_data, data_of):
+    events = records(read_events(spark, messy_data))
+    rows = records(jobs.traffic_report(spark, data_of(*reversed(events), *events[::3])))
+    assert_same_rows(rows, defined(messy_data, "traffic_report"))
+
+    report = {key_of(row): row for row in rows}
+    for column, label in (("product_division", "ALL"), ("channel_group3", "Total")):
+        parts = defaultdict(list)
+        for row in rows:
+            if row[column] != label:
+                parts[key_of(row | {column: label})].append(row)
+        for key, cells in parts.items():
+            visits = values(cells, "pdp_visit")
+            assert max(visits) <= report[key]["pdp_visit"] <= sum(visits)
+            assert report[key]["revenue"] == sum(values(cells, "revenue"))
+
+
 def test_rerun_replaces_its_own_days_only(spark, data_of, tmp_path):
     first = data_of(*(event("search", day=f"2024-10-0{n}") for n in (1, 2, 3)))
     jobs.traffic_report(spark, first, output=str(tmp_path))
