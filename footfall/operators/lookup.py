@@ -21,7 +21,13 @@ def lookup(
     directly on two shuffles that nothing else depends on, which is not the case when the table
     was just aggregated by the same key or the result is next grouped by it. Matching on the keys'
     hash as well gives the join a partitioning of its own, so that the split applies.
+
+    Equal values of different types hash differently, so keys must have one type on both sides.
     """
+    for key in keys:
+        kinds = [side.schema[key].dataType.simpleString() for side in (rows, table)]
+        if kinds[0] != kinds[1]:
+            raise TypeError(f"cannot look up {key} of type {kinds[0]} among keys of type {kinds[1]}")
     theirs = {key: f"_lookup_{key}" for key in keys}
     tests = [
         F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other)

@@ -34,10 +34,13 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -48,5 +51,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(self._path(path), target):
             raise FileExistsError(new_path)
 
+    def create_folder(self, folder: str) -> str:
+        """Make a folder, unless it exists and is empty, and return its full URI."""
+        if self.names(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        return self._system.makeQualified(self._path(folder)).toUri().toASCIIString()
+
     def remove_folder(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
