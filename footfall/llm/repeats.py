@@ -206,7 +206,7 @@ def _match_in_order(intervals: pa.RecordBatch, bounds: np.ndarray) -> Iterator[l
         # Each further suffix of a bundle has one byte less before the run and one more after it.
         dictionary_ranks = _prefix_ranks(rows["before"], runs, bundles, places)
         parse_ranks = _prefix_ranks(rows["after"], runs, bundles, sizes[bundles] - 1 - places)
-        ranks = dictionary_ranks * (len(rows) + 1) + parse_ranks
+        ranks = dictionary_ranks * (parse_ranks.max() + 1) + parse_ranks
         order = np.argsort(ranks)
         tied = np.flatnonzero(np.diff(ranks[order]) == 0)
         repeated = np.zeros(len(order), bool)
@@ -226,7 +226,7 @@ def _match_in_order(intervals: pa.RecordBatch, bounds: np.ndarray) -> Iterator[l
 def _prefix_ranks(
     phrases: pa.Array, runs: np.ndarray, rows: np.ndarray, dropped: np.ndarray
 ) -> np.ndarray:
-    """Ranks of the phrases in `rows` without their last `dropped` bytes, among equally long ones."""
+    """Ranks of the phrases in `rows` without their last `dropped` bytes: by length, run, bytes."""
     content, bounds = bytes_of(phrases)
     lengths = np.diff(bounds)
     width = lengths.max() + 1

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
@@ -178,7 +178,7 @@ def _base32_sha1(payload: bytes) -> str:
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(quote(uri, "/:@").replace("s3a://", "s3://", 1))
 
 
 def _records(uri: str, start: int, stop: int) -> Iterator[dict]:
@@ -187,7 +187,7 @@ def _records(uri: str, start: int, stop: int) -> Iterator[dict]:
         while (start := _next_magic(file, start, stop)) < stop:
             content, stored_bytes = _inflate(file, start)
             if content.startswith(b"WARC/"):
-                place = {"file": unquote(uri), "offset": start, "stored_bytes": stored_bytes}
+                place = {"file": uri, "offset": start, "stored_bytes": stored_bytes}
                 for record in _parsed(content) if stored_bytes else [None]:
                     yield place | (record or {"record_type": "damaged"})
             start += stored_bytes or 1
