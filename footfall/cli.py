@@ -58,7 +58,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = all_jobs()[arguments.job], vars(arguments)
     if "every" in given:
-        given = given | {"pace": Pace(arguments.every, arguments.files_per_batch)}
+        pace = Pace(arguments.every, arguments.files_per_batch, arguments.buckets)
+        given = given | {"pace": pace}
     result = job(spark, arguments.data_dir, **{o.name: given[o.name] for o in _options_of(job)})
     if arguments.export:
         result.write.format(arguments.format).option("header", True).save(arguments.export)
@@ -83,6 +84,9 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     if option.annotation is Pace:
         command.add_argument("--every", help="keep looking for files, such as every '5 minutes'")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        command.add_argument("--buckets", type=int, default=Pace.buckets, help="parts of a day")
+    elif option.annotation is bool:
+        command.add_argument(f"--{option.name}", action="store_true")
     else:
         kind = option.annotation if option.annotation in (int, float) else str
         hint = None if option.default is None else "default: %(default)s"

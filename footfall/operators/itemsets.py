@@ -30,19 +30,29 @@ def frequent_itemsets(
     )
     levels = []
     for size in range(2, max_size + 1):
-        candidates = scratch.keep(_extended(occurrences, size), "candidates")
+        candidates = _extended(scratch.keep(_families(occurrences, size), "families"))
+        # Its two parents are frequent. So must be the sets that lack any one of the other items.
+        for place in range(size - 2):
+            subset = F.array_remove("items", F.col("items")[place])
+            smaller = levels[-1].select(F.col("items").alias("subset"))
+            candidates = lookup(candidates.withColumn("subset", subset), smaller, ["subset"], "semi")
+        # Candidates are counted as they are made, and made again for those that prove frequent.
         sets = candidates.groupBy("items").agg(F.count("*").alias("baskets")).where(is_frequent)
         levels.append(scratch.keep(sets, "sets"))
         occurrences = lookup(candidates, levels[-1], ["items"], "left_semi")
     return stacked(*levels)
 
 
-def _extended(occurrences: DataFrame, size: int) -> DataFrame:
-    """Each basket's sets of `size` that unite two of its frequent sets with the same beginning."""
-    items, endings, position = F.col("items"), F.col("endings"), F.col("position")
-    families = occurrences.groupBy("basket", F.slice(items, 1, size - 2).alias("beginning")).agg(
-        F.sort_array(F.collect_list(items[size - 2])).alias("endings")
-    )
+def _families(occurrences: DataFrame, size: int) -> DataFrame:
+    """Each basket's frequent sets that are one short of `size`, by all but their last item."""
+    beginning = F.slice("items", 1, size - 2).alias("beginning")
+    endings = F.sort_array(F.collect_list(F.col("items")[size - 2])).alias("endings")
+    return occurrences.groupBy("basket", beginning).agg(endings).where(F.array_size("endings") > 1)
+
+
+def _extended(families: DataFrame) -> DataFrame:
+    """The sets that unite two of a family."""
+    endings, position = F.col("endings"), F.col("position")
     later = F.slice(endings, position + 2, F.array_size(endings))
     return (
         families.select("*", F.posexplode(endings).alias("position", "first"))

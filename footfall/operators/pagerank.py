@@ -1,6 +1,6 @@
 """PageRank by power iteration, with links and scores staying in Spark throughout.
 
-The walk advances in passes of several steps. Each pass is one Spark job and ends in a stored
+The walk advances in passes of several steps. Each pass is one Spark query and ends in a stored
 stage, so plans stay short and a lost executor costs one pass at most.
 """
 
@@ -15,10 +15,7 @@ from footfall.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
-STEPS_PER_PASS = 10
-
-# Jumps go by way of this extra node, so that a step needs no total over the others.
-_HUB = ""
+STEPS_PER_PASS = 6
 
 
 def page_rank(
@@ -26,60 +23,56 @@ def page_rank(
 ) -> DataFrame:
     """Each `node` with its `out_weight` and `score`, its long-run share of a random walk.
 
-    `links` has one row per `source` and `target`, which are non-empty texts, with a `weight`.
-    Every node must occur as a source, if need be with a null target. The walk follows a link with
-    probability `damping`, and jumps to any node otherwise or from a dead end. The errors of the
-    scores add up to `tolerance` at most.
+    `links` has one row per `source` and `target` with a `weight`. Every node must occur as a
+    source, if need be with a null target. The walk follows a link with probability `damping`, and
+    jumps to any node otherwise or from a dead end. The errors of the scores add up to `tolerance`
+    at most.
+
+    Jumps bring every node the same amount, and that amount only sets the scale of the scores. So
+    it is one number, which is brought in line with what the nodes lose once per pass.
     """
     out_weight = F.sum(F.when(F.isnotnull("target"), F.col("weight")).otherwise(0))
     nodes = links.groupBy("source").agg(out_weight.alias("out_weight"))
     node, score = F.col("source").alias("node"), F.col("score")
-    scores, size = nodes.withColumn("score", F.lit(1.0)), nodes.count()
-    if size == 0:
+    lost = score * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
+    scores = nodes.withColumn("score", F.lit(1.0))
+    jump = scores.agg(F.avg(lost)).first()[0]
+    if jump is None:
         return scores.select(node, "out_weight", score)
 
-    moves = scratch.keep(_moves(links, nodes, size, damping), "moves")
+    moves = scratch.keep(link_shares(links, nodes, damping), "moves")
     while True:
-        scores = scratch.keep(_advance(scores, moves), "scores")
-        real = scores.where(F.col("source") != _HUB)
-        total, moved = real.agg(F.sum(score), F.sum(F.abs(score - F.col("previous")))).first()
+        for _ in range(STEPS_PER_PASS):
+            scores = step(scores, moves, jump)
+        scores = scratch.keep(scores, "scores")
+        totals = scores.agg(F.sum(score), F.sum(F.abs(score - F.col("previous"))), F.avg(lost))
+        total, moved, jump = totals.first()
         error = 2 * damping / (1 - damping) * moved / total
         logger.info("scores are within %.1e of their limit", error)
         if error <= tolerance:
-            break
-    return nodes.join(real, "source").select(node, "out_weight", (score / total).alias("score"))
+            return scores.select(node, "out_weight", (score / total).alias("score"))
 
 
-def _moves(links: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+def link_shares(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The `share` of its score that each `source` passes to each `target` in one step.
 
-    The hub keeps half of its score, or a graph of dead ends would swing back and forth for ever.
-    Every node also passes nothing to itself, which shows the step its previous score.
+    Every node also passes nothing to itself, in the one row that has its `out_weight`.
     """
-    node, hub = F.col("source"), F.lit(_HUB)
     followed = lookup(links.where(F.isnotnull("target")), nodes, ["source"]).select(
         "source", "target", (F.col("weight") / F.col("out_weight") * damping).alias("share")
     )
-    per_node = [
-        (node, hub, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)),
-        (hub, node, F.lit(0.5 / size)),
-        (node, node, F.lit(0.0)),
-    ]
-    waiting = nodes.limit(1).select(hub, hub, F.lit(0.5))
-    others = (*(nodes.select(*move) for move in per_node), waiting)
-    return stacked(followed, *(rows.toDF(*followed.columns) for rows in others))
+    return stacked(followed, nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)}))
 
 
-def _advance(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """The `score` after a pass, and the `previous` one from the step before.
+def step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """Each node's next `score` and its `previous` one.
 
-    Scores leave each step partitioned as the next one needs them, and all steps read the same
-    shuffle of the moves, in which a node has one row per other node at most.
+    The links out of a hub are split over tasks, and those into one are added up before the shuffle.
     """
-    score, stays = F.col("score"), F.col("source") == F.col("target")
-    arrivals = F.sum(score * F.col("share")).alias("score")
-    previous = F.max(F.when(stays, score)).alias("previous")
-    for _ in range(STEPS_PER_PASS):
-        moved = moves.join(scores.hint("merge"), "source")
-        scores = moved.groupBy(F.col("target").alias("source")).agg(arrivals, previous)
-    return scores
+    score, is_own_row = F.col("score"), F.isnotnull("out_weight")
+    moved = lookup(moves, scores.select("source", "score"), ["source"], "inner")
+    return moved.groupBy(F.col("target").alias("source")).agg(
+        (F.sum(score * F.col("share")) + jump).alias("score"),
+        F.max(F.when(is_own_row, score)).alias("previous"),
+        F.max("out_weight").alias("out_weight"),
+    )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.audience import actives, buyers, identity, installs
-from footfall.sources.inputs import read_events
-from footfall.sources.scratch import Scratch
+from footfall.plans.audience import accounts, actives, buyers, identity, installs, value
+from footfall.sources.inputs import read_events, read_input
+from footfall.sources.scratch import Scratch, new_folder
 
 
 def calendar_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,18 @@ def repeat_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The household of each device: all devices that a chain of shared accounts connects."""
     return identity.identity_groups(read_events(spark, data_dir), Scratch(spark))
+
+
+def install_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per device in its first 7, 30, 90 and 365 days, by install month and channel."""
+    return value.install_cohort_value(read_events(spark, data_dir))
+
+
+def device_account_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store which account each device used when, and revise that with the late deliveries."""
+    history = accounts.AccountHistory(spark, output or new_folder(spark, "account-history"))
+    history.add(read_events(spark, data_dir))
+    history.add(read_input(spark, data_dir, "late_app_events"))
+    return history.versions.read()

@@ -3,15 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.plans.estimates import distributions, reach
 from footfall.plans.facts.sessions import session_facts
 from footfall.sources.inputs import read_events
 from footfall.sources.schemas import ddl_of
 from footfall.sources.scratch import new_folder
-from footfall.sources.table import Table
-from footfall.window import Day, ExtractWindow
+from footfall.sources.table import Table, days_since
+from footfall.window import Day
 
 
 def approx_active_users(
@@ -21,10 +20,12 @@ def approx_active_users(
 
     Days before `since` keep their stored sketches and are not read again.
     """
-    days = ExtractWindow.of(since, date.max)
-    fresh = reach.daily_device_sketches(days.rows_of(read_events(spark, data_dir)))
-    table = Table(spark, output or new_folder(spark, "device-sketches"), schema=ddl_of(fresh))
-    table.overwrite(fresh.unionByName(table.read().where(F.col("day") < str(days.start))))
+    log = read_events(spark, data_dir)
+    schema = ddl_of(reach.daily_device_sketches(log))
+    table = Table(spark, output or new_folder(spark, "device-sketches"), "day", schema)
+    days = days_since(since, table)
+    outdated = [day for (day,) in table.partitions() if day >= str(days.start)]
+    table.replace(reach.daily_device_sketches(days.rows_of(log)), outdated)
     return reach.active_devices(table.read())
 
 

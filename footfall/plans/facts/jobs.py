@@ -15,14 +15,14 @@ from footfall.sources.table import Table
 def session_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per session, with channel, business type and funnel marks, by its day."""
     table = Table(spark, output or new_folder(spark, "session-facts"), "session_date")
-    table.overwrite(sessions.session_facts(read_events(spark, data_dir)))
+    table.replace(sessions.session_facts(read_events(spark, data_dir)))
     return table.read()
 
 
 def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each order exactly once, by its day."""
     table = Table(spark, output or new_folder(spark, "order-facts"), "order_date")
-    table.overwrite(orders.order_facts(read_events(spark, data_dir)))
+    table.replace(orders.order_facts(read_events(spark, data_dir)))
     return table.read()
 
 
@@ -38,7 +38,8 @@ def device_sample(
 
     `output` becomes a data folder of its own, on which rule changes can be tried cheaply.
     """
-    table = Table(spark, input_path(output or new_folder(spark, "device-sample"), "app_events"))
-    table.overwrite(devices.sample_devices(read_events(spark, data_dir), fraction))
+    path = input_path(output or new_folder(spark, "device-sample"), "app_events")
+    table = Table(spark, path, "event_date")
+    table.replace(devices.sample_devices(read_events(spark, data_dir), fraction))
     activity = devices.device_activity(table.read())
     return activity.select(DEVICE, "event_rows", "sessions", "first_date", "last_date")

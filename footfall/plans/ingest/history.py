@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.mart.orders import purchase_moments
+from footfall.sources.schemas import EVENT_COLUMNS, ddl, ddl_of, no_rows
 from footfall.sources.table import Table
 
 
@@ -12,7 +13,15 @@ def history_table(spark: SparkSession, path: str) -> Table:
     It keeps each purchase's clock time rather than a count per day, because counts cannot tell a
     purchase that is delivered again from a new one.
     """
-    return Table(spark, path, "event_date")
+    schema = ddl_of(purchase_moments(no_rows(spark, ddl(EVENT_COLUMNS))))
+    return Table(spark, path, "event_date", schema)
+
+
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    table = history_table(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"no purchase history has been stored at {path}")
+    return table.read()
 
 
 def add_purchases(table: Table, events: DataFrame) -> None:

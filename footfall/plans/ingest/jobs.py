@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.ingest import history, late, validation
+from footfall.functions.events import DEVICE, SESSION, TIME
+from footfall.plans.ingest import archive, history, late, repair, validation
 from footfall.plans.ingest.landing import Landing
+from footfall.plans.ingest.log import log_table, stored_log
 from footfall.plans.mart.orders import purchase_history
-from footfall.sources.inputs import check_event_files, read_events, read_input
+from footfall.sources.inputs import check_event_files, input_path, read_events, read_input
 from footfall.sources.schemas import EVENT_COLUMNS
-from footfall.sources.scratch import new_folder
-from footfall.window import Day, ExtractWindow
+from footfall.sources.scratch import Scratch, new_folder
+from footfall.sources.table import Table, days_since
+from footfall.window import DEFAULT_START, Day, as_date
 
 
 def raw_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +35,7 @@ def raw_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge `late_app_events` into a stored copy of the log and return that copy."""
     path = output or new_folder(spark, "merged-log")
-    table = late.stored_log(spark, path, read_events(spark, data_dir))
+    table = stored_log(spark, path, read_events(spark, data_dir))
     late.merge_deliveries(table, read_input(spark, data_dir, "late_app_events"))
     return table.read().select(*EVENT_COLUMNS, "delivery_id")
 
@@ -51,7 +54,31 @@ def purchase_history_upsert(
     Once the history is stored, give `since` so that only the log's newest days are read.
     """
     table = history.history_table(spark, output or new_folder(spark, "purchase-history"))
-    logged = ExtractWindow.of(since, date.max).rows_of(read_events(spark, data_dir))
+    logged = days_since(since, table).rows_of(read_events(spark, data_dir))
     history.add_purchases(table, logged)
     history.add_purchases(table, read_input(spark, data_dir, "late_app_events"))
     return purchase_history(table.read())
+
+
+def session_id_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the log with missing session ids filled in, as a data folder, and show each row's."""
+    path = input_path(output or new_folder(spark, "repaired-log"), "app_events")
+    table = Table(spark, path, "event_date")
+    with Scratch(spark) as scratch:
+        table.replace(repair.repair_sessions(read_events(spark, data_dir), scratch))
+    columns = ("event_date", TIME, DEVICE, "event_name", SESSION, "basis", "gap_micros")
+    return table.read().select(*columns)
+
+
+def log_archival(
+    spark: SparkSession, data_dir: str, oldest: Day = DEFAULT_START, output: str | None = None
+) -> DataFrame:
+    """Archive what no report from the `oldest` day on needs of a stored log, and size both tiers.
+
+    `output` is a data folder, such as that of `nightly_refresh`, and gets a table `archive`.
+    """
+    output = output or new_folder(spark, "archival")
+    live = stored_log(spark, input_path(output, "app_events"), read_events(spark, data_dir))
+    old = log_table(spark, input_path(output, "archive"))
+    archive.archive_old_rows(live, old, as_date(oldest))
+    return archive.tier_sizes(live=live.read(), archive=old.read())

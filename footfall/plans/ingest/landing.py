@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import TIME
 from footfall.operators.grouping import stacked
+from footfall.plans.ingest.log import LINE_COLUMNS, as_logged, log_table
 from footfall.sources.inputs import input_path
 from footfall.sources.schemas import EVENT_COLUMNS, ddl
 from footfall.sources.scratch import Scratch
@@ -15,7 +16,7 @@ from footfall.sources.table import Table
 logger = logging.getLogger(__name__)
 
 LOADED = "loaded"
-LINE = ("file_name", "line_id")
+LINE = tuple(LINE_COLUMNS)
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMATS = {
@@ -66,7 +67,7 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = Table(spark, input_path(folder, "app_events"), "event_date")
+        self.events = log_table(spark, input_path(folder, "app_events"))
         self.quarantine = Table(spark, input_path(folder, "quarantine"))
 
     def load(self, lines: DataFrame) -> None:
@@ -74,15 +75,15 @@ class Landing:
         with Scratch(lines.sparkSession) as scratch:
             parsed = scratch.keep(parse_lines(lines), "parsed")
             logger.info("lines by status: %s", dict(parsed.groupBy("status").count().collect()))
-            self.events.insert_missing(parsed.where(loaded).select(*LINE, *EVENT_COLUMNS), LINE)
+            usable = parsed.where(loaded).select(*LINE, *EVENT_COLUMNS)
+            self.events.insert_missing(as_logged(usable), LINE)
             rejected = parsed.where(~loaded).select(*LINE, "line_text", "status")
             self.quarantine.insert_missing(rejected, LINE)
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far with its status and, if it was usable, its event."""
-        rows = stacked(
-            self.events.read().withColumn("status", F.lit(LOADED)), self.quarantine.read()
-        )
+        loaded = self.events.read().where(F.isnotnull("line_id"))
+        rows = stacked(loaded.withColumn("status", F.lit(LOADED)), self.quarantine.read())
         return rows.select("line_id", "status", *EVENT_COLUMNS)
 
 

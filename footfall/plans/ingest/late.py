@@ -1,12 +1,12 @@
 """Merging late and corrected deliveries into the event log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import DEVICE, PURCHASES, TIME, named
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
-from footfall.sources.schemas import DELIVERY_COLUMNS
+from footfall.plans.ingest.log import as_logged, time_bucket
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
 
@@ -29,35 +29,28 @@ def merged_log(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     return stacked(untouched, newest_versions(deliveries))
 
 
-def stored_log(spark: SparkSession, path: str, log: DataFrame) -> Table:
-    """The copy of the log at `path` that deliveries are merged into. It is made on first use."""
-    table = Table(spark, path, "event_date")
-    if not table.exists():
-        undelivered = {name: F.lit(None).cast(kind) for name, kind in DELIVERY_COLUMNS.items()}
-        table.append(log.withColumns(undelivered))
-    return table
-
-
 def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
-    """Upsert deliveries into a `stored_log`, rewriting only the days that lose rows.
+    """Upsert deliveries into a `stored_log`, rewriting only the partitions that lose rows.
 
     Stored rows remember their delivery and only give way to a later one, so deliveries can be
-    merged in any batches, in any order and more than once.
+    merged in any batches, in any order and more than once, also after a stop.
     """
     with Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(deliveries), "newest")
-        # A correction may be filed under another day but keeps its time. So all days are searched,
-        # and Parquet's statistics skip those with no event in the deliveries' span of time.
-        span = newest.agg(F.min(TIME), F.max(TIME)).first()
-        candidates = table.read().where(F.col(TIME).between(*span))
-        stored = candidates.select(*EVENT_KEY, "event_date", _recency().alias("stored"))
+        # A correction may be filed under another day but keeps its time.
+        times = {str(time) for (time,) in newest.select(time_bucket().number).distinct().collect()}
+        candidates = table.read_partitions({(d, t) for d, t in table.partitions() if t in times})
         offered = newest.select(*EVENT_KEY, _recency().alias("offered"))
-        matches = lookup(stored, offered, EVENT_KEY, "inner", nulls_match=True).distinct()
-        matches = scratch.keep(matches, "matches")
-
-        superseded = F.col("stored") < F.col("offered")
-        fresh = lookup(newest, matches.where(~superseded), EVENT_KEY, "left_anti", nulls_match=True)
-        table.upsert(fresh, EVENT_KEY, replacing=matches.where(superseded))
+        superseded = (_recency() < F.col("offered")).eqNullSafe(True)
+        matches = lookup(candidates, offered, EVENT_KEY, "inner", nulls_match=True)
+        matches = matches.select(*EVENT_KEY, "event_date", superseded.alias("superseded"))
+        matches = scratch.keep(matches.distinct(), "matches")
+
+        current = matches.where("NOT superseded")
+        table.append(as_logged(lookup(newest, current, EVENT_KEY, "left_anti", nulls_match=True)))
+        if losing := table.partitions_of(matches.where("superseded")):
+            stored = lookup(table.read_partitions(losing), offered, EVENT_KEY, nulls_match=True)
+            table.rewrite(stored.where(~superseded).drop("offered"), losing)
 
 
 def delivery_delays(log: DataFrame, deliveries: DataFrame) -> DataFrame:

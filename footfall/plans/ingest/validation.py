@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions.amounts import amount_of
 from footfall.functions.events import DEVICE, PLATFORMS, PURCHASES, SESSION, TIME, named
 from footfall.functions.text import is_filled
+from footfall.operators.grouping import side_by_side
+from footfall.operators.lookup import lookup
 from footfall.sources.schemas import EVENT_COLUMNS
 
 
@@ -21,26 +23,20 @@ def daily_defects(events: DataFrame) -> DataFrame:
         "no_transaction": F.isnull("transaction_id") & bought,
         "bad_amount": F.isnotnull("value") & bought & amount_of("value").isNull(),
     }
-    distinct_rows = events.groupBy("event_date", TIME, *_fingerprint()).agg(
-        F.count("*").alias("copies"),
-        *(F.bool_or(test).alias(name) for name, test in defects.items()),
-    )
-    copies = F.col("copies")
-    return distinct_rows.groupBy("event_date").agg(
-        F.sum(copies).alias("total_rows"),
-        F.sum(copies - 1).alias("repeated_rows"),
-        *(F.sum(F.when(F.col(name), copies).otherwise(0)).alias(name) for name in defects),
-    )
-
-
-def _fingerprint() -> list[Column]:
-    """128 bits that stand for a whole row, so that its texts need not be shuffled.
-
-    They only have to tell apart the rows of a single microsecond. The hash function skips nulls,
-    so it is also given which columns are null.
-    """
-    nulls = [F.isnull(name) for name in EVENT_COLUMNS]
-    return [
-        F.xxhash64(F.lit(half), *nulls, *EVENT_COLUMNS).alias(f"fingerprint_{half}")
-        for half in range(2)
-    ]
+    counts = (F.count_if(test).alias(name) for name, test in defects.items())
+    days = events.groupBy("event_date").agg(F.count("*").alias("total_rows"), *counts)
+    days = side_by_side(["event_date"], days, _repeated_rows(events)).fillna(0)
+    return days.select("event_date", "total_rows", "repeated_rows", *defects)
+
+
+def _repeated_rows(events: DataFrame) -> DataFrame:
+    """Rows are compared in all their columns, but only those whose hash occurs twice."""
+    key = ["event_date", "row_hash"]
+    hashed = events.withColumn("row_hash", _row_hash())
+    suspects = hashed.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    copies = lookup(hashed, suspects, key, "left_semi").groupBy(*EVENT_COLUMNS).count()
+    return copies.groupBy("event_date").agg(F.sum(F.col("count") - 1).alias("repeated_rows"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64(*EVENT_COLUMNS)

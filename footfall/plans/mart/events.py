@@ -1,6 +1,6 @@
 """Row-by-row reading of the raw log, and the merging of an event's copies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.divisions import DIVISIONS, OTHERS, division_of
@@ -45,9 +45,14 @@ def classified_events(events: DataFrame) -> DataFrame:
 
 
 def started_session_events(events: DataFrame) -> DataFrame:
-    """The rows, notifications aside, of sessions that logged their start under its exact name."""
+    """The rows, notifications aside, of sessions that logged their start."""
+    return of_started_sessions(events.where(is_traffic()), events)
+
+
+def of_started_sessions(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows whose session has a start among the events, under its exact name."""
     started = events.where(named_exactly(SESSION_STARTS)).select(SESSION).distinct()
-    return lookup(events.where(is_traffic()), started, [SESSION], "left_semi")
+    return lookup(rows, started, [SESSION], "left_semi")
 
 
 def digested(events: DataFrame) -> DataFrame:
@@ -80,17 +85,22 @@ def distinct_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     rows = with_revenue(digested(events), orders)
     per_item = rows.select("*", F.posexplode_outer("items").alias("position", "item"))
     division = F.when(F.isnotnull("position"), DIVISIONS.only(division_of("item")))
-    merged = per_item.groupBy(*EVENT).agg(
-        F.bool_or("traffic").alias("traffic"),
-        F.bool_or("logged_in").alias("logged_in"),
-        F.bit_or(BIZ_TYPES.only("biz_type")).alias("biz_types"),
-        F.bit_or(division).alias("divisions"),
-    )
     shared = F.bit_or("divisions").over(Window.partitionBy(*INSTANT, "stretch"))
     return (
-        merged.withColumn("stretch", slot_start(TIME, STRETCH))
+        merged_copies(per_item, division)
         .repartition(DEVICE, "stretch")
         .withColumn("divisions", F.coalesce(shared, F.lit(DIVISIONS.bits(OTHERS))))
         .where("traffic")
         .drop("traffic")
     )
+
+
+def merged_copies(rows: DataFrame, divisions: Column) -> DataFrame:
+    """One row per `EVENT` of priced `digested` rows, each of which has a set of divisions."""
+    merged = rows.groupBy(*EVENT).agg(
+        F.bool_or("traffic").alias("traffic"),
+        F.bool_or("logged_in").alias("logged_in"),
+        F.bit_or(BIZ_TYPES.only("biz_type")).alias("biz_types"),
+        F.bit_or(divisions).alias("divisions"),
+    )
+    return merged.withColumn("stretch", slot_start(TIME, STRETCH))

@@ -18,6 +18,10 @@ def _window_events(spark: SparkSession, data_dir: str, start: Day, end: Day) ->
     return ExtractWindow.of(start, end).rows_of(read_events(spark, data_dir))
 
 
+def _mart(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Mart:
+    return Mart.of(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark))
+
+
 def item_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
@@ -85,28 +89,30 @@ def enriched_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Events per item with channel, division and order revenue, before copies are merged."""
-    return stages.enriched_events(_window_events(spark, data_dir, start, end))
+    raw = _window_events(spark, data_dir, start, end)
+    channels, revenue = campaigns.session_channels(raw), orders.order_revenue(raw)
+    return stages.enriched_events(raw, items.item_events(raw), channels, revenue)
 
 
 def consolidated_events(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Distinct events with their device's login and their session's business type."""
-    return stages.consolidated_events(_window_events(spark, data_dir, start, end))
+    return stages.consolidated_events(_mart(spark, data_dir, start, end))
 
 
 def cart_add_index(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """When each session first put something of each division in its cart, per day."""
-    return stages.cart_add_index(_window_events(spark, data_dir, start, end))
+    return stages.cart_add_index(consolidated_events(spark, data_dir, start, end))
 
 
 def session_days(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """What each session's events inherit per day: channel, business type, login and cart."""
-    return stages.session_overview(_window_events(spark, data_dir, start, end), Scratch(spark))
+    return stages.session_overview(_mart(spark, data_dir, start, end))
 
 
 def purchase_history(
@@ -121,7 +127,7 @@ def mart_rows(
     spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
 ) -> DataFrame:
     """Consolidated events, repeated per cart division and per purchase day of their device."""
-    return Mart(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark)).rows()
+    return _mart(spark, data_dir, start, end).rows()
 
 
 def daily_mart(
@@ -130,11 +136,15 @@ def daily_mart(
     start: Day = DEFAULT_START,
     end: Day = DEFAULT_END,
     output: str | None = None,
+    started_only: bool = False,
 ) -> DataFrame:
-    """Store the mart by day in `output`, replacing the window's days, and return them."""
+    """Store the mart by day in `output`, replacing the window's days, and return them.
+
+    `started_only` leaves out the sessions whose start was not logged.
+    """
     window = ExtractWindow.of(start, end)
     table = Table(spark, output or new_folder(spark, "daily-mart"), "event_date")
     with Scratch(spark) as scratch:
-        mart = Mart(read_events(spark, data_dir), window, scratch)
+        mart = Mart.of(read_events(spark, data_dir), window, scratch, started_only)
         table.replace(mart.daily(), window.days, balanced=True)
     return table.read(window.days)

@@ -42,10 +42,14 @@ def with_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def is_purchase_history() -> Column:
+    return named_exactly(PURCHASES) & F.isnotnull("line_items")
+
+
 def purchase_moments(events: DataFrame) -> DataFrame:
     """The day, buyer and clock time of every purchase row that counts as history."""
     biz_type = purchase_biz_type().alias("biz_type")
-    return events.where(named_exactly(PURCHASES) & F.isnotnull("line_items")).select(
+    return events.where(is_purchase_history()).select(
         "event_date", "platform", biz_type, DEVICE, "max_event_time_pst"
     )
 

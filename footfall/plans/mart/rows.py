@@ -7,7 +7,6 @@ works with their number (see `footfall.plans.report.summary`).
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from footfall.functions.shoppers import login_status
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.campaigns import session_channels
-from footfall.plans.mart.events import INSTANT, distinct_events
+from footfall.plans.mart.events import INSTANT, distinct_events, of_started_sessions
 from footfall.plans.mart.orders import (
     history_repeats,
     order_revenue,
@@ -32,6 +31,7 @@ from footfall.plans.mart.sessions import (
     cart_divisions,
     consolidated_biz_types,
     session_days,
+    with_device_login,
 )
 from footfall.plans.mart.visits import CART_SCREENS, condense, elapsed_micros, is_first_open
 from footfall.sources.scratch import Scratch
@@ -82,24 +82,34 @@ def consolidate(events: DataFrame) -> DataFrame:
 
 
 class Mart:
-    """The mart of one window of the raw log. Stages with several readers are kept in `scratch`."""
-
-    def __init__(self, log: DataFrame, window: ExtractWindow, scratch: Scratch):
-        self._events = window.rows_of(log)
-        self._purchases = window.lookback.rows_of(purchase_moments(log))
-        self._scratch = scratch
-
-    @cached_property
-    def events(self) -> DataFrame:
-        """The window's `distinct_events`."""
-        events = distinct_events(self._events, order_revenue(self._events))
-        return self._scratch.keep(events, "events")
-
-    @cached_property
-    def sessions(self) -> DataFrame:
-        """The window's `session_days`."""
-        sessions = session_days(condense(self.events), session_channels(self._events))
-        return self._scratch.keep(sessions, "sessions")
+    """The mart of a window's `distinct_events`, `session_channels` and look-back purchases.
+
+    The report takes the same steps up to `sessions`. Stages with several readers go to `scratch`.
+    """
+
+    def __init__(
+        self, events: DataFrame, channels: DataFrame, purchases: DataFrame, scratch: Scratch
+    ):
+        self.events = scratch.keep(events, "events")
+        self.sessions = scratch.keep(session_days(condense(self.events), channels), "sessions")
+        self._purchases = purchases
+
+    @classmethod
+    def of(
+        cls, log: DataFrame, window: ExtractWindow, scratch: Scratch, started_only: bool = False
+    ) -> "Mart":
+        """The mart of a window of the raw log, or only of its sessions with a logged start."""
+        raw = window.rows_of(log)
+        events = distinct_events(raw, order_revenue(raw))
+        if started_only:
+            events = of_started_sessions(events, raw)
+        purchases = window.lookback.rows_of(purchase_moments(log))
+        return cls(events, session_channels(raw), purchases, scratch)
+
+    def consolidated(self) -> DataFrame:
+        """Distinct events per division, with their device's login and session's business type."""
+        rows = with_device_login(_in_sessions(self.events, self.sessions), self.events)
+        return rows.withColumn("login_status", login_status("device_logged_in"))
 
     def rows(self) -> DataFrame:
         """The mart with all its repeats."""

@@ -26,19 +26,23 @@ def imposed_biz_types(rows: DataFrame) -> DataFrame:
     return special.groupBy(SESSION).agg(leading.alias("session_biz_type"))
 
 
-def session_days(visits: DataFrame, channels: DataFrame) -> DataFrame:
+def session_days(
+    visits: DataFrame, channels: DataFrame, logins: DataFrame | None = None
+) -> DataFrame:
     """One row per session and day of the visits; a day's sessionless visits share one.
 
     From the whole session come `channel_group3`, `session_biz_type`, `session_logged_in` (any of
     its devices ever logged in) and `session_started` (its opening event was logged). From that
     day alone come `day_first_opened` and `cart_<division>`, the time of the first cart addition.
+    If the visits are not all of their devices', give the devices' `logged_in` rows as `logins`.
     """
     as_consumer = BIZ_TYPES.has("biz_types", B2C)
     facts = {name: F.bool_or(name) for name in ("device_logged_in", "started", "first_opened")}
     facts["biz_types"] = F.bit_or("biz_types")
     for added in (f"added_{division}" for division in DIVISIONS):
         facts |= {added: F.min(added), f"b2c_{added}": F.min(F.when(as_consumer, F.col(added)))}
-    per_day = with_device_login(visits, visits).groupBy(*SESSION_DAY).agg(*aliased(facts))
+    visits = with_device_login(visits, visits if logins is None else logins)
+    per_day = visits.groupBy(*SESSION_DAY).agg(*aliased(facts))
 
     # By now a session has one row per day, so even a robot's fits into one window.
     def over_session(total: Column) -> Column:

@@ -9,14 +9,9 @@ from footfall.functions.divisions import DIVISIONS, OTHERS, division_of
 from footfall.functions.events import CART_ADDS, DEVICE, SESSION, TIME, named
 from footfall.functions.shoppers import login_status
 from footfall.operators.lookup import lookup
-from footfall.plans.mart.campaigns import session_channels
-from footfall.plans.mart.events import INSTANT, digested, distinct_events
-from footfall.plans.mart.items import item_events
-from footfall.plans.mart.orders import order_revenue, with_revenue
-from footfall.plans.mart.rows import MART_SESSION, as_published, consolidate
-from footfall.plans.mart.sessions import imposed_biz_types, session_days, with_device_login
-from footfall.plans.mart.visits import condense
-from footfall.sources.scratch import Scratch
+from footfall.plans.mart.events import INSTANT, digested
+from footfall.plans.mart.orders import with_revenue
+from footfall.plans.mart.rows import MART_SESSION, Mart, as_published
 
 STAGE_COLUMNS = (
     "country_cd",
@@ -40,46 +35,40 @@ STAGE_COLUMNS = (
 )
 
 
-def enriched_events(events: DataFrame) -> DataFrame:
+def enriched_events(
+    events: DataFrame, items: DataFrame, channels: DataFrame, orders: DataFrame
+) -> DataFrame:
     """Every row but notifications, once per item, with channel, division and order revenue."""
-    items = item_events(events).select(
+    items = items.select(
         TIME,
         DEVICE,
         F.lower("event_name").alias("event_name"),
         division_of("item").alias("product_division"),
     )
-    rows = with_revenue(digested(events).where("traffic"), order_revenue(events))
-    rows = lookup(lookup(rows, session_channels(events), [SESSION]), items, INSTANT)
+    rows = with_revenue(digested(events).where("traffic"), orders)
+    rows = lookup(lookup(rows, channels, [SESSION]), items, INSTANT)
     rows = rows.fillna({"channel_group3": DIRECT, "product_division": OTHERS})
     rows = rows.withColumn("login_status", F.when(F.col("logged_in"), "LOGIN"))
     return as_published(rows, STAGE_COLUMNS)
 
 
-def consolidated_events(events: DataFrame) -> DataFrame:
-    """Distinct events per division, with their device's login and session's business type."""
-    evidence = digested(events)
-    sessions = session_channels(events).join(imposed_biz_types(evidence), SESSION, "full")
-    rows = lookup(distinct_events(events, order_revenue(events)), sessions, [SESSION])
-    rows = consolidate(with_device_login(rows, evidence)).fillna({"channel_group3": DIRECT})
-    rows = rows.withColumn("login_status", login_status("device_logged_in"))
-    return as_published(rows, STAGE_COLUMNS)
+def consolidated_events(mart: Mart) -> DataFrame:
+    return as_published(mart.consolidated(), STAGE_COLUMNS)
 
 
-def cart_add_index(events: DataFrame) -> DataFrame:
+def cart_add_index(consolidated: DataFrame) -> DataFrame:
     """Each session's first cart addition per day, business type, division and channel."""
     return (
-        consolidated_events(events)
-        .where(named(CART_ADDS))
+        consolidated.where(named(CART_ADDS))
         .groupBy("event_date", MART_SESSION, "biz_type", "product_division", "channel_group3")
         .agg(F.min(TIME).alias("atc_time"))
     )
 
 
-def session_overview(events: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `session_days` in the mart's terms, with the size and first time of the day's cart."""
-    visits = scratch.keep(condense(distinct_events(events, order_revenue(events))), "visits")
+def session_overview(mart: Mart) -> DataFrame:
+    """The mart's sessions in its own terms, with the size and first time of the day's cart."""
     carts = [f"cart_{division}" for division in DIVISIONS]
-    return session_days(visits, session_channels(events)).select(
+    return mart.sessions.select(
         F.col(SESSION).alias(MART_SESSION),
         "event_date",
         "channel_group3",

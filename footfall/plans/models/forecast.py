@@ -1,52 +1,57 @@
 """Next week's daily visits per platform.
 
-A day is forecast by the same weekday of recent weeks, each carried forward at part of the recent
-weekly growth. All of it goes by medians of logarithms, so a sale or outage does not throw it off.
+A day is forecast as the current level times its weekday's usual lift. Both are weighted means of
+logarithms over every earlier day, in which old days fade and a sale or an outage hardly counts.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.plans.quality.anomalies import daily_visits, with_quiet_days
-from footfall.window import ExtractWindow
 
 HORIZON_DAYS = 7
-RECENT_WEEKS = 3
 
-# Growth measured over so few weeks is partly noise, so only this share of it is carried forward.
-GROWTH_DAMPING = 0.5
+# The level moves quickly, and the weekly pattern slowly.
+LEVEL_HALF_LIFE_DAYS = 5
+LIFT_HALF_LIFE_DAYS = 56
 
-# Nine in ten normal values lie within this many median absolute deviations of the median.
-_RANGE_WIDTH = 2.44
+# A day that is this far from the median of the week around it, in logarithms, counts half.
+_UNUSUAL = 0.35
+# Nine in ten normal values lie within 1.64 deviations; the rest allows for errors in the estimates.
+_RANGE_WIDTH = 2.2
 
 
 def visit_forecast(events: DataFrame, first_day: date) -> DataFrame:
     """For the week from `first_day`: `actual` visits, their `forecast` and its 90% range."""
-    span = ExtractWindow(
-        first_day - timedelta(weeks=RECENT_WEEKS), first_day + timedelta(days=HORIZON_DAYS - 1)
-    )
-    days = F.explode(F.sequence(F.lit(span.start), F.lit(span.end))).alias("visit_date")
-    calendar = events.sparkSession.range(1, numPartitions=1).select(days)
-    visits = with_quiet_days(daily_visits(span.rows_of(events)), calendar)
+    last_day = first_day + timedelta(days=HORIZON_DAYS - 1)
+    visits = daily_visits(events.where(F.col("event_date") <= str(last_day)))
+    start = F.least(F.min("visit_date"), F.lit(first_day - timedelta(weeks=1)))
+    days = visits.agg(F.sequence(start, F.lit(last_day)).alias("days"))
+    visits = with_quiet_days(visits, days.select(F.explode("days").alias("visit_date")))
 
-    is_past = F.col("visit_date") < first_day
+    # A platform has one row per day, so these windows are bounded by the calendar.
     platform = Window.partitionBy("platform")
-    in_order = platform.orderBy("visit_date")
-    level, change, growth, expected = map(F.col, ("level", "change", "growth", "expected"))
-    carried = [
-        F.lag(level, 7 * weeks).over(in_order) + growth * weeks * GROWTH_DAMPING
-        for weeks in range(1, RECENT_WEEKS + 1)
-    ]
-    spread = F.col("deviation") * _RANGE_WIDTH
+    weekday = Window.partitionBy("platform", F.dayofweek("visit_date"))
+    week_around = platform.orderBy("visit_date").rowsBetween(-3, 3)
+    is_past = F.col("visit_date") < first_day
+    seen, usual, lift, level = map(F.col, ("seen", "usual", "lift", "level"))
+
+    def mean(value: Column, half_life: int, days: WindowSpec) -> Column:
+        # The logarithm of a larger count is less noisy.
+        trust = F.exp(usual) / (1 + ((seen - usual) / _UNUSUAL) ** 6)
+        weight = trust * F.pow(0.5, F.datediff(F.lit(first_day), "visit_date") / half_life)
+        return F.sum(weight * value).over(days) / F.sum(weight).over(days)
+
+    expected, spread = level + lift, F.sqrt("variance") * _RANGE_WIDTH
     bounds = {"forecast": expected, "low": expected - spread, "high": expected + spread}
     return (
-        visits.withColumn("level", F.when(is_past, F.log1p("shopper_visit")))
-        .withColumn("change", level - F.lag(level, 7).over(in_order))
-        .withColumn("growth", F.median(change).over(platform))
-        .withColumn("deviation", F.median(F.abs(change - growth)).over(platform))
-        .withColumn("expected", F.sort_array(F.array(*carried))[RECENT_WEEKS // 2])
+        visits.withColumn("seen", F.when(is_past, F.log1p("shopper_visit")))
+        .withColumn("usual", F.percentile(seen, 0.5).over(week_around))
+        .withColumn("lift", mean(seen - usual, LIFT_HALF_LIFE_DAYS, weekday))
+        .withColumn("level", mean(seen - lift, LEVEL_HALF_LIFE_DAYS, platform))
+        .withColumn("variance", mean((seen - expected) ** 2, LEVEL_HALF_LIFE_DAYS, platform))
         .where(~is_past)
         .select(
             "visit_date",

@@ -8,6 +8,7 @@ them is linear in the log, and no device is ever scored against the whole catalo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import or_zero
 from footfall.functions.events import DEVICE
 from footfall.operators.grouping import stacked, top_per_group
 from footfall.operators.lookup import lookup
@@ -17,8 +18,6 @@ from footfall.sources.scratch import Scratch
 
 # Every item is taken to have this many more links than were seen, which damps rarely seen items.
 UNSEEN_LINKS = 30
-# A smaller share of an item's links is chance rather than affinity.
-MIN_AFFINITY = 0.02
 # The score of an item that every device has viewed, before any affinity.
 POPULARITY_WEIGHT = 0.5
 
@@ -35,11 +34,8 @@ def item_affinities(links: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     totals = pairs.groupBy("item").agg((F.sum("weight") + UNSEEN_LINKS).alias("total"))
-    return (
-        lookup(pairs, totals, ["item"])
-        .select("item", "partner", (F.col("weight") / F.col("total")).alias("affinity"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-    )
+    affinity = (F.col("weight") / F.col("total")).alias("affinity")
+    return lookup(pairs, totals, ["item"]).select("item", "partner", affinity)
 
 
 def popularity_ranking(views: DataFrame) -> DataFrame:
@@ -63,8 +59,8 @@ def recommend(events: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     """The best-scoring items that each viewing device has not viewed.
 
     Items without affinity score by popularity alone. Of those, only the first `places` that a
-    device has not viewed can make its list, so the candidates give the exact top. Even a robot's
-    candidates are bounded by the catalogue, and they are only unpacked after the shuffle.
+    device has not viewed can make its list, so the candidates give the exact top. Every link
+    counts. Scores are added up by device and item, which spreads a robot's over all tasks.
     """
     events = events.where(F.isnotnull(DEVICE))
     views = scratch.keep(item_views(events).select(DEVICE, "item").distinct(), "views")
@@ -74,28 +70,19 @@ def recommend(events: DataFrame, places: int, scratch: Scratch) -> DataFrame:
     depth = views.groupBy(DEVICE).agg((F.count("*") + places).alias("depth"))
     ranks = depth.select(DEVICE, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
     popular = lookup(ranks, ranking, ["rank"], "inner").select(DEVICE, "item", "popularity")
-    viewed = lookup(views, scratch.keep(_partner_lists(affinities, ranking), "partners"), ["item"])
+    partners = lookup(affinities, ranking.withColumnRenamed("item", "partner"), ["partner"])
+    partners = scratch.keep(partners.drop("rank"), "partners")
+    related = lookup(views, partners, ["item"], "inner").withColumn("item", F.col("partner"))
 
-    # A viewed item enters without a popularity, which is what marks it below.
-    itself = F.struct("item", F.lit(0.0).alias("affinity"), "popularity")
+    # A viewed item enters without a popularity, which is what marks it.
     scores = (
-        stacked(popular, viewed)
-        .repartition(DEVICE)
-        .select(DEVICE, F.inline(F.array_append(F.coalesce("partners", F.array()), itself)))
+        stacked(popular, related, views)
         .groupBy(DEVICE, "item")
         .agg(
-            (F.sum("affinity") + F.max("popularity")).alias("score"),
+            (or_zero(F.sum("affinity")) + F.max("popularity")).alias("score"),
             F.bool_or(F.isnull("popularity")).alias("viewed"),
         )
         .where(~F.col("viewed"))
     )
     best = top_per_group(scores, [DEVICE], [F.desc("score"), F.asc("item")], places)
     return best.select(DEVICE, "place", "item", "score")
-
-
-def _partner_lists(affinities: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Each item's `partners`. Its affinities sum to less than one, so the list is short."""
-    popularity = ranking.select(F.col("item").alias("partner"), "popularity")
-    partner = F.struct(F.col("partner").alias("item"), "affinity", "popularity")
-    scored = lookup(affinities, popularity, ["partner"])
-    return scored.groupBy("item").agg(F.collect_list(partner).alias("partners"))

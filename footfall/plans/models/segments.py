@@ -54,4 +54,6 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
             fits.append(model)
         if len(fits) == STARTS:
             break
-    return min(fits or [model], key=lambda fit: fit.summary.trainingCost)
+    if not fits:
+        raise RuntimeError(f"each of {MAX_STARTS} starts left one of {segments} segments empty")
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

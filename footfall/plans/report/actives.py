@@ -1,6 +1,6 @@
 """The report's daily, weekly and monthly active devices. They only see the window's days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import ACTIVITY, DEVICE, SESSION, named
@@ -10,13 +10,19 @@ from footfall.operators.lookup import lookup
 from footfall.plans.mart.events import classified_events
 from footfall.plans.mart.sessions import imposed_biz_types
 from footfall.plans.report.cells import SEGMENT
+from footfall.plans.report.summary import Summary
 
-_PERIOD_MEASURES = {
+PERIOD = ("biz_type", "platform", "period")
+PERIOD_MEASURES = {
     "event_date_wau": "adobe_app_weekly_active_user",
     "event_date_mau": "adobe_app_monthly_active_user",
 }
 
 
+def period_keys(day: str = "event_date") -> dict[str, Column]:
+    return {"event_date_wau": week_key(day), "event_date_mau": month_key(day)}
+
+
 def active_users(events: DataFrame) -> DataFrame:
     """Active devices of each segment's day, week and month, straight from a window's events.
 
@@ -30,12 +36,18 @@ def active_users(events: DataFrame) -> DataFrame:
     return active_counts(visits)
 
 
+def summary_actives(summary: Summary) -> DataFrame:
+    """The same counts from a mart's summary."""
+    device = F.when(F.col("active") != 0, F.col(DEVICE))
+    return active_counts(summary.visits.withColumn(DEVICE, device))
+
+
 def active_counts(visits: DataFrame) -> DataFrame:
     """One row per segment of `visits`, which name their device only if it was active.
 
     Weekly and monthly counts are only published for known platforms.
     """
-    periods = {"event_date_wau": week_key("event_date"), "event_date_mau": month_key("event_date")}
+    periods = period_keys()
     audience, day = ["biz_type", "platform"], [*SEGMENT, *periods]
     counts = (
         visits.withColumns(periods)
@@ -46,7 +58,7 @@ def active_counts(visits: DataFrame) -> DataFrame:
     # A period's own row has the largest count of all rows that carry its key.
     of_period = {
         measure: F.max("adobe_app_active_user").over(Window.partitionBy(*audience, period))
-        for period, measure in _PERIOD_MEASURES.items()
+        for period, measure in PERIOD_MEASURES.items()
     }
     published = {name: F.when(F.isnotnull("platform"), count) for name, count in of_period.items()}
     return counts.withColumns(published).where(F.isnotnull("event_date"))

@@ -1,14 +1,19 @@
 """The report and its measures, run on a data folder for the days from `start` to `end`.
 
-Jobs that publish write to the table at `output`, or to a new one in the shared folder.
+Jobs that publish write to the table at `output`, or to a new one in the shared folder. Given a
+`mart`, the output of `daily_mart` for the same days, a job reads that instead of the raw log.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.ingest.history import history_table
-from footfall.plans.ingest.late import merged_log
+from footfall.plans.ingest.history import stored_history
+from footfall.plans.ingest.landing import Landing
+from footfall.plans.ingest.late import merge_deliveries, merged_log
+from footfall.plans.ingest.log import stored_log
 from footfall.plans.mart.jobs import daily_mart
-from footfall.plans.report import actives, layout, measures, publish, volumes
+from footfall.plans.report import actives, audit, layout, measures, publication, publish, volumes
 from footfall.plans.report.stored_mart import summarize_mart
 from footfall.plans.report.summary import Summary, summarize_log, window_visits
 from footfall.sources.inputs import read_events, read_input
@@ -16,15 +21,22 @@ from footfall.sources.scratch import Scratch, new_folder
 from footfall.sources.table import Table
 from footfall.window import DEFAULT_DAY, DEFAULT_END, DEFAULT_START, Day, ExtractWindow
 
+DEFAULT_LAST_EXPORT = date(2024, 11, 6)
+
 
-def _summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summary:
-    return summarize_log(read_events(spark, data_dir), ExtractWindow.of(start, end), Scratch(spark))
+def _summary(
+    spark: SparkSession, data_dir: str, start: Day, end: Day, mart: str | None, keep: bool = True
+) -> Summary:
+    """Unless it is kept, Spark only works out the columns that the summary's one reader needs."""
+    window, scratch = ExtractWindow.of(start, end), Scratch(spark)
+    if mart:
+        return summarize_mart(_stored_mart(spark, mart, window), scratch)
+    visits = window_visits(read_events(spark, data_dir), window, scratch)
+    return Summary.of(scratch.keep(visits, "summary") if keep else visits)
 
 
-def _single_use_summary(spark: SparkSession, data_dir: str, start: Day, end: Day) -> Summary:
-    """A summary that is not stored, so that Spark only works out the columns its reader needs."""
-    log, window = read_events(spark, data_dir), ExtractWindow.of(start, end)
-    return Summary.of(window_visits(log, window, Scratch(spark)))
+def _stored_mart(spark: SparkSession, path: str, window: ExtractWindow) -> DataFrame:
+    return window.rows_of(Table(spark, path, "event_date").read())
 
 
 def traffic_report(
@@ -34,16 +46,27 @@ def traffic_report(
     end: Day = DEFAULT_END,
     output: str | None = None,
     history: str | None = None,
+    mart: str | None = None,
+    started_only: bool = False,
 ) -> DataFrame:
     """Publish the daily traffic report for a window and return its rows in presentation order.
 
     `history` may name the output of `purchase_history_upsert`. The log is then only read for the
-    window itself, and not for the two years before it.
+    window itself, and not for the two years before it. `started_only` leaves out the sessions whose
+    start was not logged. A stored `mart` has settled both already.
     """
+    if mart and (history or started_only):
+        raise ValueError("history and started_only cannot change a mart that is already stored")
     window = ExtractWindow.of(start, end)
     table = publish.report_table(spark, output or new_folder(spark, "traffic-report"))
-    purchases = history_table(spark, history).read() if history else None
-    publish.publish(read_events(spark, data_dir), window, table, purchases)
+    with Scratch(spark) as scratch:
+        if mart:
+            summary = summarize_mart(_stored_mart(spark, mart, window), scratch)
+        else:
+            log = read_events(spark, data_dir)
+            purchases = stored_history(spark, history) if history else None
+            summary = summarize_log(log, window, scratch, purchases, started_only)
+        publish.store(layout.full_report(summary), window.days, table)
     return layout.in_presentation_order(table.read(window.days))
 
 
@@ -53,9 +76,64 @@ def report_daily_run(
     day: Day = DEFAULT_DAY,
     output: str | None = None,
     history: str | None = None,
+    mart: str | None = None,
+    started_only: bool = False,
 ) -> DataFrame:
     """Publish one day of the report, leaving the other stored days alone."""
-    return traffic_report(spark, data_dir, day, day, output, history)
+    return traffic_report(spark, data_dir, day, day, output, history, mart, started_only)
+
+
+def report_started_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the report for only those sessions whose start was logged."""
+    return traffic_report(spark, data_dir, start, end, output, started_only=True)
+
+
+def nightly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_LAST_EXPORT,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the landed lines into a stored log, merge the late deliveries and publish the report.
+
+    `output` gets the log, the quarantine and the `report`. Every step may safely be repeated.
+    """
+    output = output or new_folder(spark, "nightly")
+    landing = Landing(spark, output)
+    log = stored_log(spark, landing.events.path, read_events(spark, data_dir))
+    landing.load(read_input(spark, data_dir, "landed_lines"))
+    merge_deliveries(log, read_input(spark, data_dir, "late_app_events"))
+    return traffic_report(spark, output, start, end, f"{output}/report")
+
+
+def dashboard_publication(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Backfill into the subfolder `report`, and list what a plain reader sees after each run."""
+    output = output or new_folder(spark, "publication")
+    table = publish.backfill_table(spark, f"{output}/report")
+    runs = publish.planned_runs(read_input(spark, data_dir, "extract_params"))
+    log = read_events(spark, data_dir)
+    return publication.publish_and_observe(log, runs, table, f"{output}/views")
+
+
+def report_stage_audit(
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep every stage of a report run in a new folder, and show its rows, ids and revenue."""
+    log, folder = read_events(spark, data_dir), output or new_folder(spark, "stages")
+    return audit.stage_figures(audit.keep_stages(log, ExtractWindow.of(start, end), folder))
 
 
 def report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,64 +175,98 @@ def report_from_mart(
     if mart is None:
         rows = daily_mart(spark, data_dir, start, end)
     else:
-        rows = Table(spark, mart).read(ExtractWindow.of(start, end).days)
+        rows = _stored_mart(spark, mart, ExtractWindow.of(start, end))
     return layout.in_presentation_order(layout.full_report(summarize_mart(rows, Scratch(spark))))
 
 
 def report_total(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """The report's rows over all channels, with installs, actives, buyers and time spent."""
-    return layout.total_rows(_summary(spark, data_dir, start, end))
+    return layout.total_rows(_summary(spark, data_dir, start, end, mart))
 
 
 def report_channel(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """The report's rows per marketing channel."""
-    return layout.channel_rows(_summary(spark, data_dir, start, end))
+    return layout.channel_rows(_summary(spark, data_dir, start, end, mart))
 
 
 def funnel_counts(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """Sessions per funnel step, orders and revenue, with division and channel subtotals."""
-    return measures.funnel_counts(_summary(spark, data_dir, start, end))
+    return measures.funnel_counts(_summary(spark, data_dir, start, end, mart))
 
 
 def visitor_counts(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """Devices per day that installed, removed, visited, logged in or bought."""
-    return measures.visitor_counts(_single_use_summary(spark, data_dir, start, end))
+    return measures.visitor_counts(_summary(spark, data_dir, start, end, mart, keep=False))
 
 
 def new_vs_existing_buyers(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """Buying devices per day with and without a purchase in the two years before."""
-    return measures.buyer_counts(_summary(spark, data_dir, start, end))
+    return measures.buyer_counts(_summary(spark, data_dir, start, end, mart))
 
 
 def active_users(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """The report's daily, weekly and monthly active devices."""
+    if mart:
+        return actives.summary_actives(_summary(spark, data_dir, start, end, mart))
     return actives.active_users(ExtractWindow.of(start, end).rows_of(read_events(spark, data_dir)))
 
 
 def time_spent(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """Mean session length per day and division, in units of ten seconds."""
-    return measures.time_spent(_single_use_summary(spark, data_dir, start, end))
+    return measures.time_spent(_summary(spark, data_dir, start, end, mart, keep=False))
 
 
 def revenue_overcount_audit(
-    spark: SparkSession, data_dir: str, start: Day = DEFAULT_START, end: Day = DEFAULT_END
+    spark: SparkSession,
+    data_dir: str,
+    start: Day = DEFAULT_START,
+    end: Day = DEFAULT_END,
+    mart: str | None = None,
 ) -> DataFrame:
     """By how much the report's revenue exceeds that of its orders counted once."""
-    return measures.revenue_overcount(_single_use_summary(spark, data_dir, start, end))
+    return measures.revenue_overcount(_summary(spark, data_dir, start, end, mart, keep=False))
 
 
 def extract_window_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import ALL_CHANNELS
+from footfall.functions.columns import or_zero
 from footfall.functions.divisions import ALL_DIVISIONS
-from footfall.functions.events import DEVICE
 from footfall.operators.grouping import side_by_side
+from footfall.operators.lookup import lookup
 from footfall.plans.mart.rows import COUNTRY
 from footfall.plans.report import measures
-from footfall.plans.report.actives import active_counts
+from footfall.plans.report.actives import PERIOD, PERIOD_MEASURES, period_keys, summary_actives
 from footfall.plans.report.cells import CELL
 from footfall.plans.report.summary import Summary
 
@@ -73,13 +74,12 @@ def full_report(summary: Summary) -> DataFrame:
     """All report rows: one per channel and one Total for each day, segment and division or ALL."""
     channel_total = {"channel_group3": F.lit(ALL_CHANNELS)}
     grand_total = channel_total | {"product_division": F.lit(ALL_DIVISIONS)}
-    active = summary.visits.withColumn(DEVICE, F.when(F.col("active") != 0, F.col(DEVICE)))
     cells = side_by_side(
         CELL,
         measures.session_measures(summary),
         measures.order_measures(summary),
         measures.device_measures(summary).withColumns(channel_total),
-        active_counts(active).withColumns(grand_total),
+        summary_actives(summary).withColumns(grand_total),
     )
     return _lay_out(cells.fillna(0, ["orders", "revenue"]))
 
@@ -98,6 +98,21 @@ def in_presentation_order(report: DataFrame) -> DataFrame:
     return report.orderBy(*map(F.asc_nulls_last, REPORT_KEY))
 
 
+def with_period_counts(report: DataFrame, totals: DataFrame) -> DataFrame:
+    """Report rows with the weekly and monthly actives given as `devices` per `PERIOD`."""
+    shown = is_grand_total() & F.isnotnull("platform")
+    for key, period in period_keys(REPORT_DAY).items():
+        measure = PERIOD_MEASURES[key]
+        counted = lookup(report.withColumn("period", period), totals, PERIOD)
+        value = F.when(shown, or_zero("devices")).otherwise(F.col(measure))
+        report = counted.withColumn(measure, value).select(*REPORT_COLUMNS)
+    return report
+
+
+def is_grand_total() -> Column:
+    return _is_channel_total() & (F.col("product_division") == ALL_DIVISIONS)
+
+
 def _is_channel_total() -> Column:
     return F.col("channel_group3") == ALL_CHANNELS
 
@@ -106,7 +121,7 @@ def _lay_out(cells: DataFrame) -> DataFrame:
     shown = {
         _ShownOn.EVERY_ROW: F.lit(True),
         _ShownOn.CHANNEL_TOTALS: _is_channel_total(),
-        _ShownOn.GRAND_TOTALS: _is_channel_total() & (F.col("product_division") == ALL_DIVISIONS),
+        _ShownOn.GRAND_TOTALS: is_grand_total(),
     }
     columns = {
         REPORT_DAY: F.col("event_date"),

@@ -1,7 +1,7 @@
 """Jobs that write the report to its table: single runs, backfills and restatements."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from footfall.plans.report.summary import summarize_log
 from footfall.sources.schemas import ddl
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
-from footfall.window import ExtractWindow
+from footfall.window import Day, ExtractWindow
 
 logger = logging.getLogger(__name__)
 
@@ -38,12 +38,15 @@ def backfill_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, REPORT_DAY, ddl(REPORT_COLUMNS | {"run_id": "bigint"}))
 
 
-def publish(
-    log: DataFrame, window: ExtractWindow, table: Table, purchases: DataFrame | None = None
-) -> None:
-    """Replace the window's days in the stored report, all at once. Other days stay as they are."""
+def publish(log: DataFrame, window: ExtractWindow, table: Table) -> None:
+    """Replace the window's days in the stored report. Other days stay as they are."""
     with Scratch(table.spark) as scratch:
-        table.replace(full_report(summarize_log(log, window, scratch, purchases)), window.days)
+        store(full_report(summarize_log(log, window, scratch)), window.days, table)
+
+
+def store(report: DataFrame, days: Iterable[Day], table: Table, run_id: int | None = None) -> None:
+    """A day has a few hundred report rows at any traffic, so it makes one file."""
+    table.replace(report.repartition(REPORT_DAY), days, run_id, balanced=True)
 
 
 def planned_runs(extract_params: DataFrame) -> list[Run]:
@@ -54,10 +57,16 @@ def planned_runs(extract_params: DataFrame) -> list[Run]:
     return [Run(r.run_id, ExtractWindow(r.extract_startdate, r.extract_enddate)) for r in rows]
 
 
-def backfill(log: DataFrame, runs: Iterable[Run], table: Table, at_once: int = 4) -> list[int]:
+def backfill(
+    log: DataFrame,
+    runs: Iterable[Run],
+    table: Table,
+    at_once: int = 4,
+    after_each: Callable[[Run], None] = lambda run: None,
+) -> list[int]:
     """Publish the runs that the table has not seen, in order of their ids, and return those ids.
 
-    A run's id is stored in the same change as its rows, so after a stop no run is lost or redone.
+    A run's id is recorded once all its rows are in place, so after a stop only that run is redone.
     A short window cannot fill a cluster, so up to `at_once` runs are computed side by side.
     """
     pending = sorted(run for run in runs if not table.has_reached(run.run_id))
@@ -79,8 +88,9 @@ def backfill(log: DataFrame, runs: Iterable[Run], table: Table, at_once: int = 4
                 return shared.keep(report.withColumn("run_id", run_id), "report")
 
         for run, rows in zip(pending, pool.map(rows_of, pending)):
-            table.replace(rows, run.window.days, progress=run.run_id)
+            store(rows, run.window.days, table, run.run_id)
             logger.info("published run %d: %s to %s", run.run_id, run.window.start, run.window.end)
+            after_each(run)
     return [run.run_id for run in pending]
 
 
@@ -108,12 +118,12 @@ def restate(log: DataFrame, window: ExtractWindow, table: Table) -> DataFrame:
     The whole window is recomputed, since one late row can reach other days through logins,
     history and weekly or monthly actives. Only days that differ are rewritten.
     """
-    published = table.read(window.days)
+    published = Scratch(table.spark).keep(table.read(window.days), "published")
     with Scratch(table.spark) as scratch:
         restated = scratch.keep(full_report(summarize_log(log, window, scratch)), "report")
         differences = compare(published, restated).where(F.col("row_state") != "same")
         days = table.days_of(differences)
         logger.info("restating %d days of the report", len(days))
         if days:
-            table.replace(restated.where(F.col(REPORT_DAY).isin(days)), days)
+            store(restated.where(F.col(REPORT_DAY).isin(days)), days, table)
     return compare(published, table.read(window.days))

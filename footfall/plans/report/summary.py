@@ -10,7 +10,7 @@ from footfall.functions.divisions import DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.campaigns import session_channels
-from footfall.plans.mart.events import distinct_events
+from footfall.plans.mart.events import distinct_events, of_started_sessions
 from footfall.plans.mart.orders import (
     history_repeats,
     order_revenue,
@@ -53,29 +53,44 @@ class Summary(NamedTuple):
 
 
 def summarize_log(
-    log: DataFrame, window: ExtractWindow, scratch: Scratch, purchases: DataFrame | None = None
+    log: DataFrame,
+    window: ExtractWindow,
+    scratch: Scratch,
+    purchases: DataFrame | None = None,
+    started_only: bool = False,
 ) -> Summary:
     """The summary of a window of the raw log, stored for the many measures that read it."""
-    return Summary.of(scratch.keep(window_visits(log, window, scratch, purchases), "summary"))
+    visits = window_visits(log, window, scratch, purchases, started_only)
+    return Summary.of(scratch.keep(visits, "summary"))
 
 
 def window_visits(
-    log: DataFrame, window: ExtractWindow, scratch: Scratch, purchases: DataFrame | None = None
+    log: DataFrame,
+    window: ExtractWindow,
+    scratch: Scratch,
+    purchases: DataFrame | None = None,
+    started_only: bool = False,
 ) -> DataFrame:
     """The `settled_visits` of a window of the raw log. Its mart is never spelled out.
 
     `purchases` may hold stored `purchase_moments`, which spares reading two years of the log.
+    With `started_only`, sessions without a logged start supply only items, prices and history.
     """
     events = window.rows_of(log)
     visits = condense(distinct_events(events, order_revenue(events)))
+    if started_only:
+        visits = of_started_sessions(visits, events)
     visits = scratch.keep(visits.drop("stretch"), "visits")
     history = window.lookback.rows_of(purchase_moments(log) if purchases is None else purchases)
     return settled_visits(visits, session_channels(events), history)
 
 
-def settled_visits(condensed: DataFrame, channels: DataFrame, history: DataFrame) -> DataFrame:
+def settled_visits(
+    condensed: DataFrame, channels: DataFrame, history: DataFrame, logins: DataFrame | None = None
+) -> DataFrame:
     """Finish condensed visits with what they inherit from their sessions and devices."""
-    rows = lookup(condensed, session_days(condensed, channels), SESSION_DAY, nulls_match=True)
+    sessions = session_days(condensed, channels, logins)
+    rows = lookup(condensed, sessions, SESSION_DAY, nulls_match=True)
     rows = with_purchase_days(rows.withColumn("biz_type", F.col("session_biz_type")), history)
     rows = rows.withColumns({"carts": cart_divisions(), "listed_as": consolidated_biz_types()})
 

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark uses for a path."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Files:
     """The Hadoop file system that holds `location`: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,9 +25,12 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def glob(self, pattern: str) -> list[str]:
-        entries = self._system.globStatus(self._path(pattern)) or []
-        return [entry.getPath().toString() for entry in entries]
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths that fit a pattern, both relative to a folder."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        entries = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -37,26 +43,18 @@ class Files:
         self.write_bytes(path, text.encode())
 
     def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+        stream = self._system.create(self._path(path))
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def rename(self, path: str, new_path: str) -> None:
-        """Give a file a name that no other file has yet."""
-        target = self._path(new_path)
-        self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(self._path(path), target):
-            raise FileExistsError(new_path)
-
     def create_folder(self, folder: str) -> str:
-        """Make a folder, unless it exists and is empty, and return its full URI."""
+        """Make a folder, unless it exists and is empty, and return its path with the scheme."""
         if self.names(folder):
             raise FileExistsError(folder)
         self._system.mkdirs(self._path(folder))
-        return self._system.makeQualified(self._path(folder)).toUri().toASCIIString()
+        return self._system.makeQualified(self._path(folder)).toString()
 
     def remove_folder(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)

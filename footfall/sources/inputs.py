@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.grouping import stacked
+from footfall.session import configured
 from footfall.sources.files import Files
 from footfall.sources.schemas import EVENT_COLUMNS, INPUT_TABLES, check_columns, ddl, no_rows
-from footfall.sources.table import Table
+from footfall.sources.table import listing_settings
 from footfall.window import ExtractWindow
 
 
@@ -13,11 +15,10 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the `INPUT_TABLES` with its declared schema, from plain Parquet or a `Table`."""
+    """One of the `INPUT_TABLES` with its declared schema."""
     path, columns = input_path(data_dir, table), INPUT_TABLES[table]
-    if _is_table(spark, path):
-        return Table(spark, path).read().select(*columns)
-    return spark.read.schema(ddl(columns)).parquet(path)
+    with configured(spark, listing_settings(spark)):
+        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +28,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_event_files(spark: SparkSession, data_dir: str) -> None:
     """Fail if the stored log lacks a declared column, which would otherwise be read as nulls."""
     path = input_path(data_dir, "app_events")
-    if _is_table(spark, path):
-        found = Table(spark, path).read()
-    else:
-        found = spark.read.parquet(path, mergeSchema=True)
+    found = spark.read.parquet(path, mergeSchema=True)
     declared = dict(EVENT_COLUMNS)
     if any(name.startswith("event_date=") for name in Files(spark, path).names(path)):
         # A day that comes from a folder name has no stored type to check.
@@ -45,12 +43,16 @@ def read_daily_files(spark: SparkSession, pattern: str, window: ExtractWindow) -
     skipped, and a file that fits several days is read once.
     """
     folder, _, name = pattern.rpartition("/")
-    files = Files(spark, folder or ".")
+    folder = folder or "."
+    files = Files(spark, folder)
     names = {day.strftime(name) for day in window.days}
-    paths = sorted({path for name in names for path in files.glob(f"{folder or '.'}/{name}")})
-    if not paths:
-        return no_rows(spark, ddl(EVENT_COLUMNS))
-    return window.rows_of(spark.read.schema(ddl(EVENT_COLUMNS)).parquet(*paths))
+    paths = sorted({f"{folder}/{found}" for name in names for found in files.glob(folder, name)})
+    # A folder may be split by day, which Spark only understands if it reads that folder alone.
+    plain = [path for path in paths if files.is_file(path)]
+    groups = [plain, *([path] for path in paths if path not in plain)]
+    reader = spark.read.schema(ddl(EVENT_COLUMNS))
+    parts = (reader.parquet(*group).select(*EVENT_COLUMNS) for group in groups if group)
+    return window.rows_of(stacked(no_rows(spark, ddl(EVENT_COLUMNS)), *parts))
 
 
 def stream_events(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -64,7 +66,3 @@ def stream_events(spark: SparkSession, path: str, files_per_batch: int) -> DataF
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
     return reader.parquet(path).select(*EVENT_COLUMNS)
-
-
-def _is_table(spark: SparkSession, path: str) -> bool:
-    return not Files(spark, path).is_file(path) and Table(spark, path).exists()

@@ -1,65 +1,70 @@
-"""Parquet output by day whose changes become visible all at once.
+"""Writing plain Parquet by day, which any tool can read as it is:
 
-Overwriting partitions in place deletes old files before the new ones have all arrived, so a job
-that stops can leave a day half written, and an upsert can lose the rows it was merging into. Here
-Spark writes every change to a new folder, and one small file then names the folders in force:
+    <table>/<day column>=<yyyy-MM-dd>/[<bucket>=<number>/]part-*.parquet
 
-    <table>/write=<id>/<day column>=<yyyy-MM-dd>/part-*.parquet
-    <table>/_versions/<number>.json
-
-Nothing is ever deleted; `obsolete_folders` lists what a retention policy may remove. A table has
-one writer at a time and any number of readers.
+Spark's dynamic partition overwrite writes new files aside and swaps them in at the end, so the
+folder holds one copy of the current rows. A job that is stopped during the swap is run again. That
+would not do for rows derived from the very files they replace, so those are first staged beside the
+table, and whoever opens the table next finishes the swap. A table has one writer at a time.
 """
 
 import json
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import lookup
 from footfall.session import configured
 from footfall.sources.files import Files
 from footfall.sources.schemas import ddl_of, no_rows
-from footfall.window import Day
+from footfall.window import Day, ExtractWindow
 
 logger = logging.getLogger(__name__)
 
-# A day that appends have scattered over this many folders is rewritten along with the next one.
-MAX_FOLDERS = 32
-
-# The one "day" of a table that is not split.
-_UNDATED = ""
+# The values in a folder's name: its day, its bucket, or both.
+Partition = tuple[str, ...]
 
 # A file takes time however small it is, so many quiet days must not end up in one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_EMPTIED_AT_ONCE = 8
+
+
+class Bucket(NamedTuple):
+    """A further level of folders, by a whole `number` that follows from a row's key."""
+
+    name: str
+    number: Column
+
+    @classmethod
+    def by_hash(cls, key: str, count: int) -> "Bucket":
+        return cls(f"bucket_of_{count}", F.pmod(F.xxhash64(key), F.lit(count)))
+
+    @classmethod
+    def by_month(cls, day: Column | str) -> "Bucket":
+        return cls("month", F.year(day) * 100 + F.month(day))
 
 
-def by_day(rows: DataFrame, day_column: str) -> DataFrame:
+def by_day(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle rows so that a quiet day gets one file and a busy day is split over many tasks.
 
     Spark starts from enough partitions for busy days to rarely share one, and then evens them out.
     """
-    return rows.hint("rebalance", 256, day_column)
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: str | None = None
-    progress: int | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    return rows.hint("rebalance", 256, *columns)
 
 
 class Table:
-    """A table at `path`, split by `day_column` (dates or yyyy-MM-dd, never null) if there is one.
+    """A folder of Parquet files, split by `day_column` (never null) and `bucket` where given.
 
-    `schema` is only needed to read a table that nothing has been written to. Writers may record a
-    growing `progress` number (a batch or run id) with each change. A change whose number the
-    table has already reached is skipped, so work that is repeated after a stop counts once.
+    `schema` is only needed to read a table that has no files. Writers may record a growing
+    `progress` number (a batch or run id) with each change. A change whose number the table has
+    already reached is skipped, so work that is repeated after a stop counts once.
     """
 
     def __init__(
@@ -68,87 +73,101 @@ class Table:
         path: str,
         day_column: str | None = None,
         schema: str | None = None,
+        bucket: Bucket | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.day_column = day_column
         self._schema = schema
+        self._bucket = bucket
+        self._levels = [name for name in (day_column, bucket and bucket.name) if name]
         self._files = Files(spark, self.path)
-        self._version = _Version()
+        self._progress_file = f"{self.path}/_progress"
+        for plan in self._files.glob(f"{self.path}.pending", "*/plan.json"):
+            self._swap_in(f"{self.path}.pending/{plan.partition('/')[0]}")
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        """Whether any write has been completed."""
+        return self._files.exists(self._progress_file)
+
+    def progress(self) -> int | None:
+        recorded = self.exists() and self._files.read_text(self._progress_file)
+        return int(recorded) if recorded else None
 
     def has_reached(self, progress: int | None) -> bool:
-        reached = self._latest().progress
+        reached = self.progress()
         return progress is not None and reached is not None and reached >= progress
 
-    def days(self) -> list[str]:
-        return sorted(self._latest().folders)
+    def partitions(self, days: Iterable[Day] | None = None) -> set[Partition]:
+        """The stored partitions, of all days or the given ones."""
+        return set(map(_partition_of, self._data_files(days)))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Where the given rows belong: a set bounded by the calendar and the buckets."""
+        places = self._placed(rows).select(*self._levels).distinct()
+        return {tuple(map(str, place)) for place in places.collect()} if self._levels else {()}
 
     def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that the given rows belong under: a list bounded by the calendar."""
-        if self.day_column is None:
-            return [_UNDATED]
-        return [str(row[0]) for row in rows.select(self.day_column).distinct().collect()]
+        return [str(day) for (day,) in rows.select(self.day_column).distinct().collect()]
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The table's rows as of now, from all days or the given ones."""
-        version = self._latest()
-        schema = version.schema or self._schema
-        if schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        empty = no_rows(self.spark, schema)
-        wanted = version.folders if days is None else sorted(set(map(str, days)))
-        paths = [f"{self.path}/{f}" for day in wanted for f in version.folders.get(day, [])]
-        if not paths:
-            return empty
-        # Left to itself, Spark starts one task per folder just to list its few files.
-        listers = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
-        with configured(self.spark, listing):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*empty.columns)
+        """The rows of all days or the given ones. The frame is good until those are next written."""
+        return self._read(self.partitions(days))
+
+    def read_partitions(self, partitions: set[Partition]) -> DataFrame:
+        return self._read(partitions & self.partitions(self._days_in(partitions)))
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows with a wanted key, nulls matching. Only the partitions of `wanted` are read."""
+        stored = self.read_partitions(self.partitions_of(wanted))
+        return lookup(stored, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
     def replace(
         self,
         rows: DataFrame,
-        days: Iterable[Day],
+        days: Iterable[Day] | None = None,
         progress: int | None = None,
         *,
         balanced: bool = False,
     ) -> None:
-        """Empty the given days and add the rows, as one change.
+        """Let rows that were not read from this table take the place of some days, or of all.
 
-        `balanced` says that the rows have already been through `by_day`.
+        `balanced` says that the rows are already spread over tasks as they should be written.
         """
+        if not self.has_reached(progress):
+            self._overwrite(rows, self._data_files(days), balanced)
+            self._record(progress)
+
+    def rewrite(
+        self, rows: DataFrame, partitions: set[Partition], progress: int | None = None
+    ) -> None:
+        """Let rows take the place of the partitions that they were derived from."""
         if self.has_reached(progress):
             return
-        before = self._latest()
-        emptied = set(map(str, days))
-        folders = {day: kept for day, kept in before.folders.items() if day not in emptied}
-        write = f"write=w{uuid4().hex}"
-        for day, folder in self._write(rows, write, balanced).items():
-            folders[day] = [*folders.get(day, []), folder]
-        progress = before.progress if progress is None else progress
-        self._publish(_Version(before.number + 1, ddl_of(rows), progress, folders), write)
-
-    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
-        self.replace(rows, self.days(), progress)
+        staged = f"{self.path}.pending/{uuid4().hex}"
+        try:
+            rows.write.parquet(f"{staged}/rows")
+        except Exception:
+            self._files.remove_folder(staged)
+            raise
+        plan = {"schema": ddl_of(rows), "partitions": sorted(partitions), "progress": progress}
+        self._files.write_text(f"{staged}/plan.json", json.dumps(plan))
+        self._swap_in(staged)
+        self._files.remove_folder(staged)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        folders = self._latest().folders
-        scattered = [day for day in folders if len(folders[day]) >= MAX_FOLDERS]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self.replace(rows, scattered, progress)
+        """Add files. After a stop some rows may be added twice; see `insert_missing`."""
+        if not self.has_reached(progress):
+            self._write(rows, "append")
+            self._record(progress)
 
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], progress: int | None = None
     ) -> None:
-        """Append the rows whose key is not yet stored under their day, nulls matching."""
-        if self.exists():
-            stored = self.read(self.days_of(rows))
+        """Append the rows whose key is not yet stored in their partition, nulls matching."""
+        if self._files.exists(self.path):
+            self._schema = self._schema or ddl_of(rows)
+            stored = self.read_partitions(self.partitions_of(rows))
             rows = lookup(rows, stored, keys, "left_anti", nulls_match=True)
         self.append(rows, progress)
 
@@ -159,64 +178,111 @@ class Table:
         progress: int | None = None,
         replacing: DataFrame | None = None,
     ) -> None:
-        """Let the rows take the place of stored rows with the same day and key, nulls matching.
+        """Let the rows take the place of stored rows with their keys, nulls matching.
 
-        Only those days are rewritten. Where rows can change their key or day, give the stored
-        rows that they supersede as `replacing`.
+        Only their partitions are rewritten. Where rows can vanish or change their key or partition,
+        give the stored rows that they supersede as `replacing`.
         """
-        touched = []
-        if self.exists():
-            outdated = rows if replacing is None else replacing
-            touched = self.days_of(outdated)
-            kept = lookup(self.read(touched), outdated, keys, "left_anti", nulls_match=True)
-            rows = rows.unionByName(kept)
-        self.replace(rows, touched, progress)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders whose rows were replaced or never published. Ask while no writer is at work."""
-        live = {folder for kept in self._latest().folders.values() for folder in kept}
-        in_use = {folder.split("/")[0] for folder in live}
-        writes = {name for name in self._files.names(self.path) if name.startswith("write=")}
-        days = {folder for write in in_use for folder in self._day_folders(write).values()}
-        return sorted(f"{self.path}/{folder}" for folder in (writes - in_use) | (days - live))
-
-    def _write(self, rows: DataFrame, write: str, balanced: bool) -> dict[str, str]:
-        """Write rows to a new folder and return the subfolder of each day."""
-        target = f"{self.path}/{write}"
-        if self.day_column is None:
-            rows.write.parquet(target)
-            return {_UNDATED: write}
-        # Dates give the same folder names as text, and are much quicker to sort.
-        rows = rows.withColumn(self.day_column, F.to_date(self.day_column))
-        if not balanced:
-            rows = by_day(rows, self.day_column)
+        if not self.exists():
+            self.replace(rows, progress=progress)
+        elif not self.has_reached(progress):
+            touched, outdated = self.partitions_of(rows), rows.select(*keys)
+            if replacing is not None:
+                touched |= self.partitions_of(replacing)
+                outdated = outdated.union(replacing.select(*keys))
+            self._schema = self._schema or ddl_of(rows)
+            stored = self.read_partitions(touched)
+            kept = lookup(stored, outdated.distinct(), keys, "left_anti", nulls_match=True)
+            self.rewrite(rows.unionByName(kept), touched, progress)
+
+    def _swap_in(self, staged: str) -> None:
+        """Carry out a staged rewrite, unless its plan was never completed or is already done."""
+        try:
+            plan = json.loads(self._files.read_text(f"{staged}/plan.json"))
+        except json.JSONDecodeError:
+            return
+        partitions = set(map(tuple, plan["partitions"]))
+        files = self._data_files(self._days_in(partitions))
+        outdated = {file for file in files if _partition_of(file) in partitions}
+        self._overwrite(self.spark.read.schema(plan["schema"]).parquet(f"{staged}/rows"), outdated)
+        self._record(plan["progress"])
+        self._files.write_text(f"{staged}/plan.json", "done")
+
+    def _overwrite(self, rows: DataFrame, outdated: set[str], balanced: bool = False) -> None:
+        if not self._levels:
+            raise ValueError(f"{self.path} has no partitions that could be replaced")
+        self._write(rows, "overwrite", balanced)
+        # Spark leaves alone a partition that gets no rows, so those are overwritten one by one.
+        remaining = outdated & self._data_files(self._days_in(map(_partition_of, outdated)))
+        if remaining:
+            nothing = no_rows(self.spark, ddl_of(rows)).drop(*self._levels)
+
+            @inheritable_thread_target(self.spark)
+            def empty(partition: Partition) -> None:
+                nothing.write.parquet(self._folder(partition), mode="overwrite")
+
+            with ThreadPoolExecutor(_EMPTIED_AT_ONCE) as pool:
+                list(pool.map(empty, set(map(_partition_of, remaining))))
+
+    def _write(self, rows: DataFrame, mode: str, balanced: bool = False) -> None:
+        self._schema = self._schema or ddl_of(rows)
+        rows = self._placed(rows)
+        if self._levels and not balanced:
+            rows = by_day(rows, *self._levels)
         with configured(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(self.day_column).parquet(target)
-        return self._day_folders(write)
-
-    def _day_folders(self, write: str) -> dict[str, str]:
-        names = (name for name in self._files.names(f"{self.path}/{write}") if "=" in name)
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
-
-    def _publish(self, version: _Version, write: str) -> None:
-        draft = f"{self.path}/{write}/_version.json"
-        self._files.write_text(draft, json.dumps(asdict(version)))
-        self._files.rename(draft, self._version_file(version.number))
-        logger.info("published version %d of %s", version.number, self.path)
-
-    def _latest(self) -> _Version:
-        """The version in force. Streams leave many, so they are only listed once."""
-        number = self._version.number
-        if number == 0:
-            names = self._files.names(f"{self.path}/_versions")
-            numbers = (name.removesuffix(".json") for name in names)
-            number = max(map(int, filter(str.isdigit, numbers)), default=0)
-        while self._files.exists(self._version_file(number + 1)):
-            number += 1
-        if number != self._version.number:
-            stored = self._files.read_text(self._version_file(number))
-            self._version = _Version(**json.loads(stored))
-        return self._version
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010}.json"
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode, self._levels)
+
+    def _record(self, progress: int | None) -> None:
+        if progress is not None or not self.exists():
+            self._files.write_text(self._progress_file, "" if progress is None else str(progress))
+        logger.info("wrote to %s", self.path)
+
+    def _read(self, partitions: set[Partition]) -> DataFrame:
+        if not partitions:
+            if self._schema is None:
+                raise FileNotFoundError(f"{self.path} holds no such rows")
+            return no_rows(self.spark, self._schema)
+        reader = self.spark.read.option("basePath", self.path)
+        with configured(self.spark, listing_settings(self.spark)):
+            rows = reader.load(sorted(map(self._folder, partitions)), "parquet", self._schema)
+        if self._schema:
+            return rows.select(*no_rows(self.spark, self._schema).columns)
+        return rows.withColumns({name: F.col(name).cast("string") for name in self._levels})
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Dates give the same folder names as text, and are much quicker to sort.
+        places = {self.day_column: F.to_date(self.day_column)} if self.day_column else {}
+        return rows.withColumns(places | dict([self._bucket] if self._bucket else []))
+
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([self.path, *map("{}={}".format, self._levels, partition)])
+
+    def _days_in(self, partitions: Iterable[Partition]) -> set[str] | None:
+        return {partition[0] for partition in partitions} if self.day_column else None
+
+    def _data_files(self, days: Iterable[Day] | None) -> set[str]:
+        folders = [f"{name}=*" for name in self._levels]
+        if days is not None:
+            if not (days := sorted(set(map(str, days)))):
+                return set()
+            folders[0] = f"{self.day_column}={{{','.join(days)}}}"
+        return set(self._files.glob(self.path, "/".join([*folders, "part-*.parquet"])))
+
+
+def days_since(since: Day, table: Table) -> ExtractWindow:
+    """The days that an incremental run reads. The table must already stand for the earlier ones."""
+    window = ExtractWindow.of(since, date.max)
+    if window.start > date.min and not table.exists():
+        raise ValueError(f"{table.path} has nothing for the days before {since}; run it in full first")
+    return window
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Left to itself, Spark starts one task per folder just to list its few files."""
+    listers = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}
+
+
+def _partition_of(file: str) -> Partition:
+    return tuple(folder.partition("=")[2] for folder in file.split("/")[:-1])

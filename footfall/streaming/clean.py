@@ -13,11 +13,11 @@ CLEAN_COLUMNS = ("event_date", TIME, DEVICE, SESSION, "platform", "event_name",
 def clean_events(feed: Feed) -> DataFrame:
     """Append the events that are not yet stored, and return the table.
 
-    A copy always has its original's day, so the stored days serve as the memory of what has been
-    seen. Streaming state for the same purpose would be a second copy of the whole log.
+    A copy always has its original's day and time, so one stored partition serves as the memory of
+    whether it was seen. Streaming state for that would be a second copy of the whole log.
     """
     schema = ddl({name: EVENT_COLUMNS[name] for name in CLEAN_COLUMNS})
-    table = feed.table("events", "event_date", schema)
+    table = feed.table("events", "event_date", schema, TIME)
 
     def append_new(batch: Batch) -> None:
         table.insert_missing(batch.rows.distinct(), CLEAN_COLUMNS, batch.number)

@@ -19,8 +19,9 @@ from footfall.functions.events import (
     is_traffic,
     named,
 )
-from footfall.functions.periods import HOUR, MINUTE, slot_start
+from footfall.functions.periods import HOUR, MINUTE, slot_start, utc_day
 from footfall.sources.schemas import ddl
+from footfall.sources.table import Bucket
 from footfall.streaming.feed import Batch, Feed
 
 WINDOW_STEP = 15 * MINUTE
@@ -31,7 +32,7 @@ def daily_funnel(feed: Feed) -> DataFrame:
     keys = ["event_date", "platform"]
     marks = {step: mark & F.isnotnull(SESSION) for step, mark in funnel_marks().items()}
     sessions = first_sightings(feed.events.where(is_traffic()), [*keys, SESSION], marks)
-    return _keep_counts(feed, sessions, keys, list(marks))
+    return _keep_counts(feed, sessions, keys, list(marks), F.col("event_date"))
 
 
 def hourly_active_devices(feed: Feed) -> DataFrame:
@@ -52,7 +53,8 @@ def hourly_active_devices(feed: Feed) -> DataFrame:
         .select("platform", F.explode(by_start).alias("window_start_micros", "active_devices"))
         .where("active_devices")
     )
-    return _keep_counts(feed, devices, ["window_start_micros", "platform"], ["active_devices"])
+    keys = ["window_start_micros", "platform"]
+    return _keep_counts(feed, devices, keys, ["active_devices"], utc_day("window_start_micros"))
 
 
 def first_sightings(
@@ -70,17 +72,20 @@ def first_sightings(
 
 
 def _keep_counts(
-    feed: Feed, sightings: DataFrame, keys: Sequence[str], marks: Sequence[str]
+    feed: Feed, sightings: DataFrame, keys: Sequence[str], marks: Sequence[str], day: Column
 ) -> DataFrame:
     """Keep and return, per key and mark, the number of `first_sightings` so far."""
     schema = dict(sightings.select(*keys).dtypes) | dict.fromkeys(marks, "bigint")
-    table = feed.table("counts", schema=ddl(schema))
+    table = feed.table("counts", None, ddl(schema), Bucket.by_month(day))
 
     def add(batch: Batch) -> None:
         new = batch.rows.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in marks))
         # The state only advances if the batch is read, even where the table has it already.
-        totals = batch.scratch.keep(new, "new").unionByName(table.read()).groupBy(*keys)
-        table.overwrite(totals.agg(*(F.sum(name).alias(name) for name in marks)), batch.number)
+        parts = batch.scratch.keep(new, "new")
+        if table.exists():
+            parts = parts.unionByName(table.matching(parts, keys))
+        totals = parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in marks))
+        table.upsert(totals, keys, batch.number)
 
     feed.run(sightings, add)
     return table.read()

@@ -1,7 +1,7 @@
 """The current state of each session, order and buyer, revised whenever another event arrives.
 
 A streaming aggregate holds the state and emits the entities that a batch touched. Those are then
-upserted into a table by day, of which only the days concerned are rewritten.
+upserted into a table by day and bucket, of which only the partitions concerned are rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,10 @@ from footfall.functions.shoppers import (
     shows_login,
 )
 from footfall.operators.grouping import stacked
-from footfall.operators.lookup import lookup
 from footfall.plans.audience.buyers import buying_days
 from footfall.plans.mart.orders import prices_order
 from footfall.sources.schemas import ddl_of
-from footfall.sources.table import Table
+from footfall.sources.table import Bucket, Table
 from footfall.streaming.feed import Batch, Feed
 
 _ORDER_TOTALS = ("orders", "unpriced_orders", "revenue")
@@ -43,17 +42,17 @@ def session_state(feed: Feed) -> DataFrame:
             login_status(F.bool_or("logged_in")).alias("login_status"),
             F.max(TIME).alias("last_micros"),
             F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
+            F.collect_set("event_date").alias("dates"),
         )
     )
-    table = feed.table("sessions", "first_date", ddl_of(sessions))
+    table = feed.table("sessions", "first_date", ddl_of(sessions), SESSION)
 
     def upsert(batch: Batch) -> None:
         changed = batch.kept()
         table.upsert(changed, [SESSION], batch.number, _stored_versions(table, changed, SESSION))
 
     feed.run(sessions, upsert)
-    return table.read().drop("first_date", "last_date")
+    return table.read().drop("first_date", "dates")
 
 
 def daily_revenue(feed: Feed) -> DataFrame:
@@ -66,23 +65,23 @@ def daily_revenue(feed: Feed) -> DataFrame:
         .groupBy("transaction_id")
         .agg(
             F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
+            F.collect_set("event_date").alias("dates"),
             F.max(amount_of("value")).alias("amount"),
         )
     )
-    order_table = feed.table("orders", "first_date", ddl_of(orders))
-    day_table = feed.table("days", schema=ddl_of(_contributions(orders, 1)))
+    order_table = feed.table("orders", "first_date", ddl_of(orders), "transaction_id")
+    day_schema = ddl_of(_contributions(orders, 1))
+    day_table = feed.table("days", None, day_schema, Bucket.by_month("order_date"))
 
     def revise(batch: Batch) -> None:
         changed = batch.kept()
         before = _stored_versions(order_table, changed, "transaction_id")
-        totals = (
-            stacked(day_table.read(), _contributions(changed, 1), _contributions(before, -1))
-            .groupBy("order_date")
-            .agg(*(F.sum(name).alias(name) for name in _ORDER_TOTALS))
-        )
+        parts = moves = stacked(_contributions(changed, 1), _contributions(before, -1))
+        if day_table.exists():
+            parts = stacked(moves, day_table.matching(moves, ["order_date"]))
+        totals = parts.groupBy("order_date").agg(*(F.sum(n).alias(n) for n in _ORDER_TOTALS))
         # The totals go first: after a stop in between, they have no more need of the old orders.
-        day_table.overwrite(totals.where(F.col("orders") > 0), batch.number)
+        day_table.upsert(totals.where(F.col("orders") > 0), ["order_date"], batch.number, moves)
         order_table.upsert(changed, ["transaction_id"], batch.number, before)
 
     feed.run(orders, revise)
@@ -116,7 +115,7 @@ def buyer_status(feed: Feed) -> DataFrame:
         .where(~settled)
         .select(DEVICE, "event_date", previous.alias("previous_date"), status.alias("buyer_status"))
     )
-    table = feed.table("labels", "event_date", ddl_of(labels))
+    table = feed.table("labels", "event_date", ddl_of(labels), DEVICE)
     feed.run(labels, lambda batch: table.upsert(batch.kept(), [DEVICE, "event_date"], batch.number))
     return table.read()
 
@@ -124,13 +123,11 @@ def buyer_status(feed: Feed) -> DataFrame:
 def _stored_versions(table: Table, changed: DataFrame, key: str) -> DataFrame:
     """The stored rows of the changed keys.
 
-    A late event can move a key's `first_date` back, so its row may be on any day up to `last_date`.
+    A late event can move a key's `first_date` back, so its row may be under any of its `dates`.
     """
     if not table.exists():
-        return table.read()
-    days = F.explode(F.sequence(F.to_date("first_date"), F.to_date("last_date")))
-    candidates = table.read(table.days_of(changed.select(days.alias("first_date"))))
-    return lookup(candidates, changed, [key], "left_semi")
+        return table.read([])
+    return table.matching(changed.select(key, F.explode("dates").alias("first_date")), [key])
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import configured
+from footfall.sources.files import Files
 from footfall.sources.inputs import stream_events
 from footfall.sources.scratch import Scratch
-from footfall.sources.table import Table
+from footfall.sources.table import Bucket, Table, listing_settings
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +30,13 @@ class Pace:
     """By default a stream takes in the files that are there and then stops.
 
     With `every`, such as "5 minutes", it keeps looking for new files. `files_per_batch` bounds the
-    size of a micro-batch; the other files wait for the next one.
+    size of a micro-batch; the other files wait for the next one. Stored days are cut into `buckets`
+    by key, and a batch only touches those that it names. A stream keeps the number it began with.
     """
 
     every: str | None = None
     files_per_batch: int = 10_000
+    buckets: int = 4
 
 
 class Batch(NamedTuple):
@@ -60,9 +63,20 @@ class Feed:
         self._spark = spark
         self._folder = folder
         self._pace = pace
+        files, setting = Files(spark, folder), f"{folder}/buckets"
+        if not (files.exists(setting) and files.read_text(setting)):
+            files.write_text(setting, str(pace.buckets))
+        self._buckets = int(files.read_text(setting))
 
-    def table(self, name: str, day_column: str | None = None, schema: str | None = None) -> Table:
-        return Table(self._spark, f"{self._folder}/{name}", day_column, schema)
+    def bucket(self, key: str) -> Bucket:
+        return Bucket.by_hash(key, self._buckets)
+
+    def table(
+        self, name: str, day_column: str | None, schema: str, bucket: Bucket | str | None = None
+    ) -> Table:
+        """One of the stream's tables. A column name as `bucket` stands for the hash of that key."""
+        bucket = self.bucket(bucket) if isinstance(bucket, str) else bucket
+        return Table(self._spark, f"{self._folder}/{name}", day_column, schema, bucket)
 
     def run(self, changes: DataFrame, sink: Callable[[Batch], None]) -> None:
         """Hand each batch's new or updated rows of `changes` to `sink`, until the stream ends."""
@@ -79,7 +93,7 @@ class Feed:
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with configured(self._spark, STATE_SETTINGS):
+        with configured(self._spark, STATE_SETTINGS | listing_settings(self._spark)):
             query = writer.start()
         try:
             query.awaitTermination()

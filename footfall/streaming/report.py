@@ -1,71 +1,151 @@
-"""The whole traffic report, kept current."""
+"""The whole traffic report, kept current.
 
-from datetime import timedelta
+Every step of the batch report has a table here, and a micro-batch redoes only the keys that it
+reaches in each:
 
-from pyspark.sql import Column, DataFrame
+    events -> visits (device and stretch) -> settled visits (session) -> report (day)
+
+Four narrow tables that only grow tell how far it reaches: the events that name an order, the
+sessions of a device, the days and campaigns of a session, and the purchase history.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.events import PURCHASES, TIME, named_exactly
-from footfall.functions.periods import utc_day
+from footfall.functions.events import DEVICE, PURCHASES, SESSION, TIME, named_exactly
+from footfall.functions.periods import slot_start, utc_day
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
+from footfall.operators.timeline import STRETCH
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import distinct_events
 from footfall.plans.mart.orders import order_revenue, prices_order, purchase_moments
 from footfall.plans.mart.visits import condense
-from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_DAY, full_report
+from footfall.plans.report import actives, layout
+from footfall.plans.report.cells import SEGMENT
 from footfall.plans.report.summary import Summary, settled_visits
-from footfall.sources.schemas import ddl
+from footfall.sources.schemas import EVENT_COLUMNS, ddl, ddl_of, no_rows
 from footfall.streaming.feed import Batch, Feed
 from footfall.window import ExtractWindow
 
+_STRETCH = (DEVICE, "stretch")
+_MENTION = ("transaction_id", "event_name", "user_id", "value", *_STRETCH)
 
-class LiveReport:
-    """Three tables: the events that bear on the window, their condensed visits and the report.
 
-    The costly step, from events to visits, is only redone for the days that a batch affects. What
-    reaches across days (channels, logins, history, weekly and monthly actives) is then worked out
-    afresh from the visits, so a late event shows wherever it has an effect.
-    """
+class LiveReport:
+    """The `report` table of a window, and the tables behind it."""
 
     def __init__(self, feed: Feed, window: ExtractWindow):
-        self.report = feed.table("report", REPORT_DAY, ddl(REPORT_COLUMNS))
-        self._events = feed.table("events", "day")
-        self._visits = feed.table("visits", "day")
-        self._feed = feed
-        self._window = window
+        self._feed, self._window = feed, window
+        # Each step is planned once without rows, for the columns of its table.
+        events = _filed(no_rows(feed.events.sparkSession, ddl(EVENT_COLUMNS)))
+        visits, history = _condensed(events, events), purchase_moments(events)
+        settled = settled_visits(visits, session_channels(events), history)
+        active = _active(settled)
+
+        self._events = feed.table("events", "day", ddl_of(events), DEVICE)
+        self._mentions = feed.table("mentions", None, ddl_of(events[_MENTION]), "transaction_id")
+        self._devices = feed.table("devices", None, ddl_of(_sessions_of(visits, 0)), DEVICE)
+        self._touches = feed.table("touches", None, ddl_of(_touches(events)), SESSION)
+        self._history = feed.table("history", None, ddl_of(history), DEVICE)
+        self._visits = feed.table("visits", "event_date", ddl_of(visits), SESSION)
+        self._settled = feed.table("settled", "event_date", ddl_of(settled), SESSION)
+        self._active = feed.table("active", "event_date", ddl_of(active), DEVICE)
+        self._periods = feed.table("periods", None, ddl_of(self._period_shares(active)), DEVICE)
+        self.report = feed.table("report", layout.REPORT_DAY, ddl(layout.REPORT_COLUMNS))
 
     def run(self) -> None:
         history = self._window.lookback.holds_event() & named_exactly(PURCHASES)
         self._feed.run(self._feed.events.where(self._window.holds_event() | history), self._revise)
 
     def _revise(self, batch: Batch) -> None:
-        filed = batch.rows.withColumns({"day": self._day_of(TIME), "batch": F.lit(batch.number)})
-        self._events.append(filed, batch.number)
-        log = self._events.read()
-        if log.where(F.col("batch") == batch.number).isEmpty():
-            return
-
-        events = self._window.rows_of(log)
-        days = self._affected_days(events, batch.number)
-        affected = self._window.rows_of(self._events.read(days))
-        visits = condense(distinct_events(affected, order_revenue(events)))
-        self._visits.replace(visits.withColumn("day", self._day_of("stretch")), days, batch.number)
-
-        history = self._window.lookback.rows_of(purchase_moments(log))
-        visits = settled_visits(self._visits.read(), session_channels(events), history)
-        summary = Summary.of(batch.scratch.keep(visits, "summary"))
-        self.report.overwrite(full_report(summary), batch.number)
-
-    def _affected_days(self, events: DataFrame, batch: int) -> list[str]:
-        """The days of the batch's events, and of all events that name an order which it prices."""
-        arrived = events.where(F.col("batch") == batch)
-        repriced = arrived.where(prices_order()).select("transaction_id").distinct()
-        naming = lookup(events, repriced, ["transaction_id"], "left_semi")
-        return self._events.days_of(arrived.unionByName(naming))
-
-    def _day_of(self, time: str) -> Column:
-        """Rows are filed by their time, which copies and rows that share items have in common.
-
-        Everything before the window, mostly purchase history, goes under a single day.
-        """
-        return F.greatest(utc_day(time), F.lit(self._window.start - timedelta(days=1)))
+        """A batch that is repeated reaches the same keys, whichever tables already have it."""
+        arrived = _filed(batch.kept())
+        events = self._window.rows_of(arrived)
+        purchases = self._window.lookback.rows_of(purchase_moments(arrived))
+        mentions = events.where(F.isnotnull("transaction_id")).select(*_MENTION)
+        self._events.append(events, batch.number)
+        self._mentions.append(mentions.distinct(), batch.number)
+        self._touches.append(_touches(events), batch.number)
+        self._history.append(purchases.distinct(), batch.number)
+
+        visits = self._redone_visits(events, batch)
+        self._visits.upsert(visits, [*_STRETCH, SESSION], batch.number)
+        self._devices.append(_sessions_of(visits, batch.number), batch.number)
+
+        sessions = stacked(events[[SESSION]], visits[[SESSION]], self._others(purchases, visits, batch))
+        touches = batch.scratch.keep(self._touches.matching(sessions, [SESSION]), "touches")
+        settled = self._resettled(touches, batch)
+        self._settled.upsert(settled, [SESSION], batch.number)
+        self._revise_periods(_active(settled), batch)
+        self._revise_report(self._settled.days_of(settled), batch)
+
+    def _redone_visits(self, events: DataFrame, batch: Batch) -> DataFrame:
+        """The visits of every stretch that has a new event or names an order with a new price."""
+        repriced = self._mentions.matching(events.where(prices_order()), ["transaction_id"])
+        stretches = events[_STRETCH].union(repriced[_STRETCH]).withColumn("day", utc_day("stretch"))
+        whole = batch.scratch.keep(self._events.matching(stretches, _STRETCH), "stretches")
+        named = whole.where(F.isnotnull("transaction_id"))
+        visits = _condensed(whole, self._mentions.matching(named, ["transaction_id"]))
+        return batch.scratch.keep(visits, "visits")
+
+    def _others(self, purchases: DataFrame, visits: DataFrame, batch: Batch) -> DataFrame:
+        """All sessions of the devices that bought, or that logged in for the first time."""
+        logins = self._devices.matching(visits.where("logged_in"), [DEVICE]).where("logged_in")
+        first = logins.groupBy(DEVICE).agg(F.min("batch").alias("batch"))
+        devices = purchases[[DEVICE]].union(first.where(F.col("batch") == batch.number)[[DEVICE]])
+        return self._devices.matching(devices.dropna(), [DEVICE]).select(SESSION)
+
+    def _resettled(self, touches: DataFrame, batch: Batch) -> DataFrame:
+        visits = batch.scratch.keep(self._visits.matching(touches, [SESSION]), "sessions")
+        history = self._history.matching(visits, [DEVICE])
+        logins = self._devices.matching(visits, [DEVICE])
+        settled = settled_visits(visits, session_channels(touches), history, logins)
+        return batch.scratch.keep(settled, "settled")
+
+    def _revise_periods(self, active: DataFrame, batch: Batch) -> None:
+        self._active.upsert(active, [DEVICE, SESSION], batch.number)
+        buckets = self._periods.partitions_of(active)
+        partitions = {partition for partition in self._active.partitions() if partition[1:] in buckets}
+        shares = self._period_shares(self._active.read_partitions(partitions))
+        self._periods.rewrite(shares, buckets, batch.number)
+
+    def _period_shares(self, active: DataFrame) -> DataFrame:
+        """Weekly and monthly actives per bucket, filed under one of its devices. Buckets add up."""
+        rows = active.withColumn("period", F.explode(F.array(*actives.period_keys().values())))
+        groups = rows.groupBy(self._feed.bucket(DEVICE).number.alias("bucket"), *actives.PERIOD)
+        counts = groups.agg(F.count_distinct(DEVICE).alias("devices"), F.min(DEVICE).alias(DEVICE))
+        return counts.drop("bucket")
+
+    def _revise_report(self, days: list[str], batch: Batch) -> None:
+        """Recompute the given days, and rewrite others only if their week's or month's count moved."""
+        totals = self._periods.read().groupBy(*actives.PERIOD).agg(F.sum("devices").alias("devices"))
+        stored = self.report.read().where(layout.is_grand_total())
+        moved = self.report.days_of(layout.with_period_counts(stored, totals).subtract(stored))
+        fresh = layout.full_report(Summary.of(self._settled.read(days)))
+        rows = layout.with_period_counts(fresh.union(self.report.read({*moved} - {*days})), totals)
+        self.report.rewrite(rows, {(day,) for day in [*days, *moved]}, batch.number)
+
+
+def _filed(events: DataFrame) -> DataFrame:
+    """Events go by their time, which copies and rows that share items have in common."""
+    return events.withColumns({"stretch": slot_start(TIME, STRETCH), "day": utc_day(TIME)})
+
+
+def _condensed(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    return condense(distinct_events(events, order_revenue(mentions)))
+
+
+def _touches(events: DataFrame) -> DataFrame:
+    clock = F.when(F.isnotnull("cid"), F.col("max_event_time_est")).alias("max_event_time_est")
+    return events.select(SESSION, "event_date", "cid", clock).distinct()
+
+
+def _sessions_of(visits: DataFrame, batch: int) -> DataFrame:
+    sessions = visits.groupBy(DEVICE, SESSION).agg(F.bool_or("logged_in").alias("logged_in"))
+    return sessions.withColumn("batch", F.lit(batch).cast("bigint"))
+
+
+def _active(settled: DataFrame) -> DataFrame:
+    active = settled.where((F.col("active") != 0) & F.isnotnull(DEVICE))
+    return active.select(*SEGMENT, DEVICE, SESSION).distinct()

@@ -1,7 +1,7 @@
 """Results that depend on which events lie close together in time.
 
 Spark's stream joins and session windows need a watermark and drop what comes after it. So these
-jobs store each event's key and time by day, and redo the stretch of time around what a batch adds.
+jobs store each event's key and time by day and bucket, and redo the time around what a batch adds.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +18,19 @@ from footfall.streaming.feed import Batch, Feed
 
 def cart_to_purchase(feed: Feed) -> DataFrame:
     """Keep and return each cart addition with its session's next purchase, if it is in time."""
-    arrivals = carts.cart_moments(feed.events)
-    moment_table = feed.table("moments", "day")
-    schema = f"{SESSION} string, added_micros bigint, purchase_micros bigint"
-    match_table = feed.table("matches", "day", schema)
+    arrivals = carts.cart_moments(feed.events).withColumn("day", utc_day(TIME))
+    moment_table = feed.table("moments", "day", ddl_of(arrivals), SESSION)
+    schema = f"{SESSION} string, added_micros bigint, purchase_micros bigint, day date"
+    match_table = feed.table("matches", "day", schema, SESSION)
 
     def revise(batch: Batch) -> None:
         moments = batch.scratch.keep(batch.rows.distinct(), "moments")
-        moment_table.append(moments.withColumn("day", utc_day(TIME)), batch.number)
+        moment_table.append(moments, batch.number)
         if match_table.exists():
             # Purchases are read further ahead than additions, so that every addition sees its own.
             spans = _spans(moments, SESSION, carts.CHECKOUT_TIME)
             decided = F.col(TIME) <= F.col("until") - carts.CHECKOUT_TIME
-            nearby = _moments_within(moment_table, spans, SESSION)
+            nearby = _overlapping(moment_table, spans, SESSION, TIME, TIME)
             moments = nearby.where(F.col("is_purchase") | decided).select(*moments.columns)
         matches = carts.cart_outcomes(moments).withColumn("day", utc_day("added_micros"))
         matches = batch.scratch.keep(matches, "matches")
@@ -41,53 +41,47 @@ def cart_to_purchase(feed: Feed) -> DataFrame:
 
 
 def inactivity_visits(feed: Feed) -> DataFrame:
-    """Keep and return each device's visits. A late event can lengthen a visit or join two."""
-    arrivals = inactivity.device_moments(feed.events)
-    moment_table = feed.table("moments", "day")
-    visit_table = feed.table("visits", "day", ddl_of(inactivity.inactivity_visits(arrivals)))
+    """Keep and return each device's visits. A late event can lengthen a visit or join two.
+
+    A visit is stored under every day that it touches, so that an event finds it under its own day.
+    """
+    arrivals = inactivity.device_moments(feed.events).withColumn("day", utc_day(TIME))
+    bounds = ("start_micros", "end_micros")
+
+    def visits_of(moments: DataFrame) -> DataFrame:
+        return inactivity.inactivity_visits(moments).withColumn("day", _each_day(*bounds))
+
+    moment_table = feed.table("moments", "day", ddl_of(arrivals), DEVICE)
+    visit_table = feed.table("visit_days", "day", ddl_of(visits_of(arrivals)), DEVICE)
 
     def revise(batch: Batch) -> None:
-        moment_table.append(batch.rows.withColumn("day", utc_day(TIME)), batch.number)
+        moments, reopened = batch.kept(), None
+        moment_table.append(moments, batch.number)
         if visit_table.exists():
-            spans = _spans(batch.rows, DEVICE, inactivity.LONGEST_PAUSE)
-            spans = batch.scratch.keep(spans, "spans")
-            reopened = batch.scratch.keep(_visits_touching(visit_table, spans), "reopened")
-            moments = _moments_within(moment_table, _widened(spans, reopened), DEVICE)
-        else:
-            moments, reopened = batch.rows, None
-        visits = inactivity.inactivity_visits(moments).withColumn("day", utc_day("end_micros"))
+            spans = _spans(moments, DEVICE, inactivity.LONGEST_PAUSE)
+            touched = _overlapping(visit_table, spans, DEVICE, *bounds).select(DEVICE, *bounds)
+            touched = batch.scratch.keep(touched.distinct(), "reopened")
+            moments = _overlapping(moment_table, spans.union(touched), DEVICE, TIME, TIME)
+            reopened = touched.withColumn("day", _each_day(*bounds))
+        visits = batch.scratch.keep(visits_of(moments), "visits")
         visit_table.upsert(visits, [DEVICE, "start_micros"], batch.number, reopened)
 
     feed.run(arrivals, revise)
-    return visit_table.read().drop("day")
+    return visit_table.read().where(F.col("day") == utc_day("start_micros")).drop("day")
 
 
 def _spans(moments: DataFrame, key: str, margin: int) -> DataFrame:
-    """Per key, the time `since` a margin before its first moment `until` one after its last."""
+    """Per key and day: the time `since` a margin before its moments `until` one after them."""
     since, until = F.min(TIME) - margin, F.max(TIME) + margin
-    return moments.groupBy(key).agg(since.alias("since"), until.alias("until"))
-
-
-def _widened(spans: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each device's span, stretched to cover the given visits in full."""
-    bounds = visits.select(DEVICE, "start_micros", "end_micros").toDF(*spans.columns)
-    since, until = F.min("since").alias("since"), F.max("until").alias("until")
-    return spans.unionByName(bounds).groupBy(DEVICE).agg(since, until)
-
-
-def _moments_within(table: Table, spans: DataFrame, key: str) -> DataFrame:
-    """The stored moments inside their key's span. Only the days of the spans are read."""
-    days = F.explode(F.sequence(utc_day("since"), utc_day("until"))).alias("day")
-    moments = table.read(table.days_of(spans.select(days)))
-    return lookup(moments, spans, [key], "inner").where(_overlaps(TIME, TIME))
+    return moments.groupBy(key, "day").agg(since.alias("since"), until.alias("until")).drop("day")
 
 
-def _visits_touching(table: Table, spans: DataFrame) -> DataFrame:
-    """The stored visits that overlap their device's span. They are stored by the day they end."""
-    first_day = spans.agg(F.min(utc_day("since"))).first()[0]
-    visits = table.read(day for day in table.days() if first_day and day >= str(first_day))
-    return lookup(visits, spans, [DEVICE], "inner").where(_overlaps("start_micros", "end_micros"))
+def _overlapping(table: Table, spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Stored rows with each span of their key that they overlap. Other partitions are not read."""
+    spans = spans.withColumn("day", _each_day("since", "until"))
+    rows = lookup(table.read_partitions(table.partitions_of(spans)), spans, [key, "day"], "inner")
+    return rows.where((F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until")))
 
 
-def _overlaps(start: str, end: str) -> Column:
-    return (F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))
+def _each_day(start: str, end: str) -> Column:
+    return F.explode(F.sequence(utc_day(start), utc_day(end)))

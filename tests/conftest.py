@@ -1,4 +1,9 @@
+import json
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +28,66 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Within its block, logs Spark's events; then each stage lists its tasks' rows in its dict.
+
+    A task's entry is the rows that it read from files and those that it read from shuffles.
+    """
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+
+    @contextmanager
+    def record():
+        folder, stages = tmp_path_factory.mktemp("events"), defaultdict(list)
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield stages
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for entry in map(json.loads, Path(folder, "log").read_text().splitlines()):
+            if task := entry.get("Task Metrics"):
+                shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
+                stages[entry["Stage ID"]].append((task["Input Metrics"]["Records Read"], shuffled))
+
+    return record
+
+
+@pytest.fixture(scope="module")
+def started_cases():
+    with ThreadPoolExecutor(5) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Runs `check(name)` for this test case, and starts it for the test's other cases as well.
+
+    Inputs this small leave the cores idle, so the cases share the session.
+    """
+    pool, started = started_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, case.callspec.params["name"])
+        started[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:

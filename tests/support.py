@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -78,6 +79,18 @@ def write_tables(data_dir, **tables) -> str:
     return str(data_dir)
 
 
+@contextmanager
+def unreadable(files):
+    """Spoil files for the length of a block, to show that it does not read them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -1,7 +1,5 @@
 """Every job with an exact result against its SQL definition, and every job on an empty log."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from footfall.cli import all_jobs
@@ -17,18 +15,21 @@ def empty_data(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in defined_results()])
-def test_job_matches_its_definition(spark, messy_data, sample_data, empty_data, name):
-    # Inputs this small leave the cores idle, so the three runs share the session side by side.
-    with ThreadPoolExecutor() as pool:
-        messy, sample, empty = pool.map(
-            lambda data: records(JOBS[name](spark, data)), (messy_data, sample_data, empty_data)
-        )
-    assert messy and sample and not empty
-    assert_same_rows(messy, defined(messy_data, name))
-    assert_same_rows(sample, defined(sample_data, name))
+def test_job_matches_its_definition(spark, messy_data, sample_data, empty_data, side_by_side, name):
+    def check(name):
+        for data in (messy_data, sample_data):
+            rows = records(JOBS[name](spark, data))
+            assert rows
+            assert_same_rows(rows, defined(data, name))
+        assert not records(JOBS[name](spark, empty_data))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in defined_results()])
-def test_job_copes_with_empty_tables(spark, empty_data, name):
-    days_forecast = 14 if name == "visit_forecast" else 0
-    assert len(JOBS[name](spark, empty_data).collect()) == days_forecast
+def test_job_copes_with_empty_tables(spark, empty_data, side_by_side, name):
+    def check(name):
+        fixed_rows = {"visit_forecast": 14, "report_stage_audit": 11}
+        assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
+
+    side_by_side(check)

@@ -6,11 +6,16 @@ from datetime import date, datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.plans.ingest import jobs, late
+from footfall.plans.audience.jobs import device_account_history
+from footfall.plans.estimates.jobs import approx_active_users
+from footfall.plans.ingest import jobs, late, validation
 from footfall.plans.ingest.landing import Landing, parse_lines
+from footfall.plans.ingest.log import stored_log
 from footfall.sources.inputs import read_events, read_input
 from footfall.sources.schemas import EVENT_COLUMNS, INPUT_TABLES, SchemaMismatch, ddl
+from footfall.sources.table import Table
 from tests.support import (
     assert_same_rows,
     defined,
@@ -19,6 +24,7 @@ from tests.support import (
     frame,
     purchase,
     records,
+    unreadable,
     values,
 )
 
@@ -170,7 +176,7 @@ def test_rows_that_only_differ_in_where_a_value_stands_are_no_repeats(spark, dat
 
 def test_deliveries_merge_in_any_batches_and_more_than_once(spark, messy_data, tmp_path):
     deliveries = read_input(spark, messy_data, "late_app_events")
-    table = late.stored_log(spark, str(tmp_path), read_events(spark, messy_data))
+    table = stored_log(spark, str(tmp_path / "log"), read_events(spark, messy_data))
     for batch in ("delivery_id >= 150", "delivery_id < 120", "delivery_id >= 100"):
         late.merge_deliveries(table, deliveries.where(batch))
     merged = table.read().select(*EVENT_COLUMNS, "delivery_id")
@@ -191,3 +197,57 @@ def test_purchase_delivered_again_adds_no_history(spark, data_of, tmp_path):
     for _ in range(2):
         history = jobs.purchase_history_upsert(spark, data, str(tmp_path))
         assert values(history, "event_count") == [2]
+
+
+def test_rows_with_one_hash_are_still_told_apart(spark, data_of, monkeypatch):
+    monkeypatch.setattr(validation, "_row_hash", lambda: F.length("event_date"))
+    data = data_of(event("search"), event("search"), event("search", url="other"))
+    assert values(jobs.raw_log_validation(spark, data), "total_rows", "repeated_rows") == [(3, 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.purchase_history_upsert, approx_active_users])
+def test_first_run_may_not_skip_earlier_days(spark, messy_data, job):
+    with pytest.raises(ValueError, match="before 2024-10-20"):
+        job(spark, messy_data, since="2024-10-20")
+
+
+def test_an_old_and_a_new_delivery_touch_only_their_own_partitions(spark, data_of, tmp_path):
+    events = [event("search", at, day=f"2024-10-0{day}") for day in (1, 3, 5) for at in (-9999, 0)]
+    table = stored_log(spark, str(tmp_path / "log"), read_events(spark, data_of(*events)))
+    corrections = [delivery(number, events[number] | {"cid": "new"}) for number in (0, 5)]
+    deliveries = read_input(spark, data_of(late_app_events=corrections), "late_app_events")
+    with unreadable(sorted(tmp_path.rglob("part-*.parquet"))[1:5]):
+        late.merge_deliveries(table, deliveries)
+    assert values(table.read(), "cid") == [None] * 4 + ["new"] * 2
+
+
+@pytest.mark.parametrize(
+    "job, method, table",
+    [(jobs.log_archival, "rewrite", "app_events.parquet"), (device_account_history, "append", "sightings")],
+)
+def test_stop_between_two_tables_loses_and_repeats_nothing(
+    spark, messy_data, tmp_path, monkeypatch, job, method, table
+):
+    write = getattr(Table, method)
+
+    def write_unless_second(self, *arguments):
+        if self.path.endswith(table):
+            raise RuntimeError("stopped")
+        write(self, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, method, write_unless_second)
+        job(spark, messy_data, output=str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(job(spark, messy_data, output=str(tmp_path)), defined(messy_data, job.__name__))
+
+
+def test_archival_keeps_two_years_of_purchases_and_moves_on_with_the_oldest_day(spark, data_of, tmp_path):
+    old = [purchase("t", "1", day="2022-09-30"), purchase("t", "1", day="2022-10-01", line_items="")]
+    old += [purchase("t", "1", day="2022-10-01", line_items=None), *[event(None, day="2024-09-30")] * 2]
+    data, columns = data_of(*old, event(None)), ("event_date", "tier", "event_rows")
+    ends = [("2022-09-30", "archive", 1), ("2024-09-30", "archive", 2), ("2024-10-02", "live", 1)]
+    first = values(jobs.log_archival(spark, data, "2024-10-01", str(tmp_path)), *columns)
+    assert first == sorted([*ends, ("2022-10-01", "archive", 1), ("2022-10-01", "live", 1)])
+    second = values(jobs.log_archival(spark, data, "2024-10-02", str(tmp_path)), *columns)
+    assert second == sorted([*ends, ("2022-10-01", "archive", 2)])

@@ -6,8 +6,12 @@ from itertools import islice
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from footfall.plans.models import jobs, propensity
+from footfall.plans.models.recommendations import POPULARITY_WEIGHT, UNSEEN_LINKS
+from footfall.plans.models.segments import _best_fit
 from footfall.sources.inputs import read_events
 from tests.support import assert_same_rows, defined, event, purchase, query, records, values
 
@@ -155,3 +159,31 @@ def test_forecast_ignores_the_week_it_forecasts(spark, messy_data, data_of):
     )
     assert max(values(with_week, "actual")) > 0
     assert_same_rows(with_week.drop("actual"), without_week.drop("actual"))
+
+
+def test_day_of_six_weeks_ago_affects_the_forecast(spark, data_of):
+    def forecasts(old_visits):
+        days = {"2024-09-16": old_visits} | {f"2024-10-{day}": 3 for day in range(14, 28)}
+        visits = [(day, str(number)) for day, count in days.items() for number in range(count)]
+        events = [event("app_open", day=d, session=s, app_open_user_engagement="1") for d, s in visits]
+        return values(jobs.visit_forecast(spark, data_of(*events)), "forecast")
+
+    assert forecasts(1) != pytest.approx(forecasts(0), rel=1e-6)
+
+
+def test_rare_link_adds_to_a_recommendations_score(spark, data_of):
+    views = [
+        event("view_item", at, device=f"d{number}", session=f"s{number}", item_id=item)
+        for number, partner in enumerate(["common"] * 99 + ["rare"])
+        for at, item in enumerate(["start", partner])
+    ]
+    found = jobs.item_recommendations(spark, data_of(*views)).where("app_instance_id = 'd0'")
+    affinity, popularity = 1 / (100 + UNSEEN_LINKS), POPULARITY_WEIGHT / 100
+    assert values(found, "item", "score") == [("rare", pytest.approx(affinity + popularity))]
+
+
+def test_fit_that_leaves_a_segment_empty_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("footfall.plans.models.segments.MAX_STARTS", 2)
+    same = {"features": array_to_vector(F.lit([1.0])), "weight": F.lit(1)}
+    with pytest.raises(RuntimeError, match="empty"):
+        _best_fit(spark.range(5).withColumns(same), 2)

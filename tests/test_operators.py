@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.operators.components import connected_components
 from footfall.operators.grouping import side_by_side, subtotals
 from footfall.operators.itemsets import frequent_itemsets
+from footfall.operators.lookup import lookup
 from footfall.operators.pagerank import page_rank
 from footfall.operators.timeline import STRETCH, Running, as_of_join, peak_rate, running, with_next
 from tests.support import assert_same_rows, frame, values
@@ -146,3 +147,15 @@ def test_frequent_itemsets_stop_at_the_given_size(spark, scratch):
     counts = Counter(s for basket in baskets for size in (2, 3) for s in combinations(basket, size))
     frequent = sorted((list(items), count) for items, count in counts.items() if count >= 2)
     assert values(found.select("items.item", "baskets"), "item", "baskets") == frequent
+
+
+def test_basket_of_three_hundred_frequent_items(spark, scratch):
+    members = [(basket, item) for item in range(300) for basket in (-1, item // 4)]
+    found = frequent_itemsets(frame(spark, "basket int, item int", members), 2, 4, scratch)
+    assert Counter(len(row.items) for row in found.collect()) == {2: 75 * 6, 3: 75 * 4, 4: 75}
+
+
+def test_lookup_refuses_keys_of_different_types(spark):
+    narrow, wide = (frame(spark, f"key {kind}", [(1,)]) for kind in ("int", "bigint"))
+    with pytest.raises(TypeError, match="int among keys of type bigint"):
+        lookup(narrow, wide, ["key"])

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall import ExtractWindow
 from footfall.operators.grouping import top_per_group
 from footfall.operators.lookup import lookup
+from footfall.operators.pagerank import link_shares, step
 from footfall.operators.timeline import STRETCH, Running, running
 from footfall.plans.mart import jobs as mart
 from footfall.plans.mart.events import distinct_events
@@ -17,6 +19,7 @@ from footfall.plans.mart.visits import condense
 from footfall.plans.report.jobs import traffic_report
 from footfall.session import configured
 from footfall.sources.inputs import read_events
+from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
 from tests.support import assert_same_rows, defined
 
@@ -110,3 +113,32 @@ def test_top_lists_are_trimmed_before_the_shuffle(hot_rows, plan_of):
 
 def test_report_is_the_same_without_broadcasts(spark, as_if_large, messy_data):
     assert_same_rows(traffic_report(spark, messy_data), defined(messy_data, "traffic_report"))
+
+
+def test_page_rank_step_spreads_jumps_dead_ends_and_a_hub(spark, as_if_large, scratch, rows_read):
+    node, size = F.col("id"), 100_000
+    target = F.when(node % 2 == 1, 0)
+    to_hub, from_hub = (spark.range(size).select(*ends) for ends in ((node, target), (node * 0, node)))
+    links = to_hub.union(from_hub).toDF("source", "target").withColumn("weight", F.lit(1))
+    nodes = links.groupBy("source").agg(F.count("target").alias("out_weight"))
+    moves = scratch.keep(link_shares(links, nodes, 0.85).repartition(40), "moves")
+    scores = scratch.keep(nodes.withColumn("score", F.lit(1.0)), "scores")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), rows_read() as stages:
+        step(scores, moves, 0.15).write.format("noop").mode("overwrite").save()
+    assert len(stages) > 2
+    for tasks in stages.values():
+        shuffled = [rows for _, rows in tasks]
+        assert max(shuffled) <= min(3 * median(shuffled), size / 5)
+
+
+@pytest.mark.parametrize("job", [mart.consolidated_events, mart.cart_add_index])
+def test_stage_views_scan_the_log_four_times_at_most(spark, sample_data, plan_of, monkeypatch, job):
+    plans, keep = [], Scratch.keep
+
+    def noting_keep(scratch, rows, stage):
+        plans.append(plan_of(rows))
+        return keep(scratch, rows, stage)
+
+    monkeypatch.setattr(Scratch, "keep", noting_keep)
+    plans.append(plan_of(job(spark, sample_data)))
+    assert 0 < len(re.findall(r"Location: .*app_events", "".join(plans))) <= 4

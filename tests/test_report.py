@@ -1,21 +1,24 @@
 """The report's measures, and publishing it."""
 
+import json
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
+from footfall.definitions import defined_results, definition_sql
 from footfall.plans.ingest.jobs import purchase_history_upsert
 from footfall.plans.mart.jobs import daily_mart
 from footfall.plans.report import jobs, publish
-from footfall.plans.report.layout import REPORT_KEY
+from footfall.plans.report.layout import REPORT_COLUMNS, REPORT_KEY
 from footfall.sources.inputs import read_events, read_input
-from footfall.sources.table import Table
 from tests.support import (
     assert_same_rows,
     defined,
     delivery,
     event,
     purchase,
+    query,
     records,
     values,
     write_tables,
@@ -26,6 +29,12 @@ def key_of(row):
     return tuple(row[name] for name in REPORT_KEY)
 
 
+def plainly_read(spark, folder, *more):
+    """The report as a dashboard finds it."""
+    rows = spark.read.parquet(str(folder))
+    return rows.select(*(rows[name].cast(kind) for name, kind in REPORT_COLUMNS.items()), *more)
+
+
 def test_a_shopping_trip_from_install_to_order(spark, data_of):
     data = data_of(
         event("session_start", 0, cid="sem-1", app_open_user_engagement="1"),
@@ -129,7 +138,7 @@ def test_rerun_replaces_its_own_days_only(spark, data_of, tmp_path):
     second = data_of(event("search", platform="Android"))
     jobs.traffic_report(spark, second, "2024-10-02", "2024-10-03", str(tmp_path))
 
-    stored = values(Table(spark, tmp_path).read(), "event_date_local", "platform")
+    stored = values(plainly_read(spark, tmp_path), "event_date_local", "platform")
     assert stored == [("2024-10-01", "iOS")] * 4 + [("2024-10-02", "Android")] * 4
 
 
@@ -148,8 +157,8 @@ def test_daily_run_takes_its_lookback_from_the_stored_history(spark, messy_data,
 def test_report_from_a_mart_that_was_built_twice(spark, messy_data, tmp_path):
     for _ in range(2):
         daily_mart(spark, messy_data, output=str(tmp_path))
-    report = jobs.report_from_mart(spark, "not read", mart=str(tmp_path))
-    assert_same_rows(report, defined(messy_data, "traffic_report"))
+    for job in (jobs.report_from_mart, jobs.traffic_report, jobs.active_users, jobs.time_spent):
+        assert_same_rows(job(spark, "not read", mart=str(tmp_path)), defined(messy_data, job.__name__))
 
 
 def backfilled(data_dir, runs):
@@ -180,6 +189,7 @@ def test_backfill_resumes_after_a_stop(spark, messy_data, tmp_path, monkeypatch)
     assert publish.backfill(log, runs, table) == []
     finished = jobs.report_backfill(spark, messy_data, str(tmp_path))
     assert_same_rows(finished, backfilled(messy_data, runs))
+    assert_same_rows(plainly_read(spark, tmp_path, "run_id"), finished)
 
 
 def test_restatement_shows_every_change_once(spark, messy_data, tmp_path):
@@ -196,6 +206,7 @@ def test_restatement_shows_every_change_once(spark, messy_data, tmp_path):
     expected = [row | {"row_state": state(key)} for key, row in (before | after).items()]
     assert set(values(expected, "row_state")) == {"added", "removed", "changed", "same"}
     assert_same_rows(jobs.report_restatement(spark, messy_data, output=output), expected)
+    assert_same_rows(plainly_read(spark, output), list(after.values()))
 
     unchanged = [row | {"row_state": "same"} for row in after.values()]
     assert_same_rows(jobs.report_restatement(spark, messy_data, output=output), unchanged)
@@ -206,3 +217,64 @@ def test_late_event_restates_other_days_of_its_month(spark, data_of):
     data = data_of(event("user_engagement"), late_app_events=[delivery(1, late)])
     (changed,) = jobs.report_restatement(spark, data).where("row_state = 'changed'").collect()
     assert (changed.event_date_local, changed.adobe_app_monthly_active_user) == ("2024-10-02", 2)
+
+
+def test_sessions_without_a_start_still_supply_items_prices_and_history(spark, data_of):
+    data = data_of(
+        event("app_open", app_open_user_engagement="1"),
+        purchase("t", "1", 5),
+        purchase("t", "70", 5, session="unstarted", line_items="mob-1"),
+        event("App_Open", session="unstarted", acct_type="brand_account", app_open_user_engagement="1"),
+        purchase("old", "1", day="2024-10-01", session=None),
+    )
+    totals = jobs.report_started_sessions(spark, data).where("channel_group3 = 'Total'")
+    (row,) = totals.where("product_division = 'ALL'").collect()
+    assert (row.shopper_visit, row.revenue, row.adobe_app_login_unique_visitor) == (1, 2 * 70, 0)
+    assert row.adobe_app_exist_ordered_visitor == 1
+
+
+def test_mart_of_started_sessions_gives_their_report(spark, sample_data, tmp_path):
+    traffic = defined_results()["enriched_events"].read_text()
+    started = """-- uses: started_session_events
+        AND max_session_id IN (SELECT max_session_id FROM started_session_events)"""
+    expected = query(sample_data, definition_sql("traffic_report", enriched_events=traffic + started))
+    daily_mart(spark, sample_data, output=str(tmp_path), started_only=True)
+    assert_same_rows(jobs.report_from_mart(spark, "not read", mart=str(tmp_path)), expected)
+    assert_same_rows(jobs.report_started_sessions(spark, sample_data), expected)
+
+
+def test_delivery_replaces_a_loaded_line_however_often_the_night_is_run(spark, data_of, tmp_path):
+    exported, corrected = (purchase("t", value, day="2024-11-05") for value in ("900", "90"))
+    # The second line is a made-up piece of damage.
+    texts = [json.dumps(exported, default=str), "{cut off"]
+    lines = [{"line_id": n, "file_name": "a", "line_text": text} for n, text in enumerate(texts)]
+    data = data_of(event("search"), landed_lines=lines, late_app_events=[delivery(1, corrected)])
+    for _ in range(2):
+        report = jobs.nightly_refresh(spark, data, output=str(tmp_path))
+        assert set(values(report, "event_date_local", "revenue")) == {("2024-10-02", 0), ("2024-11-05", 90)}
+        assert values(read_events(spark, str(tmp_path)), "value") == [None, "90"]
+        assert values(spark.read.parquet(f"{tmp_path}/quarantine.parquet"), "line_text") == texts[1:]
+
+
+def test_publication_is_observed_after_every_run_despite_a_stop(spark, data_of, tmp_path, monkeypatch):
+    runs = [
+        {"run_id": run, "extract_startdate": date(2024, 10, first), "extract_enddate": date(2024, 10, last)}
+        for run, first, last in ((1, 9, 9), (2, 1, 2), (5, 2, 3), (6, 3, 1))
+    ]
+    orders = [purchase(str(n), str(n), day=f"2024-10-0{n}", device=str(n)) for n in (1, 2, 3)]
+    data, store = data_of(*orders, extract_params=runs), publish.store
+
+    def store_and_stop(report, days, table, run_id):
+        store(report, days, table, run_id)
+        if run_id == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(publish, "store", store_and_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.dashboard_publication(spark, data, str(tmp_path))
+    views = jobs.dashboard_publication(spark, data, str(tmp_path))
+    assert values(views, "run_id", "revenue", "source_run_id", "day_state", "report_rows") == [
+        *((2, day, 2, "added", 4) for day in (1, 2)),
+        *((5, 1, 2, "kept", 4), (5, 2, 5, "replaced", 4), (5, 3, 5, "added", 4)),
+        *((6, day, source, "kept", 4) for day, source in ((1, 2), (2, 5), (3, 5))),
+    ]

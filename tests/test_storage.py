@@ -8,9 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from footfall.session import configured
-from footfall.sources import table as table_module
 from footfall.sources.scratch import Scratch, shared_folder
-from footfall.sources.table import Table
+from footfall.sources.table import Bucket, Table
 from tests.support import frame, values
 
 MONDAY, TUESDAY = "2024-01-01", "2024-01-02"
@@ -24,7 +23,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    stored = Table(spark, tmp_path, "day")
+    stored = Table(spark, tmp_path / "table", "day")
     stored.append(rows((MONDAY, "a", 1), (TUESDAY, None, 2)))
     return stored
 
@@ -35,25 +34,35 @@ def test_unwritten_table_is_empty_if_its_schema_is_known(spark, tmp_path):
         Table(spark, tmp_path).read()
 
 
-def test_replace_empties_days_that_get_no_rows(table, rows):
+def test_replace_empties_days_that_get_no_rows(spark, table, rows):
     table.replace(rows(), [TUESDAY])
     assert values(table.read(), "day", "amount") == [(MONDAY, 1)]
+    assert values(spark.read.parquet(table.path), "amount") == [1]
     assert table.read([TUESDAY]).isEmpty()
 
 
+def test_ten_reruns_leave_one_copy_on_disk(spark, table, rows, tmp_path):
+    for amount in range(5):
+        table.replace(rows((MONDAY, "a", amount)), [MONDAY])
+        table.upsert(rows((TUESDAY, None, -amount)), ["key"])
+    assert values(spark.read.parquet(table.path), "amount") == [-4, 4]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
 def test_upsert_matches_null_keys_and_leaves_other_days_files_alone(table, rows):
     untouched = table.read([MONDAY]).inputFiles()
     table.upsert(rows((TUESDAY, None, 3), (TUESDAY, "b", 4)), ["key"])
     assert values(table.read(), "amount") == [1, 3, 4]
     assert table.read([MONDAY]).inputFiles() == untouched
-    assert [Path(folder).name for folder in table.obsolete_folders()] == [f"day={TUESDAY}"]
 
 
-def test_table_without_days_is_upserted_as_a_whole(spark, tmp_path, rows):
-    undated = Table(spark, tmp_path)
-    undated.upsert(rows((MONDAY, "a", 1), (MONDAY, "b", 2)), ["key"])
-    undated.upsert(rows((TUESDAY, "a", 3)), ["key"])
-    assert values(undated.read(), "amount") == [2, 3]
+def test_upsert_leaves_other_buckets_alone(spark, tmp_path, rows):
+    undated = Table(spark, tmp_path / "table", bucket=Bucket.by_hash("key", 4))
+    undated.upsert(rows(*((MONDAY, str(number), number) for number in range(40))), ["key"])
+    before = set(undated.read().inputFiles())
+    undated.upsert(rows((TUESDAY, "0", 40)), ["key"])
+    assert values(undated.read(), "amount") == list(range(1, 41))
+    assert len(before & set(undated.read().inputFiles())) == 3
 
 
 def test_insert_missing_keeps_stored_rows(table, rows):
@@ -75,28 +84,40 @@ def test_failed_write_changes_nothing(table, rows):
     assert values(table.read(), "amount") == [1, 2]
 
 
-def test_reader_keeps_the_rows_it_started_with(table, rows):
-    before = table.read()
-    table.overwrite(rows((MONDAY, "a", 5)))
-    assert values(before, "amount") == [1, 2]
-    (obsolete,) = table.obsolete_folders()
-    assert all(obsolete in path for path in before.inputFiles())
+def test_interrupted_swap_is_finished_once_by_the_next_writer(spark, table, rows, monkeypatch):
+    def lose_the_day(*_):
+        rows().drop("day").write.parquet(f"{table.path}/day={MONDAY}", mode="overwrite")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(table, "_write", lose_the_day)
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.upsert(rows((MONDAY, "b", 3)), ["key"], progress=7)
+    resumed = Table(spark, table.path, "day")
+    assert values(resumed.read(), "amount") == [1, 2, 3] and resumed.has_reached(7)
+    resumed.upsert(rows((MONDAY, "b", 4)), ["key"])
+    assert values(Table(spark, table.path, "day").read(), "amount") == [1, 2, 4]
+
+
+def test_other_files_in_the_folder_are_left_alone(table, rows):
+    Path(table.path, "_notes.txt").touch()
+    table.replace(rows((MONDAY, "a", 5)))
+    assert values(table.read(), "amount") == [5] and Path(table.path, "_notes.txt").exists()
 
 
 def test_reader_sees_what_another_writer_published(spark, table, rows):
-    reader = Table(spark, table.path)
+    reader = Table(spark, table.path, "day")
     assert values(reader.read(), "amount") == [1, 2]
     for amount in (3, 4):
         table.append(rows((MONDAY, "a", amount)))
     assert values(reader.read(), "amount") == [1, 2, 3, 4]
 
 
-def test_many_appends_do_not_pile_up_files(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+def test_appends_never_rewrite_what_a_stream_may_have_read(table, rows):
+    first = set(table.read().inputFiles())
     for amount in range(10, 15):
         table.append(rows((MONDAY, "a", amount)))
     assert values(table.read([MONDAY]), "amount") == [1, 10, 11, 12, 13, 14]
-    assert len(table.read([MONDAY]).inputFiles()) <= 3
+    assert first < set(table.read().inputFiles())
 
 
 def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):

@@ -10,26 +10,56 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.cli import all_jobs
-from footfall.plans.ingest.jobs import raw_log_load
+from footfall.plans.ingest.jobs import late_rows_merge, raw_log_load
 from footfall.sources.table import Table
 from footfall.streaming import jobs
 from footfall.streaming.feed import Pace
-from tests.support import add_file, assert_same_rows, defined, event, purchase, query, values
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    defined,
+    delivery,
+    event,
+    purchase,
+    query,
+    unreadable,
+    values,
+    write_rows,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__ == jobs.__name__}
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, buckets=2)
 
 
-@pytest.fixture
-def stop_after_each_change(monkeypatch):
-    """Once called, makes a stream fail right after any change to a table becomes visible."""
-    publish = Table._publish
+@pytest.fixture(scope="module")
+def stopping_outputs():
+    """A stream whose output is added to this set fails right after each change to a table."""
+    outputs, record = set(), Table._record
+
+    def record_and_stop(table, progress):
+        is_new = not table.has_reached(progress)
+        record(table, progress)
+        if is_new and str(Path(table.path).parent) in outputs:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_record", record_and_stop)
+        yield outputs
 
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise RuntimeError("stopped by the test")
 
-    return lambda: monkeypatch.setattr(Table, "_publish", publish_and_stop)
+@pytest.fixture(scope="module")
+def corrected_logs(spark, tmp_path_factory):
+    """A stored log with an order corrected from 900 to 90 and an unfinished write, and its rows."""
+    start, wrong = event("session_start"), purchase("t", "900", 5, session="other", platform="?")
+    right, folder = purchase("t", "90", 5), tmp_path_factory.mktemp("corrected")
+    others = [start, event("add_to_cart", 1, session="s2"), event("user_engagement", session="s2")]
+    raw = write_tables(folder / "raw", app_events=[*others, wrong], late_app_events=[delivery(1, right)])
+    log = folder / "merged" / "app_events.parquet"
+    late_rows_merge(spark, raw, str(log))
+    for unfinished in ("_temporary/0", ".spark-staging-1/event_date=2024-10-02"):
+        write_rows(log / unfinished / "part-0.parquet", "app_events", [purchase("u", "5", device="x")])
+    return str(log.parent), write_tables(folder / "plain", app_events=[*others, right])
 
 
 @pytest.fixture
@@ -46,29 +76,60 @@ def arrive(spark, data_of, tmp_path):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_late_and_repeated_files_and_stops(
-    spark, messy_data, data_of, tmp_path, stop_after_each_change, name
+    spark, messy_data, tmp_path, stopping_outputs, side_by_side, name
 ):
-    events = query(messy_data, "SELECT * FROM app_events")
-    data = data_of(*events[::2])
-    add_file(data, "app_events", events[100:])
-
-    def resume():
-        return STREAMS[name](spark, data, output=str(tmp_path), pace=FILE_BY_FILE)
-
-    assert_same_rows(resume(), defined(data, name))
-
-    add_file(data, "app_events", events[:120])
-    stop_after_each_change()
-    stops = 0
-    while True:
-        try:
-            result = resume()
-            break
-        except StreamingQueryException as failure:
-            stops += 1
-            assert "stopped by the test" in str(failure) and stops < 5
-    assert stops > 0
-    assert_same_rows(result, defined(messy_data, name))
+    def check(name):
+        events, output = query(messy_data, "SELECT * FROM app_events"), str(tmp_path / name)
+        data = write_tables(tmp_path / f"{name} data", app_events=events[::2])
+        add_file(data, "app_events", events[100:])
+
+        def resume():
+            return STREAMS[name](spark, data, output=output, pace=FILE_BY_FILE)
+
+        assert_same_rows(resume(), defined(data, name))
+
+        add_file(data, "app_events", events[:120])
+        stopping_outputs.add(output)
+        tables, stops = len(list(Path(output).glob("*/_progress"))), 0
+        while True:
+            try:
+                result = resume()
+                break
+            except StreamingQueryException as failure:
+                stops += 1
+                assert "stopped by the test" in str(failure) and stops <= tables
+        assert stops == tables
+        assert_same_rows(result, defined(messy_data, name))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", [*STREAMS, "started_session_events"])
+def test_replaced_and_unfinished_files_are_not_read(spark, corrected_logs, side_by_side, name):
+    merged, plain = corrected_logs
+    side_by_side(lambda name: assert_same_rows(all_jobs()[name](spark, merged), defined(plain, name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_clean_events", "stream_session_state", "stream_cart_to_purchase", "stream_inactivity_visits"],
+)
+def test_an_old_and_a_new_row_touch_only_their_own_partitions(spark, tmp_path, side_by_side, name):
+    def addition(day, key, at=0):
+        return event("add_to_cart", key + at, day=f"2024-10-0{day}", device=f"d{key}", session=f"{day}-{key}")
+
+    def check(name):
+        events = [addition(day, key) for day in (1, 3, 5) for key in range(12)]
+        data, output = write_tables(tmp_path / f"{name} data", app_events=events), tmp_path / name
+        STREAMS[name](spark, data, output=str(output))
+        before = set(output.rglob("part-*.parquet"))
+        add_file(data, "app_events", [addition(1, 0, 60), addition(5, 0, 60)])
+        with unreadable(file for file in before if "2024-10-03" in str(file)):
+            STREAMS[name](spark, data, output=str(output))
+        assert len({file.parent for file in before if not file.exists()}) <= 2
+        assert_same_rows(STREAMS[name](spark, data, output=str(output)), defined(data, name))
+
+    side_by_side(check)
 
 
 def test_file_with_an_old_modification_time_is_still_read(spark, data_of, tmp_path):
@@ -150,3 +211,20 @@ def test_late_price_and_history_reach_other_days_of_the_report(arrive, data_of):
     # The new price counts once for each purchase day: the old one and the order's own.
     first_day = report.where("event_date_local = '2024-10-02'")
     assert values(first_day.where("adobe_app_exist_ordered_visitor > 0"), "revenue") == [2 * 25]
+
+
+def test_one_event_reads_a_small_part_of_the_stored_log(spark, data_of, tmp_path, rows_read):
+    def visit(day, device):
+        ids = {"day": f"2024-10-{day:02}", "device": f"d{device}", "session": f"{day}-{device}"}
+        return [event("user_engagement", at, app_open_user_engagement="1", **ids) for at in range(10)]
+
+    events = [row for day in range(1, 21) for n in range(150) for row in visit(day, 100 * day + n)]
+    data = data_of(*events)
+    jobs.stream_traffic_report(spark, data, output=str(tmp_path))
+    # This logs in the device's session of the day before, and moves its own to other weekly counts.
+    late = event("login", 99, day="2024-10-08", device="d800", session="8-800", currentmode="b2b")
+    add_file(data, "app_events", [late])
+    with rows_read() as stages:
+        report = jobs.stream_traffic_report(spark, data, output=str(tmp_path))
+    assert 0 < sum(scanned for tasks in stages.values() for scanned, _ in tasks) < len(events) / 4
+    assert_same_rows(report, defined(data, "traffic_report"))
