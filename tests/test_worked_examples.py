@@ -312,10 +312,10 @@ def test_space_is_a_tag_and_empty_text_is_none(result):
     assert result("tagging_coverage", *events) == [("2024-10", "iOS", "search", 2, 2, 0.5, 1, 0, 0.5, 1, 0)]
 
 
-def test_parameters_take_their_last_filled_slot_and_cut_off_ones_are_skipped(result):
+def test_parameters_prefer_text_to_numbers_and_cut_off_ones_are_skipped(result):
     entries = "[{k, {1, 2.5, null}}, {k, {1, null, a,\nb}}, {K, {null, null, null}}, {k, {1, null"
     found = result("event_parameter_profile", event("Search", max_event_params=entries))
-    assert found == [("search", "K", 1, 0, None), ("search", "k", 2, 2, "2.5")]
+    assert found == [("search", "K", 1, 0, None), ("search", "k", 2, 2, "1")]
 
 
 def test_every_kind_of_difference_from_the_dashboard(result):
