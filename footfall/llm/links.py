@@ -65,14 +65,14 @@ def components(links: DataFrame, stages: Stages, per_task: int = LINKS_PER_TASK)
     passes = []
     while (count := links.count()) or not passes:
         seed = len(passes)
-        shares = links.repartition("b").coalesce(count // per_task + 1)
+        shares = links.repartition(count // per_task + 1)
         stars = map_batches(shares, _contraction(seed), "doc_id long, centre long")
         # A document has at most one centre per task.
         centres = stars.groupBy("doc_id").agg(F.collect_set("centre").alias("centres"))
         centres = stages.keep(centres.withColumn("centre", F.array_min("centres")), "centres")
         passes.append(centres.select("doc_id", "centre"))
         links = centres.select(F.explode("centres").alias("a"), F.col("centre").alias("b"))
-        links = links.where(F.col("a") != F.col("b"))
+        links = links.where(F.col("a") != F.col("b")).distinct()
 
     labels = passes.pop()
     for earlier in reversed(passes):
