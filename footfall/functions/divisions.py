@@ -12,29 +12,34 @@ ALL_DIVISIONS = "ALL"
 
 # How the catalogue's item codes begin, by division. Case matters and codes are not trimmed.
 # A *_SERIES entry maps a prefix to the longer prefixes that are exceptions to it.
-MOBILE_CATEGORIES = "mobile smartphone tablet watch wearable accessory laptop".split()
+MOBILE_CATEGORIES = ("mobile", "smartphone", "tablet", "watch", "wearable", "accessory", "laptop")
 MOBILE_MODELS = (
-    "mob- phn- tab- wat- ear- acc- spk- cbl- chg- cvr- cas- scr- prt- kbd- mou- hub-"
-).split()
+    "mob-", "phn-", "tab-", "wat-", "ear-", "acc-", "spk-", "cbl-", "chg-", "cvr-", "cas-", "scr-",
+    "prt-", "kbd-", "mou-", "hub-",
+)
 DISPLAY_CATEGORIES = (
-    "tv television monitor home_audio display audio projector soundbar lifestyle_display"
-).split()
+    "tv", "television", "monitor", "home_audio", "display", "audio", "projector", "soundbar",
+    "lifestyle_display",
+)
 DISPLAY_MODELS = (
-    "mon- dis- prj- aud- snd- bar- sig- frm- lft- srs- lst- qled- neo- pnl- led- oled- qd-"
-).split() + ["micro led"]
+    "mon-", "dis-", "prj-", "aud-", "snd-", "bar-", "sig-", "frm-", "lft-", "srs-", "lst-", "qled-",
+    "neo-", "pnl-", "led-", "oled-", "qd-", "micro led",
+)
 DISPLAY_SERIES = {"un": ["unspecified"], "gu": ["guijiaoyouhuiquan"], "lh": ["lh0"]}
 BUSINESS_DISPLAY = r"be[^\n]*-h\z"
 APPLIANCE_CATEGORIES = (
-    "dishwasher oven refrigerator vacuum washing_machine home_appliance air_conditioner "
-    "microwave washer dryer"
-).split()
+    "dishwasher", "oven", "refrigerator", "vacuum", "washing_machine", "home_appliance",
+    "air_conditioner", "microwave", "washer", "dryer",
+)
 APPLIANCE_MODELS = (
-    "ref- fre- was- dry- dis- ove- mic- vac- air- acp- hum- cln- flt- bot- crp- rng- coo-"
-).split()
+    "ref-", "fre-", "was-", "dry-", "dis-", "ove-", "mic-", "vac-", "air-", "acp-", "hum-", "cln-",
+    "flt-", "bot-", "crp-", "rng-", "coo-",
+)
 APPLIANCE_PARTS = (
-    "cfx frh frc fpc s-1 ra-k ra-b2 ra-f ra-m ra-r ra-c ra-timo haf f-hub f-str f-mlt hd vca "
-    "ma-cf ma-tk skk- sk- we357 we402 we272 we302 fsc1412z3 rat42 raf36"
-).split()
+    "cfx", "frh", "frc", "fpc", "s-1", "ra-k", "ra-b2", "ra-f", "ra-m", "ra-r", "ra-c", "ra-timo",
+    "haf", "f-hub", "f-str", "f-mlt", "hd", "vca", "ma-cf", "ma-tk", "skk-", "sk-", "we357",
+    "we402", "we272", "we302", "fsc1412z3", "rat42", "raf36",
+)
 APPLIANCE_SERIES = {
     "ar": ["artstore"],
     "nl": ["nl-1yr"],
