@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.latent import TermSpace, latent_axes
+from footfall.llm.latent import Passages, TermSpace, latent_axes
 from footfall.llm.stages import Stages, broadcast_if_small
-from footfall.llm.tasks import map_chunks
+from footfall.llm.tasks import map_chunks, run_bounds
 from footfall.llm.words import WordIndex, hashes_of, inverse_frequencies, slots_of, split_terms
 from footfall.operators.lookup import lookup
 from footfall.sources.schemas import no_rows
@@ -26,13 +26,16 @@ _LEAK = (
     "doc_id long, text_hash long, item_id long, cosine double, in_order double, coverage double,"
     " longest_run int, has_answer boolean"
 )
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class Search:
     """How candidates are found, and what makes one a leak.
 
+    A candidate passage has `min_cosine` with a part of the item in a space of `rank` dimensions,
+    and the item's words carry `min_shared` of its weight, or less if the item is too short to fill it.
+
     A leak has `run_words` of the item in a row; or `min_in_order` of its words in order and as much
     of its TF-IDF weight; or its answer and `min_coverage` of its weight in any order. An item without
     an answer is taken to end in one of `answer_words`. An item of fewer than `short_item` words must
@@ -40,8 +43,9 @@ class Search:
     """
 
     passage_words: int = 12
-    rank: int = 96
+    rank: int = 160
     min_cosine: float = 0.35
+    min_shared: float = 0.2
     run_words: int = 13
     min_in_order: float = 0.55
     min_coverage: float = 0.5
@@ -113,27 +117,30 @@ class _ItemIndex:
         ]
         self._weights = rarity[slots_of(hashes_of(both.vocabulary))].tolist()
         self._space = TermSpace(WordIndex(both.vocabulary), rarity, search.passage_words)
+        pairs = [(number << 32) | term for number, item in enumerate(self._items) for term in item]
+        self._item_terms = np.unique(pairs)
+        filled = np.minimum(both.sizes[: len(texts)] / search.passage_words, 1)
+        self._least_shared = search.min_shared * filled**2
 
-        # Overlapping parts, so that one of them nearly lines up with a passage of any copy.
-        words, _, parts = self._space.read(texts, stride=max(search.passage_words // 3, 1))
+        # Parts of two passages that overlap by one, so that any passage of a copy lies within one.
+        words, _, parts = self._space.read(texts, overlap=search.passage_words)
         self._axes = latent_axes(docs, parts, self._space, search.rank)
         latent = parts.times(self._axes)
-        # Scaled so that a part's own text has cosine 1, however much of it the space has lost, and
-        # a short item also when other words fill up the passage.
-        share = np.minimum(words.sizes[parts.owners] / search.passage_words, 1)
-        scale = np.maximum((latent**2).sum(axis=1), 1e-12) * share
+        # Cosines are relative to that of such a passage, however much of the part the space has lost.
+        lengths = np.minimum(words.sizes[parts.owners] / search.passage_words, 2)
+        scale = np.maximum((latent**2).sum(axis=1), 1e-12) * np.minimum(lengths, lengths**-0.5)
         self._parts, self._part_items = (latent / scale[:, None]).astype(np.float32), parts.owners
 
     def leaks(self, chunk: pa.RecordBatch) -> list:
         words, columns, passages = self._space.read(chunk["text"])
         best = {}
-        for passage, item, cosine in self._candidates(passages.times(self._axes)):
+        for passage, item, cosine in self._candidates(passages):
             row, start = passages.owners[passage], passages.starts[passage]
             reach = len(self._items[item]) * 5 // 4
             first = max(start - reach, words.bounds[row])
             last = min(start + self._search.passage_words + reach, words.bounds[row + 1])
             if evidence := self._evidence(item, columns[first:last].tolist()):
-                best[row, item] = max(best.get((row, item), ()), (*evidence, round(cosine, 4)))
+                best[row, item] = max(best.get((row, item), ()), (*evidence, round(min(cosine, 1.0), 4)))
         if not best:
             return []
         rows, items = zip(*best)
@@ -141,19 +148,19 @@ class _ItemIndex:
         keys = (chunk[name].take(list(rows)) for name in _ROW)
         return [*keys, [self._ids[item] for item in items], cosines, *evidence]
 
-    def _candidates(self, latent: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Every passage and item with a high enough cosine in any of the item's parts."""
-        least = self._search.min_cosine
-        # Most passages are too short in the latent space to reach that with any part.
-        reach = np.linalg.norm(latent, axis=1) * np.linalg.norm(self._parts, axis=1).max()
-        hopeful, step = np.flatnonzero(reach >= least), _SCORES_AT_ONCE // len(self._parts) + 1
-        for passages in np.split(hopeful, range(step, len(hopeful), step)):
-            cosines = latent[passages] @ self._parts.T
-            rows, parts = np.divmod(np.flatnonzero(cosines >= least), len(self._parts))
-            order = np.argsort(cosines[rows, parts])
-            pairs = zip(passages[rows[order]].tolist(), self._part_items[parts[order]].tolist())
-            for (passage, item), cosine in dict(zip(pairs, cosines[rows, parts][order].tolist())).items():
-                yield passage, item, min(cosine, 1.0)
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """Each passage and item with a high cosine in any part, unless they hardly share words."""
+        latent, step = passages.times(self._axes), _SCORES_AT_ONCE // len(self._parts) + 1
+        for start in range(0, len(latent), step):
+            cosines = (latent[start : start + step] @ self._parts.T).ravel()
+            close = np.flatnonzero(cosines >= self._search.min_cosine)
+            rows, items = start + close // len(self._parts), self._part_items[close % len(self._parts)]
+            firsts = run_bounds(rows, items)[:-1]
+            rows, items, cosines = rows[firsts], items[firsts], np.maximum.reduceat(cosines[close], firsts)
+            pairs = (items[:, None] << 32) | passages.columns[rows]
+            shared = self._item_terms.take(np.searchsorted(self._item_terms, pairs), mode="clip") == pairs
+            sound = (passages.weights[rows] ** 2 * shared).sum(axis=1) >= self._least_shared[items]
+            yield from zip(rows[sound].tolist(), items[sound].tolist(), cosines[sound].tolist())
 
     def _evidence(self, number: int, region: list[int]) -> tuple | None:
         search, item, answer = self._search, self._items[number], self._answers[number]
@@ -161,7 +168,7 @@ class _ItemIndex:
         shared = terms.intersection(region)
         coverage = sum(map(weigh, shared)) / sum(map(weigh, terms))
         enough = min(search.min_in_order, search.min_coverage)
-        if coverage < enough and sum(map(shared.__contains__, item)) < search.run_words:
+        if coverage < enough and b"\1" * search.run_words not in bytes(map(terms.__contains__, region)):
             return None
         in_order = longest_common_subsequence(item, region) / len(item)
         run = longest_common_run(item, region)

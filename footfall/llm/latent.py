@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.llm.tasks import places_in, sum_over_texts
+from footfall.llm.tasks import bounds_of, places_in, sum_over_texts
 from footfall.llm.words import WordIndex, Words, hashes_of, slots_of, split_terms
 
 _OVERSAMPLING = 8
@@ -29,18 +29,21 @@ class Passages(NamedTuple):
     weights: np.ndarray
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        product = np.empty((len(self.owners), 1, matrix.shape[1]), np.float32)
-        for start in range(0, len(product), _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            np.matmul(self.weights[rows, None], matrix.take(self.columns[rows], 0), out=product[rows])
-        return product[:, 0]
+        return _weighted_sums(self.columns, self.weights, matrix)
 
     def gram_times(self, matrix: np.ndarray) -> np.ndarray:
         """The product of these rows' transpose, these rows and a matrix."""
-        rows, places = np.nonzero(self.weights)
-        columns, weights = self.columns[rows, places], self.weights[rows, places].astype(float)
-        images = np.ascontiguousarray(self.times(matrix).T, float)
-        return np.stack([np.bincount(columns, image[rows] * weights, len(matrix)) for image in images], 1)
+        cells, width = np.flatnonzero(self.weights), self.weights.shape[1]
+        cells = np.sort((self.columns.ravel()[cells] << 32) | cells)
+        sizes = np.bincount(cells >> 32, minlength=len(matrix))
+        # The transpose gets the same layout, with as many rows for a column as its entries fill.
+        (columns, places), bounds = places_in(sizes), bounds_of(-(-sizes // width))
+        rows, weights = (np.zeros((bounds[-1], width), kind) for kind in (np.int64, np.float32))
+        places, cells = bounds[columns] * width + places, cells & 0xFFFFFFFF
+        rows.ravel()[places], weights.ravel()[places] = cells // width, self.weights.ravel()[cells]
+        parts, product = _weighted_sums(rows, weights, self.times(matrix)), np.zeros(matrix.shape)
+        product[sizes > 0] = np.add.reduceat(parts, bounds[:-1][sizes > 0])
+        return product
 
 
 @dataclass(frozen=True)
@@ -51,10 +54,10 @@ class TermSpace:
     rarity: np.ndarray
     passage_words: int
 
-    def read(self, texts: pa.Array, stride: int | None = None) -> tuple[Words, np.ndarray, Passages]:
-        """The texts' words, each word's column or -1, and passages that start every `stride` words."""
-        width, words = self.passage_words, split_terms(texts)
-        stride, sizes = stride or width, words.sizes
+    def read(self, texts: pa.Array, overlap: int = 0) -> tuple[Words, np.ndarray, Passages]:
+        """The texts' words, each word's column or -1, and passages with `overlap` further words."""
+        stride, words = self.passage_words, split_terms(texts)
+        width, sizes = stride + overlap, words.sizes
         hashes = hashes_of(words.vocabulary)
         columns = self.terms.find(words.vocabulary, hashes)
         owners, numbers = places_in(np.minimum(sizes, 1) + -(-np.maximum(sizes - width, 0) // stride))
@@ -100,3 +103,11 @@ def latent_axes(
     solid = values > 1e-6 * values[-1]
     root = image @ (vectors[:, solid] / np.sqrt(values[solid]))
     return np.ascontiguousarray(np.linalg.svd(root, full_matrices=False)[0][:, :rank], np.float32)
+
+
+def _weighted_sums(rows: np.ndarray, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    sums = np.empty((len(rows), 1, matrix.shape[1]), np.float32)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        np.matmul(weights[some, None], matrix.take(rows[some], 0), out=sums[some])
+    return sums[:, 0]
