@@ -34,12 +34,13 @@ class Search:
     """How candidates are found, and what makes one a leak.
 
     A candidate passage has `min_cosine` with a part of the item in a space of `rank` dimensions,
-    and the item's words carry `min_shared` of its weight, or less if the item is too short to fill it.
+    and the item's words carry `min_shared` of its weight, or less if the item is too short to fill
+    it.
 
     A leak has `run_words` of the item in a row; or `min_in_order` of its words in order and as much
-    of its TF-IDF weight; or its answer and `min_coverage` of its weight in any order. An item without
-    an answer is taken to end in one of `answer_words`. An item of fewer than `short_item` words must
-    be there word for word. The benchmark is searched in blocks of about `block_chars`.
+    of its TF-IDF weight; or its answer and `min_coverage` of its weight in any order. An item
+    without an answer is taken to end in one of `answer_words`. An item of fewer than `short_item`
+    words must be there word for word. The benchmark is searched in blocks of about `block_chars`.
     """
 
     passage_words: int = 12
@@ -57,9 +58,10 @@ class Search:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per document and item that it leaks, with the evidence of the best place.
 
-    `benchmark` has `item_id`, `text` and perhaps an `answer`. Case and punctuation do not count, and
-    whole texts are searched. Documents and items that are null or have no word match nothing. Ids may
-    be null or repeated: `text_hash` tells such documents apart, and repeated rows count once.
+    `benchmark` has `item_id`, `text` and perhaps an `answer`. Case and punctuation do not count,
+    and whole texts are searched. Documents and items that are null or have no word match nothing.
+    Ids may be null or repeated: `text_hash` tells such documents apart, and repeated rows count
+    once.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -71,17 +73,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     texts, rarity = _keyed(docs), inverse_frequencies(docs, split_terms)
     blocks, found = -(-characters // search.block_chars), []
+    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
+        block = items.where(block_of_item == number).toArrow()
         if len(block):
             block = block.sort_by([(name, "ascending") for name in block.column_names])
             index = spark.sparkContext.broadcast(_ItemIndex(docs, block, rarity, search))
-            found.append(map_chunks(texts, lambda chunk, index=index: index.value.leaks(chunk), _LEAK))
+            found.append(
+                map_chunks(texts, lambda chunk, index=index: index.value.leaks(chunk), _LEAK)
+            )
     return reduce(DataFrame.union, found).dropDuplicates([*_ROW, "item_id"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, and the `item_ids` that `find_leaks` gives."""
+    """Per row: `doc_id`, whether it is `contaminated`, and its `item_ids` by `find_leaks`."""
     leaks = find_leaks(docs, benchmark, search).groupBy(_ROW)
     leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return lookup(_keyed(docs).drop("text"), leaks, _ROW, nulls_match=True).select(
@@ -91,7 +96,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
     leaks = find_leaks(docs, benchmark, search).select(_ROW).distinct()
     leaks = broadcast_if_small(Stages(docs.sparkSession).keep(leaks, "leaks"))
@@ -100,7 +107,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 
 def _keyed(docs: DataFrame, *more) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", *more)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select(F.col("doc_id").cast("long"), text_hash, "text", *more)
 
 
 class _ItemIndex:
@@ -113,7 +121,8 @@ class _ItemIndex:
         self._search, self._ids = search, block["item_id"].to_pylist()
         self._items = sequences[: len(texts)]
         self._answers = [
-            answer or item[-search.answer_words :] for item, answer in zip(self._items, sequences[len(texts) :])
+            answer or item[-search.answer_words :]
+            for item, answer in zip(self._items, sequences[len(texts) :])
         ]
         self._weights = rarity[slots_of(hashes_of(both.vocabulary))].tolist()
         self._space = TermSpace(WordIndex(both.vocabulary), rarity, search.passage_words)
@@ -126,7 +135,7 @@ class _ItemIndex:
         words, _, parts = self._space.read(texts, overlap=search.passage_words)
         self._axes = latent_axes(docs, parts, self._space, search.rank)
         latent = parts.times(self._axes)
-        # Cosines are relative to that of such a passage, however much of the part the space has lost.
+        # Cosines are relative to that of such a passage, however much the space has lost.
         lengths = np.minimum(words.sizes[parts.owners] / search.passage_words, 2)
         scale = np.maximum((latent**2).sum(axis=1), 1e-12) * np.minimum(lengths, lengths**-0.5)
         self._parts, self._part_items = (latent / scale[:, None]).astype(np.float32), parts.owners
@@ -140,7 +149,7 @@ class _ItemIndex:
             first = max(start - reach, words.bounds[row])
             last = min(start + self._search.passage_words + reach, words.bounds[row + 1])
             if evidence := self._evidence(item, columns[first:last].tolist()):
-                best[row, item] = max(best.get((row, item), ()), (*evidence, round(min(cosine, 1.0), 4)))
+                best[row, item] = max(best.get((row, item), ()), (*evidence, round(cosine, 4)))
         if not best:
             return []
         rows, items = zip(*best)
@@ -154,12 +163,15 @@ class _ItemIndex:
         for start in range(0, len(latent), step):
             cosines = (latent[start : start + step] @ self._parts.T).ravel()
             close = np.flatnonzero(cosines >= self._search.min_cosine)
-            rows, items = start + close // len(self._parts), self._part_items[close % len(self._parts)]
-            firsts = run_bounds(rows, items)[:-1]
-            rows, items, cosines = rows[firsts], items[firsts], np.maximum.reduceat(cosines[close], firsts)
+            rows, parts = np.divmod(close, len(self._parts))
+            firsts = run_bounds(rows, self._part_items[parts])[:-1]
+            rows, items = start + rows[firsts], self._part_items[parts[firsts]]
+            cosines = np.minimum(np.maximum.reduceat(cosines[close], firsts), 1)
+
             pairs = (items[:, None] << 32) | passages.columns[rows]
-            shared = self._item_terms.take(np.searchsorted(self._item_terms, pairs), mode="clip") == pairs
-            sound = (passages.weights[rows] ** 2 * shared).sum(axis=1) >= self._least_shared[items]
+            nearest = self._item_terms.take(np.searchsorted(self._item_terms, pairs), mode="clip")
+            shared = (passages.weights[rows] ** 2 * (nearest == pairs)).sum(axis=1)
+            sound = shared >= self._least_shared[items]
             yield from zip(rows[sound].tolist(), items[sound].tolist(), cosines[sound].tolist())
 
     def _evidence(self, number: int, region: list[int]) -> tuple | None:
@@ -167,8 +179,8 @@ class _ItemIndex:
         terms, weigh = set(item), self._weights.__getitem__
         shared = terms.intersection(region)
         coverage = sum(map(weigh, shared)) / sum(map(weigh, terms))
-        enough = min(search.min_in_order, search.min_coverage)
-        if coverage < enough and b"\1" * search.run_words not in bytes(map(terms.__contains__, region)):
+        may_have_run = bytes([True] * search.run_words) in bytes(map(terms.__contains__, region))
+        if coverage < min(search.min_in_order, search.min_coverage) and not may_have_run:
             return None
         in_order = longest_common_subsequence(item, region) / len(item)
         run = longest_common_run(item, region)

@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo disguises and remember where each character came from."""
 
 import unicodedata
 from bisect import bisect_right
@@ -86,7 +86,7 @@ class Alignment:
 
 
 class Transducer(NamedTuple):
-    """Rewrites each match of `pattern` as `emit` says. Texts without the RE2 `cue` stay the same."""
+    """Rewrites each match of `pattern` as `emit` says. A match implies the RE2 `cue`."""
 
     cue: str
     pattern: regex.Pattern
@@ -144,19 +144,23 @@ TRANSDUCERS = (
         rf"(?i) (?:{_AT}|@) {_LABEL}+(?:\.{_LABEL}| ?(?:{_MARKED_DOT})| \. )",
         _pattern(
             rf" (?:{_AT}|@) (?={_LABEL}++(?: ?(?:{_MARKED_DOT})| \. ))"
-            rf"| (?:(?<=[0-9._][a-z0-9]{{1,30}} |[a-z][0-9] )(?:{_AT})|(?<=(?-i:[a-z]) )(?-i:AT)|@) "
-            rf"(?={_LABEL}++\.{_LABEL})"
+            rf"| (?:(?<=[0-9._][a-z0-9]{{1,30}} |[a-z][0-9] )(?:{_AT})"
+            rf"|(?<=(?-i:[a-z]) )(?-i:AT)|@) (?={_LABEL}++\.{_LABEL})"
         ),
         lambda _: "@",
     ),
     Transducer(
         rf"(?i){_MARKED_DOT}|[a-z0-9] \. [a-z0-9]",
-        _pattern(rf" {{0,3}}(?:{_MARKED_DOT}) {{0,3}}| \. (?<=@[a-z0-9-]{{1,63}} \. |[0-9] \. (?=[0-9]))"),
+        _pattern(
+            rf" {{0,3}}(?:{_MARKED_DOT}) {{0,3}}"
+            rf"| \. (?<=@{_LABEL}{{1,63}} \. |[0-9] \. (?=[0-9]))"
+        ),
         lambda _: ".",
     ),
     # A spelled digit counts next to another one, or in the middle of a number.
     Transducer(
-        rf"(?i)(?:^|[^a-z])(?:{_WORD}){_GAP}(?:{_WORD})(?:$|[^a-z])|[0-9]{_GAP}(?:{_WORD}){_GAP}[0-9]",
+        rf"(?i)(?:^|[^a-z])(?:{_WORD}){_GAP}(?:{_WORD})(?:$|[^a-z])"
+        rf"|[0-9]{_GAP}(?:{_WORD}){_GAP}[0-9]",
         _pattern(
             rf"(?:,? (?<={_SPELLED},? ))?(?P<word>{_SPELLED})"
             rf"(?:(?={_GAP}{_SPELLED})|(?<={_SPELLED}{_GAP}\p{{L}}++)"

@@ -84,7 +84,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return warc.resolve_revisits(records).select(*columns)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[urls.Rule] = URL_RULES) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[urls.Rule] = URL_RULES
+) -> DataFrame:
     """Whether each page is allowed, by the rules or else by the URLs that they decide."""
     judged = urls.filter_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_chance")
@@ -109,7 +111,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -135,23 +135,27 @@ def fit_languages(
     sample = top_per_group(sample, ["lang"], [draw], rows_per_language)
     # Seat 2n is the first side of duel n, and seat 2n + 1 the second.
     sides = [side for duel in duels for side in duel]
-    seats = {name: F.lit([seat for seat, side in enumerate(sides) if name in side]) for name in learned}
+    seats = {name: F.lit([n for n, side in enumerate(sides) if name in side]) for name in learned}
     seated = sample.withColumn("seat", F.explode(by_language(seats)))
     seated = seated.withColumn("duel", F.floor(F.col("seat") / 2))
 
     def fit(rows, bounds):
         for start, stop in zip(bounds, bounds[1:]):
             duel = rows.slice(start, stop - start)
-            weights = _fit_machine(duel["text"], duel["seat"].to_numpy() % 2 == 0, passages_per_side)
+            weights = _fit_machine(
+                duel["text"], duel["seat"].to_numpy() % 2 == 0, passages_per_side
+            )
             yield [duel["duel"][:1], [weights.tobytes()]]
 
     fitted = map_groups(seated, ["duel"], fit, "duel int, weights binary", order=["lang", "place"])
-    machines = {duels[duel]: np.frombuffer(weights, np.float32) for duel, weights in fitted.collect()}
+    machines = {duels[n]: np.frombuffer(weights, np.float32) for n, weights in fitted.collect()}
     return LanguageModel(groups, machines)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[
+        str
+    ] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned (and `wanted`) language."""
     prediction = model.predictor(docs.sparkSession)("text")

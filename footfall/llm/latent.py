@@ -60,14 +60,16 @@ class TermSpace:
         width, sizes = stride + overlap, words.sizes
         hashes = hashes_of(words.vocabulary)
         columns = self.terms.find(words.vocabulary, hashes)
-        owners, numbers = places_in(np.minimum(sizes, 1) + -(-np.maximum(sizes - width, 0) // stride))
+        last_starts = np.maximum(sizes - width, 0)
+        owners, numbers = places_in((sizes > 0) + (last_starts + stride - 1) // stride)
         # The last passage of a text moves back, so that it is as long as the others.
-        starts = words.bounds[owners] + np.minimum(numbers * stride, np.maximum(sizes - width, 0)[owners])
+        starts = words.bounds[owners] + np.minimum(numbers * stride, last_starts[owners])
         codes = words.codes.take(starts + np.arange(width)[:, None], mode="clip").astype(np.int32)
         weights = self.rarity[slots_of(hashes)][codes] * (np.arange(width)[:, None] < sizes[owners])
         squares = (weights**2).sum(axis=0)
         for gap in range(1, width):
-            squares += 2 * (weights[gap:] * weights[:-gap] * (codes[gap:] == codes[:-gap])).sum(axis=0)
+            repeated = codes[gap:] == codes[:-gap]
+            squares += 2 * (weights[gap:] * weights[:-gap] * repeated).sum(axis=0)
         placed = columns[codes]
         weights *= (placed >= 0) / np.sqrt(squares)
         rows = (np.ascontiguousarray(values.T) for values in (np.maximum(placed, 0), weights))

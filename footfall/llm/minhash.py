@@ -29,7 +29,7 @@ _SIGNATURE = "doc_id long, n_shingles long, digest binary, halves array<long>, p
 
 @dataclass(frozen=True)
 class Likeness:
-    """Documents are linked if their sets of shingles have a Jaccard similarity of `percent` or more.
+    """Documents are linked if their shingle sets have a Jaccard similarity of `percent` or more.
 
     A pair at that threshold shares no table with a chance of at most `miss`; closer pairs are far
     safer. A task compares slices of about `slice_rows` documents or `slice_shingles` shingles.
@@ -57,9 +57,9 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id reachable) and `kept`.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words has one
-    shingle. A null, empty or blank text has none and is linked with nothing, and so is a row without
-    an id, which is kept. Rows with the same id count as one document that has the links of them all.
-    Texts of any length are compared whole.
+    shingle. A null, empty or blank text has none and is linked with nothing, and so is a row
+    without an id, which is kept. Rows with the same id count as one document that has the links of
+    them all. Texts of any length are compared whole.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     with Stages(spark) as stages:
@@ -200,7 +200,8 @@ def _may_be_linked(tile: pa.RecordBatch, likeness: Likeness) -> np.ndarray:
     both = (bits @ bits.T).astype(np.int64)
     ones = both.diagonal()
     differing = np.maximum(ones[:, None] + ones - 2 * both, np.abs(sizes[:, None] - sizes))
-    return (100 + likeness.percent) * differing <= (100 - likeness.percent) * (sizes[:, None] + sizes)
+    together = sizes[:, None] + sizes
+    return (100 + likeness.percent) * differing <= (100 - likeness.percent) * together
 
 
 def _are_linked(texts: pa.Array, likeness: Likeness) -> np.ndarray:

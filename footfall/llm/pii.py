@@ -39,9 +39,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row: `doc_id` and the `spans` (`kind`, `start`, `end`, `disguised`) of its whole text.
 
     Kinds are e-mail addresses, IPv4 addresses, card numbers of 12 to 19 digits that pass the Luhn
-    check, and international phone numbers of 9 to 15 digits. Offsets count code points, with the end
-    excluded. Spans may overlap, and are ordered by start, kind and end. A null or empty text has
-    none, and every row is treated on its own, whatever its id.
+    check, and international phone numbers of 9 to 15 digits. Offsets count code points, with the
+    end excluded. Spans may overlap, and are ordered by start, kind and end. A null or empty text
+    has none, and every row is treated on its own, whatever its id.
     """
 
     def find(chunk):
@@ -58,8 +58,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """All rows and columns, with each span of `text` replaced by a tag such as `<EMAIL>`.
 
-    Overlapping spans become one tag, that of the first. Other texts, null ones included, stay as they
-    are. A column `n_chars` is brought up to date where the text changes.
+    Overlapping spans become one tag, that of the first. Other texts, null ones included, stay as
+    they are. A column `n_chars` is brought up to date where the text changes.
     """
 
     def mask(texts):

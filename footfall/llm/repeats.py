@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.stages import Stages
-from footfall.llm.tasks import bounds_of, map_chunks, map_groups, places_in, run_bounds
+from footfall.llm.tasks import map_chunks, map_groups, places_in, run_bounds
 from footfall.llm.words import bytes_of
 from footfall.operators.lookup import lookup
 
@@ -101,14 +101,14 @@ class _Parse:
         cuts = cuts[(cuts >= 0) & (cuts <= self.bounds[-1])]
         owners = np.searchsorted(self.bounds, cuts[:-1], "right") - 1
         long_enough = cuts[:-1] < ends[owners]
-        owners, starts, sizes = (values[long_enough] for values in (owners, cuts[:-1], np.diff(cuts)))
+        owners, starts, sizes = np.stack([owners, cuts[:-1], np.diff(cuts)])[:, long_enough]
         # A suffix that stays within one long phrase has no run, and is a bundle of its own.
         first, last = self._triggers_in(starts)
         bundles, places = places_in(np.where(first > last, sizes, 1))
         return owners[bundles], starts[bundles] + places, np.where(first > last, 1, sizes)[bundles]
 
     def runs(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the whole phrases of these suffixes start and end; all of a suffix if it has none."""
+        """The bounds of these suffixes' whole phrases; all of a suffix if it has none."""
         first, last = self._triggers_in(starts)
         found = first <= last
         run_starts, run_ends = starts.copy(), starts + self.length
@@ -124,8 +124,8 @@ class _Parse:
         return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
 
     def _triggers_in(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        latest = starts + self.length - TRIGGER_BYTES
-        return np.searchsorted(self.triggers, starts), np.searchsorted(self.triggers, latest + 1) - 1
+        beyond = np.searchsorted(self.triggers, starts + self.length - TRIGGER_BYTES, "right")
+        return np.searchsorted(self.triggers, starts), beyond - 1
 
 
 def _distinct_bundles(texts: DataFrame, parsing: Parsing) -> DataFrame:
@@ -183,7 +183,8 @@ def _matched_suffixes(texts: DataFrame, rivals: DataFrame, parsing: Parsing) ->
             parse.names(starts, starts + parsing.length, seed=1),
         ]
 
-    fits, columns = F.col("count") <= parsing.interval_rows, f"{_SUFFIXES}, run long, single boolean"
+    fits = F.col("count") <= parsing.interval_rows
+    columns = f"{_SUFFIXES}, run long, single boolean"
     phrases = map_chunks(
         with_bundles(rivals.where(fits)), add_phrases, f"{columns}, before binary, after binary"
     )
@@ -252,8 +253,8 @@ def _unique_suffixes(signed: DataFrame) -> DataFrame:
         edges, places = np.unique(edges, return_inverse=True)
         edges = edges[np.bincount(places, np.concatenate([signs, -signs])) != 0]
         offsets = np.searchsorted(edges >> 32, np.arange(len(bounds)))
-        texts = rows.take(bounds[:-1])
-        yield [texts["doc_id"], texts["text_hash"], pa.ListArray.from_arrays(offsets, edges % 2**32)]
+        keys = (rows[name].take(bounds[:-1]) for name in _TEXT)
+        yield [*keys, pa.ListArray.from_arrays(offsets, edges % 2**32)]
 
     return map_groups(signed, _TEXT, turns, "doc_id long, text_hash long, turns array<int>")
 

@@ -66,7 +66,7 @@ def likeness(a: str, b: str) -> Column:
 
 
 def close_fingerprints(prints: DataFrame, tables: BlockTables = BlockTables()) -> DataFrame:
-    """Every pair `a` < `b` of distinct values of `fingerprint` within the radius, with `distance`."""
+    """Every pair `a` < `b` of `fingerprint` values within the radius, with its `distance`."""
 
     def pairs(batch, bounds):
         values = batch["fingerprint"].to_numpy()

@@ -26,6 +26,7 @@ DISCOUNT = 0.75
 
 _START, _END, _FIRST_WORD = range(3)
 _SEQUENCES_COUNTED_AT_ONCE = 3_000_000
+_WALKED = "doc_id long, n_tokens long, known long, base double, gain double, rare array<string>"
 
 
 class Level(NamedTuple):
@@ -60,7 +61,7 @@ class Symbols(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has every training `word` with its count `n`. The other counts include the ends."""
+    """`vocabulary` has every training `word` with its count `n`. Tokens include the ends."""
 
     vocabulary: DataFrame
     tokens: int
@@ -72,8 +73,8 @@ class SuffixTree:
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its whole text.
 
-        `base_score` is the root's and `score` the tree's. Tokens are the words and then one end, so a
-        null or empty text has one. Every row is scored on its own, whatever its id.
+        `base_score` is the root's and `score` the tree's. Tokens are the words and then one end, so
+        a null or empty text has one. Every row is scored on its own, whatever its id.
         """
         spark, symbols, min_count = docs.sparkSession, self.symbols, self.min_count
         levels = spark.sparkContext.broadcast(self.levels)
@@ -95,22 +96,24 @@ class SuffixTree:
             starts = bounds_of(words.sizes + 2)[:-1]
             listed = text > _START
             rare = text[(text < 0) | (text >= _FIRST_WORD)] < 0
+            rare_words = words.vocabulary.take(words.codes[rare])
             return [
                 chunk["doc_id"],
                 words.sizes + 1,
                 np.add.reduceat(listed & (counts > 0), starts, dtype=np.int64),
                 np.add.reduceat(np.log10(root) * listed, starts),
                 np.add.reduceat(np.log10(probability / root), starts),
-                pa.ListArray.from_arrays(bounds_of(rare)[words.bounds], words.vocabulary.take(words.codes[rare])),
+                pa.ListArray.from_arrays(bounds_of(rare)[words.bounds], rare_words),
             ]
 
-        schema = "doc_id long, n_tokens long, known long, base double, gain double, rare array<string>"
-        walked = map_chunks(docs.select("doc_id", "text"), walk, schema)
-        walked = Stages(spark).keep(walked.withColumn("row", F.monotonically_increasing_id()), "walked")
+        walked = map_chunks(docs.select("doc_id", "text"), walk, _WALKED)
+        walked = walked.withColumn("row", F.monotonically_increasing_id())
+        walked = Stages(spark).keep(walked, "walked")
         # A rare word gains the same from its context whatever its count, which only the root needs.
-        rare = lookup(walked.select("row", F.explode("rare").alias("word")), self.vocabulary, ["word"])
+        rare = walked.select("row", F.explode("rare").alias("word"))
+        rare = lookup(rare, self.vocabulary, ["word"]).groupBy("row")
         weight = F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) - log10(mass)
-        rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(weight).alias("rare_base"))
+        rare = rare.agg(F.count("n").alias("rare_known"), F.sum(weight).alias("rare_base"))
         base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
         return walked.drop("rare").join(rare, "row", "left").select(
             "doc_id",
@@ -129,9 +132,9 @@ def fit_suffix_tree(
     Words are split at ASCII white space, with A-Z in lower case. A null text is empty and repeated
     rows count again. Without any row, the root has a single unknown symbol and all scores are 0.
 
-    A sequence is frequent if it occurs `min_count` times and in `min_share` of all positions. So the
-    tree has at most 1 / `min_share` entries per level, which bounds what is broadcast, while the
-    vocabulary stays a table of any size.
+    A sequence is frequent if it occurs `min_count` times and in `min_share` of all positions. So
+    the tree has at most 1 / `min_share` entries per level, which bounds what is broadcast, while
+    the vocabulary stays a table of any size.
     """
     spark = training.sparkSession
     vocabulary = Stages(spark).keep(word_counts(training, split_at_spaces), "vocabulary")
@@ -142,7 +145,9 @@ def fit_suffix_tree(
 
     frequent = most_frequent(vocabulary, ceil(1.1 / min_share))
     counts = np.concatenate([[texts, texts], frequent["n"].to_numpy()])
-    symbols = spark.sparkContext.broadcast(Symbols(WordIndex(frequent["word"].combine_chunks()), counts))
+    symbols = spark.sparkContext.broadcast(
+        Symbols(WordIndex(frequent["word"].combine_chunks()), counts)
+    )
     counted = []
     while len(counted) < depth:
         table = _frequent_sequences(training, symbols, [keys for keys, _ in counted], min_count)
@@ -159,7 +164,7 @@ def fit_suffix_tree(
 def _frequent_sequences(
     training: DataFrame, symbols: Broadcast, shorter: list[np.ndarray], min_count: int
 ) -> pa.Table:
-    """The sorted `key` and count `n` of the frequent sequences that are one longer than the last."""
+    """The sorted `key` and count `n` of the frequent sequences one longer than the last."""
     shorter = training.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches):
@@ -185,18 +190,22 @@ def _frequent_sequences(
 def _extended(
     text: np.ndarray, ends: np.ndarray, places: np.ndarray, symbols: Symbols
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and keys of the sequences made of two overlapping frequent ones; no other is frequent."""
+    """Ends and keys of sequences made of two overlapping frequent ones, as all frequent are."""
     pairs = np.flatnonzero((np.diff(ends) == 1) & (text[ends[1:]] != _START))
     return ends[pairs + 1], places[pairs] * len(symbols.counts) + text[ends[pairs + 1]]
 
 
-def _found(ends: np.ndarray, keys: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _found(
+    ends: np.ndarray, keys: np.ndarray, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     places = np.searchsorted(frequent, keys)
     listed = frequent.take(places, mode="clip") == keys
     return ends[listed], places[listed]
 
 
-def _divergent(counts: np.ndarray, root: np.ndarray, counted: list, tokens: int) -> list[np.ndarray]:
+def _divergent(
+    counts: np.ndarray, root: np.ndarray, counted: list, tokens: int
+) -> list[np.ndarray]:
     """Level by level, the contexts that pass the divergence test or are a suffix of one that does.
 
     The test compares the frequent next symbols, and all others as one, with what the suffix
@@ -214,8 +223,11 @@ def _divergent(counts: np.ndarray, root: np.ndarray, counted: list, tokens: int)
         def by_context(values):
             return np.bincount(contexts, values, len(counts))
 
-        rest, expected_rest = (np.maximum(1 - by_context(part), 1e-12) for part in (shares, expected))
-        divergence = by_context(shares * np.log(shares / expected)) + rest * np.log(rest / expected_rest)
+        rest, expected_rest = (
+            np.maximum(1 - by_context(part), 1e-12) for part in (shares, expected)
+        )
+        divergence = by_context(shares * np.log(shares / expected))
+        divergence += rest * np.log(rest / expected_rest)
         nodes.append(counts * divergence > np.maximum(by_context(None), 1) * log(tokens) / 2)
         counts = seen
     for number in range(len(nodes) - 1, 0, -1):

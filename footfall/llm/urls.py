@@ -1,9 +1,9 @@
 """URL filtering: explicit rules, and a character language-model ratio for what they leave open.
 
 One variable-order Markov model is counted from accepted URLs and one from rejected ones, both with
-Witten-Bell smoothing. A URL's score is the difference of its two log likelihoods per character, and a
-logistic curve fitted on held-out URLs turns it into the chance of a rejection (Platt, 1999). Counts,
-probabilities and scores are all tables, so the models may be of any size.
+Witten-Bell smoothing. A URL's score is the difference of its two log likelihoods per character, and
+a logistic curve fitted on held-out URLs turns it into the chance of a rejection (Platt, 1999).
+Counts, probabilities and scores are all tables, so the models may be of any size.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.stages import Stages, broadcast_if_small
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -35,28 +36,28 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    def fits(self) -> Column:
+        in_domain = F.concat(F.lit("."), "host").endswith(f".{self.host}")
+        return in_domain & F.col("path").startswith(self.path)
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per row: `page_id`, `url`, `host`, `path`, and the longest fitting `rule` with its `verdict`.
 
-    The host follows the first `://`, with A-Z in lower case; without one, or without a url, host and
-    path are empty. Rule and verdict are null if none fits. Of equally long rules the one with the
-    longer host wins, and then the earlier one.
+    The host follows the first `://`, with A-Z in lower case; without one, or without a url, host
+    and path are empty. Rule and verdict are null if none fits. Of equally long rules the one with
+    the longer host wins, and then the earlier one.
     """
-    host, path = (
-        F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
-    )
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     host = F.translate(host, _UPPER, _UPPER.lower())
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     fitting = [
-        F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
+        F.when(rule.fits(), F.lit([rule.host + rule.path, rule.verdict]))
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
     ]
-    best = F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
-    return parts.select("*", best["rule"].alias("rule"), best["verdict"].alias("verdict"))
+    best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    return parts.select("*", best[0].alias("rule"), best[1].alias("verdict"))
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,9 @@ class UrlModel:
 
     def _log_ratios(self, wanted: DataFrame, stages: Stages) -> DataFrame:
         """For each wanted gram, how much likelier its last character is in a rejected URL."""
-        known = self.counts.unionByName(wanted.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+        known = stacked(self.counts, wanted.withColumn("wanted", F.lit(True))).groupBy("gram")
         sums = [F.coalesce(F.sum(verdict), F.lit(0)).alias(verdict) for verdict in VERDICTS]
-        grams = stages.keep(known.groupBy("gram").agg(*sums, F.max("wanted").alias("wanted")), "grams")
+        grams = stages.keep(known.agg(*sums, F.max("wanted").alias("wanted")), "grams")
         length = F.explode(F.sequence(F.lit(1), F.lit(self.order + 1)))
         endings = grams.withColumn("length", length).withColumn("ending", F.right("gram", "length"))
 
@@ -107,7 +108,9 @@ class UrlModel:
         table = endings.groupBy("ending", "length").agg(*sums)
         table = table.select("ending", F.struct("length", *steps).alias("step"))
 
-        chains = lookup(endings.where("wanted").select("gram", "ending"), table, ["ending"], "inner")
+        chains = lookup(
+            endings.where("wanted").select("gram", "ending"), table, ["ending"], "inner"
+        )
         chains = chains.groupBy("gram").agg(F.sort_array(F.collect_list("step")).alias("steps"))
 
         def probability(verdict: str) -> Column:
@@ -124,7 +127,8 @@ def fit_url_model(judged: DataFrame, order: int = 4, min_context: int = 3) -> Ur
     """Learn from every distinct `url` whose `verdict` is allow or block.
 
     A fifth of them, picked by hash, calibrates the models that the others are counted into. Without
-    examples of both verdicts there, the chance of a block is the logistic function of the bare score.
+    examples of both verdicts there, the chance of a block is the logistic function of the bare
+    score.
     """
     examples = judged.select("url", "verdict").where(F.col("verdict").isin(*VERDICTS))
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -146,8 +150,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], max_chance: float = 0.5
 
     The models learn from the URLs that a rule decides. Any other URL is blocked if its chance of a
     rejection is above `max_chance`, so ties are allowed. Unless the rules both accept and reject
-    something there is nothing to compare, and all others are allowed. Repeated rows stay, with equal
-    results, and an empty table gives no rows.
+    something there is nothing to compare, and all others are allowed. Repeated rows stay, with
+    equal results, and an empty table gives no rows.
     """
     ruled = Stages(pages.sparkSession).keep(apply_rules(pages, rules), "ruled")
     comparable = ruled.select("verdict").dropna().distinct().count() == len(VERDICTS)

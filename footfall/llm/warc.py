@@ -1,6 +1,7 @@
-"""Web archives (WARC 1.1, one gzip member per record): a deduplicating writer and a splittable reader.
+"""Web archives: a deduplicating writer and a splittable reader.
 
-Tasks open the files through `pyarrow.fs`, so they may be local or on HDFS, S3 or GCS.
+Files are WARC 1.1 with one gzip member per record. Tasks open the files through `pyarrow.fs`, so
+they may be local or on HDFS, S3 or GCS.
 """
 
 import gzip
@@ -45,6 +46,7 @@ RECORD_COLUMNS = {
 _MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 14
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 
 
@@ -52,9 +54,9 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     """Write one record per row of `page_id`, `url` and `html` to a new folder, and count them.
 
     Of the pages with equal payloads, the one with the largest id is a response. The others are
-    revisits that refer to it and hold no payload. Null html is an empty payload, and a null id or url
-    leaves its header out. Rows that tie for the largest id, or that all lack one, are all responses.
-    Spaces, control and non-ASCII characters in a url are percent-encoded.
+    revisits that refer to it and hold no payload. Null html is an empty payload, and a null id or
+    url leaves its header out. Rows that tie for the largest id, or that all lack one, are all
+    responses. Spaces, control and non-ASCII characters in a url are percent-encoded.
 
     A task's file gets its name only when it is complete, and a repeated task replaces it.
     """
@@ -78,7 +80,8 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
             yield [[written]]
 
     with Stages(spark) as stages:
-        shared = pages.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+        original = F.max("page_id").alias("original")
+        shared = pages.groupBy("digest").agg(original, F.count("*").alias("n"))
         shared = stages.keep(shared.where("n > 1").drop("n"), "shared-payloads")
         records = lookup(pages, broadcast_if_small(shared), ["digest"])
         return map_batches(records, write, "n long").agg(F.sum("n")).first()[0] or 0
@@ -91,9 +94,9 @@ def read_archives(
 
     Files are cut into ranges of `split_bytes` with no index. A task looks for the gzip magic in its
     range, accepts a candidate only if it inflates to a WARC header, and owns the records that start
-    in the range, however far they reach. A record that is cut off or fails its checksum has the type
-    `damaged`, and reading goes on after it. `payload_digest` is the base32 SHA-1 of the bytes read.
-    An empty folder or file gives no rows. See `without_nested` for archives within archives.
+    in the range, however far they reach. A record that is cut off or fails its checksum has the
+    type `damaged`, and reading goes on after it. `payload_digest` is the base32 SHA-1 of the bytes
+    read. An empty folder or file gives no rows. See `without_nested` for archives within archives.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
@@ -132,7 +135,7 @@ def without_nested(records: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Stored records, where a revisit has its response's size and digest and `refers_to` its page."""
+    """Stored records, where a revisit gets its response's size, digest and id (`refers_to`)."""
     responses = records.where(F.col("record_type") == "response").select(
         F.col("record_id").alias("refers_to_id"),
         F.col("page_id").alias("refers_to"),
@@ -147,11 +150,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: bytes, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: bytes,
+    original: int | None,
 ) -> bytes:
     revisit = original not in (None, page_id)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = http.encode() + _BLANK_LINE + (b"" if revisit else payload)
+    block = _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if revisit else payload)
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(date, page_id, digest),
@@ -202,7 +209,7 @@ def _next_magic(file: pa.NativeFile, start: int, stop: int) -> int:
 
 
 def _inflate(file: pa.NativeFile, start: int) -> tuple[bytes, int | None]:
-    """A member's content and stored size; only its first bytes and None unless it is a sound record."""
+    """A member's content and stored size; its first bytes and None if it is no sound record."""
     inflater, position, head = zlib.decompressobj(zlib.MAX_WBITS | 16), start, b""
     try:
         data = file.read_at(_READ_BYTES, position)

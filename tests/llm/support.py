@@ -62,7 +62,10 @@ def pages(spark, rows):
 def corpus_folder(folder, **tables) -> str:
     """A data folder whose tables have the clashing columns too. Those not given are empty."""
     for table, kinds in _SCHEMAS.items():
-        rows = [dict(zip(kinds, row)) | dict.fromkeys(CLASHING, "extra") for row in tables.get(table, ())]
+        rows = [
+            dict(zip(kinds, row)) | dict.fromkeys(CLASHING, "extra")
+            for row in tables.get(table, ())
+        ]
         schema = pa.schema(kinds | dict.fromkeys(CLASHING, pa.string()))
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{table}.parquet")
     return str(folder)

@@ -29,7 +29,9 @@ def test_sample_leaks_are_those_that_a_plain_search_finds(spark, sample_data):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
-    items = [(n, plain(text)) for n, text in sample_rows(sample_data, "benchmark", ("item_id", "text"))]
+    items = [
+        (n, plain(text)) for n, text in sample_rows(sample_data, "benchmark", ("item_id", "text"))
+    ]
     texts = [(number, plain(text)) for number, text in sample_rows(sample_data)]
     leaks = [(number, sorted(n for n, item in items if item in text)) for number, text in texts]
     found = jobs.benchmark_contamination(spark, sample_data).collect()
@@ -43,14 +45,23 @@ def test_reworded_items_are_recalled(spark, sample_data, large_data):
         _, item = items[number % len(items)]
         words.insert(random.randint(0, len(words)), edited(item, number, item.count(" ") // 5))
         rows.append((number, " ".join(words)))
-    found = set(values(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id"))
-    assert sum((number, items[number % len(items)][0]) in found for number, _ in rows) >= 0.95 * len(rows)
+    found = set(
+        values(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id")
+    )
+    assert sum(
+        (number, items[number % len(items)][0]) in found for number, _ in rows
+    ) >= 0.95 * len(rows)
 
 
 def test_what_counts_as_a_leak_in_any_number_of_blocks(spark):
     question, long = prose(1, 24), prose(2, 80)
     shuffled = " ".join(Random(1).sample(question.split(), 24))
-    items = [(1, question, "forty two"), (2, long, None), (3, "who wrote zyx", None), (3, "who wrote zyx")]
+    items = [
+        (1, question, "forty two"),
+        (2, long, None),
+        (3, "who wrote zyx", None),
+        (3, "who wrote zyx"),
+    ]
     items += [(None, prose(3, 20)), (4, None), (5, "?!")]
     planted = {
         question.upper().replace(" ", ",\n"): [1],
@@ -63,7 +74,9 @@ def test_what_counts_as_a_leak_in_any_number_of_blocks(spark):
         "who wrote it": [],
         prose(3, 20): [None],
     }
-    rows = [(n, f"{prose(-n - 9, 50 + n)} {text} {prose(n + 9, 50)}") for n, text in enumerate(planted)]
+    rows = [
+        (n, f"{prose(-n - 9, 50 + n)} {text} {prose(n + 9, 50)}") for n, text in enumerate(planted)
+    ]
     expected = in_order((n, item) for n, leaked in enumerate(planted.values()) for item in leaked)
     for search in (Search(), Search(block_chars=300)):
         found = find_leaks(documents(spark, rows), benchmark(spark, items), search)
@@ -75,7 +88,9 @@ def test_odd_rows_stay_and_only_leaking_ones_go(spark):
     clean = [*odd_documents(), (1, "another text of this id")]
     leaking = [(1, item), (1, item), (None, item), (2, f"{prose(2, 100_000)} {item}")]
     docs, items = documents(spark, clean + leaking), benchmark(spark, [(7, item)])
-    assert in_order(drop_contaminated(docs, items).collect()) == in_order(documents(spark, clean).collect())
+    assert in_order(drop_contaminated(docs, items).collect()) == in_order(
+        documents(spark, clean).collect()
+    )
     expected = [(n, False, []) for n, _ in clean] + [(n, True, [7]) for n, _ in leaking]
     assert in_order(contamination(docs, items).collect()) == in_order(expected)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
@@ -86,7 +101,9 @@ def test_axes_are_the_leading_singular_vectors(spark):
     random, topics = Random(3), [prose(seed, 6).split() for seed in range(4)]
     texts = [" ".join(random.choices(topics[min(n % 7, 3)], k=40)) for n in range(80)]
     docs, queries = documents(spark, list(enumerate(texts))), pa.array(map(" ".join, topics))
-    space = TermSpace(WordIndex(split_terms(queries).vocabulary), inverse_frequencies(docs, split_terms), 8)
+    space = TermSpace(
+        WordIndex(split_terms(queries).vocabulary), inverse_frequencies(docs, split_terms), 8
+    )
     halves = [space.read(part)[2] for part in (pa.array(texts), queries)]
     identity = np.eye(len(space.terms), dtype=np.float32)
     matrix = np.vstack([rows.times(identity) / len(rows.owners) ** 0.5 for rows in halves])

@@ -8,11 +8,15 @@ from tests.llm.support import corpus_folder, documents, odd_documents, prose, sa
 from tests.support import frame, values
 
 # Made-up languages under real codes. Relatives differ in a single letter.
-LETTERS = {"cs": "aeikmnosř", "sk": "aeikmnosô", "pl": "aeikmnosł", "el": "αβγδεικλ", "en": "thewyrdu"}
+LETTERS = {
+    "cs": "aeikmnosř", "sk": "aeikmnosô", "pl": "aeikmnosł", "el": "αβγδεικλ", "en": "thewyrdu"
+}
 
 
 def labelled(seeds):
-    return [(prose(f"{seed}{lang}", 40, own), lang) for seed in seeds for lang, own in LETTERS.items()]
+    return [
+        (prose(f"{seed}{lang}", 40, own), lang) for seed in seeds for lang, own in LETTERS.items()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,9 @@ def test_relatives_are_told_apart_within_their_family(spark, model):
 
 def test_whole_text_decides(spark, model):
     text = f"{prose(1, 3000, LETTERS['en'])} {prose(2, 30_000, LETTERS['el'])}"
-    ((prediction,),) = documents(spark, [(1, text)]).select(model.predictor(spark)("text")).collect()
+    ((prediction,),) = documents(spark, [(1, text)]).select(
+        model.predictor(spark)("text")
+    ).collect()
     assert prediction.lang_pred == "el"
 
 

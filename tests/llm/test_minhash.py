@@ -1,13 +1,19 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
-import pytest
-
 from footfall.llm import jobs
 from footfall.llm.links import components
 from footfall.llm.minhash import Likeness, drop_near_duplicates, near_duplicates
 from footfall.llm.stages import Stages
-from tests.llm.support import documents, edited, in_order, odd_documents, prose, sample_rows, words_of
+from tests.llm.support import (
+    documents,
+    edited,
+    in_order,
+    odd_documents,
+    prose,
+    sample_rows,
+    words_of,
+)
 from tests.support import frame
 
 
@@ -15,16 +21,22 @@ def brute_force(rows, width=3, percent=85):
     sets = []
     for _, text in rows:
         words = words_of(text)
-        sets.append({tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))})
+        sets.append(
+            {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        )
     holders, smallest = defaultdict(list), {number: number for number, _ in rows}
     for place, shingles in enumerate(sets):
         for shingle in shingles if rows[place][0] is not None else ():
             holders[shingle].append(place)
-    for (a, b), common in Counter(p for places in holders.values() for p in combinations(places, 2)).items():
+    for (a, b), common in Counter(
+        p for places in holders.values() for p in combinations(places, 2)
+    ).items():
         if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
             low, high = sorted((smallest[rows[a][0]], smallest[rows[b][0]]))
             if low != high:
-                smallest = {number: low if root == high else root for number, root in smallest.items()}
+                smallest = {
+                    number: low if root == high else root for number, root in smallest.items()
+                }
     return in_order((n, len(own), smallest[n], smallest[n] == n) for (n, _), own in zip(rows, sets))
 
 
@@ -35,7 +47,9 @@ def test_sample_matches_brute_force(spark, sample_data):
 
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     words = prose(1, 102).split()
-    texts = [" ".join(words), " ".join(words[:87]), " ".join(words[16:]), "A b", "a\tB", "b a", "a b a"]
+    texts = [
+        " ".join(words), " ".join(words[:87]), " ".join(words[16:]), "A b", "a\tB", "b a", "a b a"
+    ]
     rows = [*enumerate(texts), (3, "another text of this id"), (7, "ANOTHER text of this id")]
     rows += odd_documents()
     found = near_duplicates(documents(spark, rows), Likeness(3, 85)).collect()
@@ -56,11 +70,20 @@ def test_groups_that_span_many_tasks_lose_no_link(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    rows = [(2, text), (1, edited(text, 1, 2)), (3, edited(text, 1, 40)), (4, "x"), (4, "x"), (None, "x")]
+    rows = [
+        (2, text),
+        (1, edited(text, 1, 2)),
+        (3, edited(text, 1, 40)),
+        (4, "x"),
+        (4, "x"),
+        (None, "x"),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
-    assert in_order(kept.collect()) == in_order(docs.where("doc_id IS DISTINCT FROM 2").distinct().collect())
+    assert in_order(kept.collect()) == in_order(
+        docs.where("doc_id IS DISTINCT FROM 2").distinct().collect()
+    )
 
 
 def test_pairing_half_keys_needs_far_fewer_hashes_than_tables():

@@ -52,7 +52,9 @@ def test_long_runs_and_the_space_sign_decode_exactly(spark, model):
 
 def test_ids_that_no_text_gives_still_decode(spark, library, model):
     ids = [1, *library.encode("hi"), 2, 0, None, 99_999, library.piece_to_id("<0xFF>")]
-    assert spark.range(1).select(decoder(spark, model)(F.lit(ids))).first()[0] == "hi" + " ⁇ " * 3 + "�"
+    assert spark.range(1).select(
+        decoder(spark, model)(F.lit(ids))
+    ).first()[0] == "hi" + " ⁇ " * 3 + "�"
 
 
 def test_unigram_path_is_the_likeliest_of_all(spark):

@@ -40,7 +40,9 @@ CLEAN = [
 
 def plain_spans(text):
     def luhn(digits):
-        return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(digits[::-1])) % 10 == 0
+        return sum(
+            sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(digits[::-1])
+        ) % 10 == 0
 
     checks = {
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": lambda *_: True,
@@ -58,7 +60,9 @@ def plain_spans(text):
 
 def test_plain_spans_match_the_simple_expressions(spark, sample_data, tmp_path):
     random = Random(1)
-    parts = [*"0123456789..@@+-- ()_a🙂", "255", "256", "1.1.", "4111 1111", "0000", "+1 555 ", "a.b"]
+    parts = [
+        *"0123456789..@@+-- ()_a🙂", "255", "256", "1.1.", "4111 1111", "0000", "+1 555 ", "a.b"
+    ]
     rows = [(-n, "".join(random.choices(parts, k=60))) for n in range(1, 3000)]
     rows += [*sample_rows(sample_data), *odd_documents()]
     found = jobs.personal_data(spark, corpus_folder(tmp_path, documents=rows)).collect()
@@ -75,16 +79,22 @@ def test_disguised_spans_cover_exactly_what_was_written(spark):
     texts = [f"🙂 ﬁrst​: {written}; then more" for _, written in DISGUISED] + CLEAN
     found = dict(find_personal_data(documents(spark, list(enumerate(texts)))).collect())
     for number, text in enumerate(texts):
-        hidden = [(span.kind, text[span.start : span.end]) for span in found[number] if span.disguised]
+        hidden = [
+            (span.kind, text[span.start : span.end]) for span in found[number] if span.disguised
+        ]
         assert hidden == DISGUISED[number : number + 1], text
 
 
 def test_masking_changes_nothing_else(spark):
-    runs = ["1" * 300_000 + " 1.1.1 +1", "a" * 300_000 + " @", "one " * 50_000, " " * 300_000 + "[at]"]
+    runs = [
+        "1" * 300_000 + " 1.1.1 +1", "a" * 300_000 + " @", "one " * 50_000, " " * 300_000 + "[at]"
+    ]
     untouched = [*odd_documents(), *enumerate([*CLEAN, *runs], 2)]
     secret = "Ask +15555550123@example.com or jane [at] example.com at 192.0.2.1."
     docs, expected = (
-        documents(spark, [(1, text), *untouched]).withColumn("n_chars", F.length("text").cast("long"))
+        documents(spark, [(1, text), *untouched]).withColumn(
+            "n_chars", F.length("text").cast("long")
+        )
         for text in (secret, "Ask <EMAIL> or <EMAIL> at <IP>.")
     )
     assert mask_personal_data(docs).dtypes == docs.dtypes

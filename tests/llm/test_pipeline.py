@@ -47,6 +47,13 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch, tmp_p
         sizes.append(before.count() - docs.count())
     assert sizes == [len(unreadable), len(copies), len(leaking), 0]
 
-    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    found = [(row.doc_id, library.decode(row.piece_ids)) for row in corpus_pipeline.run(spark, data).collect()]
-    assert in_order(found) == in_order([*(row[:2] for row in clean), (60, f"{prose(60, 99)} <EMAIL>")])
+    library = SentencePieceProcessor(
+        model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    )
+    found = [
+        (row.doc_id, library.decode(row.piece_ids))
+        for row in corpus_pipeline.run(spark, data).collect()
+    ]
+    assert in_order(found) == in_order(
+        [*(row[:2] for row in clean), (60, f"{prose(60, 99)} <EMAIL>")]
+    )

@@ -12,7 +12,9 @@ from tests.llm.support import documents, in_order, odd_documents, prose, sample_
 
 def brute_force(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts
+    ]
     counts = Counter(window for own in windows for window in own)
     for (number, _), text, own in zip(rows, texts, windows):
         covered = bytearray(len(text))
@@ -47,11 +49,15 @@ def test_odd_rows_periodic_texts_and_the_exact_length(spark):
 
 
 @pytest.mark.parametrize(
-    "parsing", [Parsing(40, 4), Parsing(40, 1), Parsing(40, 30), Parsing(30, 6, 2), Parsing(7, 2)], ids=str
+    "parsing", [
+        Parsing(40, 4), Parsing(40, 1), Parsing(40, 30), Parsing(30, 6, 2), Parsing(7, 2)
+    ], ids=str
 )
 def test_result_does_not_depend_on_the_parse(spark, parsing):
     random = Random(5)
     source = "".join(random.choices("ab\x00", k=1500))
     cuts = [[random.randrange(1500) for _ in range(random.randint(1, 4))] for _ in range(60)]
-    rows = list(enumerate("".join(source[n : n + random.randrange(90)] for n in own) for own in cuts))
+    rows = list(
+        enumerate("".join(source[n : n + random.randrange(90)] for n in own) for own in cuts)
+    )
     assert removed(spark, rows, parsing) == in_order(brute_force(rows, parsing.length))

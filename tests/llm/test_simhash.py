@@ -10,7 +10,15 @@ from xxhash import xxh3_64_intdigest
 from footfall.llm import jobs
 from footfall.llm.simhash import BlockTables, close_fingerprints, fingerprinter, with_neighbours
 from footfall.llm.words import FREQUENCY_SLOTS
-from tests.llm.support import documents, edited, in_order, odd_documents, prose, sample_rows, words_of
+from tests.llm.support import (
+    documents,
+    edited,
+    in_order,
+    odd_documents,
+    prose,
+    sample_rows,
+    words_of,
+)
 from tests.support import frame
 
 
@@ -30,7 +38,9 @@ def test_words_vote_with_their_tf_idf_weights(spark):
 
     def by_vote(count):
         hashes = np.array(list(count), np.uint64)
-        rarity = np.float32([log(1 + (len(rows) + 1) / (holders[h % FREQUENCY_SLOTS] + 1)) for h in count])
+        rarity = np.float32(
+            [log(1 + (len(rows) + 1) / (holders[h % FREQUENCY_SLOTS] + 1)) for h in count]
+        )
         weights = np.rint(1024 * (1 + np.log(list(count.values()))) * rarity)
         return sum(1 << bit for bit in range(64) if weights @ (2.0 * (hashes >> bit & 1) - 1) > 0)
 
@@ -45,11 +55,15 @@ def test_distance_grows_with_the_share_of_changed_words(spark):
     assert distance(prints[0], prints[1000]) >= 22
 
 
-@pytest.mark.parametrize("tables", [BlockTables(), BlockTables(4, 5, slice_rows=16), BlockTables(0, 1)])
+@pytest.mark.parametrize(
+    "tables", [BlockTables(), BlockTables(4, 5, slice_rows=16), BlockTables(0, 1)]
+)
 def test_tables_find_everything_within_the_radius_once(spark, tables):
     random = Random(2)
     centres = [0, *(random.getrandbits(64) for _ in range(3))]
-    flips = (sum(1 << bit for bit in random.sample(range(64), random.randrange(5))) for _ in range(400))
+    flips = (
+        sum(1 << bit for bit in random.sample(range(64), random.randrange(5))) for _ in range(400)
+    )
     rows = [(n, (random.choice(centres) ^ flip) - 2**63) for n, flip in enumerate(flips)]
     rows += [rows[0], (None, rows[1][1])]
     prints = frame(spark, "doc_id bigint, fingerprint bigint", [*rows, (-1, None)])

@@ -27,15 +27,21 @@ def plain_scorer(training, depth=3, min_count=5):
             following[sequence[:-1]][sequence[-1]] = n
 
     def share(context, token):
-        return counts[(*context, token)] / counts[context] if context else (counts[(token,)] + 0.1) / mass
+        return counts[(*context, token)] / counts[context] if context else (
+            counts[(token,)] + 0.1
+        ) / mass
 
     escapes = {}
     for context, seen in following.items():
         pairs = [(share(context, token), share(context[1:], token)) for token in seen]
         pairs.append([max(1 - sum(side), 1e-12) for side in zip(*pairs)])
-        if counts[context] * sum(p * log(p / q) for p, q in pairs) > len(seen) * log(sum(singles)) / 2:
+        if counts[context] * sum(
+            p * log(p / q) for p, q in pairs
+        ) > len(seen) * log(sum(singles)) / 2:
             for node in (context[n:] for n in range(len(context))):
-                escapes[node] = 1 - sum(n - DISCOUNT for n in following[node].values()) / counts[node]
+                escapes[node] = 1 - sum(
+                    n - DISCOUNT for n in following[node].values()
+                ) / counts[node]
 
     def chance(context, token):
         if not context:

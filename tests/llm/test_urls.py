@@ -17,14 +17,19 @@ def page_rows(spark, urls):
 def made_up_urls(seeds):
     for seed in seeds:
         random = Random(seed)
-        yield f"https://{prose(seed, 1)}.example/{random.choice(['news', 'docs'])}/{prose(-seed, 1)}", "allow"
-        yield f"http://{random.choice(['win', 'free'])}-{seed}.example/?id={random.getrandbits(30)}", "block"
+        section, bait = random.choice(["news", "docs"]), random.choice(["win", "free"])
+        yield f"https://{prose(seed, 1)}.example/{section}/{prose(-seed, 1)}", "allow"
+        yield f"http://{bait}-{seed}.example/?id={random.getrandbits(30)}", "block"
 
 
 def test_longest_rule_wins_on_whole_labels(spark):
     expected = {
-        "https://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
-        "https://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://WWW.Example.COM/en/a?b#c": (
+            "www.example.com", "/en/a", "www.example.com/en/", "allow"
+        ),
+        "https://a.www.example.com/en/": (
+            "a.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "https://awww.example.com/en/x": ("awww.example.com", "/en/x", "example.com/en/", "block"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "://net/es/\nx://y": ("net", "/es/\nx://y", "net/es/", "block"),
@@ -57,11 +62,16 @@ def test_scores_match_a_plain_model_and_separate_unseen_urls(spark):
             total += log(chance)
         return total / (len(padded) - model.order)
 
-    unseen = [*made_up_urls(range(1000, 1050)), *((url, None) for url in (None, "", "é🙂\n", "ab" * 20_000))]
+    unseen = [
+        *made_up_urls(range(1000, 1050)),
+        *((url, None) for url in (None, "", "é🙂\n", "ab" * 20_000)),
+    ]
     found = model.score(frame(spark, "url string, verdict string", unseen)).collect()
     assert len(found) == len(unseen)
     for url, verdict, log_ratio, chance in found:
-        assert log_ratio == pytest.approx(likelihood(url, "block") - likelihood(url, "allow"), abs=1e-8)
+        assert log_ratio == pytest.approx(
+            likelihood(url, "block") - likelihood(url, "allow"), abs=1e-8
+        )
         assert verdict is None or abs(chance - (verdict == "block")) < 0.2
 
 

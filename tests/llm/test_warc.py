@@ -21,11 +21,15 @@ def member(payload: bytes, level: int = 6) -> bytes:
 def test_pages_come_back_with_revisits_to_the_largest_id(spark, sample_data, tmp_path):
     rows = sample_rows(sample_data, "pages", ("page_id", "url", "html"))
     rows += [(number, None, html) for number, html in odd_documents()]
-    rows += [(-1, "http://a/\r\nWARC-Type: x", rows[0][2]), (None, "", rows[0][2]), (-2, "é", "\r\n\r\n")]
+    rows += [
+        (-1, "http://a/\r\nWARC-Type: x", rows[0][2]), (None, "", rows[0][2]), (-2, "é", "\r\n\r\n")
+    ]
     expected = []
     for number, _, html in rows:
         payload = (html or "").encode()
-        owner = max((n for n, _, h in rows if (h or "") == (html or "") and n is not None), default=None)
+        owner = max(
+            (n for n, _, h in rows if (h or "") == (html or "") and n is not None), default=None
+        )
         link = ("response", None) if owner == number else ("revisit", owner)
         expected.append((number, len(payload), b32encode(sha1(payload).digest()).decode(), *link))
     found = jobs.archived_pages(spark, corpus_folder(tmp_path, pages=rows))
@@ -37,7 +41,9 @@ def test_every_record_has_one_owner_however_files_are_split(spark, tmp_path, spl
     rows = [(n, f"https://example.com/{n}", prose(n, n**2 + 1)) for n in range(30)]
     folder = tmp_path / "new folder"
     assert write_archives(pages(spark, rows), str(folder)) == len(rows)
-    assert sum(gzip.decompress(f.read_bytes()).count(b"WARC/1.1\r\n") for f in folder.iterdir()) == 30
+    assert sum(
+        gzip.decompress(f.read_bytes()).count(b"WARC/1.1\r\n") for f in folder.iterdir()
+    ) == 30
     found = read_archives(spark, str(folder), split_bytes).collect()
     assert sorted((row.page_id, row.url, row.payload.decode()) for row in found) == rows
 
@@ -49,7 +55,9 @@ def test_folder_with_files_is_refused(spark, tmp_path):
 
 
 def test_magic_and_whole_records_inside_a_payload_are_not_records(spark, scratch, tmp_path):
-    payloads = [b"\x1f\x8b\x08" * 99, gzip.compress(b"no archive") * 9, member(b"inner") * 9, b"last"]
+    payloads = [
+        b"\x1f\x8b\x08" * 99, gzip.compress(b"no archive") * 9, member(b"inner") * 9, b"last"
+    ]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(member(payload, level=0) for payload in payloads))
     (tmp_path / "empty.warc.gz").touch()
     records = scratch.keep(read_archives(spark, str(tmp_path), 100), "records")
@@ -63,4 +71,6 @@ def test_damage_is_reported_and_skipped(spark, tmp_path):
     content = member(b"first") + b"noise" + broken + member(b"second") + member(b"cut off" * 9)[:-9]
     (tmp_path / "a.warc.gz").write_bytes(content)
     found = read_archives(spark, str(tmp_path), 64).orderBy("offset").collect()
-    assert [row.payload or row.record_type for row in found] == [b"first", "damaged", b"second", "damaged"]
+    assert [row.payload or row.record_type for row in found] == [
+        b"first", "damaged", b"second", "damaged"
+    ]
