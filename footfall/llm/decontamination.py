@@ -40,7 +40,9 @@ class Search:
     A leak has `run_words` of the item in a row; or `min_in_order` of its words in order and as much
     of its TF-IDF weight; or its answer and `min_coverage` of its weight in any order. An item
     without an answer is taken to end in one of `answer_words`. An item of fewer than `short_item`
-    words must be there word for word. The benchmark is searched in blocks of about `block_chars`.
+    words must be there word for word, and one of over `long_item` words is judged in sections of
+    that length, so that each is a leak by itself. The benchmark is searched in blocks of about
+    `block_chars`.
     """
 
     passage_words: int = 12
@@ -52,6 +54,7 @@ class Search:
     min_coverage: float = 0.5
     answer_words: int = 3
     short_item: int = 8
+    long_item: int = 200
     block_chars: int = 1_000_000
 
 
@@ -111,10 +114,23 @@ def _keyed(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_hash, "text", *more)
 
 
+def _in_sections(items: pa.Table, search: Search) -> pa.Table:
+    """Items as sections of bounded length, which overlap enough for no run to be missed."""
+    words, rows, sections = split_terms(items["text"].combine_chunks()), [], []
+    for row, (start, stop) in enumerate(pairwise(words.bounds)):
+        terms = words.vocabulary.take(words.codes[start:stop]).to_pylist()
+        last = max(len(terms) - search.long_item, 0)
+        for first in [*range(0, last, search.long_item - search.run_words), last]:
+            rows.append(row)
+            sections.append(" ".join(terms[first : first + search.long_item]))
+    return items.drop_columns("text").take(rows).append_column("text", pa.array(sections))
+
+
 class _ItemIndex:
     """One block of the benchmark, as every task needs it."""
 
     def __init__(self, docs: DataFrame, block: pa.Table, rarity: np.ndarray, search: Search):
+        block = _in_sections(block, search)
         texts, answers = (block[name].combine_chunks() for name in ("text", "answer"))
         both = split_terms(pa.concat_arrays([texts, answers]))
         sequences = [both.codes[start:stop].tolist() for start, stop in pairwise(both.bounds)]
@@ -149,13 +165,14 @@ class _ItemIndex:
             first = max(start - reach, words.bounds[row])
             last = min(start + self._search.passage_words + reach, words.bounds[row + 1])
             if evidence := self._evidence(item, columns[first:last].tolist()):
-                best[row, item] = max(best.get((row, item), ()), (*evidence, round(cosine, 4)))
+                leak = (row, self._ids[item])
+                best[leak] = max(best.get(leak, ()), (*evidence, round(cosine, 4)))
         if not best:
             return []
         rows, items = zip(*best)
         *evidence, cosines = zip(*best.values())
         keys = (chunk[name].take(list(rows)) for name in _ROW)
-        return [*keys, [self._ids[item] for item in items], cosines, *evidence]
+        return [*keys, items, cosines, *evidence]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each passage and item with a high cosine in any part, unless they hardly share words."""

@@ -113,7 +113,7 @@ def fit_languages(
     """
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(F.col("text").rlike(r"\p{L}")).dropna()
-    counts = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     learned = {language for language, _ in counts}
@@ -148,7 +148,8 @@ def fit_languages(
             yield [duel["duel"][:1], [weights.tobytes()]]
 
     fitted = map_groups(seated, ["duel"], fit, "duel int, weights binary", order=["lang", "place"])
-    machines = {duels[n]: np.frombuffer(weights, np.float32) for n, weights in fitted.collect()}
+    machines = dict.fromkeys(duels, np.zeros(1 << _FEATURE_BITS, np.float32))
+    machines |= {duels[n]: np.frombuffer(weights, np.float32) for n, weights in fitted.collect()}
     return LanguageModel(groups, machines)
 
 

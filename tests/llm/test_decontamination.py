@@ -124,3 +124,10 @@ def test_alignments_match_slow_ones():
         a, b = ("".join(random.choices("abc", k=random.randrange(25))) for _ in "ab")
         assert longest_common_subsequence(a, b) == slow(a, b)
         assert longest_common_run(a, b) == SequenceMatcher(None, a, b).find_longest_match().size
+
+
+def test_very_long_item_is_found_whole_or_in_part(spark):
+    item = prose(1, 20_000)
+    rows = [(1, item), (2, " ".join(item.split()[9000:9030])), (3, prose(2, 2000))]
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(7, item)]))
+    assert values(found, "doc_id", "item_id") == [(1, 7), (2, 7)]

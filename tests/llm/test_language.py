@@ -67,3 +67,10 @@ def test_odd_rows_and_labels_that_only_held_out_rows_have(spark, tmp_path):
     expected = [(n, "en" if any(map(str.isalpha, text or "")) else "und") for n, text in rows]
     assert [(row.doc_id, row.lang_pred) for row in found] == expected
     assert all(0 <= row.score <= (row.lang_pred != "und") for row in found)
+
+
+def test_languages_that_are_all_copies_of_one_text_are_learned(spark):
+    copies = frame(spark, "text string, lang string", labelled([1]) * 500)
+    predict = fit_languages(copies, rows_per_language=2).predictor(spark)
+    found = copies.distinct().select("lang", predict("text")).collect()
+    assert all(lang == prediction.lang_pred for lang, prediction in found)
