@@ -35,7 +35,9 @@ def frequent_itemsets(
         for place in range(size - 2):
             subset = F.array_remove("items", F.col("items")[place])
             smaller = levels[-1].select(F.col("items").alias("subset"))
-            candidates = lookup(candidates.withColumn("subset", subset), smaller, ["subset"], "semi")
+            candidates = lookup(
+                candidates.withColumn("subset", subset), smaller, ["subset"], "semi"
+            )
         # Candidates are counted as they are made, and made again for those that prove frequent.
         sets = candidates.groupBy("items").agg(F.count("*").alias("baskets")).where(is_frequent)
         levels.append(scratch.keep(sets, "sets"))

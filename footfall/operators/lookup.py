@@ -27,7 +27,9 @@ def lookup(
     for key in keys:
         kinds = [side.schema[key].dataType.simpleString() for side in (rows, table)]
         if kinds[0] != kinds[1]:
-            raise TypeError(f"cannot look up {key} of type {kinds[0]} among keys of type {kinds[1]}")
+            raise TypeError(
+                f"cannot look up {key} of type {kinds[0]} among keys of type {kinds[1]}"
+            )
     theirs = {key: f"_lookup_{key}" for key in keys}
     tests = [
         F.equal_null(key, other) if nulls_match else F.col(key) == F.col(other)

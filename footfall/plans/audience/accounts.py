@@ -38,10 +38,11 @@ def account_runs(sightings: DataFrame) -> DataFrame:
 
 
 class AccountHistory:
-    """Stored `account_runs`, and the sightings behind them, which a late row needs to split a run."""
+    """Stored `account_runs`, and their sightings, which a late row needs to split a run."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        bucket, schema = Bucket.by_hash(DEVICE, _BUCKETS), ddl_of(account_runs(no_rows(spark, _SIGHTING)))
+        bucket = Bucket.by_hash(DEVICE, _BUCKETS)
+        schema = ddl_of(account_runs(no_rows(spark, _SIGHTING)))
         self.versions = Table(spark, f"{folder}/versions", None, schema, bucket)
         self._sightings = Table(spark, f"{folder}/sightings", None, _SIGHTING, bucket)
 
@@ -50,7 +51,8 @@ class AccountHistory:
 
         Sightings are stored last, so after a stop they are still new and their devices are redone.
         """
-        seen = events.where(F.isnotnull(DEVICE) & is_filled("user_id")).select(DEVICE, TIME, "user_id")
+        signed_in = F.isnotnull(DEVICE) & is_filled("user_id")
+        seen = events.where(signed_in).select(DEVICE, TIME, "user_id")
         with Scratch(events.sparkSession) as scratch:
             known = self._sightings.read_partitions(self._sightings.partitions_of(seen))
             new = scratch.keep(seen.distinct().join(known, seen.columns, "left_anti"), "sightings")

@@ -15,14 +15,15 @@ HORIZONS = (7, 30, 90, 365)
 
 
 def install_cohort_value(events: DataFrame) -> DataFrame:
-    """Buyers, orders and revenue per month and channel of first install, for each of the `HORIZONS`.
+    """Buyers, orders and revenue within each horizon, by month and channel of the first install.
 
-    The install day is the first of a horizon, and a device only counts once the log covers all of it.
+    The install day is the first of a horizon, and a device only counts once the log covers all of
+    it.
     """
     first = F.min(F.struct("event_date", TIME, F.isnull(SESSION), SESSION))
     installs = events.where(F.isnotnull(DEVICE) & named(INSTALLS)).groupBy(DEVICE)
     installs = installs.agg(first["event_date"].alias("installed"), first[SESSION].alias(SESSION))
-    installs = lookup(installs, session_channels(events), [SESSION]).fillna({"channel_group3": DIRECT})
+    installs = lookup(installs, session_channels(events), [SESSION])
     days = order_facts(events).groupBy(DEVICE, "order_date")
     days = days.agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
 
@@ -31,7 +32,9 @@ def install_cohort_value(events: DataFrame) -> DataFrame:
     cohort, totals = ("cohort_month", "channel_group3", "horizon_days"), ("orders", "revenue")
     return (
         installs.join(days, DEVICE, "left")
-        .withColumns({"cohort_month": month_key("installed"), "horizon_days": F.explode(F.lit([*HORIZONS]))})
+        .fillna({"channel_group3": DIRECT})
+        .withColumn("cohort_month", month_key("installed"))
+        .withColumn("horizon_days", F.explode(F.lit(list(HORIZONS))))
         .where(F.datediff(last_day, "installed") >= horizon - 1)
         .groupBy(*cohort, DEVICE)
         .agg(*(F.sum(F.when(within, F.col(name))).alias(name) for name in totals))

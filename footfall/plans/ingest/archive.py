@@ -19,8 +19,8 @@ def archive_old_rows(live: Table, archive: Table, oldest_day: date) -> None:
     first, so a move that was stopped in between only has its removal left to do.
     """
     needed = _is_needed(oldest_day)
-    losing = live.partitions_of(live.read().where(F.col("event_date") < str(oldest_day)).where(~needed))
-    if losing:
+    earlier = live.read().where(F.col("event_date") < str(oldest_day))
+    if losing := live.partitions_of(earlier.where(~needed)):
         move, rows = (live.progress() or 0) + 1, live.read_partitions(losing)
         archive.rewrite(stacked(rows.where(~needed), archive.read_partitions(losing)), losing, move)
         live.rewrite(rows.where(needed), losing, move)

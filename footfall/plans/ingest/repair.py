@@ -29,7 +29,9 @@ def repair_sessions(events: DataFrame, scratch: Scratch) -> DataFrame:
     donors = donors.withColumnRenamed(TIME, "donor_time")
 
     times = {"probe_time": TIME, "mark_time": "donor_time", "within": FARTHEST_DONOR}
-    sides = (as_of_join(moments, donors, [DEVICE], direction=d, **times) for d in ("backward", "forward"))
+    sides = (
+        as_of_join(moments, donors, [DEVICE], direction=d, **times) for d in ("backward", "forward")
+    )
     gap = F.col(TIME) - F.col("donor_time")
     nearest = F.min(F.struct(F.abs(gap), "donor_time", "donor")).alias("nearest")
     chosen = stacked(*sides).dropna().groupBy(DEVICE, TIME).agg(nearest)

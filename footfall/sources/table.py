@@ -111,7 +111,7 @@ class Table:
         return [str(day) for (day,) in rows.select(self.day_column).distinct().collect()]
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows of all days or the given ones. The frame is good until those are next written."""
+        """The rows of all days or the given ones. The frame is good until they are rewritten."""
         return self._read(self.partitions(days))
 
     def read_partitions(self, partitions: set[Partition]) -> DataFrame:
@@ -274,7 +274,9 @@ def days_since(since: Day, table: Table) -> ExtractWindow:
     """The days that an incremental run reads. The table must already stand for the earlier ones."""
     window = ExtractWindow.of(since, date.max)
     if window.start > date.min and not table.exists():
-        raise ValueError(f"{table.path} has nothing for the days before {since}; run it in full first")
+        raise ValueError(
+            f"{table.path} has nothing for the days before {since}; run it in full first"
+        )
     return window
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from footfall.functions.events import DEVICE, PURCHASES, SESSION, TIME, named_exactly
 from footfall.functions.periods import slot_start, utc_day
 from footfall.operators.grouping import stacked
-from footfall.operators.lookup import lookup
 from footfall.operators.timeline import STRETCH
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import distinct_events
@@ -73,7 +72,8 @@ class LiveReport:
         self._visits.upsert(visits, [*_STRETCH, SESSION], batch.number)
         self._devices.append(_sessions_of(visits, batch.number), batch.number)
 
-        sessions = stacked(events[[SESSION]], visits[[SESSION]], self._others(purchases, visits, batch))
+        others = self._other_sessions(purchases, visits, batch)
+        sessions = stacked(events.select(SESSION), visits.select(SESSION), others)
         touches = batch.scratch.keep(self._touches.matching(sessions, [SESSION]), "touches")
         settled = self._resettled(touches, batch)
         self._settled.upsert(settled, [SESSION], batch.number)
@@ -89,7 +89,7 @@ class LiveReport:
         visits = _condensed(whole, self._mentions.matching(named, ["transaction_id"]))
         return batch.scratch.keep(visits, "visits")
 
-    def _others(self, purchases: DataFrame, visits: DataFrame, batch: Batch) -> DataFrame:
+    def _other_sessions(self, purchases: DataFrame, visits: DataFrame, batch: Batch) -> DataFrame:
         """All sessions of the devices that bought, or that logged in for the first time."""
         logins = self._devices.matching(visits.where("logged_in"), [DEVICE]).where("logged_in")
         first = logins.groupBy(DEVICE).agg(F.min("batch").alias("batch"))
@@ -106,7 +106,7 @@ class LiveReport:
     def _revise_periods(self, active: DataFrame, batch: Batch) -> None:
         self._active.upsert(active, [DEVICE, SESSION], batch.number)
         buckets = self._periods.partitions_of(active)
-        partitions = {partition for partition in self._active.partitions() if partition[1:] in buckets}
+        partitions = {place for place in self._active.partitions() if place[1:] in buckets}
         shares = self._period_shares(self._active.read_partitions(partitions))
         self._periods.rewrite(shares, buckets, batch.number)
 
@@ -118,8 +118,10 @@ class LiveReport:
         return counts.drop("bucket")
 
     def _revise_report(self, days: list[str], batch: Batch) -> None:
-        """Recompute the given days, and rewrite others only if their week's or month's count moved."""
-        totals = self._periods.read().groupBy(*actives.PERIOD).agg(F.sum("devices").alias("devices"))
+        """Recompute the given days, and rewrite others only if a weekly or monthly count moved."""
+        totals = self._periods.read().groupBy(*actives.PERIOD).agg(
+            F.sum("devices").alias("devices")
+        )
         stored = self.report.read().where(layout.is_grand_total())
         moved = self.report.days_of(layout.with_period_counts(stored, totals).subtract(stored))
         fresh = layout.full_report(Summary.of(self._settled.read(days)))

@@ -223,7 +223,10 @@ def test_an_old_and_a_new_delivery_touch_only_their_own_partitions(spark, data_o
 
 @pytest.mark.parametrize(
     "job, method, table",
-    [(jobs.log_archival, "rewrite", "app_events.parquet"), (device_account_history, "append", "sightings")],
+    [
+        (jobs.log_archival, "rewrite", "app_events.parquet"),
+        (device_account_history, "append", "sightings"),
+    ],
 )
 def test_stop_between_two_tables_loses_and_repeats_nothing(
     spark, messy_data, tmp_path, monkeypatch, job, method, table
@@ -239,12 +242,20 @@ def test_stop_between_two_tables_loses_and_repeats_nothing(
         patch.setattr(Table, method, write_unless_second)
         job(spark, messy_data, output=str(tmp_path))
     for _ in range(2):
-        assert_same_rows(job(spark, messy_data, output=str(tmp_path)), defined(messy_data, job.__name__))
+        assert_same_rows(
+            job(spark, messy_data, output=str(tmp_path)), defined(messy_data, job.__name__)
+        )
 
 
-def test_archival_keeps_two_years_of_purchases_and_moves_on_with_the_oldest_day(spark, data_of, tmp_path):
-    old = [purchase("t", "1", day="2022-09-30"), purchase("t", "1", day="2022-10-01", line_items="")]
-    old += [purchase("t", "1", day="2022-10-01", line_items=None), *[event(None, day="2024-09-30")] * 2]
+def test_archival_keeps_two_years_of_purchases_and_moves_on_with_the_oldest_day(
+    spark, data_of, tmp_path
+):
+    old = [
+        purchase("t", "1", day="2022-09-30"), purchase("t", "1", day="2022-10-01", line_items="")
+    ]
+    old += [
+        purchase("t", "1", day="2022-10-01", line_items=None), *[event(None, day="2024-09-30")] * 2
+    ]
     data, columns = data_of(*old, event(None)), ("event_date", "tier", "event_rows")
     ends = [("2022-09-30", "archive", 1), ("2024-09-30", "archive", 2), ("2024-10-02", "live", 1)]
     first = values(jobs.log_archival(spark, data, "2024-10-01", str(tmp_path)), *columns)

@@ -165,7 +165,9 @@ def test_day_of_six_weeks_ago_affects_the_forecast(spark, data_of):
     def forecasts(old_visits):
         days = {"2024-09-16": old_visits} | {f"2024-10-{day}": 3 for day in range(14, 28)}
         visits = [(day, str(number)) for day, count in days.items() for number in range(count)]
-        events = [event("app_open", day=d, session=s, app_open_user_engagement="1") for d, s in visits]
+        events = [
+            event("app_open", day=d, session=s, app_open_user_engagement="1") for d, s in visits
+        ]
         return values(jobs.visit_forecast(spark, data_of(*events)), "forecast")
 
     assert forecasts(1) != pytest.approx(forecasts(0), rel=1e-6)

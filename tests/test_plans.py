@@ -118,7 +118,9 @@ def test_report_is_the_same_without_broadcasts(spark, as_if_large, messy_data):
 def test_page_rank_step_spreads_jumps_dead_ends_and_a_hub(spark, as_if_large, scratch, rows_read):
     node, size = F.col("id"), 100_000
     target = F.when(node % 2 == 1, 0)
-    to_hub, from_hub = (spark.range(size).select(*ends) for ends in ((node, target), (node * 0, node)))
+    to_hub, from_hub = (
+        spark.range(size).select(*ends) for ends in ((node, target), (node * 0, node))
+    )
     links = to_hub.union(from_hub).toDF("source", "target").withColumn("weight", F.lit(1))
     nodes = links.groupBy("source").agg(F.count("target").alias("out_weight"))
     moves = scratch.keep(link_shares(links, nodes, 0.85).repartition(40), "moves")

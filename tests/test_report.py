@@ -158,7 +158,9 @@ def test_report_from_a_mart_that_was_built_twice(spark, messy_data, tmp_path):
     for _ in range(2):
         daily_mart(spark, messy_data, output=str(tmp_path))
     for job in (jobs.report_from_mart, jobs.traffic_report, jobs.active_users, jobs.time_spent):
-        assert_same_rows(job(spark, "not read", mart=str(tmp_path)), defined(messy_data, job.__name__))
+        assert_same_rows(
+            job(spark, "not read", mart=str(tmp_path)), defined(messy_data, job.__name__)
+        )
 
 
 def backfilled(data_dir, runs):
@@ -224,7 +226,9 @@ def test_sessions_without_a_start_still_supply_items_prices_and_history(spark, d
         event("app_open", app_open_user_engagement="1"),
         purchase("t", "1", 5),
         purchase("t", "70", 5, session="unstarted", line_items="mob-1"),
-        event("App_Open", session="unstarted", acct_type="brand_account", app_open_user_engagement="1"),
+        event(
+            "App_Open", session="unstarted", acct_type="brand_account", app_open_user_engagement="1"
+        ),
         purchase("old", "1", day="2024-10-01", session=None),
     )
     totals = jobs.report_started_sessions(spark, data).where("channel_group3 = 'Total'")
@@ -237,7 +241,9 @@ def test_mart_of_started_sessions_gives_their_report(spark, sample_data, tmp_pat
     traffic = defined_results()["enriched_events"].read_text()
     started = """-- uses: started_session_events
         AND max_session_id IN (SELECT max_session_id FROM started_session_events)"""
-    expected = query(sample_data, definition_sql("traffic_report", enriched_events=traffic + started))
+    expected = query(
+        sample_data, definition_sql("traffic_report", enriched_events=traffic + started)
+    )
     daily_mart(spark, sample_data, output=str(tmp_path), started_only=True)
     assert_same_rows(jobs.report_from_mart(spark, "not read", mart=str(tmp_path)), expected)
     assert_same_rows(jobs.report_started_sessions(spark, sample_data), expected)
@@ -251,14 +257,24 @@ def test_delivery_replaces_a_loaded_line_however_often_the_night_is_run(spark, d
     data = data_of(event("search"), landed_lines=lines, late_app_events=[delivery(1, corrected)])
     for _ in range(2):
         report = jobs.nightly_refresh(spark, data, output=str(tmp_path))
-        assert set(values(report, "event_date_local", "revenue")) == {("2024-10-02", 0), ("2024-11-05", 90)}
+        assert set(values(report, "event_date_local", "revenue")) == {
+            ("2024-10-02", 0), ("2024-11-05", 90)
+        }
         assert values(read_events(spark, str(tmp_path)), "value") == [None, "90"]
-        assert values(spark.read.parquet(f"{tmp_path}/quarantine.parquet"), "line_text") == texts[1:]
+        assert values(
+            spark.read.parquet(f"{tmp_path}/quarantine.parquet"), "line_text"
+        ) == texts[1:]
 
 
-def test_publication_is_observed_after_every_run_despite_a_stop(spark, data_of, tmp_path, monkeypatch):
+def test_publication_is_observed_after_every_run_despite_a_stop(
+    spark, data_of, tmp_path, monkeypatch
+):
     runs = [
-        {"run_id": run, "extract_startdate": date(2024, 10, first), "extract_enddate": date(2024, 10, last)}
+        {
+            "run_id": run,
+            "extract_startdate": date(2024, 10, first),
+            "extract_enddate": date(2024, 10, last),
+        }
         for run, first, last in ((1, 9, 9), (2, 1, 2), (5, 2, 3), (6, 3, 1))
     ]
     orders = [purchase(str(n), str(n), day=f"2024-10-0{n}", device=str(n)) for n in (1, 2, 3)]

@@ -54,11 +54,15 @@ def corrected_logs(spark, tmp_path_factory):
     start, wrong = event("session_start"), purchase("t", "900", 5, session="other", platform="?")
     right, folder = purchase("t", "90", 5), tmp_path_factory.mktemp("corrected")
     others = [start, event("add_to_cart", 1, session="s2"), event("user_engagement", session="s2")]
-    raw = write_tables(folder / "raw", app_events=[*others, wrong], late_app_events=[delivery(1, right)])
+    raw = write_tables(
+        folder / "raw", app_events=[*others, wrong], late_app_events=[delivery(1, right)]
+    )
     log = folder / "merged" / "app_events.parquet"
     late_rows_merge(spark, raw, str(log))
     for unfinished in ("_temporary/0", ".spark-staging-1/event_date=2024-10-02"):
-        write_rows(log / unfinished / "part-0.parquet", "app_events", [purchase("u", "5", device="x")])
+        write_rows(
+            log / unfinished / "part-0.parquet", "app_events", [purchase("u", "5", device="x")]
+        )
     return str(log.parent), write_tables(folder / "plain", app_events=[*others, right])
 
 
@@ -107,16 +111,25 @@ def test_stream_survives_late_and_repeated_files_and_stops(
 @pytest.mark.parametrize("name", [*STREAMS, "started_session_events"])
 def test_replaced_and_unfinished_files_are_not_read(spark, corrected_logs, side_by_side, name):
     merged, plain = corrected_logs
-    side_by_side(lambda name: assert_same_rows(all_jobs()[name](spark, merged), defined(plain, name)))
+    side_by_side(
+        lambda name: assert_same_rows(all_jobs()[name](spark, merged), defined(plain, name))
+    )
 
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_clean_events", "stream_session_state", "stream_cart_to_purchase", "stream_inactivity_visits"],
+    [
+        "stream_clean_events",
+        "stream_session_state",
+        "stream_cart_to_purchase",
+        "stream_inactivity_visits",
+    ],
 )
 def test_an_old_and_a_new_row_touch_only_their_own_partitions(spark, tmp_path, side_by_side, name):
     def addition(day, key, at=0):
-        return event("add_to_cart", key + at, day=f"2024-10-0{day}", device=f"d{key}", session=f"{day}-{key}")
+        return event(
+            "add_to_cart", key + at, day=f"2024-10-0{day}", device=f"d{key}", session=f"{day}-{key}"
+        )
 
     def check(name):
         events = [addition(day, key) for day in (1, 3, 5) for key in range(12)]
@@ -216,7 +229,9 @@ def test_late_price_and_history_reach_other_days_of_the_report(arrive, data_of):
 def test_one_event_reads_a_small_part_of_the_stored_log(spark, data_of, tmp_path, rows_read):
     def visit(day, device):
         ids = {"day": f"2024-10-{day:02}", "device": f"d{device}", "session": f"{day}-{device}"}
-        return [event("user_engagement", at, app_open_user_engagement="1", **ids) for at in range(10)]
+        return [
+            event("user_engagement", at, app_open_user_engagement="1", **ids) for at in range(10)
+        ]
 
     events = [row for day in range(1, 21) for n in range(150) for row in visit(day, 100 * day + n)]
     data = data_of(*events)

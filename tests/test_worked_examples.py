@@ -107,7 +107,9 @@ def test_earlier_rules_overrule_later_ones(result):
     view = event("view_item", item_id="dis-1,dis-covergsm,watch-iot,TV", cid="assembly-ppc")
     appliances = [("dis-1", "VD"), ("dis-covergsm", "HA")]
     assert result("appliance_items", view) == appliances
-    assert result("item_divisions", view) == [("TV", "Others"), *appliances, ("watch-iot", "Others")]
+    assert result("item_divisions", view) == [
+        ("TV", "Others"), *appliances, ("watch-iot", "Others")
+    ]
     campaigns = (view, view, event(None, cid="pla-ppc"), event("search", cid=""))
     assert result("campaign_channels", *campaigns) == [
         ("", "Other External Campaign", 1),
@@ -122,7 +124,9 @@ def test_earlier_rules_overrule_later_ones(result):
 
 
 def test_only_exactly_named_notifications_are_dropped(result):
-    events = [event("notification_dismiss"), event(None), event("Notification_Dismiss", store_id="")]
+    events = [
+        event("notification_dismiss"), event(None), event("Notification_Dismiss", store_id="")
+    ]
     events.append(event("LOGIN", currentmode="B2B"))
     assert result("classified_events", *events, columns="event_name login_status biz_type") == [
         ("LOGIN", "LOGIN", "unknown"),
@@ -131,9 +135,13 @@ def test_only_exactly_named_notifications_are_dropped(result):
 
 
 def test_delays_tell_corrections_from_missing_events(result):
-    logged, missing = event("search", day="2024-11-04", device=None), purchase("t", "1", day="2024-11-02")
+    logged, missing = event(
+        "search", day="2024-11-04", device=None
+    ), purchase("t", "1", day="2024-11-02")
     late = [delivery(1, logged), delivery(2, logged), delivery(3, missing)]
-    assert result("delivery_delays", logged, logged, late_app_events=late) == [(1, 2, 0, 0), (3, 1, 1, 1)]
+    assert result(
+        "delivery_delays", logged, logged, late_app_events=late
+    ) == [(1, 2, 0, 0), (3, 1, 1, 1)]
 
 
 def test_sessions_take_the_smallest_of_tied_campaigns(result):
@@ -141,15 +149,34 @@ def test_sessions_take_the_smallest_of_tied_campaigns(result):
     events.append(event("login", 0, day=TOMORROW, currentmode="b2b"))
     last = NOON + 86_400 * SECOND
     assert result("session_facts", *events, event("search", session=None)) == [
-        ("s1", TODAY, "d1", "iOS", "Affiliate", "SMB", NOON + 5 * SECOND, last, False, True, False, False)
+        (
+            "s1",
+            TODAY,
+            "d1",
+            "iOS",
+            "Affiliate",
+            "SMB",
+            NOON + 5 * SECOND,
+            last,
+            False,
+            True,
+            False,
+            False,
+        )
+    ]
+    assert result("stream_session_state", *events) == [
+        ("s1", "afl", "Affiliate", "SMB", "LOGIN", last)
     ]
-    assert result("stream_session_state", *events) == [("s1", "afl", "Affiliate", "SMB", "LOGIN", last)]
 
 
 def test_order_counts_once_at_its_greatest_amount(result):
-    events = [purchase("t1", "1,000.5", 9, cid="sem"), purchase("t1", "7", day=TOMORROW, user_id="10")]
+    events = [
+        purchase("t1", "1,000.5", 9, cid="sem"), purchase("t1", "7", day=TOMORROW, user_id="10")
+    ]
     events.append(purchase("t2", "n/a", session=None, user_id="9", day=TOMORROW))
-    assert result("order_facts", *events, columns="transaction_id order_date max_session_id revenue") == [
+    assert result(
+        "order_facts", *events, columns="transaction_id order_date max_session_id revenue"
+    ) == [
         ("t1", TODAY, "s1", 1001),
         ("t2", TOMORROW, None, None),
     ]
@@ -165,7 +192,9 @@ def test_order_counts_once_at_its_greatest_amount(result):
 
 def test_link_tags_only_count_without_a_campaign(result):
     events = [event("search", utm_medium="organic"), event("search", 1, cid="van-1")]
-    events += [event("search", session="s2", utm_medium="organic_web"), event("search", session="s3")]
+    events += [
+        event("search", session="s2", utm_medium="organic_web"), event("search", session="s3")
+    ]
     assert result("session_channels_with_utm", *events) == [
         ("s1", "Vanity", "cid"),
         ("s2", "Natural Search", "utm"),
@@ -195,25 +224,35 @@ def test_drafted_rules_are_literal_and_null_priorities_come_last(result):
 
 def test_notification_is_answered_strictly_later_and_within_the_hour(result):
     receipts = [event("notification_receive", at) for at in (-1, 0, 0, 3000, 3600)]
-    assert result("notification_response", *receipts, event("app_open", 3600)) == [(TODAY, 4, 2, 0.5, 2100.0)]
+    assert result(
+        "notification_response", *receipts, event("app_open", 3600)
+    ) == [(TODAY, 4, 2, 0.5, 2100.0)]
 
 
 def test_calendar_weeks_cross_the_year_and_rolling_ones_end_on_time(result):
     events = [event("user_engagement", day=day) for day in ("2022-12-31", "2023-01-01")]
     weeks = result("calendar_active_users", *events, where="grain = 'week'")
     assert weeks == [("week", date(2022, 12, 26), "iOS", 1, 2, 2 / 7)]
-    rolling = [row[1:] for row in result("rolling_active_users", *events, event(None, day="2023-01-31"))]
+    rolling = [
+        row[1:] for row in result("rolling_active_users", *events, event(None, day="2023-01-31"))
+    ]
     assert rolling == [(1, 1, 1)] * 2 + [(0, 1, 1)] * 6 + [(0, 0, 1)] * 23 + [(0, 0, 0)]
 
 
 def test_removal_wins_a_tie_and_reinstalling_counts_once(result):
     events = [event("first_open"), event("app_remove"), event("first_open", device="d2")]
-    events += [event("install_referrer", day=TOMORROW, device=device) for device in ("d1", "d2", None)]
-    assert result("installs_and_removals", *events) == [(TODAY, "iOS", 2, 1, 1), (TOMORROW, "iOS", 2, 0, 2)]
+    events += [
+        event("install_referrer", day=TOMORROW, device=device) for device in ("d1", "d2", None)
+    ]
+    assert result("installs_and_removals", *events) == [
+        (TODAY, "iOS", 2, 1, 1), (TOMORROW, "iOS", 2, 0, 2)
+    ]
 
 
 def test_retention_weeks_run_from_the_install_day(result):
-    events = [event("first_open"), event("first_open", device="d2"), event("first_open", day="2024-10-20")]
+    events = [
+        event("first_open"), event("first_open", device="d2"), event("first_open", day="2024-10-20")
+    ]
     events += [event("user_engagement", day=f"2024-10-{day}") for day in ("01", "08", "16")]
     monday = date(2024, 9, 30)
     assert result("install_retention", *events) == [(monday, 0, 2, 1, 0.5), (monday, 2, 2, 1, 0.5)]
@@ -231,7 +270,9 @@ def test_install_value_counts_the_days_of_completed_horizons(result):
 
 
 def test_late_sighting_splits_an_account_run(result):
-    events = [event("search", at, user_id=user) for at, user in ((0, "7"), (1, ""), (2, "7"), (9, "7"))]
+    events = [
+        event("search", at, user_id=user) for at, user in ((0, "7"), (1, ""), (2, "7"), (9, "7"))
+    ]
     late = [delivery(1, event(None, 5, user_id="10")), delivery(2, event(None, 5, user_id="9"))]
     start, second, fifth, ninth = (NOON + at * SECOND for at in (0, 2, 5, 9))
     assert result("device_account_history", *events, late_app_events=late) == [
@@ -243,10 +284,19 @@ def test_late_sighting_splits_an_account_run(result):
 
 def test_missing_session_comes_from_the_earlier_of_two_donors(result):
     donors = [event("a", 0, session="z"), event("b", 20, session="y"), event("c", 20, session="x")]
-    wanting = [event("d", 10, session=""), event(None, 19, session=None), event("e", 1820, session=None)]
+    wanting = [
+        event("d", 10, session=""), event(None, 19, session=None), event("e", 1820, session=None)
+    ]
     hopeless = [event("f", 1821, session=""), event("notification_dismiss", session=None)]
     columns = "event_name max_session_id basis gap_micros"
-    found = result("session_id_repair", *donors, *wanting, *hopeless, columns=columns, where="basis != 'logged'")
+    found = result(
+        "session_id_repair",
+        *donors,
+        *wanting,
+        *hopeless,
+        columns=columns,
+        where="basis != 'logged'",
+    )
     assert found == [
         (None, "x", "inferred", -SECOND),
         ("d", "z", "inferred", 10 * SECOND),
@@ -258,7 +308,11 @@ def test_missing_session_comes_from_the_earlier_of_two_donors(result):
 
 def test_ordered_funnel_allows_ties_but_no_step_back(result):
     events = [event("view_item", 5, **ENGAGED), event("add_to_cart", 5), event("viewing_cart", 4)]
-    events += [event("pay_now", 9), event("search", 1, session="s2", **ENGAGED), event("view_item", session="s2")]
+    events += [
+        event("pay_now", 9),
+        event("search", 1, session="s2", **ENGAGED),
+        event("view_item", session="s2"),
+    ]
     steps = [(1, 2, None), (2, 1, 0.5), (3, 1, 1.0), (4, 0, 0.0), (5, 0, None), (6, 0, None)]
     assert result("ordered_funnel", *events) == [(TODAY, *step) for step in steps]
 
@@ -281,25 +335,35 @@ def test_transitions_order_ties_by_name_and_merge_copies(result):
 
 def test_thirty_minutes_are_just_in_time(result):
     events = [event("add_to_cart", -1e-6), event("add_to_cart"), purchase("t", "1", 1800)]
-    assert result("cart_outcomes", *events) == [("s1", NOON - 1, None), ("s1", NOON, NOON + 1800 * SECOND)]
+    assert result("cart_outcomes", *events) == [
+        ("s1", NOON - 1, None), ("s1", NOON, NOON + 1800 * SECOND)
+    ]
     visits = result("inactivity_visits", *events, event("search", 3601, session=None))
     assert [visit[3:] for visit in visits] == [(3, 1), (1, 0)]
 
 
 def test_sliding_hours_include_their_start_but_not_their_end(result):
-    events = [event("user_engagement"), event("user_engagement", 899), event("user_engagement", device=None)]
+    events = [
+        event("user_engagement"),
+        event("user_engagement", 899),
+        event("user_engagement", device=None),
+    ]
     expected = [(NOON - quarters * 900 * SECOND, "iOS", 1) for quarters in (3, 2, 1, 0)]
     assert result("stream_hourly_active_devices", *events) == expected
 
 
 def test_top_items_break_ties_by_code_and_need_a_view(result):
-    events = [event("view_item", item_id="tv-b,,tv-a,tv-a"), purchase("t", "1", line_items="tv-b,tv-c")]
+    events = [
+        event("view_item", item_id="tv-b,,tv-a,tv-a"), purchase("t", "1", line_items="tv-b,tv-c")
+    ]
     found = result("top_items_by_division", *events)
     assert found == [("2024-10", "VD", 1, "tv-a", 1, 0, 0), ("2024-10", "VD", 2, "tv-b", 1, 0, 1)]
 
 
 def test_items_share_their_order_and_form_baskets(result):
-    events = [purchase("t1", "90", line_items="tv-1,tv-1,mob-1"), purchase("t1", "9", line_items="tv-2")]
+    events = [
+        purchase("t1", "90", line_items="tv-1,tv-1,mob-1"), purchase("t1", "9", line_items="tv-2")
+    ]
     events += [purchase("t2", "5", line_items=","), purchase("t3", None, line_items="mob-1,tv-1")]
     events.append(purchase("t4", "1", line_items="tv-3"))
     shares = [("IM", 2, 2, 30.0), ("Others", 1, 0, 5.0), ("VD", 3, 4, 61.0)]
@@ -309,7 +373,9 @@ def test_items_share_their_order_and_form_baskets(result):
 
 def test_space_is_a_tag_and_empty_text_is_none(result):
     events = (event("Search", cid=" ", sku=""), event("search", cid="", device=None))
-    assert result("tagging_coverage", *events) == [("2024-10", "iOS", "search", 2, 2, 0.5, 1, 0, 0.5, 1, 0)]
+    assert result("tagging_coverage", *events) == [
+        ("2024-10", "iOS", "search", 2, 2, 0.5, 1, 0, 0.5, 1, 0)
+    ]
 
 
 def test_parameters_prefer_text_to_numbers_and_cut_off_ones_are_skipped(result):
@@ -320,9 +386,16 @@ def test_parameters_prefer_text_to_numbers_and_cut_off_ones_are_skipped(result):
 
 def test_every_kind_of_difference_from_the_dashboard(result):
     day, next_day = date(2024, 10, 2), date(2024, 10, 3)
-    seen = [("s1", day), ("s1", next_day), ("s2", next_day), ("s4", next_day), (None, day), (None, day)]
+    seen = [
+        ("s1", day), ("s1", next_day), ("s2", next_day), ("s4", next_day), (None, day), (None, day)
+    ]
     visits = [
-        {"visit_id": number, "session_id": session, "visit_date": when, "order_total": Decimal(number)}
+        {
+            "visit_id": number,
+            "session_id": session,
+            "visit_date": when,
+            "order_total": Decimal(number),
+        }
         for number, (session, when) in enumerate(seen)
     ]
     events = [event("search", session=session) for session in ("s1", "s2", "s3", None)]
