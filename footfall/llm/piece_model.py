@@ -19,9 +19,10 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 LONGEST_WORD_BYTES = 512
+# A merge is written as its rank times this, plus the position in the word that it joins.
+POSITIONS = 2 * LONGEST_WORD_BYTES
 
 _UNKNOWN_PENALTY = 10.0
-_POSITIONS = 2 * LONGEST_WORD_BYTES
 
 
 class Piece(NamedTuple):
@@ -72,7 +73,7 @@ class PieceModel:
             by_score = {score: rank for rank, score in enumerate(scores)}
             ranks = {text: by_score[self.pieces[number].score] for text, number in self._ids.items()}
             costs = {text: merges for text in ranks if (merges := _merges(text, ranks))}
-            kind = pa.list_(pa.int64())
+            kind = pa.list_(pa.int32())
         columns = {"piece": list(costs), "id": [self._ids[text] for text in costs], "cost": list(costs.values())}
         return pa.table(columns, pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": kind}))
 
@@ -167,11 +168,11 @@ def _merges(text: str, ranks: dict[str, int]) -> list[int]:
     cuts, merges = list(range(len(text) + 1)), []
     while len(cuts) > 2:
         pairs = ((text[start:stop], cut) for start, cut, stop in zip(cuts, cuts[1:], cuts[2:]))
-        possible = [ranks[pair] * _POSITIONS + cut for pair, cut in pairs if pair in ranks]
+        possible = [ranks[pair] * POSITIONS + cut for pair, cut in pairs if pair in ranks]
         if not possible:
             return []
         merges.append(min(possible))
-        cuts.remove(merges[-1] % _POSITIONS)
+        cuts.remove(merges[-1] % POSITIONS)
     return merges
 
 

@@ -5,6 +5,8 @@ joined to the piece table, the edges are grouped by word, and a higher-order agg
 over them. Documents then only look up their words.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,17 +14,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.piece_model import BPE, PieceModel, concatenated
+from footfall.llm.piece_model import BPE, POSITIONS, PieceModel, concatenated
 from footfall.llm.stages import Stages
-from footfall.llm.tasks import CHUNK_BYTES, map_batches, map_chunks, ship_package
+from footfall.llm.tasks import CHUNK_BYTES, map_batches, map_chunks, prepare_session
 from footfall.llm.words import WordIndex, most_frequent, word_counts
 from footfall.operators.lookup import lookup
 
+WORDS_PER_TASK = 20_000
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of the cheapest path to rows of a distinct, non-empty `word` and its count `n`.
 
-    Equal costs, which only a unigram model can have, go to the smaller ids.
+    Equal costs, which only a unigram model can have, go to the earlier cuts.
     """
     table = model.edges()
     # The model's vocabulary bounds the size of this table.
@@ -65,7 +69,11 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
     """
     spark, stages = docs.sparkSession, Stages(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    words = stages.keep(segment_words(word_counts(texts, model.split), model), "words")
+    with Stages(spark) as passing:
+        counts = passing.keep(word_counts(texts, model.split), "counts")
+        # A word grows into dozens of edges, so its few bytes are no guide to the size of a task.
+        tasks = max(counts.count() // WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
+        words = stages.keep(segment_words(counts.repartition(tasks, "word"), model), "words")
     frequent = most_frequent(words, broadcast_words)
     index = spark.sparkContext.broadcast(WordIndex(frequent["word"].combine_chunks()))
     frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
@@ -108,7 +116,7 @@ def decoder(spark: SparkSession, model: PieceModel):
     A null array gives null and control pieces give nothing. An unknown, null or impossible id gives
     the unknown sign, and bytes that are no UTF-8 give replacement characters.
     """
-    ship_package(spark)
+    prepare_session(spark)
 
     def decode(ids: pa.Array) -> pa.Array:
         return model.decode(ids)
@@ -117,39 +125,54 @@ def decoder(spark: SparkSession, model: PieceModel):
 
 
 def _viterbi(model: PieceModel) -> Column:
-    """The cheapest path over `edges` through `word`. A lone character is -1 - its code point."""
-    if model.kind == BPE:
-        # The closing maximum makes a further merge cheaper than none.
-        free = F.array(F.lit(2**63 - 1))
+    """The ids on the cheapest path through `word`. A lone character is -1 - its code point."""
+
+    def ids_between(cuts: Column) -> Column:
+        def piece(stop, number):
+            edges = F.filter("edges", lambda e: (e["stop"] == stop) & (e["start"] == cuts[number]))
+            character = -1 - F.ascii(F.substring("word", stop, F.lit(1)))
+            return F.coalesce(F.get(edges, 0)["id"], character)
+
+        return F.transform(F.array_remove(cuts, 0), piece)
+
+    cuts = _earliest_merges() if model.kind == BPE else _likeliest_pieces(model.unknown_cost)
+    return F.transform(F.array(cuts), ids_between)[0]
+
+
+def _likeliest_pieces(unknown_cost: float) -> Column:
+    """The cuts of the path whose costs have the smallest sum."""
+
+    def longer(path, cost, stop):
+        return F.struct((path["cost"] + cost).alias("cost"), F.concat(path["cuts"], F.array(stop)).alias("cuts"))
+
+    return _cheapest(
+        F.struct(F.lit(0.0).alias("cost"), F.lit([0]).alias("cuts")),
+        lambda path, edge: longer(path, edge["cost"], edge["stop"]),
+        lambda path, stop: longer(path, unknown_cost, stop),
+    )["cuts"]
+
 
-        def with_edge(cost, edge):
-            return F.sort_array(F.concat(cost, F.transform(edge["cost"], lambda m: m + edge["start"])))
+def _earliest_merges() -> Column:
+    """The cuts of the path whose sorted merges come first: the positions that none of them joins."""
 
-        def with_character(cost):
-            return cost
-    else:
-        free = F.lit(0.0)
+    def longer(merges, edge):
+        # Lambdas are interpreted, and there `flatten` is several times faster than `concat`.
+        placed = F.transform(edge["cost"], lambda merge: merge + edge["start"])
+        return F.sort_array(F.flatten(F.array(merges, placed)))
 
-        def with_edge(cost, edge):
-            return cost + edge["cost"]
+    # The closing maximum makes a further merge cheaper than none.
+    merges = _cheapest(F.lit([2**31 - 1]), longer, lambda merges, _: merges)
+    return F.array_except(F.sequence(F.lit(0), F.length("word")), F.transform(merges, lambda m: m % POSITIONS))
 
-        def with_character(cost):
-            return cost + model.unknown_cost
 
-    def path(cost: Column, steps: Column) -> Column:
-        return F.struct(cost.alias("cost"), steps.alias("steps"))
+def _cheapest(empty: Column, over_edge: Callable, over_character: Callable) -> Column:
+    """Viterbi: the best path to each position extends the best path to where one of its `edges` starts."""
 
-    def advance(best: Column, stop: Column) -> Column:
-        def over(edge):
-            before = best[edge["start"]]
-            return path(with_edge(before["cost"], edge), F.concat(before["steps"], F.array(edge["id"])))
+    def advance(best, stop):
+        def relax(so_far, edge):
+            return F.least(so_far, over_edge(best[edge["start"]], edge))
 
-        previous, character = best[stop - 1], -1 - F.ascii(F.substring("word", stop, F.lit(1)))
-        alone = path(with_character(previous["cost"]), F.concat(previous["steps"], F.array(character)))
         arriving = F.filter("edges", lambda edge: edge["stop"] == stop)
-        cheapest = F.aggregate(arriving, alone, lambda so_far, edge: F.least(so_far, over(edge)))
-        return F.concat(best, F.array(cheapest))
+        return F.array_append(best, F.aggregate(arriving, over_character(best[stop - 1], stop), relax))
 
-    origin = F.array(path(free, F.array().cast("array<int>")))
-    positions = F.sequence(F.lit(1), F.length("word"))
-    return F.aggregate(positions, origin, advance, lambda best: F.element_at(best, -1)["steps"])
+    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(empty), advance), -1)

@@ -20,14 +20,22 @@ from footfall.sources.scratch import new_folder
 
 # Arrays derived from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 * CHUNK_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 _SUM_SHARDS = 32
 
 _shipped_to = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep Arrow batches of texts small.
+
+    A batch size that the user has chosen stays as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _shipped_to:
         return
     package = Path(__file__).parents[1]
@@ -49,7 +57,8 @@ def chunks(
     """The same rows in runs that hold about `limit` bytes of a column. No row is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + np.int64(_ROW_BYTES)
-        for start, stop in pairwise(run_bounds((np.cumsum(sizes) - sizes) // limit)):
+        even = sizes.sum() // max(round(sizes.sum() / limit), 1) + 1
+        for start, stop in pairwise(run_bounds((np.cumsum(sizes) - sizes) // even)):
             yield batch.slice(start, stop - start)
 
 
@@ -75,7 +84,7 @@ def places_in(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def map_batches(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
     """`mapInArrow` for a function that yields lists of columns, as arrays or Python sequences."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -119,7 +128,7 @@ def map_groups(
 
 def text_function(spark: SparkSession, compute: Callable, kind: str) -> Callable[..., Column]:
     """A column function that hands chunks of texts to `compute`, as Arrow arrays."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})])

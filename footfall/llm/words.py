@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from footfall.llm.tasks import CHUNK_BYTES, bounds_of, map_chunks, sum_over_texts
+from footfall.llm.tasks import BATCH_BYTES, bounds_of, map_chunks, sum_over_texts
 
 FREQUENCY_SLOTS = 1 << 19
 
@@ -110,7 +110,7 @@ def word_counts(docs: DataFrame, split: Splitter) -> DataFrame:
         words = split(chunk["text"])
         return [words.vocabulary, np.bincount(words.codes, minlength=len(words.vocabulary))]
 
-    counts = map_chunks(docs.select("text"), count, "word string, n long", limit=6 * CHUNK_BYTES)
+    counts = map_chunks(docs.select("text"), count, "word string, n long", limit=BATCH_BYTES // 2)
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
