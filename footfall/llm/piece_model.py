@@ -34,11 +34,13 @@ class Piece(NamedTuple):
 
 
 class PieceModel:
-    """A unigram or BPE model that leaves text unnormalised. A piece's id is its place in `pieces`."""
+    """A unigram or BPE model that leaves text as it is. A piece's id is its place in `pieces`."""
 
     def __init__(self, pieces: Sequence[Piece], kind: int = UNIGRAM, dummy_prefix: bool = True):
         if kind not in (UNIGRAM, BPE) or any(piece.kind == USER_DEFINED for piece in pieces):
-            raise ValueError("only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError(
+                "only unigram and BPE models without user-defined pieces are supported"
+            )
         self.pieces, self.kind, self.dummy_prefix = list(pieces), kind, dummy_prefix
 
     @classmethod
@@ -48,11 +50,13 @@ class PieceModel:
         for number, value in _fields(Path(path).read_bytes()):
             if number == 1:
                 piece = dict(_fields(value))
+                (score,) = struct.unpack("<f", piece.get(2, bytes(4)))
                 text = piece[1].decode().replace("▁", " ")
-                pieces.append(Piece(text, *struct.unpack("<f", piece.get(2, bytes(4))), piece.get(3, 1)))
+                pieces.append(Piece(text, score, piece.get(3, NORMAL)))
             elif number in (2, 3):
                 (trainer if number == 2 else normaliser).update(_fields(value))
-        has_rules, trims_spaces, space_as_suffix = normaliser.get(2), normaliser.get(4, 1), trainer.get(24)
+        has_rules, trims_spaces = normaliser.get(2), normaliser.get(4, True)
+        space_as_suffix = trainer.get(24)
         if has_rules or trims_spaces or space_as_suffix:
             raise ValueError(f"{path} rewrites text before encoding it, which is not supported")
         return cls(pieces, trainer.get(3, UNIGRAM), bool(normaliser.get(3, 1)))
@@ -60,10 +64,10 @@ class PieceModel:
     def edges(self) -> pa.Table:
         """The `piece`, `id` and `cost` of every piece that a path may use.
 
-        A unigram piece costs its negative log probability. A BPE piece has no probability, and costs
-        the merges that build it, each as one number made of its rank and its position. Greedy merging
-        always takes the earliest possible merge, so it ends in the very path whose sorted merges come
-        first. Single characters need no merge, and so no edge.
+        A unigram piece costs its negative log probability. A BPE piece has no probability, and
+        costs the merges that build it, each as one number made of its rank and its position. Greedy
+        merging always takes the earliest possible merge, so it ends in the very path whose sorted
+        merges come first. Single characters need no merge, and so no edge.
         """
         if self.kind == UNIGRAM:
             costs = {text: -self.pieces[number].score for text, number in self._ids.items()}
@@ -71,11 +75,12 @@ class PieceModel:
         else:
             scores = sorted({piece.score for piece in self.pieces}, reverse=True)
             by_score = {score: rank for rank, score in enumerate(scores)}
-            ranks = {text: by_score[self.pieces[number].score] for text, number in self._ids.items()}
+            ranks = {text: by_score[self.pieces[n].score] for text, n in self._ids.items()}
             costs = {text: merges for text in ranks if (merges := _merges(text, ranks))}
             kind = pa.list_(pa.int32())
-        columns = {"piece": list(costs), "id": [self._ids[text] for text in costs], "cost": list(costs.values())}
-        return pa.table(columns, pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": kind}))
+        rows = [{"piece": text, "id": self._ids[text], "cost": costs[text]} for text in costs]
+        schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": kind})
+        return pa.Table.from_pylist(rows, schema)
 
     @property
     def unknown_cost(self) -> float:
@@ -96,7 +101,9 @@ class PieceModel:
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         if len(long := np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)):
-            forced = np.concatenate([np.arange(cuts[n], cuts[n + 1], LONGEST_WORD_BYTES) for n in long])
+            forced = np.concatenate(
+                [np.arange(cuts[n], cuts[n + 1], LONGEST_WORD_BYTES) for n in long]
+            )
             while (within_character := content[forced] >> 6 == 0b10).any():
                 forced -= within_character
             cuts = np.union1d(cuts, forced)
@@ -105,7 +112,10 @@ class PieceModel:
     def spell_out(self, paths: pa.ListArray) -> pa.ListArray:
         """Replace each lone character in paths, written as -1 - its code point, by its ids."""
         steps = paths.flatten().dictionary_encode()
-        ids = [[n] if n >= 0 else self._character_ids(chr(-1 - n)) for n in steps.dictionary.to_pylist()]
+        ids = [
+            [n] if n >= 0 else self._character_ids(chr(-1 - n))
+            for n in steps.dictionary.to_pylist()
+        ]
         return concatenated(pa.array(ids, pa.list_(pa.int32())), steps.indices, _list_bounds(paths))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -113,7 +123,8 @@ class PieceModel:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         known = (numbers >= 0) & (numbers < len(self.pieces))
         content, bounds = bytes_of(self._surfaces.take(np.where(known, numbers, len(self.pieces))))
-        texts = (content[a:b].tobytes().decode(errors="replace") for a, b in pairwise(bounds[_list_bounds(ids)]))
+        spans = pairwise(bounds[_list_bounds(ids)])
+        texts = (content[start:stop].tobytes().decode(errors="replace") for start, stop in spans)
         texts = [text.removeprefix(" ") if self.dummy_prefix else text for text in texts]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
@@ -123,7 +134,11 @@ class PieceModel:
 
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
-        return {int(piece.text[1:-1], 16): n for n, piece in enumerate(self.pieces) if piece.kind == BYTE}
+        return {
+            int(piece.text[1:-1], 16): n
+            for n, piece in enumerate(self.pieces)
+            if piece.kind == BYTE
+        }
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -137,7 +152,7 @@ class PieceModel:
 
     @cached_property
     def _may_cut(self) -> np.ndarray:
-        """For each pair of bytes, whether it lies neither within a character nor within any piece."""
+        """For each pair of bytes, whether it lies in no character and in no piece."""
         free = np.ones((256, 256), bool)
         free[:, 0x80:0xC0] = False
         for text in self._ids:
@@ -153,7 +168,9 @@ class PieceModel:
         return [next(n for n, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)]
 
 
-def concatenated(lists: pa.ListArray, chosen: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def concatenated(
+    lists: pa.ListArray, chosen: np.ndarray | pa.Array, bounds: np.ndarray
+) -> pa.ListArray:
     """For each run of `chosen` between two bounds, those lists joined into one."""
     parts = lists.take(chosen)
     return pa.ListArray.from_arrays(_list_bounds(parts)[bounds], parts.flatten())

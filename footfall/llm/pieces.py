@@ -59,10 +59,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -> DataFrame:
     """Per row: `doc_id`, the `piece_ids` of its whole text, and whether they decode to it again.
 
-    A null text has null ids and an empty one has none. Every row is treated on its own, whatever its
-    id. The ids are those of the SentencePiece library, but for two cases that still decode exactly:
-    a literal space sign is spelled in bytes, and pieces do not span the cuts of `PieceModel.split` in
-    a very long unbroken run.
+    A null text has null ids and an empty one has none. Every row is treated on its own, whatever
+    its id. The ids are those of the SentencePiece library, but for two cases that still decode
+    exactly: a literal space sign is spelled in bytes, and pieces do not span the cuts of
+    `PieceModel.split` in a very long unbroken run.
 
     The ids of up to `broadcast_words` frequent words go to every task, which takes the hot keys out
     of the join that serves all other words.
@@ -90,16 +90,19 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
 
     def assemble(chunk):
         expand = zstandard.ZstdDecompressor().decompress
-        text = pa.array([packed and expand(packed) for packed in chunk["packed"].to_pylist()], pa.string())
+        unpacked = [packed and expand(packed) for packed in chunk["packed"].to_pylist()]
+        text = pa.array(unpacked, pa.string())
         parts, rare = model.split(text), chunk["rare"].flatten()
         places = index.value.find(parts.vocabulary)
         known = frequent_ids.value.take(places[places >= 0])
         others = pc.index_in(parts.vocabulary.filter(places < 0), rare.field("word")).to_numpy()
         entries = np.cumsum(places >= 0) - 1
         entries[places < 0] = len(known) + others
-        ids = concatenated(pa.concat_arrays([known, rare.field("ids")]), entries[parts.codes], parts.bounds)
+        spellings = pa.concat_arrays([known, rare.field("ids")])
+        ids = concatenated(spellings, entries[parts.codes], parts.bounds)
         restored = pc.equal(model.decode(ids), text.fill_null(""))
-        return [chunk["doc_id"], pa.ListArray.from_arrays(ids.offsets, ids.values, mask=text.is_null()), restored]
+        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=text.is_null())
+        return [chunk["doc_id"], ids, restored]
 
     rare = lookup(map_chunks(texts, rare_words, "row long, word string"), words, ["word"], "inner")
     rare = rare.groupBy("row").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
@@ -143,7 +146,8 @@ def _likeliest_pieces(unknown_cost: float) -> Column:
     """The cuts of the path whose costs have the smallest sum."""
 
     def longer(path, cost, stop):
-        return F.struct((path["cost"] + cost).alias("cost"), F.concat(path["cuts"], F.array(stop)).alias("cuts"))
+        cuts = F.concat(path["cuts"], F.array(stop))
+        return F.struct((path["cost"] + cost).alias("cost"), cuts.alias("cuts"))
 
     return _cheapest(
         F.struct(F.lit(0.0).alias("cost"), F.lit([0]).alias("cuts")),
@@ -153,7 +157,7 @@ def _likeliest_pieces(unknown_cost: float) -> Column:
 
 
 def _earliest_merges() -> Column:
-    """The cuts of the path whose sorted merges come first: the positions that none of them joins."""
+    """The cuts of the path whose sorted merges come first: the positions that none joins."""
 
     def longer(merges, edge):
         # Lambdas are interpreted, and there `flatten` is several times faster than `concat`.
@@ -162,17 +166,20 @@ def _earliest_merges() -> Column:
 
     # The closing maximum makes a further merge cheaper than none.
     merges = _cheapest(F.lit([2**31 - 1]), longer, lambda merges, _: merges)
-    return F.array_except(F.sequence(F.lit(0), F.length("word")), F.transform(merges, lambda m: m % POSITIONS))
+    joined = F.transform(merges, lambda merge: merge % POSITIONS)
+    return F.array_except(F.sequence(F.lit(0), F.length("word")), joined)
 
 
 def _cheapest(empty: Column, over_edge: Callable, over_character: Callable) -> Column:
-    """Viterbi: the best path to each position extends the best path to where one of its `edges` starts."""
+    """Viterbi: the best path to a position extends that to the start of one of its `edges`."""
 
     def advance(best, stop):
         def relax(so_far, edge):
             return F.least(so_far, over_edge(best[edge["start"]], edge))
 
         arriving = F.filter("edges", lambda edge: edge["stop"] == stop)
-        return F.array_append(best, F.aggregate(arriving, over_character(best[stop - 1], stop), relax))
+        alone = over_character(best[stop - 1], stop)
+        return F.array_append(best, F.aggregate(arriving, alone, relax))
 
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(empty), advance), -1)
+    positions = F.sequence(F.lit(1), F.length("word"))
+    return F.element_at(F.aggregate(positions, F.array(empty), advance), -1)
