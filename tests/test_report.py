@@ -233,8 +233,9 @@ def test_sessions_without_a_start_still_supply_items_prices_and_history(spark, d
     )
     totals = jobs.report_started_sessions(spark, data).where("channel_group3 = 'Total'")
     (row,) = totals.where("product_division = 'ALL'").collect()
-    assert (row.shopper_visit, row.revenue, row.adobe_app_login_unique_visitor) == (1, 2 * 70, 0)
-    assert row.adobe_app_exist_ordered_visitor == 1
+    assert (row.shopper_visit, row.adobe_app_login_unique_visitor) == (1, 0)
+    # The dropped rows give the order its price, a second division and a second purchase day.
+    assert (row.revenue, row.adobe_app_exist_ordered_visitor) == (70 * 2 * 2, 1)
 
 
 def test_mart_of_started_sessions_gives_their_report(spark, sample_data, tmp_path):
