@@ -10,6 +10,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,7 @@ BATCH_BYTES = 8 * CHUNK_BYTES
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 _SUM_SHARDS = 32
+_TASKS_PER_LOT = 500
 
 _shipped_to = WeakSet()
 
@@ -140,16 +142,17 @@ def text_function(spark: SparkSession, compute: Callable, kind: str) -> Callable
 def sum_over_texts(docs: DataFrame, add: Callable, shape: tuple[int, ...]) -> np.ndarray:
     """The array that results when `add(total, texts)` has seen every chunk of texts.
 
-    Each task keeps one total. The totals are merged in shards, so the driver only gets the result.
+    Each task keeps one total. Those are merged in shards, first by lots of tasks and then all, so
+    the driver only gets the result.
     """
 
     def in_shards(batches):
-        total = np.zeros(shape)
+        total, lot = np.zeros(shape), TaskContext.get().partitionId() // _TASKS_PER_LOT
         for chunk in chunks(batches):
             add(total, chunk["text"])
         if total.any():
-            shards = np.array_split(total.ravel(), _SUM_SHARDS)
-            yield [range(_SUM_SHARDS), [shard.tobytes() for shard in shards]]
+            shards = [shard.tobytes() for shard in np.array_split(total.ravel(), _SUM_SHARDS)]
+            yield [range(_SUM_SHARDS), shards, [lot] * _SUM_SHARDS]
 
     def merged(batches):
         totals = {}
@@ -159,8 +162,9 @@ def sum_over_texts(docs: DataFrame, add: Callable, shape: tuple[int, ...]) -> np
         yield [list(totals), [total.tobytes() for total in totals.values()]]
 
     schema = "shard int, values binary"
-    parts = map_batches(docs.select("text"), in_shards, schema).repartition("shard")
-    shards = sorted(map_batches(parts, merged, schema).collect())
+    parts = map_batches(docs.select("text"), in_shards, f"{schema}, lot int")
+    parts = map_batches(parts.repartition("shard", "lot"), merged, schema)
+    shards = sorted(map_batches(parts.repartition("shard"), merged, schema).collect())
     if not shards:
         return np.zeros(shape)
     return np.concatenate([np.frombuffer(values) for _, values in shards]).reshape(shape)
