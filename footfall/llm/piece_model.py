@@ -45,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a `.model` file on the driver's machine."""
+        """Read a local `.model` file. The executors need no copy of it."""
         pieces, trainer, normaliser = [], {}, {}
         for number, value in _fields(Path(path).read_bytes()):
             if number == 1:
@@ -97,7 +97,7 @@ class PieceModel:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         content, bounds = bytes_of(texts)
         starts = np.ones(len(content) + 1, bool)
-        starts[1:-1] = self._may_cut.take((content[:-1].astype(np.uint16) << 8) | content[1:])
+        starts[1:-1] = self._may_cut[(content[:-1].astype(np.uint16) << 8) | content[1:]]
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         if len(long := np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)):

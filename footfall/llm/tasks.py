@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code in Spark tasks, on pieces of bounded size."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -94,6 +96,7 @@ def map_batches(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
             if len(columns) and len(columns[0]):
                 arrays = [_array(column, field.type) for column, field in zip(columns, fields)]
                 yield pa.record_batch(arrays, schema=fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -132,9 +135,11 @@ def text_function(spark: SparkSession, compute: Callable, kind: str) -> Callable
     """A column function that hands chunks of texts to `compute`, as Arrow arrays."""
     prepare_session(spark)
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([compute(part["text"]) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = chunks([pa.record_batch({"text": texts})])
+            yield pa.concat_arrays([compute(part["text"]) for part in parts])
+        _release_memory()
 
     return F.arrow_udf(run, kind)
 
@@ -143,7 +148,7 @@ def sum_over_texts(docs: DataFrame, add: Callable, shape: tuple[int, ...]) -> np
     """The array that results when `add(total, texts)` has seen every chunk of texts.
 
     Each task keeps one total. Those are merged in shards, first by lots of tasks and then all, so
-    the driver only gets the result.
+    only the result is collected.
     """
 
     def in_shards(batches):
@@ -170,6 +175,13 @@ def sum_over_texts(docs: DataFrame, add: Callable, shape: tuple[int, ...]) -> np
     return np.concatenate([np.frombuffer(values) for _, values in shards]).reshape(shape)
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would each hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _comparable(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers.fill_null(0).to_numpy(), numbers.is_null().to_numpy(zero_copy_only=False)
 
