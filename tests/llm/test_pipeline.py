@@ -7,7 +7,7 @@ import corpus_pipeline
 from footfall.llm import jobs
 from tests.llm.support import corpus_folder, edited, in_order, prose
 
-JOBS = (
+_JOBS = (
     jobs.document_fingerprints,
     jobs.document_languages,
     jobs.personal_data,
@@ -20,11 +20,28 @@ JOBS = (
     jobs.language_model_scores,
     corpus_pipeline.run,
 )
+JOBS = {job.__name__: job for job in _JOBS}
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, corpus_folder(tmp_path, benchmark=[(1, "an item")])).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_no_rows(spark, tmp_path, side_by_side, name):
+    data = corpus_folder(tmp_path, benchmark=[(1, "an item")])
+
+    def check(name):
+        assert JOBS[name](spark, data).collect() == []
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_tables_of_nothing_but_nulls(spark, tmp_path, side_by_side, name):
+    nulls = [(None, None, None)] * 2
+    data = corpus_folder(tmp_path, documents=nulls, pages=nulls, benchmark=[*nulls, (1, "an item")])
+
+    def check(name):
+        assert len(JOBS[name](spark, data).collect()) == (0 if name == "run" else 2)
+
+    side_by_side(check)
 
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch, tmp_path):
