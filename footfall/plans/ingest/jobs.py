@@ -75,7 +75,9 @@ def log_archival(
 ) -> DataFrame:
     """Archive what no report from the `oldest` day on needs of a stored log, and size both tiers.
 
-    `output` is a data folder, such as that of `nightly_refresh`, and gets a table `archive`.
+    `output` is a data folder, such as that of `nightly_refresh`, and gets a table `archive`. Loads
+    and merges do not look there, so lines and deliveries must not be repeated once they are
+    archived.
     """
     output = output or new_folder(spark, "archival")
     live = stored_log(spark, input_path(output, "app_events"), read_events(spark, data_dir))
