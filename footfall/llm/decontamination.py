@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm.latent import Passages, TermSpace, latent_axes
 from footfall.llm.stages import Stages, broadcast_if_small
 from footfall.llm.tasks import map_chunks, run_bounds
-from footfall.llm.words import WordIndex, hashes_of, inverse_frequencies, slots_of, split_terms
+from footfall.llm.words import hashes_of, inverse_frequencies, slots_of, split_terms
 from footfall.operators.lookup import lookup
 from footfall.sources.schemas import no_rows
 
@@ -141,7 +141,7 @@ class _ItemIndex:
             for item, answer in zip(self._items, sequences[len(texts) :])
         ]
         self._weights = rarity[slots_of(hashes_of(both.vocabulary))].tolist()
-        self._space = TermSpace(WordIndex(both.vocabulary), rarity, search.passage_words)
+        self._space = TermSpace(both.vocabulary, rarity, search.passage_words)
         pairs = [(number << 32) | term for number, item in enumerate(self._items) for term in item]
         self._item_terms = np.unique(pairs)
         filled = np.minimum(both.sizes[: len(texts)] / search.passage_words, 1)
@@ -176,13 +176,16 @@ class _ItemIndex:
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each passage and item with a high cosine in any part, unless they hardly share words."""
-        latent, step = passages.times(self._axes), _SCORES_AT_ONCE // len(self._parts) + 1
+        # Most passages could not share enough even with the words of all items together.
+        hopeful = np.flatnonzero((passages.weights**2).sum(axis=1) >= self._least_shared.min())
+        latent = Passages(*(values[hopeful] for values in passages)).times(self._axes)
+        step = _SCORES_AT_ONCE // len(self._parts) + 1
         for start in range(0, len(latent), step):
             cosines = (latent[start : start + step] @ self._parts.T).ravel()
             close = np.flatnonzero(cosines >= self._search.min_cosine)
             rows, parts = np.divmod(close, len(self._parts))
             firsts = run_bounds(rows, self._part_items[parts])[:-1]
-            rows, items = start + rows[firsts], self._part_items[parts[firsts]]
+            rows, items = hopeful[start + rows[firsts]], self._part_items[parts[firsts]]
             cosines = np.minimum(np.maximum.reduceat(cosines[close], firsts), 1)
 
             pairs = (items[:, None] << 32) | passages.columns[rows]

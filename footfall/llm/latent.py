@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.llm.tasks import bounds_of, places_in, sum_over_texts
-from footfall.llm.words import WordIndex, Words, hashes_of, slots_of, split_terms
+from footfall.llm.words import Words, hashes_of, slots_of, split_terms
 
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
@@ -50,7 +51,7 @@ class Passages(NamedTuple):
 class TermSpace:
     """The `terms` that have a column, the `rarity` of any term, and the words of a passage."""
 
-    terms: WordIndex
+    terms: pa.Array
     rarity: np.ndarray
     passage_words: int
 
@@ -59,7 +60,7 @@ class TermSpace:
         stride, words = self.passage_words, split_terms(texts)
         width, sizes = stride + overlap, words.sizes
         hashes = hashes_of(words.vocabulary)
-        columns = self.terms.find(words.vocabulary, hashes)
+        columns = pc.index_in(words.vocabulary, self.terms).fill_null(-1).to_numpy().astype(int)
         last_starts = np.maximum(sizes - width, 0)
         owners, numbers = places_in((sizes > 0) + (last_starts + stride - 1) // stride)
         # The last passage of a text moves back, so that it is as long as the others.

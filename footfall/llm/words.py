@@ -8,12 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from footfall.llm.tasks import BATCH_BYTES, bounds_of, map_chunks, sum_over_texts
+from footfall.llm.tasks import BATCH_BYTES, bounds_of, map_chunks, places_in, sum_over_texts
 
 FREQUENCY_SLOTS = 1 << 19
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _PUNCTUATION_TO_SPACE = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8
 )
@@ -74,8 +74,16 @@ def strings_of(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+    """A 64-bit hash of each string: the sum of its 8-byte blocks, each mixed with its place."""
+    content, bounds = bytes_of(strings)
+    sizes = np.diff(bounds) // 8 + 1
+    owners, places = places_in(sizes)
+    starts = bounds[owners] + 8 * places
+    remaining = (bounds[owners + 1] - starts).astype(np.uint64)
+    blocks = np.ndarray(len(content) + 1, "<u8", content.tobytes() + bytes(8), strides=1)[starts]
+    blocks &= _LOW_BYTES[np.minimum(remaining, 8)]
+    mixed = scrambled(blocks + scrambled(remaining + 1))
+    return scrambled(np.add.reduceat(mixed, bounds_of(sizes)[:-1]))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -137,11 +145,11 @@ class WordIndex:
     def __len__(self) -> int:
         return len(self._words)
 
-    def find(self, words: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
-        """The place of each word in the list, or -1. `hashes` saves computing them again."""
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the list, or -1."""
         if not len(self):
             return np.full(len(words), -1)
-        hashes = hashes_of(words) if hashes is None else hashes
+        hashes = hashes_of(words)
         # Searches in ascending order find most of their way in the processor's cache.
         order, places = np.argsort(hashes), np.empty(len(words), np.int32)
         places[order] = self._places.take(np.searchsorted(self._hashes, hashes[order]), mode="clip")

@@ -16,7 +16,7 @@ from footfall.llm.decontamination import (
     longest_common_subsequence,
 )
 from footfall.llm.latent import TermSpace, latent_axes
-from footfall.llm.words import WordIndex, inverse_frequencies, split_terms
+from footfall.llm.words import inverse_frequencies, split_terms
 from tests.llm.support import documents, edited, in_order, odd_documents, prose, sample_rows
 from tests.support import frame, values
 
@@ -102,7 +102,7 @@ def test_axes_are_the_leading_singular_vectors(spark):
     texts = [" ".join(random.choices(topics[min(n % 7, 3)], k=40)) for n in range(80)]
     docs, queries = documents(spark, list(enumerate(texts))), pa.array(map(" ".join, topics))
     space = TermSpace(
-        WordIndex(split_terms(queries).vocabulary), inverse_frequencies(docs, split_terms), 8
+        split_terms(queries).vocabulary, inverse_frequencies(docs, split_terms), 8
     )
     halves = [space.read(part)[2] for part in (pa.array(texts), queries)]
     identity = np.eye(len(space.terms), dtype=np.float32)

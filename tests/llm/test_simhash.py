@@ -4,12 +4,12 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from footfall.llm import jobs
 from footfall.llm.simhash import BlockTables, close_fingerprints, fingerprinter, with_neighbours
-from footfall.llm.words import FREQUENCY_SLOTS
+from footfall.llm.words import FREQUENCY_SLOTS, hashes_of
 from tests.llm.support import (
     documents,
     edited,
@@ -31,9 +31,17 @@ def fingerprints(spark, rows):
     return docs.select("doc_id", fingerprinter(docs)("text")).collect()
 
 
+def test_similar_words_get_distinct_hashes_with_fair_bits():
+    words = [f"{'x' * (n % 20)}{n}" for n in range(200_000)] + ["\0" * n for n in range(40)]
+    hashes = hashes_of(pa.array([*words, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]))
+    assert len(set(hashes)) == len(hashes)
+    assert hashes_of(pa.array(words)[7:9]).tolist() == hashes[7:9].tolist()
+    assert all(abs((hashes >> bit & 1).mean() - 0.5) < 0.005 for bit in range(64))
+
+
 def test_words_vote_with_their_tf_idf_weights(spark):
     rows = [*enumerate(["b a A a", "a c", "tie vote", prose(1, 300, "abc")]), *odd_documents()]
-    counts = [Counter(xxh3_64_intdigest(word.encode()) for word in words_of(t)) for _, t in rows]
+    counts = [Counter(hashes_of(pa.array(words_of(t), pa.string())).tolist()) for _, t in rows]
     holders = Counter(slot for count in counts for slot in {h % FREQUENCY_SLOTS for h in count})
 
     def by_vote(count):
