@@ -18,7 +18,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the `INPUT_TABLES` with its declared schema."""
     path, columns = input_path(data_dir, table), INPUT_TABLES[table]
     with configured(spark, listing_settings(spark)):
-        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+        rows = spark.read.schema(ddl(columns)).parquet(path)
+    # Folder names come last, and may add a bucket.
+    return rows if rows.columns == list(columns) else rows.selectExpr(*columns)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.operators.lookup import lookup
 from footfall.session import configured
@@ -247,7 +248,7 @@ class Table:
         with configured(self.spark, listing_settings(self.spark)):
             rows = reader.load(sorted(map(self._folder, partitions)), "parquet", self._schema)
         if self._schema:
-            return rows.select(*no_rows(self.spark, self._schema).columns)
+            return rows.selectExpr(*StructType.fromDDL(self._schema).names)
         return rows.withColumns({name: F.col(name).cast("string") for name in self._levels})
 
     def _placed(self, rows: DataFrame) -> DataFrame:
