@@ -1,8 +1,9 @@
 """A SentencePiece model: its pieces, and what each costs on a path through a word."""
 
 import struct
+from array import array
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -18,11 +19,13 @@ from footfall.llm.words import Words, bytes_of, strings_of
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# The lattice's fold copies whole paths, so its work grows with the square of a word's length.
 LONGEST_WORD_BYTES = 512
 # A merge is written as its rank times this, plus the position in the word that it joins.
 POSITIONS = 2 * LONGEST_WORD_BYTES
 
 _UNKNOWN_PENALTY = 10.0
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class Piece(NamedTuple):
@@ -73,25 +76,20 @@ class PieceModel:
             costs = {text: -self.pieces[number].score for text, number in self._ids.items()}
             kind = pa.float64()
         else:
-            scores = sorted({piece.score for piece in self.pieces}, reverse=True)
-            by_score = {score: rank for rank, score in enumerate(scores)}
-            ranks = {text: by_score[self.pieces[n].score] for text, n in self._ids.items()}
-            costs = {text: merges for text in ranks if (merges := _merges(text, ranks))}
+            built = ((text, _merges(text, self._ranks)) for text in self._ids if len(text) > 1)
+            costs = {text: merges for text, merges in built if len(merges) == len(text) - 1}
             kind = pa.list_(pa.int32())
         rows = [{"piece": text, "id": self._ids[text], "cost": costs[text]} for text in costs]
         schema = pa.schema({"piece": pa.string(), "id": pa.int32(), "cost": kind})
         return pa.Table.from_pylist(rows, schema)
 
-    @property
+    @cached_property
     def unknown_cost(self) -> float:
         """What a character without a piece costs in a unigram model."""
         return _UNKNOWN_PENALTY - min((self.pieces[n].score for n in self._ids.values()), default=0)
 
     def split(self, texts: pa.Array) -> Words:
-        """Cut texts wherever no piece could span the cut, which changes no best path.
-
-        A run of over `LONGEST_WORD_BYTES` without such a place is cut into parts of that size.
-        """
+        """Cut texts wherever no piece could span the cut, which changes no best path."""
         texts = texts.fill_null("")
         if self.dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
@@ -100,15 +98,21 @@ class PieceModel:
         starts[1:-1] = self._may_cut[(content[:-1].astype(np.uint16) << 8) | content[1:]]
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
-        if len(long := np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES)):
-            forced = np.concatenate(
-                [np.arange(cuts[n], cuts[n + 1], LONGEST_WORD_BYTES) for n in long]
-            )
-            while (within_character := content[forced] >> 6 == 0b10).any():
-                forced -= within_character
-            cuts = np.union1d(cuts, forced)
         return Words.of(strings_of(content, cuts), np.searchsorted(cuts, bounds))
 
+    def segment_runs(self, runs: pa.Array) -> pa.ListArray:
+        """The ids of words too long for the lattice, in time and memory linear in their length."""
+        last_pieces = self._last_merged if self.kind == BPE else self._last_likeliest
+        paths = []
+        for run in runs.to_pylist():
+            lengths, path, stop = last_pieces(run), [], len(run)
+            while stop:
+                piece = run[stop - lengths[stop] : stop]
+                path.append(self._ids[piece] if len(piece) > 1 else -1 - ord(piece))
+                stop -= len(piece)
+            paths.append(path[::-1])
+        return self.spell_out(pa.array(paths, pa.list_(pa.int32())))
+
     def spell_out(self, paths: pa.ListArray) -> pa.ListArray:
         """Replace each lone character in paths, written as -1 - its code point, by its ids."""
         steps = paths.flatten().dictionary_encode()
@@ -132,6 +136,16 @@ class PieceModel:
     def _ids(self) -> dict[str, int]:
         return {piece.text: n for n, piece in enumerate(self.pieces) if piece.kind == NORMAL}
 
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        scores = sorted({piece.score for piece in self.pieces}, reverse=True)
+        by_score = {score: rank for rank, score in enumerate(scores)}
+        return {text: by_score[self.pieces[n].score] for text, n in self._ids.items()}
+
+    @cached_property
+    def _endings(self) -> set[str]:
+        return {text[start:] for text in self._ids for start in range(len(text))}
+
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
         return {
@@ -160,6 +174,51 @@ class PieceModel:
                 free[pair] = False
         return free.ravel()
 
+    def _arriving(self, run: str, stop: int) -> list[str]:
+        """The pieces that end at a position, longest first. Any character counts as one."""
+        found, start = [run[stop - 1]], stop - 2
+        while start >= 0 and (ending := run[start:stop]) in self._endings:
+            if ending in self._ids:
+                found.append(ending)
+            start -= 1
+        return found[::-1]
+
+    def _last_likeliest(self, run: str) -> array:
+        """The length of the last piece on each prefix's likeliest path; the longest of a tie."""
+
+        def total(piece: str) -> float:
+            known = piece in self._ids
+            cost = -self.pieces[self._ids[piece]].score if known else self.unknown_cost
+            return costs[-len(piece)] + cost
+
+        costs, lengths = array("d", [0]), array("H", [0])
+        for stop in range(1, len(run) + 1):
+            best = min(self._arriving(run, stop), key=total)
+            costs.append(total(best))
+            lengths.append(len(best))
+        return lengths
+
+    def _last_merged(self, run: str) -> array:
+        """The length of the last piece that greedy merging gives each prefix.
+
+        Merging ends in the one sequence of pieces whose every two neighbours it would also give
+        for their text alone, so exactly one arriving piece fits the path that it extends.
+        """
+
+        @lru_cache(_REMEMBERED_PAIRS)
+        def follows(left: str, right: str) -> bool:
+            joined = {merge % POSITIONS for merge in _merges(left + right, self._ranks)}
+            return joined == set(range(1, len(left + right))) - {len(left)}
+
+        lengths = array("H", [0])
+        for stop in range(1, len(run) + 1):
+            for piece in self._arriving(run, stop):
+                start = stop - len(piece)
+                if len(piece) == 1 or follows(run[start - lengths[start] : start], piece):
+                    lengths.append(len(piece))
+                    break
+        return lengths
+
     def _character_ids(self, character: str) -> list[int]:
         if character in self._ids:
             return [self._ids[character]]
@@ -181,13 +240,13 @@ def _list_bounds(lists: pa.ListArray) -> np.ndarray:
 
 
 def _merges(text: str, ranks: dict[str, int]) -> list[int]:
-    """The merges that turn a piece's characters into the piece; none if they stop short of it."""
+    """The merges that BPE makes in a short text, in the order in which it makes them."""
     cuts, merges = list(range(len(text) + 1)), []
     while len(cuts) > 2:
         pairs = ((text[start:stop], cut) for start, cut, stop in zip(cuts, cuts[1:], cuts[2:]))
         possible = [ranks[pair] * POSITIONS + cut for pair, cut in pairs if pair in ranks]
         if not possible:
-            return []
+            break
         merges.append(min(possible))
         cuts.remove(merges[-1] % POSITIONS)
     return merges

@@ -2,7 +2,8 @@
 
 Each distinct word of the corpus is segmented once, in Spark SQL: its substrings are exploded and
 joined to the piece table, the edges are grouped by word, and a higher-order aggregate folds Viterbi
-over them. Documents then only look up their words.
+over them. Documents then only look up their words. An unbroken run that is too long for the fold is
+segmented, just as exactly, in the task that holds its document.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.piece_model import BPE, POSITIONS, PieceModel, concatenated
+from footfall.llm.piece_model import BPE, LONGEST_WORD_BYTES, POSITIONS, PieceModel, concatenated
 from footfall.llm.stages import Stages
 from footfall.llm.tasks import CHUNK_BYTES, map_batches, map_chunks, prepare_session
 from footfall.llm.words import WordIndex, most_frequent, word_counts
@@ -26,7 +27,8 @@ WORDS_PER_TASK = 20_000
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of the cheapest path to rows of a distinct, non-empty `word` and its count `n`.
 
-    Equal costs, which only a unigram model can have, go to the earlier cuts.
+    Words have at most `LONGEST_WORD_BYTES`. Equal costs, which only a unigram model can have, go to
+    the earlier cuts.
     """
     table = model.edges()
     # The model's vocabulary bounds the size of this table.
@@ -60,9 +62,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
     """Per row: `doc_id`, the `piece_ids` of its whole text, and whether they decode to it again.
 
     A null text has null ids and an empty one has none. Every row is treated on its own, whatever
-    its id. The ids are those of the SentencePiece library, but for two cases that still decode
-    exactly: a literal space sign is spelled in bytes, and pieces do not span the cuts of
-    `PieceModel.split` in a very long unbroken run.
+    its id. The ids are those of the SentencePiece library for words of any length, except that a
+    literal space sign is spelled in bytes, so that it does not decode to a space.
 
     The ids of up to `broadcast_words` frequent words go to every task, which takes the hot keys out
     of the join that serves all other words.
@@ -70,7 +71,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
     spark, stages = docs.sparkSession, Stages(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     with Stages(spark) as passing:
-        counts = passing.keep(word_counts(texts, model.split), "counts")
+        counts = word_counts(texts, model.split).where(F.octet_length("word") <= LONGEST_WORD_BYTES)
+        counts = passing.keep(counts, "counts")
         # A word grows into dozens of edges, so its few bytes are no guide to the size of a task.
         tasks = max(counts.count() // WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
         words = stages.keep(segment_words(counts.repartition(tasks, "word"), model), "words")
@@ -80,7 +82,8 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
 
     def rare_words(chunk):
         parts = model.split(chunk["text"])
-        rare = (index.value.find(parts.vocabulary) < 0)[parts.codes]
+        unlisted = index.value.find(parts.vocabulary) < 0
+        rare = (unlisted & ~_is_long(parts.vocabulary))[parts.codes]
         return [chunk["row"].take(parts.owners[rare]), parts.vocabulary.take(parts.codes[rare])]
 
     def pack(chunk):
@@ -95,10 +98,12 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 600_000) -
         parts, rare = model.split(text), chunk["rare"].flatten()
         places = index.value.find(parts.vocabulary)
         known = frequent_ids.value.take(places[places >= 0])
-        others = pc.index_in(parts.vocabulary.filter(places < 0), rare.field("word")).to_numpy()
+        runs = parts.vocabulary.filter(_is_long(parts.vocabulary))
+        unlisted = pa.concat_arrays([rare.field("word"), runs])
+        others = pc.index_in(parts.vocabulary.filter(places < 0), unlisted).to_numpy()
         entries = np.cumsum(places >= 0) - 1
         entries[places < 0] = len(known) + others
-        spellings = pa.concat_arrays([known, rare.field("ids")])
+        spellings = pa.concat_arrays([known, rare.field("ids"), model.segment_runs(runs)])
         ids = concatenated(spellings, entries[parts.codes], parts.bounds)
         restored = pc.equal(model.decode(ids), text.fill_null(""))
         ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=text.is_null())
@@ -127,6 +132,10 @@ def decoder(spark: SparkSession, model: PieceModel):
     return F.arrow_udf(decode, "string")
 
 
+def _is_long(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(words).to_numpy() > LONGEST_WORD_BYTES
+
+
 def _viterbi(model: PieceModel) -> Column:
     """The ids on the cheapest path through `word`. A lone character is -1 - its code point."""
 

@@ -2,6 +2,7 @@ import os
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -50,11 +51,27 @@ def test_long_runs_and_the_space_sign_decode_exactly(spark, model):
     assert in_order(found) == in_order((*row, True) for row in rows)
 
 
+def test_long_runs_get_the_ids_of_the_sentencepiece_library(spark, library, model):
+    random = Random(3)
+    runs = ["a" * 20_001, "=" * 700, " " * 5000, "éя" * 999, "ation" * 400, "x" + "-" * 1023]
+    runs += ["".join(random.choices("aeinrst", k=size)) for size in (511, 512, 513, 30_000)]
+    rows = list(enumerate([*runs, *(f"before {run} after {run}" for run in runs)]))
+    found = encode(documents(spark, rows), model, broadcast_words=1).collect()
+    assert in_order(found) == in_order((n, library.encode(text), True) for n, text in rows)
+
+
+def test_runs_of_any_pieces_are_merged_as_the_library_does(library, model):
+    random = Random(4)
+    pieces = [piece.text for piece in model.pieces] + [" ", "  ", "\n", "🙂"] * 1000
+    texts = ["".join(random.choices(pieces, k=60)) for _ in range(200)]
+    found = model.segment_runs(pa.array([f" {text}" for text in texts]))
+    assert found.to_pylist() == library.encode(texts)
+
+
 def test_ids_that_no_text_gives_still_decode(spark, library, model):
     ids = [1, *library.encode("hi"), 2, 0, None, 99_999, library.piece_to_id("<0xFF>")]
-    assert spark.range(1).select(
-        decoder(spark, model)(F.lit(ids))
-    ).first()[0] == "hi" + " ⁇ " * 3 + "�"
+    (text,) = spark.range(1).select(decoder(spark, model)(F.lit(ids))).first()
+    assert text == "hi" + " ⁇ " * 3 + "�"
 
 
 def test_unigram_path_is_the_likeliest_of_all(spark):
@@ -72,5 +89,11 @@ def test_unigram_path_is_the_likeliest_of_all(spark):
 
     words = ["".join(random.choices("ab", k=random.randint(1, 10))) for _ in range(60)]
     docs = documents(spark, [(number, f"{word}?") for number, word in enumerate(words)])
-    found = encode(docs, PieceModel(pieces, dummy_prefix=False)).collect()
+    unigram = PieceModel(pieces, dummy_prefix=False)
+    found = encode(docs, unigram).collect()
     assert sorted(found) == [(n, [*min(paths(word))[1], 0], False) for n, word in enumerate(words)]
+
+    # No piece spans the unknown sign, so the best path of one long run is that of each word.
+    (ids,) = unigram.segment_runs(pa.array(["?".join(words * 3)])).to_pylist()
+    assert "".join(pieces[n].text for n in ids) == "<unk>".join(words * 3)
+    assert -sum(pieces[n].score for n in ids) == 3 * sum(min(paths(word))[0] for word in words)
