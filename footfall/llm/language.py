@@ -154,9 +154,10 @@ def fit_languages(
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[
-        str
-    ] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.4,
+    wanted: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned (and `wanted`) language."""
     prediction = model.predictor(docs.sparkSession)("text")

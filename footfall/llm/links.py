@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.llm.stages import Stages
 from footfall.llm.tasks import map_batches, map_groups
 from footfall.llm.words import scrambled
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 
 LINKS_PER_TASK = 250_000
@@ -21,6 +22,7 @@ def spanning_links(
     with_content: Callable[[DataFrame], DataFrame],
     similar: Callable[[pa.RecordBatch], np.ndarray],
     stages: Stages,
+    subgroups: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links `a`, `b` that connect exactly what all similar pairs within each group would connect.
 
@@ -31,6 +33,10 @@ def spanning_links(
     Every slice first meets the group's slice 0. Members that join its largest component need not
     meet each other, so a huge group of near copies takes linear work. The remaining strays then
     meet all slices.
+
+    In a long chain of edits nearly all members are strays, and that would take quadratic work.
+    `subgroups` gets the `doc_id` and the `whole` group of such members, and adds smaller groups
+    with their slices, in which all similar pairs meet. They are used where they move fewer rows.
     """
 
     def linked(tiles: DataFrame) -> DataFrame:
@@ -48,11 +54,17 @@ def spanning_links(
     tile = F.explode(tiles.otherwise(F.array("slice")))
     links = linked(with_content(members).withColumn("tile", tile))
     strays = links.where("stray").select("group", F.col("a").alias("doc_id"), "stray")
+    found = [links]
     if not strays.isEmpty():
         unsettled = stages.keep(_with_stray_tiles(members, strays.distinct()), "unsettled")
-        tiled = with_content(unsettled).withColumn("tile", F.explode(_stray_tiles()))
-        links = links.union(linked(tiled))
-    return links.where(F.col("a") != F.col("b")).select("a", "b")
+        loose = unsettled.where("stray_slices > 1")
+        if subgroups and not loose.isEmpty():
+            parts = stages.keep(_cheaper_subgroups(members, loose, subgroups, stages), "parts")
+            found.append(spanning_links(parts.drop("whole"), with_content, similar, stages))
+            divided = parts.select(F.col("whole").alias("group")).distinct()
+            unsettled = stages.keep(lookup(unsettled, divided, ["group"], "anti"), "unsettled")
+        found.append(linked(with_content(unsettled).withColumn("tile", F.explode(_stray_tiles()))))
+    return stacked(*found).where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def components(links: DataFrame, stages: Stages, per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -91,6 +103,17 @@ def _with_stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     return lookup(marked, needs.where("stray_slices > 0"), ["group"], "inner")
 
 
+def _cheaper_subgroups(
+    members: DataFrame, loose: DataFrame, subgroups: Callable, stages: Stages
+) -> DataFrame:
+    """The subgroups of those loose groups for which they move fewer rows even at their worst."""
+    trips = loose.groupBy(F.col("group").alias("whole")).agg(F.sum("stray_slices").alias("trips"))
+    members = members.select(F.col("group").alias("whole"), "doc_id")
+    parts = stages.keep(subgroups(lookup(members, trips, ["whole"], "semi")), "subgroups")
+    worst = parts.groupBy("whole").agg(F.sum("slices").alias("worst"))
+    return lookup(parts, worst.join(trips, "whole").where("worst < trips"), ["whole"], "semi")
+
+
 def _stray_tiles():
     """Tile `i * slices + j` holds stray slice `i` and slice `j`."""
     slices, stray_slices = F.col("slices"), F.col("stray_slices")

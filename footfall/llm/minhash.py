@@ -71,17 +71,21 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         sets = stages.keep(sets, "sets")
 
         parities = sets.select("doc_id", "n_shingles", "parity")
+        buckets = stages.keep(_buckets(sets, likeness, stages), "buckets")
         candidates = spanning_links(
-            stages.keep(_buckets(sets, likeness, stages), "buckets"),
+            buckets,
             lambda members: lookup(members, parities, ["doc_id"], "inner"),
             lambda tile: _may_be_linked(tile, likeness),
             stages,
         )
+        # Connected candidates form a group, so that a text travels once and not once per pair.
+        clusters = components(candidates, stages).withColumnRenamed("component", "group")
         confirmed = spanning_links(
-            stages.keep(_clusters(components(candidates, stages), sets, likeness), "clusters"),
+            stages.keep(_with_slices(clusters, sets, likeness), "clusters"),
             lambda members: texts.join(broadcast_if_small(members), "doc_id"),
             lambda tile: _are_linked(tile["text"], likeness),
             stages,
+            lambda members: _with_slices(_by_bucket(members, buckets), sets, likeness),
         )
 
         firsts = sets.select("digest", F.col("doc_id").alias("b"))
@@ -179,14 +183,19 @@ def _buckets(sets: DataFrame, likeness: Likeness, stages: Stages) -> DataFrame:
     return lookup(keys, buckets.select("group", slices), ["group"], "inner")
 
 
-def _clusters(connected: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Connected candidates as groups, so that a text travels once and not once per pair."""
-    members = connected.join(sets.select("doc_id", "n_shingles"), "doc_id")
-    members = members.withColumnRenamed("component", "group")
+def _by_bucket(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of each `whole` cluster, in one `group` for every bucket that they are in."""
+    placed = buckets.select("group", "doc_id").join(members, "doc_id")
+    return placed.withColumn("group", F.xxhash64("group", "whole"))
+
+
+def _with_slices(groups: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add the number of `slices` that the texts of each `group` fill."""
+    members = groups.join(sets.select("doc_id", "n_shingles"), "doc_id")
     rows = F.count("*")
     needed = F.greatest(rows / likeness.slice_rows, F.sum("n_shingles") / likeness.slice_shingles)
     slices = members.groupBy("group").agg(F.least(F.ceil(needed), rows).alias("slices"))
-    return lookup(members.select("group", "doc_id"), slices, ["group"], "inner")
+    return lookup(members.drop("n_shingles"), slices, ["group"], "inner")
 
 
 def _may_be_linked(tile: pa.RecordBatch, likeness: Likeness) -> np.ndarray:

@@ -68,6 +68,18 @@ def test_groups_that_span_many_tasks_lose_no_link(spark):
     assert in_order(found) == brute_force(rows)
 
 
+def test_a_long_chain_of_edits_is_not_compared_all_against_all(spark, rows_read):
+    words, length, slice_rows = prose(1, 20_000).split(), 3000, 8
+    rows = [(n, " ".join(words[6 * n : 6 * n + 90])) for n in range(length) if n != 1000]
+    with rows_read() as stages:
+        found = near_duplicates(documents(spark, rows), Likeness(3, 85, slice_rows=slice_rows))
+    assert dict(found.select("doc_id", "component_id").collect()) == {
+        n: 0 if n < 1000 else 1001 for n, _ in rows
+    }
+    shuffled = max(sum(moved for _, moved in tasks) for tasks in stages.values())
+    assert shuffled < length**2 / slice_rows / 4
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [
