@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import first_match
+from footfall.functions.columns import aliased, first_match
 from footfall.functions.divisions import DIVISIONS
 from footfall.functions.events import DEVICE, PURCHASES, SESSION, TIME, named, named_exactly
 from footfall.functions.periods import SECOND, month_key, week_key
-from footfall.functions.shoppers import login_status
+from footfall.functions.shoppers import B2C, EPP, SMB, login_status
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
 from footfall.plans.mart.campaigns import session_channels
@@ -127,8 +127,7 @@ class Mart:
             .agg(F.sum(history_repeats()).cast("int").alias("first_open_visit"))
         )
         rows = self._folded(lookup(self.sessions, first_opens, SESSION_DAY, nulls_match=True))
-        keys = {"event_date_mau": month_key("event_date"), "event_date_wau": week_key("event_date")}
-        rows = by_day(rows, "event_date").withColumns(keys)
+        rows = _with_periods(by_day(rows, "event_date"))
         return as_published(_unfolded(rows), DAILY_COLUMNS)
 
     def _folded(self, sessions: DataFrame) -> DataFrame:
@@ -137,6 +136,37 @@ class Mart:
         return with_purchase_days(rows, self._purchases)
 
 
+def rows_from_stages(consolidated: DataFrame, carts: DataFrame, history: DataFrame) -> DataFrame:
+    """`Mart.rows` from stored `consolidated_events`, `cart_add_index` and `purchase_history`."""
+    events = consolidated.withColumnRenamed(MART_SESSION, SESSION)
+    logins = events.where(F.col("login_status") == "LOGIN").select(SESSION).distinct()
+    logins = logins.withColumn("session_logged_in", F.lit(True))
+    imposed = F.isnotnull(SESSION) & F.col("biz_type").isin(SMB, EPP)
+    rows = lookup(_with_purchase_count(events), logins, [SESSION])
+    rows = rows.withColumn("session_biz_type", F.when(imposed, F.col("biz_type")).otherwise(B2C))
+
+    division, added = F.col("product_division"), F.col("atc_time")
+    times = {f"cart_{name}": F.min(F.when(division == name, added)) for name in DIVISIONS}
+    keys = [*SESSION_DAY, "session_biz_type"]
+    carts = carts.withColumnsRenamed({MART_SESSION: SESSION, "biz_type": "session_biz_type"})
+    rows = _with_carts(lookup(rows, carts.groupBy(*keys).agg(*aliased(times)), keys))
+    return as_published(_unfolded(with_purchase_days(rows, history)), ROW_COLUMNS)
+
+
+def daily_from_rows(mart_rows: DataFrame) -> DataFrame:
+    """`Mart.daily` from stored `Mart.rows`."""
+    rows = mart_rows.withColumnRenamed(MART_SESSION, SESSION)
+    opens = rows.where(is_first_open()).groupBy(*SESSION_DAY)
+    opens = opens.agg(F.count("*").cast("int").alias("first_open_visit"))
+    rows = lookup(rows, opens, SESSION_DAY, nulls_match=True)
+    return as_published(_with_periods(rows), DAILY_COLUMNS)
+
+
+def _with_periods(rows: DataFrame) -> DataFrame:
+    keys = {"event_date_mau": month_key("event_date"), "event_date_wau": week_key("event_date")}
+    return rows.withColumns(keys)
+
+
 def _unfolded(folded: DataFrame) -> DataFrame:
     derived = {
         "event_date_form": F.to_date("event_date").cast("timestamp_ntz"),

@@ -14,7 +14,7 @@ from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import merged_copies
 from footfall.plans.mart.items import item_events
 from footfall.plans.mart.orders import order_revenue, purchase_history, purchase_moments
-from footfall.plans.mart.rows import MART_SESSION, Mart
+from footfall.plans.mart.rows import MART_SESSION, Mart, daily_from_rows, rows_from_stages
 from footfall.plans.report.layout import REPORT_DAY, full_report, is_grand_total
 from footfall.plans.report.stored_mart import summarize_mart
 from footfall.sources.scratch import Scratch
@@ -46,9 +46,9 @@ def keep_stages(log: DataFrame, window: ExtractWindow, folder: str) -> dict[str,
     with Scratch(spark) as scratch:
         mart = Mart(events, channels, history, scratch)
         consolidated = keep("consolidated_events", stages.consolidated_events(mart))
-        keep("cart_add_index", stages.cart_add_index(consolidated))
-        keep("mart_rows", mart.rows())
-        daily = keep("daily_mart", mart.daily())
+        carts = keep("cart_add_index", stages.cart_add_index(consolidated))
+        mart_rows = keep("mart_rows", rows_from_stages(consolidated, carts, history))
+        daily = keep("daily_mart", daily_from_rows(mart_rows))
         keep("traffic_report", full_report(summarize_mart(daily, scratch)))
     return kept
 
