@@ -2,27 +2,39 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import DEVICE, SESSION
 from footfall.operators.grouping import stacked
+from footfall.plans.ingest.log import LOG_SCHEMA, time_bucket
 from footfall.plans.mart.orders import is_purchase_history
 from footfall.sources.table import Table
 from footfall.window import ExtractWindow
 
 
+def archive_table(spark: SparkSession, path: str) -> Table:
+    """Rows laid out as in the stored log, each with the number of the `move` that brought it."""
+    return Table(spark, path, "event_date", f"{LOG_SCHEMA}, move bigint", time_bucket())
+
+
 def archive_old_rows(live: Table, archive: Table, oldest_day: date) -> None:
     """Keep in `live` the days from `oldest_day` on and the purchases of the two years before.
 
     Moves are numbered, and each table records the last one that it has taken. The archive goes
-    first, so a move that was stopped in between only has its removal left to do.
+    first. A move that was stopped in between is made anew and replaces its own archived rows, since
+    the log or the oldest day may have changed in the meantime.
     """
     needed = _is_needed(oldest_day)
     earlier = live.read().where(F.col("event_date") < str(oldest_day))
-    if losing := live.partitions_of(earlier.where(~needed)):
-        move, rows = (live.progress() or 0) + 1, live.read_partitions(losing)
-        archive.rewrite(stacked(rows.where(~needed), archive.read_partitions(losing)), losing, move)
+    losing, move = live.partitions_of(earlier.where(~needed)), (live.progress() or 0) + 1
+    stopped, of_this_move = archive.has_reached(move), F.col("move").eqNullSafe(move)
+    begun = archive.partitions_of(archive.read().where(of_this_move)) if stopped else set()
+    if touched := losing | begun:
+        rows = live.read_partitions(losing)
+        moved = rows.where(~needed).withColumn("move", F.lit(move).cast("bigint"))
+        settled = archive.read_partitions(touched).where(~of_this_move)
+        archive.rewrite(stacked(moved, settled), touched, None if stopped else move)
         live.rewrite(rows.where(needed), losing, move)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.events import DEVICE, SESSION, TIME
 from footfall.plans.ingest import archive, history, late, repair, validation
 from footfall.plans.ingest.landing import Landing
-from footfall.plans.ingest.log import log_table, stored_log
+from footfall.plans.ingest.log import stored_log
 from footfall.plans.mart.orders import purchase_history
 from footfall.sources.inputs import check_event_files, input_path, read_events, read_input
 from footfall.sources.schemas import EVENT_COLUMNS
@@ -81,6 +81,6 @@ def log_archival(
     """
     output = output or new_folder(spark, "archival")
     live = stored_log(spark, input_path(output, "app_events"), read_events(spark, data_dir))
-    old = log_table(spark, input_path(output, "archive"))
+    old = archive.archive_table(spark, input_path(output, "archive"))
     archive.archive_old_rows(live, old, as_date(oldest))
     return archive.tier_sizes(live=live.read(), archive=old.read())

@@ -251,10 +251,10 @@ def test_archival_keeps_two_years_of_purchases_and_moves_on_with_the_oldest_day(
     spark, data_of, tmp_path
 ):
     old = [
-        purchase("t", "1", day="2022-09-30"), purchase("t", "1", day="2022-10-01", line_items="")
-    ]
-    old += [
-        purchase("t", "1", day="2022-10-01", line_items=None), *[event(None, day="2024-09-30")] * 2
+        purchase("t", "1", day="2022-09-30"),
+        purchase("t", "1", day="2022-10-01", line_items=""),
+        purchase("t", "1", day="2022-10-01", line_items=None),
+        *[event(None, day="2024-09-30")] * 2,
     ]
     data, columns = data_of(*old, event(None)), ("event_date", "tier", "event_rows")
     ends = [("2022-09-30", "archive", 1), ("2024-09-30", "archive", 2), ("2024-10-02", "live", 1)]
@@ -262,3 +262,23 @@ def test_archival_keeps_two_years_of_purchases_and_moves_on_with_the_oldest_day(
     assert first == sorted([*ends, ("2022-10-01", "archive", 1), ("2022-10-01", "live", 1)])
     second = values(jobs.log_archival(spark, data, "2024-10-02", str(tmp_path)), *columns)
     assert second == sorted([*ends, ("2022-10-01", "archive", 2)])
+
+
+@pytest.mark.parametrize("oldest", ["2024-09-01", "2024-10-01", "2024-10-03"])
+def test_stopped_archival_resumes_with_any_oldest_day(
+    spark, data_of, tmp_path, monkeypatch, oldest
+):
+    data, rewrite = data_of(*[event(None, day="2024-09-30")] * 2, event(None)), Table.rewrite
+
+    def stop_after_the_archive(table, *arguments):
+        rewrite(table, *arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rewrite", stop_after_the_archive)
+        jobs.log_archival(spark, data, "2024-10-01", str(tmp_path))
+    resumed = jobs.log_archival(spark, data, oldest, str(tmp_path))
+    assert values(resumed, "event_date", "tier", "event_rows") == [
+        (day, "live" if day >= oldest else "archive", rows)
+        for day, rows in (("2024-09-30", 2), ("2024-10-02", 1))
+    ]
