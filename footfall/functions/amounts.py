@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName
+from footfall.functions.columns import ColumnOrName, reused
 
 _NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+@reused
 def amount_of(value: ColumnOrName) -> Column:
     """Text such as `1,234.5` or `15e2` as a whole number, halves going away from zero.
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from footfall.functions.columns import ColumnOrName, any_of, as_column, first_match
+from footfall.functions.columns import ColumnOrName, any_of, as_column, first_match, reused
 
 DIRECT = "Direct"
 OTHER_CAMPAIGN = "Other External Campaign"
@@ -61,6 +61,7 @@ OWNED_MEDIA_RULES = (
 CAMPAIGN_CHANNELS = tuple(sorted({rule.channel for rule in CHANNEL_RULES} | {OTHER_CAMPAIGN}))
 
 
+@reused
 def channel_of(cid: ColumnOrName, rules: tuple[ChannelRule, ...] = CHANNEL_RULES) -> Column:
     """The channel of a campaign id; Direct where there is none."""
     cid = as_column(cid)

@@ -1,8 +1,8 @@
 """Shorthands for putting column expressions together."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +37,22 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     for test, value in others:
         result = result.when(test, value)
     return result.otherwise(otherwise)
+
+
+def reused(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build an expression only once for the same names. Columns and lists are not remembered.
+
+    Each node of an expression takes several calls to the JVM, and a report has thousands. The same
+    rules recur within one plan, and again in every run of a backfill and every micro-batch.
+    """
+    remembered = lru_cache(build)
+
+    @wraps(build)
+    def expression(*args, **options) -> Column:
+        try:
+            hash((*args, *options.values()))
+        except TypeError:
+            return build(*args, **options)
+        return remembered(*args, **options)
+
+    return expression

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 
-from footfall.functions.columns import ColumnOrName, as_column, first_match
+from footfall.functions.columns import ColumnOrName, as_column, first_match, reused
 from footfall.functions.label_sets import LabelSet
 from footfall.functions.text import any_token
 
@@ -75,11 +75,13 @@ _BEGINNINGS = {
 }
 
 
+@reused
 def fits_division(item: ColumnOrName, division: str) -> Column:
     """True where the division's own rule claims the code, whatever earlier divisions do."""
     return as_column(item).rlike(f"(?s)^(?:{'|'.join(_BEGINNINGS[division])})")
 
 
+@reused
 def division_of(item: ColumnOrName) -> Column:
     """The first division that claims the code; Others for a null code."""
     return first_match([(fits_division(item, name), name) for name in _BEGINNINGS], OTHERS)

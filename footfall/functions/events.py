@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import reused
 from footfall.functions.text import list_items
 
 TIME = "max_event_timestamp_micros"
@@ -36,15 +37,18 @@ NOTIFICATIONS = (*PUSH_RECEIPTS, "notification_dismiss")
 HOME_PAGE_VIEW = "pageview_home"
 
 
+@reused
 def named(names: tuple[str, ...]) -> Column:
     """True for events with one of the names in any case; app versions disagree on it."""
     return F.lower("event_name").isin(*names)
 
 
+@reused
 def named_exactly(names: tuple[str, ...]) -> Column:
     return F.col("event_name").isin(*names)
 
 
+@reused
 def is_traffic() -> Column:
     """True for events that have a name and are no notification, which arrives without a user."""
     return ~named_exactly(NOTIFICATIONS)

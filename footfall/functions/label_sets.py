@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, as_column, sum_of
+from footfall.functions.columns import ColumnOrName, as_column, reused, sum_of
 
 
 class LabelSet:
@@ -21,6 +21,7 @@ class LabelSet:
         """The set of the given labels, as a constant."""
         return sum(1 << self._labels.index(label) for label in labels)
 
+    @reused
     def only(self, label: ColumnOrName) -> Column:
         """The set that holds just the column's label; null for a null label."""
         sets = F.lit([self.bits(name) for name in self])
@@ -30,9 +31,11 @@ class LabelSet:
         """The set of the labels whose test holds."""
         return sum_of(F.when(test(label), self.bits(label)).otherwise(0) for label in self)
 
+    @reused
     def has(self, labels: ColumnOrName, label: str) -> Column:
         return overlap(labels, F.lit(self.bits(label)))
 
+    @reused
     def members(self, labels: ColumnOrName) -> Column:
         """The set's labels as an array."""
         every_set = [

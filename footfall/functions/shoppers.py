@@ -6,7 +6,7 @@ The business types are SMB (small business), EPP (employee purchase programme) a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, as_column
+from footfall.functions.columns import ColumnOrName, as_column, reused
 from footfall.functions.events import LOGINS, named
 from footfall.functions.label_sets import LabelSet
 from footfall.functions.text import contains_in_order
@@ -15,6 +15,7 @@ SMB, EPP, B2C, UNKNOWN = "SMB", "EPP", "B2C", "unknown"
 BIZ_TYPES = LabelSet(SMB, EPP, B2C, UNKNOWN)
 
 
+@reused
 def shows_login() -> Column:
     """True if the event's name, account kind or parameters betray a login; never null.
 
@@ -31,10 +32,12 @@ def shows_login() -> Column:
     ).eqNullSafe(True)
 
 
+@reused
 def login_status(logged_in: ColumnOrName) -> Column:
     return F.when(as_column(logged_in), "LOGIN").otherwise("LOGOUT")
 
 
+@reused
 def event_biz_type() -> Column:
     """The business type that an event shows by its shop mode, store, campaign and parameters."""
     mode, params = F.col("currentmode"), F.col("max_event_params")
@@ -52,12 +55,14 @@ def event_biz_type() -> Column:
     )
 
 
+@reused
 def purchase_biz_type() -> Column:
     """The business type under which a purchase enters the history: by mode and store alone."""
     business = F.col("currentmode") == "b2b"
     return F.when(business, SMB).when(F.isnotnull("store_id"), EPP).otherwise(B2C)
 
 
+@reused
 def leading_biz_type(biz_types: ColumnOrName) -> Column:
     """The business type of a session whose events showed this set of `BIZ_TYPES`."""
     return (

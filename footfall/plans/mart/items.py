@@ -5,7 +5,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import first_match
+from footfall.functions.columns import first_match, reused
 from footfall.functions.divisions import division_of, fits_division
 from footfall.functions.events import DEVICE, ITEM_LISTS, TIME, is_home_page, named
 from footfall.functions.text import list_elements, list_length
@@ -26,12 +26,14 @@ NATIVE_LISTS = {
 WEB_LISTS = {"sku": ("webview_event",), "product_family": ("web_analytics_event",)}
 
 
+@reused
 def has_items() -> Column:
     """True for product events that fill any of the lists."""
     native = named(tuple(chain(*NATIVE_LISTS.values())))
     return F.coalesce(*ITEM_LISTS).isNotNull() & (native | is_home_page())
 
 
+@reused
 def event_items() -> Column:
     """A product event's items: its own list, or its page's address if it has no list of its own.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DIRECT
-from footfall.functions.columns import aliased
+from footfall.functions.columns import aliased, reused
 from footfall.functions.divisions import DIVISIONS, OTHERS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.functions.shoppers import B2C, BIZ_TYPES, EPP, SMB, leading_biz_type
@@ -66,18 +66,21 @@ def session_days(
     )
 
 
+@reused
 def consolidated_biz_types() -> Column:
     """The business types that an event is listed under; an SMB or EPP session imposes its own."""
     imposed = F.col("session_biz_type") != B2C
     return F.when(imposed, F.array("session_biz_type")).otherwise(BIZ_TYPES.members("biz_types"))
 
 
+@reused
 def cart_divisions() -> Column:
     """The set of divisions in the day's cart; an empty cart counts as Others."""
     filled = DIVISIONS.where(lambda division: F.isnotnull(f"cart_{division}"))
     return F.when(filled == 0, DIVISIONS.bits(OTHERS)).otherwise(filled)
 
 
+@reused
 def _cart_time(division: str) -> Column:
     """A cart must have its session's business type, so B2C ignores additions of unknown mode."""
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import first_match, or_zero
+from footfall.functions.columns import first_match, or_zero, reused
 from footfall.functions.divisions import DIVISIONS
 from footfall.functions.events import DEVICE
 from footfall.functions.periods import history_start
@@ -13,6 +13,7 @@ from footfall.plans.report.cells import SEGMENT
 _SAME_INSTANT = (DEVICE, "purchase_micros", "purchase_name", "event_date", "platform")
 
 
+@reused
 def purchase_details() -> Column:
     """What `counted_purchases` needs to know about a visit row; null unless it is a purchase."""
     events = (f"events_{division}" for division in DIVISIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import ALL_CHANNELS
-from footfall.functions.columns import aliased, sum_of
+from footfall.functions.columns import aliased, reused, sum_of
 from footfall.functions.divisions import ALL_DIVISIONS, DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.functions.label_sets import overlap
@@ -168,10 +168,12 @@ def _per_division(rows: DataFrame) -> DataFrame:
     return repeated.where(overlap("divisions", "covered"))
 
 
+@reused
 def _count_marked(divisions: str, counted: str) -> Column:
     return F.count(F.when(overlap(divisions, "covered"), F.col(counted)))
 
 
+@reused
 def _mart_rows() -> Column:
     return sum_of(
         F.when(DIVISIONS.has("covered", name), F.col(f"rows_{name}")).otherwise(0)

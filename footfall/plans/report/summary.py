@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import aliased, or_zero
+from footfall.functions.columns import aliased, or_zero, reused
 from footfall.functions.divisions import DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
 from footfall.operators.lookup import lookup
@@ -110,16 +110,19 @@ def settled_visits(
     return visits.withColumn("divisions", divisions_with_rows())
 
 
+@reused
 def divisions_with_rows() -> Column:
     return DIVISIONS.where(lambda name: F.col(f"rows_{name}") > 0)
 
 
+@reused
 def _divisions_of(places: str) -> Column:
     """A set of `PLACES` as a set of divisions, now that the cart is known."""
     through_cart = F.when(PLACES.has(places, CART), F.col("carts")).otherwise(0)
     return or_zero(places).bitwiseAND(DIVISIONS.bits(*DIVISIONS)).bitwiseOR(through_cart)
 
 
+@reused
 def _mart_rows_in(division: str) -> Column:
     """How many rows of a division the visit would have in the mart."""
     own = F.col(f"events_{division}") * F.bit_count("carts")
