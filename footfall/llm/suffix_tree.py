@@ -4,10 +4,15 @@ After Ron, Singer and Tishby, "The power of amnesia", 1996. The root is the smoo
 all words. A longer context becomes a node if it is frequent and a divergence test tells its next
 words from those of its suffix. Each node discounts its own counts and hands the rest to its suffix,
 and every word of a text is predicted from the longest node that ends just before it.
+
+The tree is a table of any size. A sequence is named by a 64-bit hash, its `key`. Its `context` is
+the key of all but its last token, and its `suffix` that of all but its first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log10
+from functools import reduce
+from math import log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -17,58 +22,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.stages import Stages
-from footfall.llm.tasks import bounds_of, chunks, map_batches, map_chunks
-from footfall.llm.words import WordIndex, Words, most_frequent, split_at_spaces, word_counts
+from footfall.llm.tasks import bounds_of, chunks, map_batches, map_chunks, places_in, run_bounds
+from footfall.llm.words import (
+    WordIndex,
+    Words,
+    hashes_of,
+    most_frequent,
+    scrambled,
+    split_at_spaces,
+    word_counts,
+)
 from footfall.operators.lookup import lookup
 
 PSEUDO_COUNT = 0.1
 DISCOUNT = 0.75
 
-_START, _END, _FIRST_WORD = range(3)
-_SEQUENCES_COUNTED_AT_ONCE = 3_000_000
-_WALKED = "doc_id long, n_tokens long, known long, base double, gain double, rare array<string>"
-
-
-class Level(NamedTuple):
-    """The frequent sequences of one length. All but the last symbol are a sequence's context.
-
-    A key is its context's place in the level before, times the number of symbols, plus the last
-    symbol. `own` is that symbol's discounted probability. `escape`, by context, is the weight left
-    to the context's suffix. A context that is no node has no own probabilities and an escape of 1.
-    """
-
-    keys: np.ndarray
-    own: np.ndarray
-    escape: np.ndarray
+# No word holds a space.
+_START, _END = " start", " end"
+_SEQUENCES_COUNTED_AT_ONCE = 2_000_000
+_FILTER_SLOTS = 1 << 22
+_WALKED = (
+    "doc_id long, n_tokens long, known long, base double, gain double, rare array<string>,"
+    " rare_keys array<long>"
+)
 
 
 class Symbols(NamedTuple):
-    """The start, the end and the frequent words, with their `counts` in that order."""
+    """The most frequent words, with their `counts` in that order."""
 
     words: WordIndex
     counts: np.ndarray
 
-    def read(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The texts' words, and their symbols between a start and an end; -1 for any other word."""
-        words = split_at_spaces(texts)
-        places = self.words.find(words.vocabulary)
-        symbols = np.full(len(words.codes) + 2 * len(texts), _END)
-        symbols[bounds_of(words.sizes + 2)[:-1]] = _START
-        known = np.where(places < 0, -1, places + _FIRST_WORD)
-        symbols[np.arange(len(words.codes)) + 2 * words.owners + 1] = known[words.codes]
-        return words, symbols
-
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`vocabulary` has every training `word` with its count `n`. Tokens include the ends."""
+    """`vocabulary` has every training `word` with its count `n`. Tokens include the ends.
+
+    `weights` has by `key` the `weight` that each occurrence of a sequence adds to the root's log10
+    probability of a text, and the sequence's count `n`.
+    """
 
     vocabulary: DataFrame
+    weights: DataFrame
+    texts: int
     tokens: int
     distinct_tokens: int
+    depth: int
     min_count: int
+    broadcast_rows: int
     symbols: Broadcast
-    levels: tuple[Level, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of its whole text.
@@ -76,170 +78,261 @@ class SuffixTree:
         `base_score` is the root's and `score` the tree's. Tokens are the words and then one end, so
         a null or empty text has one. Every row is scored on its own, whatever its id.
         """
-        spark, symbols, min_count = docs.sparkSession, self.symbols, self.min_count
-        levels = spark.sparkContext.broadcast(self.levels)
-        mass = self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
+        spark, symbols, texts, depth = docs.sparkSession, self.symbols, self.texts, self.depth
+        weights = spark.sparkContext.broadcast(_HotWeights(self.weights, self.broadcast_rows))
+        mass = _mass(self.tokens, self.distinct_tokens)
 
         def walk(chunk):
-            words, text = symbols.value.read(chunk["text"])
-            counts = np.append(symbols.value.counts, 0)[text]
-            root = (counts + PSEUDO_COUNT) / mass
-            probability = root.copy()
-            ends = np.flatnonzero(counts >= min_count)
-            places = text[ends]
-            for level in levels.value:
-                continued = text[ends] != _END
-                probability[ends[continued] + 1] *= level.escape[places[continued]]
-                ends, places = _found(*_extended(text, ends, places, symbols.value), level.keys)
-                probability[ends] += level.own[places]
-
-            starts = bounds_of(words.sizes + 2)[:-1]
-            listed = text > _START
-            rare = text[(text < 0) | (text >= _FIRST_WORD)] < 0
+            words = split_at_spaces(chunk["text"])
+            places = symbols.value.words.find(words.vocabulary)[words.codes]
+            rare = places < 0
+            root = np.log10((symbols.value.counts[places[~rare]] + PSEUDO_COUNT) / mass)
+            owners = words.owners[~rare]
+            gains, rare_keys = weights.value.add_up(words, depth + 1)
             rare_words = words.vocabulary.take(words.codes[rare])
             return [
                 chunk["doc_id"],
                 words.sizes + 1,
-                np.add.reduceat(listed & (counts > 0), starts, dtype=np.int64),
-                np.add.reduceat(np.log10(root) * listed, starts),
-                np.add.reduceat(np.log10(probability / root), starts),
+                np.bincount(owners, minlength=len(chunk)) + (texts > 0),
+                np.bincount(owners, root, len(chunk)) + log10((texts + PSEUDO_COUNT) / mass),
+                gains,
                 pa.ListArray.from_arrays(bounds_of(rare)[words.bounds], rare_words),
+                rare_keys,
             ]
 
         walked = map_chunks(docs.select("doc_id", "text"), walk, _WALKED)
         walked = walked.withColumn("row", F.monotonically_increasing_id())
-        walked = Stages(spark).keep(walked, "walked")
-        # A rare word gains the same from its context whatever its count, which only the root needs.
+        stages = Stages(spark)
+        walked = stages.keep(walked, "walked")
+        gains = walked.select("row", F.explode("rare_keys").alias("key"))
+        gains = lookup(gains, self.weights, ["key"], "inner").groupBy("row")
+        gains = stages.keep(gains.agg(F.sum("weight").alias("rare_gain")), "gains")
         rare = walked.select("row", F.explode("rare").alias("word"))
         rare = lookup(rare, self.vocabulary, ["word"]).groupBy("row")
         weight = F.log10(F.coalesce("n", F.lit(0)) + PSEUDO_COUNT) - log10(mass)
         rare = rare.agg(F.count("n").alias("rare_known"), F.sum(weight).alias("rare_base"))
         base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-        return walked.drop("rare").join(rare, "row", "left").select(
+        walked = walked.drop("rare", "rare_keys")
+        return walked.join(rare, "row", "left").join(gains, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
+            (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
         )
 
 
 def fit_suffix_tree(
-    training: DataFrame, depth: int = 3, min_share: float = 1e-6, min_count: int = 5
+    training: DataFrame, depth: int = 3, *, min_count: int = 5, broadcast_rows: int = 1_100_000
 ) -> SuffixTree:
     """Count all words and sequences of all texts, for contexts of up to `depth` words.
 
     Words are split at ASCII white space, with A-Z in lower case. A null text is empty and repeated
     rows count again. Without any row, the root has a single unknown symbol and all scores are 0.
 
-    A sequence is frequent if it occurs `min_count` times and in `min_share` of all positions. So
-    the tree has at most 1 / `min_share` entries per level, which bounds what is broadcast, while
-    the vocabulary stays a table of any size.
+    A sequence is frequent if it occurs `min_count` times, however large the corpus. Up to
+    `broadcast_rows` of the most frequent words, and as many sequences, are sent to the tasks that
+    score texts. The others are joined, so that number has no effect on the scores.
     """
-    spark = training.sparkSession
-    vocabulary = Stages(spark).keep(word_counts(training, split_at_spaces), "vocabulary")
+    spark, kept = training.sparkSession, Stages(training.sparkSession)
+    vocabulary = kept.keep(word_counts(training, split_at_spaces), "vocabulary")
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = training.count()
-    tokens = words + texts
-    min_count = max(min_count, ceil(min_share * tokens), 1)
-
-    frequent = most_frequent(vocabulary, ceil(1.1 / min_share))
-    counts = np.concatenate([[texts, texts], frequent["n"].to_numpy()])
+    tokens, distinct = words + texts, distinct + (texts > 0)
+
+    with Stages(spark) as stages:
+        levels = [stages.keep(_frequent_tokens(vocabulary, texts, min_count), "tokens")]
+        for length in range(2, depth + 2):
+            level = _frequent_sequences(training, levels[-1], length, min_count)
+            levels.append(stages.keep(level, "sequences"))
+        root = (F.col("n") + PSEUDO_COUNT) / _mass(tokens, distinct)
+        root = levels[0].select("key", root.alias("share"))
+        sequences = stages.keep(_with_shares(reduce(DataFrame.union, levels)), "shares")
+        contexts = stages.keep(_tested_contexts(sequences, root, tokens), "contexts")
+        nodes = stages.keep(_nodes(contexts, depth), "nodes")
+        weights = kept.keep(_smoothed(sequences, root, nodes, depth, stages), "weights")
+
+    frequent = most_frequent(vocabulary, broadcast_rows)
     symbols = spark.sparkContext.broadcast(
-        Symbols(WordIndex(frequent["word"].combine_chunks()), counts)
+        Symbols(WordIndex(frequent["word"].combine_chunks()), frequent["n"].to_numpy())
+    )
+    return SuffixTree(
+        vocabulary, weights, texts, tokens, distinct, depth, min_count, broadcast_rows, symbols
     )
-    counted = []
-    while len(counted) < depth:
-        table = _frequent_sequences(training, symbols, [keys for keys, _ in counted], min_count)
-        if not len(table):
-            break
-        counted.append((table["key"].to_numpy(), table["n"].to_numpy()))
 
-    distinct += texts > 0
-    root = (counts + PSEUDO_COUNT) / (tokens + PSEUDO_COUNT * (distinct + 1))
-    levels = _smoothed(counts, counted, _divergent(counts, root, counted, tokens))
-    return SuffixTree(vocabulary, tokens, distinct, min_count, symbols, levels)
+
+class _KeyFilter:
+    """A Bloom filter of a stored table's keys, which spares most absent ones their shuffle.
+
+    It never rules out a key of the table. The fuller it is, the less work it saves.
+    """
+
+    _SHIFTS, _SLOT_SHIFT = (0, 6, 12), 18
+
+    def __init__(self, table: DataFrame):
+        self._slots = np.zeros(min(1 << (table.count() // 4).bit_length(), _FILTER_SLOTS), np.int64)
+        slot = F.shiftright("key", self._SLOT_SHIFT).bitwiseAND(len(self._slots) - 1)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in self._SHIFTS)
+        rows = table.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        self._slots[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << ((keys >> n) & 63) for n in self._SHIFTS))
+        return self._slots[(keys >> self._SLOT_SHIFT) & (len(self._slots) - 1)] & bits == bits
+
+
+class _HotWeights:
+    """The weights of the most frequent sequences, and which others may have one."""
+
+    def __init__(self, weights: DataFrame, limit: int):
+        hot = most_frequent(weights, limit).sort_by("key")
+        self._keys, self._weights = hot["key"].to_numpy(), hot["weight"].to_numpy()
+        self._weighted = _KeyFilter(weights)
+
+    def add_up(self, words: Words, longest: int) -> tuple[np.ndarray, pa.Array]:
+        """Per text, the sum of these weights and the keys that are left to look up."""
+        owners, places = places_in(words.sizes + 2)
+        keys = np.stack(list(_sequence_keys(words, longest)), axis=1)
+        cells = np.flatnonzero(self._weighted.may_hold(keys) & (places[:, None] >= range(longest)))
+        keys, owners = keys.ravel()[cells], owners[cells // longest]
+        order, found = np.argsort(keys), np.empty(len(keys), np.int64)
+        found[order] = np.searchsorted(self._keys, keys[order])
+        hot = found < len(self._keys)
+        hot[hot] = self._keys[found[hot]] == keys[hot]
+        sums = np.bincount(owners[hot], self._weights[found[hot]], len(words.sizes))
+        bounds = bounds_of(np.bincount(owners[~hot], minlength=len(words.sizes)))
+        return sums, pa.ListArray.from_arrays(bounds, keys[~hot])
+
+
+def _mass(tokens: int, distinct: int) -> float:
+    return tokens + PSEUDO_COUNT * (distinct + 1)
+
+
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    mixed = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
+    return scrambled(mixed).view(np.int64)
+
+
+def _sequence_keys(words: Words, longest: int) -> Iterator[np.ndarray]:
+    """Length by length, the key of the sequence that ends at each text's start, words and end.
+
+    Callers must leave out those that reach back beyond a text's start.
+    """
+    start, end = hashes_of(pa.array([_START, _END])).view(np.int64)
+    keys = np.full(len(words.codes) + 2 * len(words.sizes), end)
+    keys[bounds_of(words.sizes + 2)[:-1]] = start
+    hashes = hashes_of(words.vocabulary).view(np.int64)
+    keys[np.arange(len(words.codes)) + 2 * words.owners + 1] = hashes[words.codes]
+    yield keys
+    for _ in range(1, longest):
+        keys = _key_of(np.roll(keys, 1), keys)
+        yield keys
+
+
+def _frequent_tokens(vocabulary: DataFrame, texts: int, min_count: int) -> DataFrame:
+    """The frequent sequences of length one, which have neither context nor suffix."""
+
+    def name(batches):
+        for batch in batches:
+            yield [hashes_of(batch["word"]).view(np.int64), batch["n"]]
+
+    edges = F.explode(F.lit([_START, _END])).alias("word")
+    edges = vocabulary.sparkSession.range(0, 1, 1, 1).select(edges, F.lit(texts).alias("n"))
+    tokens = vocabulary.union(edges).where(F.col("n") >= min_count)
+    tokens = map_batches(tokens, name, "key long, n long")
+    missing = (F.lit(None).cast("long").alias(part) for part in ("context", "suffix"))
+    return tokens.select("key", *missing, "n", F.lit(1).alias("length"))
 
 
 def _frequent_sequences(
-    training: DataFrame, symbols: Broadcast, shorter: list[np.ndarray], min_count: int
-) -> pa.Table:
-    """The sorted `key` and count `n` of the frequent sequences one longer than the last."""
-    shorter = training.sparkSession.sparkContext.broadcast(shorter)
+    training: DataFrame, shorter: DataFrame, length: int, min_count: int
+) -> DataFrame:
+    """The frequent sequences of one `length`. Their contexts and suffixes are all in `shorter`."""
+    frequent = training.sparkSession.sparkContext.broadcast(_KeyFilter(shorter))
+
+    def counted(waiting):
+        pairs = np.concatenate(waiting, axis=1)
+        waiting.clear()
+        pairs = pairs.take(np.argsort(_key_of(*pairs)), axis=1)
+        bounds = run_bounds(*pairs)
+        return [*pairs.take(bounds[:-1], axis=1), np.diff(bounds)]
 
     def count(batches):
         waiting = []
         for chunk in chunks(batches):
-            _, text = symbols.value.read(chunk["text"])
-            ends = np.flatnonzero((text >= 0) & (symbols.value.counts[text] >= min_count))
-            places = text[ends]
-            for keys in shorter.value:
-                ends, places = _found(*_extended(text, ends, places, symbols.value), keys)
-            waiting.append(_extended(text, ends, places, symbols.value)[1])
-            if sum(map(len, waiting)) >= _SEQUENCES_COUNTED_AT_ONCE:
-                yield np.unique(np.concatenate(waiting), return_counts=True)
-                waiting = []
+            words = split_at_spaces(chunk["text"])
+            *_, keys = _sequence_keys(words, length - 1)
+            listed, places = frequent.value.may_hold(keys), places_in(words.sizes + 2)[1]
+            ends = np.flatnonzero(listed & np.roll(listed, 1) & (places >= length - 1))
+            waiting.append(np.stack([keys[ends - 1], keys[ends]]))
+            if sum(pairs.shape[1] for pairs in waiting) >= _SEQUENCES_COUNTED_AT_ONCE:
+                yield counted(waiting)
         if waiting:
-            yield np.unique(np.concatenate(waiting), return_counts=True)
-
-    counts = map_batches(training.select("text"), count, "key long, n long")
-    counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count).toArrow().sort_by("key")
+            yield counted(waiting)
 
+    def name(batches):
+        for batch in batches:
+            yield [_key_of(batch["context"].to_numpy(), batch["suffix"].to_numpy()), *batch.columns]
 
-def _extended(
-    text: np.ndarray, ends: np.ndarray, places: np.ndarray, symbols: Symbols
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and keys of sequences made of two overlapping frequent ones, as all frequent are."""
-    pairs = np.flatnonzero((np.diff(ends) == 1) & (text[ends[1:]] != _START))
-    return ends[pairs + 1], places[pairs] * len(symbols.counts) + text[ends[pairs + 1]]
+    columns = "context long, suffix long, n long"
+    counts = map_batches(training.select("text"), count, columns)
+    counts = counts.groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    named = map_batches(counts.where(F.col("n") >= min_count), name, f"key long, {columns}")
+    return named.withColumn("length", F.lit(length))
 
 
-def _found(
-    ends: np.ndarray, keys: np.ndarray, frequent: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    places = np.searchsorted(frequent, keys)
-    listed = frequent.take(places, mode="clip") == keys
-    return ends[listed], places[listed]
+def _with_shares(counts: DataFrame) -> DataFrame:
+    """Sequences with their context's count `total`, their `share` of it and its suffix `parent`."""
+    contexts = counts.selectExpr("key AS context", "n AS total", "suffix AS parent")
+    sequences = lookup(counts.where("length > 1"), contexts, ["context"], "inner")
+    return sequences.withColumn("share", F.col("n") / F.col("total"))
 
 
-def _divergent(
-    counts: np.ndarray, root: np.ndarray, counted: list, tokens: int
-) -> list[np.ndarray]:
-    """Level by level, the contexts that pass the divergence test or are a suffix of one that does.
+def _tested_contexts(sequences: DataFrame, root: DataFrame, tokens: int) -> DataFrame:
+    """Each context, whether it is `divergent`, and the `escape` it would leave to its suffix.
 
     The test compares the frequent next symbols, and all others as one, with what the suffix
     predicts. The context's count times that Kullback-Leibler divergence must exceed the Bayesian
     information criterion's price for the added probabilities.
     """
-    size, shares, suffixes, nodes, links = len(counts), root, None, [], []
-    for number, (keys, seen) in enumerate(counted):
-        contexts, last = np.divmod(keys, size)
-        links.append(suffixes)
-        if number:
-            last = np.searchsorted(counted[number - 1][0], suffixes[contexts] * size + last)
-        suffixes, expected, shares = last, shares[last], seen / counts[contexts]
-
-        def by_context(values):
-            return np.bincount(contexts, values, len(counts))
-
-        rest, expected_rest = (
-            np.maximum(1 - by_context(part), 1e-12) for part in (shares, expected)
-        )
-        divergence = by_context(shares * np.log(shares / expected))
-        divergence += rest * np.log(rest / expected_rest)
-        nodes.append(counts * divergence > np.maximum(by_context(None), 1) * log(tokens) / 2)
-        counts = seen
-    for number in range(len(nodes) - 1, 0, -1):
-        nodes[number - 1][links[number][nodes[number]]] = True
-    return nodes
-
-
-def _smoothed(counts: np.ndarray, counted: list, nodes: list[np.ndarray]) -> tuple[Level, ...]:
-    size, levels = len(counts), []
-    for (keys, seen), is_node in zip(counted, nodes):
-        contexts = keys // size
-        own = is_node[contexts] * (seen - DISCOUNT) / counts[contexts]
-        levels.append(Level(keys, own, 1 - np.bincount(contexts, own, len(counts))))
-        counts = seen
-    return tuple(levels)
+    suffixes = root.union(sequences.select("key", "share")).toDF("suffix", "expected")
+    share, expected, total = F.col("share"), F.col("expected"), F.col("total")
+    rest, expected_rest = (F.greatest(1 - F.sum(part), F.lit(1e-12)) for part in (share, expected))
+    divergence = F.sum(share * F.log(share / expected)) + rest * F.log(rest / expected_rest)
+    contexts = lookup(sequences, suffixes, ["suffix"], "inner")
+    return contexts.groupBy("context", "parent", "total").agg(
+        (total * divergence > F.count("*") * log(max(tokens, 1)) / 2).alias("divergent"),
+        (1 - F.sum(F.col("n") - DISCOUNT) / total).alias("escape"),
+    )
+
+
+def _nodes(contexts: DataFrame, depth: int) -> DataFrame:
+    """The contexts that pass the divergence test or are a suffix of one that does."""
+    generations = [contexts.where("divergent")]
+    for _ in range(1, depth):
+        parents = generations[-1].select(F.col("parent").alias("context")).distinct()
+        generations.append(contexts.join(parents, "context", "semi"))
+    return reduce(DataFrame.unionByName, generations).dropDuplicates(["context"])
+
+
+def _smoothed(
+    sequences: DataFrame, root: DataFrame, nodes: DataFrame, depth: int, stages: Stages
+) -> DataFrame:
+    """The tree's probabilities as log10 factors, each of which depends on one sequence alone.
+
+    A node scales whatever follows it by its escape. A frequent next word then raises that scaled
+    probability by the node's own discounted count.
+    """
+    predicted = lookup(sequences, nodes.select("context", "escape"), ["context"], "inner")
+    predicted = stages.keep(predicted.drop("context", "parent", "share"), "predicted")
+    inherited = F.col("escape") * F.col("shorter")
+    chance = (F.col("n") - DISCOUNT) / F.col("total") + inherited
+    columns = ("key", "n", chance.alias("share"), F.log10(chance / inherited).alias("weight"))
+    weights = nodes.selectExpr("context AS key", "total AS n", "log10(escape) AS weight")
+    level = root
+    for length in range(2, depth + 2):
+        suffixes = level.selectExpr("key AS suffix", "share AS shorter")
+        level = lookup(predicted.where(F.col("length") == length), suffixes, ["suffix"], "inner")
+        level = stages.keep(level.select(*columns), "smoothed")
+        weights = weights.union(level.drop("share"))
+    return weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))

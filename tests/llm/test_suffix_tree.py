@@ -5,7 +5,7 @@ from zlib import crc32
 
 import pytest
 
-from footfall.llm import jobs
+from footfall.llm import jobs, suffix_tree
 from footfall.llm.suffix_tree import DISCOUNT, fit_suffix_tree
 from tests.llm.support import documents, in_order, odd_documents, prose, sample_rows, words_of
 
@@ -76,12 +76,13 @@ def test_sample_matches_a_plain_model_and_beats_its_root(spark, sample_data):
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
-def test_odd_rows_and_words_that_go_through_the_join(spark):
+@pytest.mark.parametrize("min_count", [5, 162])
+def test_odd_rows_and_words_that_go_through_the_join(spark, min_count):
     random = Random(1)
     phrases = ["a x y p", "b x y q", "c", "d"]
     texts = [" ".join([*random.choices(phrases, k=30), prose(n, 5, "efg")]) for n in range(200)]
     training = [*enumerate(texts), (None, None), (None, "")]
-    tree = fit_suffix_tree(documents(spark, training), min_share=0.01)
+    tree = fit_suffix_tree(documents(spark, training), min_count=min_count, broadcast_rows=110)
     assert tree.vocabulary.count() > len(tree.symbols.value.words)
 
     rows = [*training, (-1, "a x y p"), (-2, "a x y q"), *odd_documents()]
@@ -96,6 +97,26 @@ def test_odd_rows_and_words_that_go_through_the_join(spark):
         assert sum(chance(context, token) for token in everything) == pytest.approx(1)
 
 
+def test_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(60).selectExpr("id AS doc_id", "repeat('a ', 100000) AS text")
+    phrase = documents(spark, [(n, "p q r s") for n in range(5)]).select("doc_id", "text")
+    tree = fit_suffix_tree(filler.union(phrase))
+    found = tree.score(phrase).first()
+    assert tree.tokens > 6_000_000 and found.base_score < -20
+    # The phrase opens 5 of 65 texts, and each of its words has only one successor.
+    expected = log10((5 - DISCOUNT) / 65) + 4 * log10((5 - DISCOUNT) / 5)
+    assert found.score == pytest.approx(expected, abs=1e-5)
+
+
+def test_scores_need_neither_broadcast_rows_nor_room_in_the_filter(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_FILTER_SLOTS", 1)
+    rows = [*sample_rows(sample_data)[:100], *[(-1, ""), (-2, "p q")] * 30]
+    docs = documents(spark, rows)
+    score, _, _ = plain_scorer(text for _, text in rows)
+    found = fit_suffix_tree(docs, broadcast_rows=0).score(docs).collect()
+    assert_close(found, [(number, *score(text)) for number, text in rows])
+
+
 def test_without_training_everything_is_the_one_unknown_symbol(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert tree.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
