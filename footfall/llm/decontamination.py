@@ -1,13 +1,14 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Passages whose cosine with a part of an item is high in a latent semantic space are candidates. The
-text around each candidate is then aligned with the item and searched for the item's answer.
+Passages whose cosine with a part of an item is high in a latent semantic space are candidates, and
+so are all in which a run of an item's words or a whole short item begins. The text around each
+candidate is then aligned with the item and searched for the item's answer.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from footfall.llm.latent import Passages, TermSpace, latent_axes
 from footfall.llm.stages import Stages, broadcast_if_small
 from footfall.llm.tasks import map_chunks, run_bounds
-from footfall.llm.words import hashes_of, inverse_frequencies, slots_of, split_terms
+from footfall.llm.words import hashes_of, inverse_frequencies, scrambled, slots_of, split_terms
 from footfall.operators.lookup import lookup
 from footfall.sources.schemas import no_rows
 
@@ -35,7 +36,7 @@ class Search:
 
     A candidate passage has `min_cosine` with a part of the item in a space of `rank` dimensions,
     and the item's words carry `min_shared` of its weight, or less if the item is too short to fill
-    it.
+    it. Word-for-word leaks are looked up by hash as well, and depend on none of these three.
 
     A leak has `run_words` of the item in a row; or `min_in_order` of its words in order and as much
     of its TF-IDF weight; or its answer and `min_coverage` of its weight in any order. An item
@@ -126,6 +127,43 @@ def _in_sections(items: pa.Table, search: Search) -> pa.Table:
     return items.drop_columns("text").take(rows).append_column("text", pa.array(sections))
 
 
+def _run_hashes(
+    columns: np.ndarray, bounds: np.ndarray, lengths: Collection[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length, the starts and hashes of all runs of words with a column within one text."""
+    places = np.arange(len(columns))
+    stops = np.where(columns < 0, places, np.repeat(bounds[1:], np.diff(bounds)))
+    room = np.minimum.accumulate(stops[::-1])[::-1] - places
+    terms = scrambled(columns.astype(np.uint64))
+    hashes = np.zeros(len(columns) + 1, np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes = hashes[:-1] * 0x9E3779B97F4A7C15 + terms[length - 1 :]
+        if length in lengths:
+            starts = np.flatnonzero(room >= length)
+            yield length, starts, hashes[starts]
+
+
+class _RunIndex:
+    """The hashes of every run of `run_words` in the items, and of each shorter item as a whole."""
+
+    def __init__(self, columns: np.ndarray, bounds: np.ndarray, run_words: int):
+        needed, self._runs = np.minimum(np.diff(bounds), run_words), {}
+        for length, starts, hashes in _run_hashes(columns, bounds, set(needed.tolist())):
+            items = np.searchsorted(bounds, starts, "right") - 1
+            runs = np.stack([hashes.view(np.int64), items])[:, needed[items] == length]
+            self._runs[length] = np.ascontiguousarray(np.unique(runs, axis=1))
+
+    def find(self, columns: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """Each place in these texts at which such a run starts, and the items that have it."""
+        for length, starts, hashes in _run_hashes(columns, bounds, self._runs):
+            (known, items), hashes = self._runs[length], hashes.view(np.int64)
+            firsts = np.searchsorted(known, hashes)
+            hits = known.take(firsts, mode="clip") == hashes
+            stops = np.searchsorted(known, hashes[hits], "right")
+            for start, first, stop in zip(starts[hits].tolist(), firsts[hits], stops):
+                yield start, items[first:stop].tolist()
+
+
 class _ItemIndex:
     """One block of the benchmark, as every task needs it."""
 
@@ -148,7 +186,8 @@ class _ItemIndex:
         self._least_shared = search.min_shared * filled**2
 
         # Parts of two passages that overlap by one, so that any passage of a copy lies within one.
-        words, _, parts = self._space.read(texts, overlap=search.passage_words)
+        words, columns, parts = self._space.read(texts, overlap=search.passage_words)
+        self._runs = _RunIndex(columns, words.bounds, search.run_words)
         self._axes = latent_axes(docs, parts, self._space, search.rank)
         latent = parts.times(self._axes)
         # Cosines are relative to that of such a passage, however much the space has lost.
@@ -158,8 +197,8 @@ class _ItemIndex:
 
     def leaks(self, chunk: pa.RecordBatch) -> list:
         words, columns, passages = self._space.read(chunk["text"])
-        best = {}
-        for passage, item, cosine in self._candidates(passages):
+        best, copies = {}, self._copies(columns, words.bounds, passages)
+        for passage, item, cosine in chain(self._candidates(passages), copies):
             row, start = passages.owners[passage], passages.starts[passage]
             reach = len(self._items[item]) * 5 // 4
             first = max(start - reach, words.bounds[row])
@@ -194,6 +233,21 @@ class _ItemIndex:
             sound = shared >= self._least_shared[items]
             yield from zip(rows[sound].tolist(), items[sound].tolist(), cosines[sound].tolist())
 
+    def _copies(
+        self, columns: np.ndarray, bounds: np.ndarray, passages: Passages
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each passage and item of which a word-for-word leak begins in it, whatever the cosine."""
+        current, seen = None, set()
+        for start, items in self._runs.find(columns, bounds):
+            passage = passages.starts.searchsorted(start, "right") - 1
+            if passage != current:
+                current, seen = passage, set()
+                latent = passages.weights[passage] @ self._axes[passages.columns[passage]]
+            for item in set(items) - seen:
+                first, stop = self._part_items.searchsorted([item, item + 1])
+                yield passage, item, min(float((self._parts[first:stop] @ latent).max()), 1.0)
+            seen.update(items)
+
     def _evidence(self, number: int, region: list[int]) -> tuple | None:
         search, item, answer = self._search, self._items[number], self._answers[number]
         terms, weigh = set(item), self._weights.__getitem__

@@ -1,10 +1,12 @@
 import re
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from footfall.llm import jobs
 from footfall.llm.decontamination import (
@@ -83,6 +85,26 @@ def test_what_counts_as_a_leak_in_any_number_of_blocks(spark):
         assert in_order(found.select("doc_id", "item_id").collect()) == expected
 
 
+@pytest.mark.parametrize("search", [Search(), Search(min_cosine=float("inf"))])
+def test_word_for_word_leaks_are_found_at_every_offset(spark, search):
+    # Words that all documents hold weigh little beside the rare ones around them.
+    common = prose("common", 38).split()
+    run, *short = (common[start:stop] for start, stop in [(0, 13), (13, 25), (25, 33), (33, 38)])
+    items = [(n, " ".join(words)) for n, words in enumerate(short)]
+    items += [(n, f"{prose(n, 190)} {' '.join(run)} {prose(n + 9, 60)}") for n in (3, 4)]
+    planted = [(run, [3, 4]), (run[1:], []), (short[2][:-1], [])]
+    planted += [(words, [n]) for n, words in enumerate(short)]
+    spread = " ".join(f"{word} {prose(word, 11)}" for word in common)
+    rows, expected = [], []
+    for (words, leaked), offset, tail in product(planted, range(12), (0, 30)):
+        number = len(rows)
+        before, after = prose(f"before {number}", 24 + offset), prose(f"after {number}", tail)
+        rows.append((number, " ".join([spread, before, *words, after])))
+        expected += [(number, item) for item in leaked]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), search)
+    assert in_order(found.select("doc_id", "item_id").collect()) == in_order(expected)
+
+
 def test_odd_rows_stay_and_only_leaking_ones_go(spark):
     item = prose(1, 30)
     clean = [*odd_documents(), (1, "another text of this id")]
