@@ -14,6 +14,7 @@ from footfall.operators.grouping import stacked, top_per_group
 from footfall.operators.lookup import lookup
 from footfall.operators.timeline import Running, running
 from footfall.plans.catalog.browsing import browse_links, item_views
+from footfall.plans.models.related import best_related
 from footfall.sources.scratch import Scratch
 
 # Every item is taken to have this many more links than were seen, which damps rarely seen items.
@@ -60,29 +61,37 @@ def recommend(events: DataFrame, places: int, scratch: Scratch) -> DataFrame:
 
     Items without affinity score by popularity alone. Of those, only the first `places` that a
     device has not viewed can make its list, so the candidates give the exact top. Every link
-    counts. Scores are added up by device and item, which spreads a robot's over all tasks.
+    counts, but an item is only a candidate if it scores as high as the last of those popular ones.
     """
     events = events.where(F.isnotnull(DEVICE))
     views = scratch.keep(item_views(events).select(DEVICE, "item").distinct(), "views")
     ranking = scratch.keep(popularity_ranking(views), "ranking")
     affinities = item_affinities(scratch.keep(browse_links(events), "links"))
 
-    depth = views.groupBy(DEVICE).agg((F.count("*") + places).alias("depth"))
-    ranks = depth.select(DEVICE, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    popular = lookup(ranks, ranking, ["rank"], "inner").select(DEVICE, "item", "popularity")
-    partners = lookup(affinities, ranking.withColumnRenamed("item", "partner"), ["partner"])
-    partners = scratch.keep(partners.drop("rank"), "partners")
-    related = lookup(views, partners, ["item"], "inner").withColumn("item", F.col("partner"))
+    viewed = F.sort_array(F.collect_list("rank")).alias("viewed")
+    devices = lookup(views, ranking, ["item"]).groupBy(DEVICE)
+    devices = devices.agg(viewed, (F.count("*") + places).alias("depth"))
+    ranks = devices.select(DEVICE, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    popular = lookup(ranks, ranking, ["rank"], "inner").withColumnRenamed("popularity", "score")
 
-    # A viewed item enters without a popularity, which is what marks it.
+    floors = ranking.selectExpr("rank AS depth", "popularity AS floor")
+    devices = lookup(devices, floors, ["depth"]).withColumn("floor", or_zero("floor"))
+    related = best_related(devices, _with_sources(affinities, ranking), places, scratch)
+
+    # A viewed item enters without a score, which is what marks it.
     scores = (
         stacked(popular, related, views)
         .groupBy(DEVICE, "item")
-        .agg(
-            (or_zero(F.sum("affinity")) + F.max("popularity")).alias("score"),
-            F.bool_or(F.isnull("popularity")).alias("viewed"),
-        )
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("viewed"))
         .where(~F.col("viewed"))
     )
     best = top_per_group(scores, [DEVICE], [F.desc("score"), F.asc("item")], places)
     return best.select(DEVICE, "place", "item", "score")
+
+
+def _with_sources(affinities: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The ranking of the linked items, with the ranks of their `sources` and those `affinities`."""
+    links = F.collect_list(F.struct("rank", "affinity")).alias("links")
+    items = lookup(affinities, ranking, ["item"]).groupBy("partner").agg(links)
+    columns = ("partner AS item", "links.rank AS sources", "links.affinity AS affinities")
+    return lookup(items.selectExpr(*columns), ranking, ["item"])

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from footfall import build_session
+from footfall.session import configured
 from footfall.sources.scratch import Scratch
 from tests.messy_log import messy_tables
 from tests.support import write_tables
@@ -29,15 +30,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory):
-    """Within its block, logs Spark's events; then each stage lists its tasks' rows in its dict.
+def task_metrics(spark, tmp_path_factory):
+    """Within its block, logs Spark's events; then each stage lists its tasks' metrics in its dict.
 
-    A task's entry is the rows that it read from files and those that it read from shuffles.
+    The block takes a function that picks what is wanted of a task's metrics.
     """
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
 
     @contextmanager
-    def record():
+    def record(pick):
         folder, stages = tmp_path_factory.mktemp("events"), defaultdict(list)
         settings = context.getConf().set("spark.eventLog.compress", "false")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -58,12 +59,35 @@ def rows_read(spark, tmp_path_factory):
             log.stop()
         for entry in map(json.loads, Path(folder, "log").read_text().splitlines()):
             if task := entry.get("Task Metrics"):
-                shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
-                stages[entry["Stage ID"]].append((task["Input Metrics"]["Records Read"], shuffled))
+                stages[entry["Stage ID"]].append(pick(task))
 
     return record
 
 
+@pytest.fixture
+def rows_read(task_metrics):
+    """`task_metrics` with the rows that a task read from files and those from shuffles."""
+
+    def rows(task):
+        shuffled = task["Shuffle Read Metrics"]["Total Records Read"]
+        return task["Input Metrics"]["Records Read"], shuffled
+
+    return lambda: task_metrics(rows)
+
+
+@pytest.fixture
+def rows_shuffled(spark, rows_read):
+    """Runs an action as if no table were small enough to broadcast; gives each stage's rows."""
+
+    def run(action):
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with configured(spark, settings), rows_read() as stages:
+            action()
+        return [sum(shuffled for _, shuffled in tasks) for tasks in stages.values()]
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def started_cases():
     with ThreadPoolExecutor(5) as pool:

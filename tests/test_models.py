@@ -1,7 +1,8 @@
 """The models: their accuracy on held-out data, and that they cannot see what they predict."""
 
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from footfall.plans.models import jobs, propensity
+from footfall.plans.models import jobs, propensity, related
 from footfall.plans.models.recommendations import POPULARITY_WEIGHT, UNSEEN_LINKS
 from footfall.plans.models.segments import _best_fit
 from footfall.sources.inputs import read_events
@@ -189,3 +190,38 @@ def test_fit_that_leaves_a_segment_empty_is_refused(spark, monkeypatch):
     same = {"features": array_to_vector(F.lit([1.0])), "weight": F.lit(1)}
     with pytest.raises(RuntimeError, match="empty"):
         _best_fit(spark.range(5).withColumns(same), 2)
+
+
+def test_best_scores_are_exact_without_shuffling_every_pair(
+    spark, data_of, rows_shuffled, monkeypatch
+):
+    monkeypatch.setattr(related, "LINKS_PER_SHARD", 1000)
+    random, catalogue = Random(1), [f"item-{number}" for number in range(500)]
+    walks = {f"d{number}": ["hub", *random.sample(catalogue, 2)] for number in range(800)}
+    data = data_of(
+        *(
+            event("view_item", at, device=device, session=device, item_id=item)
+            for device, walk in walks.items()
+            for at, item in enumerate(walk)
+        )
+    )
+    found = []
+    shuffled = rows_shuffled(lambda: found.extend(jobs.item_recommendations(spark, data).collect()))
+    assert max(shuffled) < len(walks) * len(catalogue) / 10
+
+    viewers, links = Counter(item for walk in walks.values() for item in walk), defaultdict(Counter)
+    for a, b in (pair for walk in walks.values() for pair in pairwise(walk)):
+        links[a][b] += 1
+        links[b][a] += 1
+    lists = defaultdict(dict)
+    for device, _, item, score in sorted(found):
+        lists[device][item] = score
+    for device, walk in walks.items():
+        scores = {item: count / len(walks) * POPULARITY_WEIGHT for item, count in viewers.items()}
+        for partners in map(links.get, walk):
+            total = partners.total() + UNSEEN_LINKS
+            for item, weight in partners.items():
+                scores[item] += weight / total
+        scores = {item: score for item, score in scores.items() if item not in walk}
+        assert list(lists[device].values()) == pytest.approx(sorted(scores.values())[:-11:-1])
+        assert lists[device] == pytest.approx({item: scores[item] for item in lists[device]})
