@@ -68,9 +68,11 @@ def step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
     """Each node's next `score` and its `previous` one.
 
     The links out of a hub are split over tasks, and those into one are added up before the shuffle.
+    Neither side is broadcast, since it would pass through the driver again in every pass or step.
     """
     score, is_own_row = F.col("score"), F.isnotnull("out_weight")
-    moved = lookup(moves, scores.select("source", "score"), ["source"], "inner")
+    scores = scores.select("source", "score").hint("shuffle_hash")
+    moved = lookup(moves, scores, ["source"], "inner")
     return moved.groupBy(F.col("target").alias("source")).agg(
         (F.sum(score * F.col("share")) + jump).alias("score"),
         F.max(F.when(is_own_row, score)).alias("previous"),

@@ -144,3 +144,12 @@ def test_stage_views_scan_the_log_four_times_at_most(spark, sample_data, plan_of
     monkeypatch.setattr(Scratch, "keep", noting_keep)
     plans.append(plan_of(job(spark, sample_data)))
     assert 0 < len(re.findall(r"Location: .*app_events", "".join(plans))) <= 4
+
+
+def test_page_rank_step_sends_nothing_through_the_driver(spark, scratch, plan_of):
+    links = spark.range(1000).selectExpr("id % 50 AS source", "id div 20 AS target", "1 AS weight")
+    nodes = links.groupBy("source").agg(F.count("target").alias("out_weight"))
+    moves = scratch.keep(link_shares(links, nodes, 0.85), "moves")
+    stepped = step(step(nodes.withColumn("score", F.lit(1.0)), moves, 0.15), moves, 0.15)
+    assert len(stepped.collect()) == 50
+    assert "Broadcast" not in plan_of(stepped)
