@@ -95,9 +95,22 @@ def distinct_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def by_stretch(rows: DataFrame) -> DataFrame:
+    """Partition rows by device and `stretch` of time, which keeps each `INSTANT` together.
+
+    A device's neighbouring events share most of their values. Side by side they take a fraction of
+    the room, both in files and in later shuffles by device or session.
+    """
+    return rows.withColumn("stretch", slot_start(TIME, STRETCH)).repartition(DEVICE, "stretch")
+
+
 def merged_copies(rows: DataFrame, divisions: Column) -> DataFrame:
-    """One row per `EVENT` of priced `digested` rows, each of which has a set of divisions."""
-    merged = rows.groupBy(*EVENT).agg(
+    """One row per `EVENT` of priced `digested` rows, each of which has a set of divisions.
+
+    Rows that come partitioned `by_stretch` are merged where they are.
+    """
+    place = (DEVICE, "stretch") if "stretch" in rows.columns else ()
+    merged = rows.groupBy(*dict.fromkeys(place + EVENT)).agg(
         F.bool_or("traffic").alias("traffic"),
         F.bool_or("logged_in").alias("logged_in"),
         F.bit_or(BIZ_TYPES.only("biz_type")).alias("biz_types"),

@@ -18,6 +18,7 @@ from footfall.functions.periods import SECOND, month_key, week_key
 from footfall.functions.shoppers import B2C, EPP, SMB, login_status
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
+from footfall.operators.sieve import sparse_lookup
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import INSTANT, distinct_events, of_started_sessions
 from footfall.plans.mart.orders import (
@@ -108,7 +109,11 @@ class Mart:
 
     def consolidated(self) -> DataFrame:
         """Distinct events per division, with their device's login and session's business type."""
-        rows = with_device_login(_in_sessions(self.events, self.sessions), self.events)
+        # Only events that show no login, on a device that has one, need a shuffle to learn of it.
+        shown = (F.col("logged_in") & F.isnotnull(DEVICE)).eqNullSafe(True)
+        own = self.events.where(shown).withColumn("device_logged_in", F.lit(True))
+        inherited = with_device_login(self.events.where(~shown), self.events, sparse_lookup)
+        rows = _in_sessions(stacked(own, inherited), self.sessions)
         return rows.withColumn("login_status", login_status("device_logged_in"))
 
     def rows(self) -> DataFrame:
@@ -158,7 +163,7 @@ def daily_from_rows(mart_rows: DataFrame) -> DataFrame:
     rows = mart_rows.withColumnRenamed(MART_SESSION, SESSION)
     opens = rows.where(is_first_open()).groupBy(*SESSION_DAY)
     opens = opens.agg(F.count("*").cast("int").alias("first_open_visit"))
-    rows = lookup(rows, opens, SESSION_DAY, nulls_match=True)
+    rows = sparse_lookup(rows, opens, SESSION_DAY, nulls_match=True)
     return as_published(_with_periods(rows), DAILY_COLUMNS)
 
 

@@ -1,5 +1,7 @@
 """What an event inherits from the rest of its session and from its device."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from footfall.operators.lookup import lookup
 SESSION_DAY = (SESSION, "event_date")
 
 
-def with_device_login(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+def with_device_login(rows: DataFrame, evidence: DataFrame, join: Callable = lookup) -> DataFrame:
     """Add `device_logged_in`: true if any row of the device in `evidence` is `logged_in`."""
     devices = evidence.where("logged_in").select(DEVICE).distinct()
-    return lookup(rows, devices.withColumn("device_logged_in", F.lit(True)), [DEVICE])
+    return join(rows, devices.withColumn("device_logged_in", F.lit(True)), [DEVICE])
 
 
 def imposed_biz_types(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Views of the steps towards the mart, for tracing how single events and sessions are treated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DIRECT
@@ -8,8 +8,9 @@ from footfall.functions.columns import sum_of
 from footfall.functions.divisions import DIVISIONS, OTHERS, division_of
 from footfall.functions.events import CART_ADDS, DEVICE, SESSION, TIME, named
 from footfall.functions.shoppers import login_status
+from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
-from footfall.plans.mart.events import INSTANT, digested
+from footfall.plans.mart.events import INSTANT, by_stretch, digested
 from footfall.plans.mart.orders import with_revenue
 from footfall.plans.mart.rows import MART_SESSION, Mart, as_published
 
@@ -43,10 +44,17 @@ def enriched_events(
         TIME,
         DEVICE,
         F.lower("event_name").alias("event_name"),
-        division_of("item").alias("product_division"),
-    )
+        F.coalesce(division_of("item"), F.lit(OTHERS)).alias("product_division"),
+    ).dropna()
     rows = with_revenue(digested(events).where("traffic"), orders)
-    rows = lookup(lookup(rows, channels, [SESSION]), items, INSTANT)
+    instant = Window.partitionBy(*dict.fromkeys((DEVICE, "stretch", *INSTANT)))
+    rows = (
+        by_stretch(stacked(rows, items))
+        .withColumn("divisions", F.collect_list("product_division").over(instant))
+        .where("traffic")
+        .withColumn("product_division", F.explode_outer("divisions"))
+    )
+    rows = lookup(rows, channels, [SESSION])
     rows = rows.fillna({"channel_group3": DIRECT, "product_division": OTHERS})
     rows = rows.withColumn("login_status", F.when(F.col("logged_in"), "LOGIN"))
     return as_published(rows, STAGE_COLUMNS)

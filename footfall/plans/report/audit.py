@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import or_zero
 from footfall.functions.divisions import DIVISIONS
 from footfall.functions.events import DEVICE, SESSION
-from footfall.operators.grouping import stacked
+from footfall.operators.grouping import side_by_side, stacked
+from footfall.operators.sieve import repeated_rows
 from footfall.plans.mart import stages
 from footfall.plans.mart.campaigns import session_channels
-from footfall.plans.mart.events import merged_copies
+from footfall.plans.mart.events import by_stretch, merged_copies
 from footfall.plans.mart.items import item_events
 from footfall.plans.mart.orders import order_revenue, purchase_history, purchase_moments
 from footfall.plans.mart.rows import MART_SESSION, Mart, daily_from_rows, rows_from_stages
 from footfall.plans.report.layout import REPORT_DAY, full_report, is_grand_total
 from footfall.plans.report.stored_mart import summarize_mart
+from footfall.session import COMPACT_FILES, configured
 from footfall.sources.scratch import Scratch
 from footfall.window import ExtractWindow
 
@@ -28,7 +30,8 @@ def keep_stages(log: DataFrame, window: ExtractWindow, folder: str) -> dict[str,
     spark, kept = log.sparkSession, {}
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        with configured(spark, COMPACT_FILES):
+            rows.write.parquet(f"{folder}/{name}")
         kept[name] = spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
         return kept[name]
 
@@ -42,8 +45,8 @@ def keep_stages(log: DataFrame, window: ExtractWindow, folder: str) -> dict[str,
 
     readings = {"traffic": F.lit(True), "logged_in": F.isnotnull("login_status")}
     rows = enriched.withColumnRenamed(MART_SESSION, SESSION).withColumns(readings)
-    events = merged_copies(rows, DIVISIONS.only("product_division"))
-    with Scratch(spark) as scratch:
+    events = merged_copies(by_stretch(rows), DIVISIONS.only("product_division"))
+    with Scratch(spark) as scratch, configured(spark, COMPACT_FILES):
         mart = Mart(events, channels, history, scratch)
         consolidated = keep("consolidated_events", stages.consolidated_events(mart))
         carts = keep("cart_add_index", stages.cart_add_index(consolidated))
@@ -55,21 +58,23 @@ def keep_stages(log: DataFrame, window: ExtractWindow, folder: str) -> dict[str,
 
 def stage_figures(kept: Mapping[str, DataFrame]) -> DataFrame:
     """Each stage's rows, distinct rows and ids, and revenue; null where it lacks the column."""
-    return stacked(*(_figures(name, rows) for name, rows in kept.items()))
+    figures = side_by_side(["stage"], *(_figures(name, rows) for name, rows in kept.items()))
+    distinct = (F.col("stage_rows") - F.col("repeats")).alias("distinct_rows")
+    figures = figures.select("stage", "stage_rows", distinct, *_IDS, "revenue")
+    return figures.orderBy(F.array_position(F.lit(list(kept)), F.col("stage")))
 
 
 def _figures(stage: str, rows: DataFrame) -> DataFrame:
-    rows, copies = rows.withColumnRenamed(MART_SESSION, SESSION), F.col("count")
+    rows = rows.withColumnRenamed(MART_SESSION, SESSION)
     counted = is_grand_total() if REPORT_DAY in rows.columns else F.lit(True)
     measures = {name: (column, F.count_distinct(column)) for name, column in _IDS.items()}
-    measures["revenue"] = ("revenue", or_zero(F.sum(F.when(counted, F.col("revenue") * copies))))
-    distinct = rows.groupBy(*rows.columns).count()
-    return distinct.agg(
-        F.lit(stage).alias("stage"),
-        or_zero(F.sum(copies)).alias("stage_rows"),
-        F.count("*").alias("distinct_rows"),
+    measures["revenue"] = ("revenue", or_zero(F.sum(F.when(counted, F.col("revenue")))))
+    totals = rows.agg(
+        F.count("*").alias("stage_rows"),
         *(
             (measure if column in rows.columns else F.lit(None)).cast("bigint").alias(name)
             for name, (column, measure) in measures.items()
         ),
     )
+    repeats = repeated_rows(rows).agg(or_zero(F.sum("repeats")).alias("repeats"))
+    return stacked(totals, repeats).withColumn("stage", F.lit(stage))

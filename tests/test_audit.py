@@ -1,6 +1,6 @@
 """The audit's kept stages are the ones that its report is computed from."""
 
-from footfall.plans.report.audit import keep_stages
+from footfall.plans.report.audit import keep_stages, stage_figures
 from footfall.sources.inputs import read_events
 from footfall.window import DEFAULT_END, DEFAULT_START, ExtractWindow
 from tests.support import assert_same_rows, defined, records
@@ -26,3 +26,11 @@ def test_each_stage_is_right_and_comes_from_the_kept_ones(spark, messy_data, tmp
     assert [stage for stage, earlier in READS.items() if earlier not in sources] == []
     for stage in kept.keys() - {"raw_window"}:
         assert_same_rows(records(kept[stage]), defined(messy_data, stage))
+
+
+def test_figures_do_not_shuffle_whole_stages(spark, task_metrics):
+    rows = spark.range(20_010).selectExpr("sha2(string(id % 20000), 512) AS url", "2L AS revenue")
+    with task_metrics(lambda task: task["Shuffle Write Metrics"]["Shuffle Bytes Written"]) as sent:
+        found = stage_figures({"wide": rows}).collect()
+    assert found == [("wide", 20_010, 20_000, None, None, None, 40_020)]
+    assert sum(map(sum, sent.values())) < 20_000 * 128 / 4
