@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import DEVICE, PURCHASES, SESSION, TIME, named_exactly
 from footfall.functions.periods import slot_start, utc_day
 from footfall.operators.grouping import stacked
+from footfall.operators.lookup import lookup
 from footfall.operators.timeline import STRETCH
 from footfall.plans.mart.campaigns import session_channels
 from footfall.plans.mart.events import distinct_events
@@ -23,11 +24,13 @@ from footfall.plans.mart.visits import condense
 from footfall.plans.report import actives, layout
 from footfall.plans.report.cells import SEGMENT
 from footfall.plans.report.summary import Summary, settled_visits
+from footfall.session import COMPACT_FILES, configured
 from footfall.sources.schemas import EVENT_COLUMNS, ddl, ddl_of, no_rows
 from footfall.streaming.feed import Batch, Feed
 from footfall.window import ExtractWindow
 
 _STRETCH = (DEVICE, "stretch")
+_VISIT = (*_STRETCH, SESSION)
 _MENTION = ("transaction_id", "event_name", "user_id", "value", *_STRETCH)
 
 
@@ -55,7 +58,9 @@ class LiveReport:
 
     def run(self) -> None:
         history = self._window.lookback.holds_event() & named_exactly(PURCHASES)
-        self._feed.run(self._feed.events.where(self._window.holds_event() | history), self._revise)
+        events = self._feed.events.where(self._window.holds_event() | history)
+        with configured(events.sparkSession, COMPACT_FILES):
+            self._feed.run(events, self._revise)
 
     def _revise(self, batch: Batch) -> None:
         """A batch that is repeated reaches the same keys, whichever tables already have it."""
@@ -63,28 +68,33 @@ class LiveReport:
         events = self._window.rows_of(arrived)
         purchases = self._window.lookback.rows_of(purchase_moments(arrived))
         mentions = events.where(F.isnotnull("transaction_id")).select(*_MENTION)
-        self._events.append(events, batch.number)
         self._mentions.append(mentions.distinct(), batch.number)
         self._touches.append(_touches(events), batch.number)
         self._history.append(purchases.distinct(), batch.number)
 
         visits = self._redone_visits(events, batch)
-        self._visits.upsert(visits, [*_STRETCH, SESSION], batch.number)
+        # The window has few folders, so each task writes its own share of them.
+        self._events.append(events, batch.number, balanced=True)
         self._devices.append(_sessions_of(visits, batch.number), batch.number)
 
         others = self._other_sessions(purchases, visits, batch)
         sessions = stacked(events.select(SESSION), visits.select(SESSION), others)
         touches = batch.scratch.keep(self._touches.matching(sessions, [SESSION]), "touches")
-        settled = self._resettled(touches, batch)
+        settled = self._resettled(visits, touches, batch)
+        self._visits.upsert(visits, _VISIT, batch.number)
         self._settled.upsert(settled, [SESSION], batch.number)
         self._revise_periods(_active(settled), batch)
         self._revise_report(self._settled.days_of(settled), batch)
 
     def _redone_visits(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """The visits of every stretch that has a new event or names an order with a new price."""
+        """The visits of every stretch that has a new event or names an order with a new price.
+
+        Only stored events are looked up. A repeated batch meets its own again, as mere copies.
+        """
         repriced = self._mentions.matching(events.where(prices_order()), ["transaction_id"])
         stretches = events[_STRETCH].union(repriced[_STRETCH]).withColumn("day", utc_day("stretch"))
-        whole = batch.scratch.keep(self._events.matching(stretches, _STRETCH), "stretches")
+        stored = batch.scratch.keep(self._events.matching(stretches, _STRETCH), "stretches")
+        whole = events.unionByName(stored)
         named = whole.where(F.isnotnull("transaction_id"))
         visits = _condensed(whole, self._mentions.matching(named, ["transaction_id"]))
         return batch.scratch.keep(visits, "visits")
@@ -96,8 +106,10 @@ class LiveReport:
         devices = purchases[[DEVICE]].union(first.where(F.col("batch") == batch.number)[[DEVICE]])
         return self._devices.matching(devices.dropna(), [DEVICE]).select(SESSION)
 
-    def _resettled(self, touches: DataFrame, batch: Batch) -> DataFrame:
-        visits = batch.scratch.keep(self._visits.matching(touches, [SESSION]), "sessions")
+    def _resettled(self, redone: DataFrame, touches: DataFrame, batch: Batch) -> DataFrame:
+        stored, replaced = self._visits.matching(touches, [SESSION]), redone[_VISIT].distinct()
+        stored = lookup(stored, replaced, _VISIT, "left_anti", nulls_match=True)
+        visits = redone.unionByName(batch.scratch.keep(stored, "sessions"))
         history = self._history.matching(visits, [DEVICE])
         logins = self._devices.matching(visits, [DEVICE])
         settled = settled_visits(visits, session_channels(touches), history, logins)

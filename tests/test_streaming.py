@@ -243,3 +243,10 @@ def test_one_event_reads_a_small_part_of_the_stored_log(spark, data_of, tmp_path
         report = jobs.stream_traffic_report(spark, data, output=str(tmp_path))
     assert 0 < sum(scanned for tasks in stages.values() for scanned, _ in tasks) < len(events) / 4
     assert_same_rows(report, defined(data, "traffic_report"))
+
+
+def test_new_events_are_only_shuffled_to_become_visits(spark, data_of, rows_shuffled):
+    events = [event("search", at / 100) for at in range(5000)]
+    data = data_of(*events)
+    shuffled = rows_shuffled(lambda: jobs.stream_traffic_report(spark, data))
+    assert sum(shuffled) < 2.5 * len(events)
