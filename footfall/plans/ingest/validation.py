@@ -7,7 +7,7 @@ from footfall.functions.amounts import amount_of
 from footfall.functions.events import DEVICE, PLATFORMS, PURCHASES, SESSION, TIME, named
 from footfall.functions.text import is_filled
 from footfall.operators.grouping import side_by_side
-from footfall.operators.lookup import lookup
+from footfall.operators.sieve import repeated_rows
 from footfall.sources.schemas import EVENT_COLUMNS
 
 
@@ -30,12 +30,8 @@ def daily_defects(events: DataFrame) -> DataFrame:
 
 
 def _repeated_rows(events: DataFrame) -> DataFrame:
-    """Rows are compared in all their columns, but only those whose hash occurs twice."""
-    key = ["event_date", "row_hash"]
-    hashed = events.withColumn("row_hash", _row_hash())
-    suspects = hashed.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-    copies = lookup(hashed, suspects, key, "left_semi").groupBy(*EVENT_COLUMNS).count()
-    return copies.groupBy("event_date").agg(F.sum(F.col("count") - 1).alias("repeated_rows"))
+    copies = repeated_rows(events.select(*EVENT_COLUMNS), _row_hash())
+    return copies.groupBy("event_date").agg(F.sum("repeats").alias("repeated_rows"))
 
 
 def _row_hash() -> Column:

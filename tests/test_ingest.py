@@ -282,3 +282,10 @@ def test_stopped_archival_resumes_with_any_oldest_day(
         (day, "live" if day >= oldest else "archive", rows)
         for day, rows in (("2024-09-30", 2), ("2024-10-02", 1))
     ]
+
+
+def test_validation_shuffles_only_the_hashes_of_unique_rows(spark, data_of, rows_shuffled):
+    events, found = [event("search", at % 5000) for at in range(5010)], []
+    days = jobs.raw_log_validation(spark, data_of(*events)).select("total_rows", "repeated_rows")
+    assert sum(rows_shuffled(lambda: found.extend(days.collect()))) < 1.1 * len(events)
+    assert found == [(5010, 10)]
