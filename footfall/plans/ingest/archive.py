@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import DEVICE, SESSION
@@ -13,9 +13,10 @@ from footfall.sources.table import Table
 from footfall.window import ExtractWindow
 
 
-def archive_table(spark: SparkSession, path: str) -> Table:
+def archive_table(live: Table, path: str) -> Table:
     """Rows laid out as in the stored log, each with the number of the `move` that brought it."""
-    return Table(spark, path, "event_date", f"{LOG_SCHEMA}, move bigint", time_bucket())
+    bucket = time_bucket(live.spark, live.path)
+    return Table(live.spark, path, "event_date", f"{LOG_SCHEMA}, move bigint", bucket)
 
 
 def archive_old_rows(live: Table, archive: Table, oldest_day: date) -> None:

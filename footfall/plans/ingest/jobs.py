@@ -81,6 +81,6 @@ def log_archival(
     """
     output = output or new_folder(spark, "archival")
     live = stored_log(spark, input_path(output, "app_events"), read_events(spark, data_dir))
-    old = archive.archive_table(spark, input_path(output, "archive"))
+    old = archive.archive_table(live, input_path(output, "archive"))
     archive.archive_old_rows(live, old, as_date(oldest))
     return archive.tier_sizes(live=live.read(), archive=old.read())

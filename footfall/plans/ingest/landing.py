@@ -67,9 +67,14 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = log_table(spark, input_path(folder, "app_events"))
+        self._spark, self._folder = spark, folder
         self.quarantine = Table(spark, input_path(folder, "quarantine"))
 
+    @property
+    def events(self) -> Table:
+        """Opened on use, since a log's periods are only settled when it is first stored."""
+        return log_table(self._spark, input_path(self._folder, "app_events"))
+
     def load(self, lines: DataFrame) -> None:
         loaded = F.col("status") == LOADED
         with Scratch(lines.sparkSession) as scratch:

@@ -38,7 +38,8 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
     with Scratch(table.spark) as scratch:
         newest = scratch.keep(newest_versions(deliveries), "newest")
         # A correction may be filed under another day but keeps its time.
-        times = {str(time) for (time,) in newest.select(time_bucket().number).distinct().collect()}
+        period = time_bucket(table.spark, table.path).number
+        times = {str(time) for (time,) in newest.select(period).distinct().collect()}
         candidates = table.read_partitions({(d, t) for d, t in table.partitions() if t in times})
         offered = newest.select(*EVENT_KEY, _recency().alias("offered"))
         superseded = (_recency() < F.col("offered")).eqNullSafe(True)

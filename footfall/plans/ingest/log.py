@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import TIME
 from footfall.functions.periods import HOUR, SECOND, slot_start
 from footfall.operators.grouping import stacked
+from footfall.sources.files import Files
 from footfall.sources.schemas import DELIVERY_COLUMNS, EVENT_COLUMNS, ddl, no_rows
 from footfall.sources.table import Bucket, Table
 
@@ -14,15 +15,29 @@ LINE_COLUMNS = {"file_name": "string", "line_id": "bigint"}
 # A row remembers the exported line or the delivery that it came from, if any.
 LOG_SCHEMA = ddl(EVENT_COLUMNS | LINE_COLUMNS | DELIVERY_COLUMNS)
 
+# Corrections mostly reach this many of a log's last weeks.
+BUSY_WEEKS = 4
 
-def time_bucket() -> Bucket:
-    """The six hours that a row's time lies in, named by their first second since 1970."""
-    return Bucket("from_second", F.floor(slot_start(TIME, 6 * HOUR) / SECOND))
+_WEEK = 7 * 24 * HOUR
+_HISTORY_END = "_history_end"
+
+
+def time_bucket(spark: SparkSession, path: str) -> Bucket:
+    """The period that a row's time lies in, named by its first second since 1970.
+
+    Periods last six hours, so that a correction rewrites little. In the history that the log at
+    `path` began with they last a week, which leaves most of those many days a single folder.
+    """
+    files, marker = Files(spark, path), f"{path}/{_HISTORY_END}"
+    start = slot_start(TIME, 6 * HOUR)
+    if history_end := files.exists(marker) and files.read_text(marker):
+        start = F.when(F.col(TIME) < int(history_end), slot_start(TIME, _WEEK)).otherwise(start)
+    return Bucket("from_second", F.floor(start / SECOND))
 
 
 def log_table(spark: SparkSession, path: str) -> Table:
     """Events by reporting day and time, so folder names tell where a given time can be."""
-    return Table(spark, path, "event_date", LOG_SCHEMA, time_bucket())
+    return Table(spark, path, "event_date", LOG_SCHEMA, time_bucket(spark, str(path)))
 
 
 def as_logged(rows: DataFrame) -> DataFrame:
@@ -32,7 +47,13 @@ def as_logged(rows: DataFrame) -> DataFrame:
 
 def stored_log(spark: SparkSession, path: str, log: DataFrame) -> Table:
     """The copy of a log at `path`. It is made on first use."""
-    table = log_table(spark, path)
-    if not table.exists():
-        table.replace(as_logged(log))
-    return table
+    if not log_table(spark, path).exists():
+        Files(spark, str(path)).write_text(f"{path}/{_HISTORY_END}", _history_end(log))
+        log_table(spark, path).replace(as_logged(log))
+    return log_table(spark, path)
+
+
+def _history_end(log: DataFrame) -> str:
+    """The microsecond at which the `BUSY_WEEKS` of a log begin; empty if it has no days."""
+    last_day = log.agg(F.unix_date(F.max("event_date").try_cast("date"))).first()[0]
+    return "" if last_day is None else str((last_day // 7 - BUSY_WEEKS) * _WEEK)
