@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.events import DEVICE, PURCHASES, TIME, named
 from footfall.operators.grouping import stacked
 from footfall.operators.lookup import lookup
+from footfall.operators.sieve import possible_matches, sparse_lookup
 from footfall.plans.ingest.log import as_logged, time_bucket
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Table
@@ -43,6 +44,7 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
         candidates = table.read_partitions({(d, t) for d, t in table.partitions() if t in times})
         offered = newest.select(*EVENT_KEY, _recency().alias("offered"))
         superseded = (_recency() < F.col("offered")).eqNullSafe(True)
+        candidates = possible_matches(candidates, offered, EVENT_KEY)
         matches = lookup(candidates, offered, EVENT_KEY, "inner", nulls_match=True)
         matches = matches.select(*EVENT_KEY, "event_date", superseded.alias("superseded"))
         matches = scratch.keep(matches.distinct(), "matches")
@@ -50,7 +52,8 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> None:
         current = matches.where("NOT superseded")
         table.append(as_logged(lookup(newest, current, EVENT_KEY, "left_anti", nulls_match=True)))
         if losing := table.partitions_of(matches.where("superseded")):
-            stored = lookup(table.read_partitions(losing), offered, EVENT_KEY, nulls_match=True)
+            stored = table.read_partitions(losing)
+            stored = sparse_lookup(stored, offered, EVENT_KEY, nulls_match=True)
             table.rewrite(stored.where(~superseded).drop("offered"), losing)
 
 

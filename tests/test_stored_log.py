@@ -25,3 +25,12 @@ def test_corrections_reach_old_days_with_long_or_short_periods(spark, data_of, t
         table = stored_log(spark, f"{tmp_path}/{periods}", log)
         late.merge_deliveries(table, read_input(spark, data, "late_app_events"))
         assert values(table.read(), "event_date") == [OLD] * 3 + ["2024-01-01"] * 2 + [NEW] * 3
+
+
+def test_rows_without_a_delivery_are_shuffled_once_at_most(spark, data_of, tmp_path, rows_shuffled):
+    events = [event("search", at) for at in range(5000)]
+    data = data_of(*events, late_app_events=[delivery(1, events[0] | {"cid": "new"})])
+    table = stored_log(spark, str(tmp_path / "log"), read_events(spark, data))
+    deliveries = read_input(spark, data, "late_app_events")
+    assert sum(rows_shuffled(lambda: late.merge_deliveries(table, deliveries))) < 1.1 * len(events)
+    assert values(table.read(), "cid") == [None] * 4999 + ["new"]
