@@ -108,3 +108,18 @@ def test_components_of_a_chain_and_a_star_over_many_tasks(spark):
     with Stages(spark) as stages:
         found = components(frame(spark, "a bigint, b bigint", links), stages, per_task=50).collect()
     assert dict(found) == dict.fromkeys(range(301), 0) | dict.fromkeys(range(1000, 1300), 1000)
+
+
+def test_a_crowd_of_near_copies_is_not_linked_anew_in_every_table(spark, monkeypatch):
+    original, keep, links = prose(1, 150), Stages.keep, []
+    rows = [(seed, edited(original, seed, 1)) for seed in range(400)]
+
+    def counting_keep(stages, found, stage):
+        kept = keep(stages, found, stage)
+        links.append(kept.count() if stage == "links" else 0)
+        return kept
+
+    monkeypatch.setattr(Stages, "keep", counting_keep)
+    found = near_duplicates(documents(spark, rows), Likeness(3, 85, slice_rows=32))
+    assert [row.component_id for row in found.collect()] == [0] * len(rows)
+    assert sum(links) < 10 * len(rows)
