@@ -1,7 +1,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from footfall.llm import jobs
+from footfall.llm import jobs, minhash
 from footfall.llm.links import components
 from footfall.llm.minhash import Likeness, drop_near_duplicates, near_duplicates
 from footfall.llm.stages import Stages
@@ -123,3 +123,34 @@ def test_a_crowd_of_near_copies_is_not_linked_anew_in_every_table(spark, monkeyp
     found = near_duplicates(documents(spark, rows), Likeness(3, 85, slice_rows=32))
     assert [row.component_id for row in found.collect()] == [0] * len(rows)
     assert sum(links) < 10 * len(rows)
+
+
+def assert_loose_crowd_is_compared_once(spark, monkeypatch, likeness):
+    original, link, members = prose(1, 150), minhash.spanning_links, []
+    rows = [(seed, edited(original, seed, 1 + seed % 4)) for seed in range(200)]
+
+    def counting_links(groups, *others):
+        members.append(groups.count())
+        return link(groups, *others)
+
+    monkeypatch.setattr(minhash, "spanning_links", counting_links)
+    found = near_duplicates(documents(spark, rows), likeness).collect()
+    assert in_order(found) == brute_force(rows, likeness.shingle_words, likeness.percent)
+    assert 20 < sum(row.kept for row in found) < 180
+    assert max(members) < 2 * len(rows)
+
+
+def test_a_crowd_that_is_only_partly_linked_is_compared_once(spark, monkeypatch):
+    assert_loose_crowd_is_compared_once(spark, monkeypatch, Likeness(slice_rows=32))
+
+
+def test_buckets_merge_only_where_that_moves_fewer_rows(spark):
+    crowd = {group: set(range(8)) - {group} for group in range(8)}
+    spokes = {group: {100, group} for group in range(101, 140)}
+    rows = [(group, n, min(own), 1) for group, own in (crowd | spokes).items() for n in own]
+    buckets = frame(spark, "group bigint, doc_id bigint, first bigint, slices bigint", rows)
+    groups = defaultdict(set)
+    with Stages(spark) as stages:
+        for row in minhash._merged(buckets, Likeness(slice_rows=8), stages).collect():
+            groups[row.group].add(row.doc_id)
+    assert groups == {0: set(range(8))} | spokes
