@@ -125,9 +125,9 @@ def test_a_crowd_of_near_copies_is_not_linked_anew_in_every_table(spark, monkeyp
     assert sum(links) < 10 * len(rows)
 
 
-def assert_loose_crowd_is_compared_once(spark, monkeypatch, likeness):
+def assert_loose_crowd_is_compared_once(spark, monkeypatch, likeness, most_edits=4):
     original, link, members = prose(1, 150), minhash.spanning_links, []
-    rows = [(seed, edited(original, seed, 1 + seed % 4)) for seed in range(200)]
+    rows = [(seed, edited(original, seed, 1 + seed % most_edits)) for seed in range(200)]
 
     def counting_links(groups, *others):
         members.append(groups.count())
@@ -144,6 +144,10 @@ def test_a_crowd_that_is_only_partly_linked_is_compared_once(spark, monkeypatch)
     assert_loose_crowd_is_compared_once(spark, monkeypatch, Likeness(slice_rows=32))
 
 
+def test_a_partly_linked_crowd_is_compared_once_with_short_shingles(spark, monkeypatch):
+    assert_loose_crowd_is_compared_once(spark, monkeypatch, Likeness(3, 85, slice_rows=32), 5)
+
+
 def test_buckets_merge_only_where_that_moves_fewer_rows(spark):
     crowd = {group: set(range(8)) - {group} for group in range(8)}
     spokes = {group: {100, group} for group in range(101, 140)}
