@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import log, log10
 from random import Random
 from zlib import crc32
@@ -120,3 +121,14 @@ def test_scores_need_neither_broadcast_rows_nor_room_in_the_filter(spark, sample
 def test_without_training_everything_is_the_one_unknown_symbol(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert tree.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_sequences_beyond_the_broadcast_are_not_shuffled_one_by_one(spark, rows_shuffled):
+    random, phrases = Random(1), [prose(n, 6) for n in range(30)]
+    rows = [(n, " ".join(random.choices(phrases, k=200))) for n in range(50)]
+    docs, found = documents(spark, rows), []
+    tree = replace(fit_suffix_tree(docs), broadcast_rows=0)
+    shuffled = rows_shuffled(lambda: found.extend(tree.score(docs).collect()))
+    score, _, _ = plain_scorer(text for _, text in rows)
+    assert_close(found, [(number, *score(text)) for number, text in rows])
+    assert sum(shuffled) < tree.tokens / 10
