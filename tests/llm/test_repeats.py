@@ -61,3 +61,13 @@ def test_result_does_not_depend_on_the_parse(spark, parsing):
         enumerate("".join(source[n : n + random.randrange(90)] for n in own) for own in cuts)
     )
     assert removed(spark, rows, parsing) == in_order(brute_force(rows, parsing.length))
+
+
+def test_n_bytes_is_the_input_size_and_repeats_go_by_bytes_not_words(spark):
+    short, long = prose(1, 52), prose(2, 90)
+    assert len(short) < 400 < len(long)
+    rows = list(enumerate([f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]"]))
+    assert [row[1:3] for row in removed(spark, rows, Parsing())] == [
+        *[(len(short) + 2, [])] * 2,
+        *[(len(long) + 2, [(1, len(long) + 1)])] * 2,
+    ]
