@@ -8,6 +8,7 @@ import pytest
 
 from footfall.llm import jobs, suffix_tree
 from footfall.llm.suffix_tree import DISCOUNT, fit_suffix_tree
+from footfall.session import configured
 from tests.llm.support import documents, in_order, odd_documents, prose, sample_rows, words_of
 
 START, END = " start", " end"
@@ -132,3 +133,22 @@ def test_sequences_beyond_the_broadcast_are_not_shuffled_one_by_one(spark, rows_
     score, _, _ = plain_scorer(text for _, text in rows)
     assert_close(found, [(number, *score(text)) for number, text in rows])
     assert sum(shuffled) < tree.tokens / 10
+
+
+def test_rare_sequences_are_not_shuffled_one_by_one_to_be_counted(spark, rows_shuffled):
+    random, words = Random(1), prose(1, 500).split()
+    docs = documents(spark, [(n, " ".join(random.choices(words, k=1000))) for n in range(60)])
+    trees = []
+    shuffled = rows_shuffled(lambda: trees.append(fit_suffix_tree(docs)))
+    assert max(shuffled) < trees[0].tokens / 10
+
+
+def test_counts_add_up_over_tasks_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SEQUENCES_PER_SHARD", 40)
+    monkeypatch.setattr(suffix_tree, "_SEQUENCES_COUNTED_AT_ONCE", 1)
+    rows = list(enumerate(prose(n, 6) for n in range(60) for _ in range(4 + n % 3)))
+    docs = documents(spark, rows)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        tree = fit_suffix_tree(docs)
+    score, _, _ = plain_scorer(text for _, text in rows)
+    assert_close(tree.score(docs).collect(), [(number, *score(text)) for number, text in rows])
